@@ -33,7 +33,7 @@ def to_truncated_int(text: Column) -> Column:
     """A decimal numeral without its fraction: ``2.7`` is 2."""
     # Digits beyond the scale of the intermediate decimal are cut, or they could round the whole part up.
     shortened = F.regexp_replace(text, r"(\.\d{27})\d++ *+\z", "$1")
-    truncated = shortened.try_cast(DecimalType(38, 27)).try_cast("int")
+    truncated = F.call_function("div", shortened.try_cast(DecimalType(38, 27)), F.lit(1)).try_cast("int")
     return F.coalesce(to_strict_int(text), F.when(text.rlike(_NUMERAL), truncated))
 
 

@@ -7,16 +7,19 @@ this can happen. They all stay in the JVM.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of document 5f0c9a"
+_END_MARK = "end_of_envelope_5f0c9a"
+_FAULT = "fault_in_envelope_5f0c9a"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# \G and the whole-string alternative keep the scan in step with the quotes, so text inside a string is safe.
-_UP_TO_NUMBER_MEMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
+# A quote after a word character can only close a string, so this never matches inside one. Whole numbers
+# survive parsing as they are, but for minus zero.
+_FRAGILE_NUMBER_MEMBER = rf'"(?<=\w")\s*+:\s*+(?=-0|-?\d++[.eE])({_NUMBER})'
+# \G keeps the search in step with the quotes.
 _UP_TO_STRING = rf'\G([^"]*+")({_STRING_BODY}")'
 _TOKEN = rf'{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++'
 
@@ -27,32 +30,34 @@ _MEMBERS = MapType(StringType(), StringType())
 def parse_document(text: Column, kind: DataType) -> Column:
     """The value of type ``kind`` if ``text`` is exactly one such JSON value, otherwise null.
 
-    The text is parsed inside an envelope whose last member is only reached if nothing trails the value.
+    The text is parsed inside an envelope, whose last member is only reached if nothing trails the value. Its
+    corrupt-record field gives away the faults that the parser would otherwise step over.
     """
-    envelope = StructType([StructField("values", ArrayType(kind)), StructField(_END_MARK, StringType())])
+    envelope = StructType().add("values", ArrayType(kind)).add(_END_MARK, StringType()).add(_FAULT, StringType())
     wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END_MARK}":""}}'))
-    return _with_value(
-        F.from_json(wrapped, envelope, _STRICT),
-        lambda parsed: F.when(
-            parsed[_END_MARK].isNotNull() & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0)
-        ),
-    )
+
+    def unwrap(parsed: Column) -> Column:
+        whole = parsed[_END_MARK].isNotNull() & parsed[_FAULT].isNull() & (F.size(parsed["values"]) == 1)
+        return F.when(whole, F.get(parsed["values"], 0))
+
+    return _with_value(F.from_json(wrapped, envelope, _STRICT), unwrap)
 
 
 def fields_as_written(text: Column, fields: StructType) -> Column:
     """A struct with the declared top-level members of one JSON object; null for any other text.
 
-    Strings are unescaped. Numbers, booleans, arrays and objects keep the text they were written with.
+    Strings are unescaped. Numbers, booleans, arrays and objects keep the text they were written with. The
+    declared names must end in a letter, digit or underscore.
     """
-    quoted = F.regexp_replace(text, _UP_TO_NUMBER_MEMBER, '$1"$2"')
-    with_nested = F.regexp_replace(_quote_nested_values(text), _UP_TO_NUMBER_MEMBER, '$1"$2"')
+
+    def parse(document: Column) -> Column:
+        return parse_document(F.regexp_replace(document, _FRAGILE_NUMBER_MEMBER, '":"$1"'), fields)
 
     def reread_if_nested(parsed: Column) -> Column:
-        initials = F.concat_ws("", *(F.substring(parsed[name], 1, 1) for name in fields.names))
-        nested = initials.contains("{") | initials.contains("[")
-        return F.when(nested, parse_document(with_nested, fields)).otherwise(parsed)
+        joined = F.concat_ws("", *(parsed[name] for name in fields.names))
+        return F.when(joined.contains("{") | joined.contains("["), parse(_quote_nested_values(text))).otherwise(parsed)
 
-    return _with_value(parse_document(quoted, fields), reread_if_nested)
+    return _with_value(parse(text), reread_if_nested)
 
 
 def object_members(text: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.times import utc_hour
 from tradelake.operators.reconciliation import BREAK, MISSING_IN_CLEARING, with_status
+from tradelake.sources.scratch import materialize
 
 # The number of categories of each trait. Desks are hashed, so one that training never saw has no weight.
 _CATEGORIES = {"desk": 1024, "size": 12, "is_block": 2, "hours": 3, "is_amended": 2}
@@ -61,7 +62,7 @@ class BreakRisk:
             F.array_insert(F.array_repeat(F.lit(0.0), size - 1), F.zeroifnull(name) + 1, 1.0)
             for name, size in _CATEGORIES.items()
         ]
-        examples = cells.unionByName(prior, allowMissingColumns=True)
+        examples = materialize(cells.unionByName(prior, allowMissingColumns=True))
         fitted = LogisticRegression(weightCol="count", regParam=penalty, family="binomial").fit(
             examples.withColumn("features", array_to_vector(F.concat(*one_hot)))
         )

@@ -31,12 +31,13 @@ def segment_symbols(profiles: DataFrame, segments: int = 4, restarts: int = 3, s
     k-means is run from several seeds and the tightest result kept.
     """
     stored = materialize(profiles)
-    if stored.isEmpty():
+    k = min(segments, stored.select("profile").distinct().count())
+    if k < 2:
         return stored.drop("profile").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
     laid_out = stored.repartition(_LAYOUT_PARTITIONS, "symbol").sortWithinPartitions("symbol")
     points = laid_out.withColumn("features", array_to_vector(F.col("profile")))
-    fits = [KMeans(k=segments, seed=seed + n, predictionCol="segment").fit(points) for n in range(restarts)]
+    fits = [KMeans(k=k, seed=seed + n, predictionCol="segment").fit(points) for n in range(restarts)]
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
     assigned = materialize(best.transform(points).drop("features"))
 

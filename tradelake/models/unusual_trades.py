@@ -52,7 +52,8 @@ def score_trades(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     reasons = [F.struct(value.alias("surprise"), F.lit(name).alias("aspect")) for name, value in surprises.items()]
     verdict = {"score": sum(surprises.values()), "main_reason": F.greatest(*reasons)["aspect"]}
     summed = materialize(scored.withColumns(verdict).drop("bins", "bin"))
-    ranked = scan(summed.withColumn("calm", -F.col("score")), ["desk"], ["calm", "trade_id"], ahead=total(F.lit(1)))
+    by_calm = summed.withColumn("calm", -F.col("score"))
+    ranked = scan(by_calm, ["desk"], ["calm", "trade_id"], before={"ahead": total(F.lit(1))})
     return ranked.select(*summed.columns, (F.col("ahead") + 1).alias("review_rank"))
 
 

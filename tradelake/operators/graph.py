@@ -12,7 +12,7 @@ storage, which cuts the lineage.
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.joins import look_up
@@ -165,12 +165,12 @@ def _colours(edges: DataFrame) -> DataFrame:
 
     def absorb(labels: DataFrame, offers: DataFrame) -> DataFrame:
         both = labels.withColumn("waiting", F.lit(False)).unionByName(offers.drop("span"))
-        merged = both.groupBy("node").agg(F.min("best").alias("best"), F.max("waiting").alias("waiting"))
-        return merged.where("waiting")
+        return both.groupBy("node").agg(F.min("best").alias("best"), F.max("waiting").alias("waiting"))
 
     upstream = F.col("node.upstream")
     return (
         _propagate(links, start, absorb, _fingerprint(start))
+        .where("waiting")
         .groupBy(F.col("node.id").alias("node"))
         .agg(
             F.min(F.when(upstream, F.col("best"))).alias("above"),
@@ -241,8 +241,7 @@ def _fingerprint(rows: DataFrame) -> Column:
     return F.zeroifnull(F.bit_xor(F.when(F.col(rows.columns[-1]).isNotNull(), F.xxhash64(*rows.columns))))
 
 
-def _stored(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows``, and take the aggregates in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+def _stored(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """The rows, materialized, and the given aggregates over them."""
+    stored = materialize(rows)
+    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first()

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tradelake import schemas
 from tradelake.functions.casts import to_strict_int
+from tradelake.functions.columns import computed_once, last_named
 from tradelake.functions.json_text import array_of_objects, scalar_text, text_list
 from tradelake.operators.joins import look_up
 from tradelake.operators.ordering import least_per_key
+from tradelake.session import shuffle_partitions
 
 # The manifest format: the JSON key of each catalog column, and the values of keys that are left out.
 JSON_KEYS = {
@@ -48,31 +50,30 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
     ``rejection`` is null for a usable entry, otherwise ``not_an_array_of_objects``, ``missing_name`` or
     ``missing_command``. Keys ignore case, and the last of a repeated key counts.
     """
-    files = manifests.select(F.col("file_name").alias("source_file"), array_of_objects(F.col("file_text")).alias("all"))
-    objects = files.select(
-        "source_file", F.posexplode(F.coalesce("all", F.array(F.lit(None)))).alias("index", "members")
+    spread = manifests.repartition(shuffle_partitions(manifests.sparkSession), "file_name")
+    each_object = F.posexplode(F.coalesce(array_of_objects(F.col("file_text")), F.array(F.lit(None))))
+    objects = spread.select(F.col("file_name").alias("source_file"), each_object.alias("index", "members"))
+    members = objects.select(
+        "source_file",
+        F.when(F.col("members").isNotNull(), F.col("index") + 1).alias("entry_no"),
+        computed_once(keys=F.transform("members.name", F.lower), values=F.col("members.value")),
     )
-    readers = {"depends_on": text_list, "max_retries": lambda value: to_strict_int(scalar_text(value))}
-    defaults = {"depends_on": F.array(), **{name: F.lit(value) for name, value in DEFAULTS.items()}}
-    entries = objects.withColumns({name: _last_member(key) for name, key in JSON_KEYS.items()}).withColumns(
-        {
-            name: F.coalesce(readers.get(name, scalar_text)(F.col(name)), defaults.get(name, F.lit(None)))
-            for name in JSON_KEYS
-        }
-    )
-    is_entry = F.col("members").isNotNull()
+    entries = members.withColumns({column: _field(column) for column in JSON_KEYS})
     rejection = (
-        F.when(~is_entry, "not_an_array_of_objects")
+        F.when(F.col("entry_no").isNull(), "not_an_array_of_objects")
         .when(F.col("job_name").isNull(), "missing_name")
         .when(F.col("command").isNull(), "missing_command")
     )
-    placed = entries.withColumns({"entry_no": F.when(is_entry, F.col("index") + 1), "name_key": F.upper("job_name")})
-    return placed.select(*REGISTERED_JOB.names, rejection.alias("rejection"))
+    return entries.withColumn("name_key", F.upper("job_name")).select(*REGISTERED_JOB.names, rejection.alias("rejection"))
 
 
-def _last_member(key: str) -> Column:
-    matches = F.filter("members", lambda member: F.lower(member["name"]) == key.lower())
-    return F.try_element_at(matches, F.lit(-1))["value"]
+def _field(column: str) -> Column:
+    """A catalog column from an entry's ``keys`` and ``values``, or its default."""
+    value = last_named(JSON_KEYS[column].lower(), F.col("keys"), F.col("values"))
+    if column == "depends_on":
+        return F.coalesce(text_list(value), F.array())
+    text = scalar_text(value)
+    return F.coalesce(to_strict_int(text) if column == "max_retries" else text, F.lit(DEFAULTS.get(column)))
 
 
 def as_registered(catalog: DataFrame) -> DataFrame:

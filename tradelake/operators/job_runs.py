@@ -19,7 +19,7 @@ from tradelake.functions.times import (
     seconds_between,
     utc_date,
 )
-from tradelake.operators.ordering import exact_quantiles, latest, number_rows, scan, total
+from tradelake.operators.ordering import exact_quantiles, nearest, number_rows, scan, total
 from tradelake.sources.scratch import materialize
 
 SUCCEEDED = "Succeeded"
@@ -106,7 +106,7 @@ def outages(runs: DataFrame) -> DataFrame:
     finished = by_upper_name(runs).where(F.col("completed_at").isNotNull() & (_succeeded() | _failed()))
     order = ["completed_at", "run_id"]
     run = F.struct(*order)
-    linked = scan(finished, ["job_name"], order, descending=True, recovery=latest(F.when(_succeeded(), run)))
+    linked = scan(finished, ["job_name"], order, after={"recovery": nearest(F.when(_succeeded(), run))})
     return (
         linked.where(_failed())
         .groupBy("job_name", "recovery")
@@ -129,7 +129,7 @@ def machine_load(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     instants = materialize(
         events.groupBy("machine", "instant").agg(F.sum("step").alias("step"), F.count_if(F.expr("step > 0")).alias("starts"))
     )
-    swept = scan(instants, ["machine"], ["instant"], before=total(F.col("step")))
+    swept = scan(instants, ["machine"], ["instant"], before={"before": total(F.col("step"))})
     after = F.col("before") + F.col("step")
     # Each busy spell adds its end and takes off its start, so no row needs to see the next.
     closes_minus_opens = (after == 0).cast("int") - (F.col("before") == 0).cast("int")
@@ -160,8 +160,8 @@ def premature_starts(runs: DataFrame, edges: DataFrame) -> DataFrame:
 
     # A success has no job_name here, so it sorts before the starts of the same instant.
     is_success = F.col("job_name").isNull()
-    success_time = latest(F.when(is_success, F.col("instant")))
-    checked = scan(timeline, ["prerequisite"], ["instant", "job_name", "run_id"], last_success_at=success_time)
+    last_success = {"last_success_at": nearest(F.when(is_success, F.col("instant")))}
+    checked = scan(timeline, ["prerequisite"], ["instant", "job_name", "run_id"], before=last_success)
     return checked.where(~is_success & ~holds(utc_date("last_success_at") == utc_date("instant"))).select(
         "run_id", "prerequisite", "job_name", F.col("instant").alias("started_at"), "last_success_at"
     )

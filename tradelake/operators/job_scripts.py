@@ -1,16 +1,19 @@
 """Legacy scheduler scripts (JIL) as tables of jobs, attributes and dependencies.
 
-The input has one row of ``file_name`` and ``file_text`` per script. Scripts are cut into jobs where they lie,
-without a shuffle; only the checks across files need joins. Job names ignore case.
+The input has one row of ``file_name`` and ``file_text`` per script. A script is only cut into jobs where it
+lies. The jobs are then spread over the cluster, so a very long script is not one task's work. Job names ignore
+case.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.casts import to_strict_int
+from tradelake.functions.columns import computed_once, last_named
 from tradelake.functions.labels import labels_where
 from tradelake.operators.graph import connected_components
 from tradelake.operators.joins import look_up
+from tradelake.session import shuffle_partitions
 from tradelake.sources.scratch import materialize
 
 # The script format: how a condition names a job that must have succeeded, and what the priorities mean.
@@ -19,25 +22,26 @@ PRIORITY_NAMES = {1: "Critical", 2: "High", 3: "Normal", 4: "Low"}
 
 JOB = ("file_name", "job_no", "job_name")
 
-_BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\r\n")
+_BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+_GAP = r"(?U:[^\S\n])*+"
 # An unclosed comment is matched too, and put back, or each later "/*" would search to the end again.
 _COMMENT = r"(?s)/\*.*?\*/|(/\*.*)"
-_ATTRIBUTE = rf"(?<![^\r\n])[{_BLANKS}]*+([A-Za-z_]++)[{_BLANKS}]*+:([^\r\n]++)"
-_BREAK_BEFORE_JOB = rf"[\r\n](?=[{_BLANKS}]*+(?i:insert_job)[{_BLANKS}]*+:[^\r\n])"
+_ATTRIBUTE = rf"\n{_GAP}([A-Za-z_]++){_GAP}:([^\n]+)"
+_START_OF_JOB = rf"(?=\n{_GAP}(?i:insert_job){_GAP}:[^\n])"
 
 
 def split_jobs(scripts: DataFrame) -> DataFrame:
     """One row per ``insert_job`` line, with the ``keys`` and raw ``values`` of the job's attribute lines."""
-    text = F.concat(F.lit("\n"), F.regexp_replace("file_text", _COMMENT, "$1"))
+    lines = F.replace(F.regexp_replace("file_text", _COMMENT, "$1"), F.lit("\r"), F.lit("\n"))
     # Piece 0 is whatever precedes the first job.
-    pieces = scripts.select("file_name", F.posexplode(F.split(text, _BREAK_BEFORE_JOB)).alias("job_no", "text"))
+    pieces = F.posexplode(F.split(F.concat(F.lit("\n\n"), lines), _START_OF_JOB)).alias("job_no", "text")
+    jobs = scripts.select("file_name", pieces).where("job_no > 0")
     keys, values = (F.regexp_extract_all("text", F.lit(_ATTRIBUTE), group) for group in (1, 2))
-    return pieces.where("job_no > 0").select(
+    return jobs.repartition(shuffle_partitions(scripts.sparkSession), "file_name", "job_no").select(
         "file_name",
         "job_no",
         _stripped(F.regexp_extract("text", _ATTRIBUTE, 2)).alias("job_name"),
-        F.split(F.lower(F.array_join(keys, " ")), " ").alias("keys"),
-        values.alias("values"),
+        computed_once(keys=F.split(F.lower(F.array_join(keys, " ")), " "), values=values),
     )
 
 
@@ -47,8 +51,7 @@ def _stripped(value: Column) -> Column:
 
 def _attribute(key: str) -> Column:
     """The last value that a job gives for ``key``; null if it gives none."""
-    from_end = F.nullifzero(F.array_position(F.reverse("keys"), key)).cast("int")
-    return _stripped(F.try_element_at("values", -from_end))
+    return _stripped(last_named(key, F.col("keys"), F.col("values")))
 
 
 def _prerequisites() -> Column:

@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.functions.columns import computed_once
 from tradelake.operators.joins import look_up
 from tradelake.sources.scratch import materialize
 
@@ -63,71 +65,72 @@ class Fold:
 
 
 def total(value: Column) -> Fold:
-    """The sum over the preceding rows; zero if there are none."""
-    return Fold(value, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later, F.lit(0)))
+    """The sum; zero over no rows."""
+    return Fold(value, F.sum, lambda far, near: F.coalesce(far + near, far, near, F.lit(0)))
 
 
 def lowest(value: Column) -> Fold:
-    """The least value among the preceding rows."""
+    """The least value."""
     return Fold(value, F.min, F.least)
 
 
-def latest(value: Column) -> Fold:
-    """The value of the nearest preceding row in which it is not null."""
-    last = partial(F.last, ignorenulls=True)
-    return Fold(value, last, lambda earlier, later: F.coalesce(later, earlier), needs_order=True)
+def nearest(value: Column) -> Fold:
+    """The value in the nearest row where it is not null."""
+    return Fold(value, partial(F.last, ignorenulls=True), lambda far, near: F.coalesce(near, far), needs_order=True)
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, descending: bool = False, **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    before: Mapping[str, Fold] | None = None,
+    after: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
-    """Add one column per fold, taken over the rows that come strictly before each row in its group.
+    """Add one column per fold, taken over the rows strictly ``before``, or ``after``, each row in its group.
 
     Groups are ordered by the ``order`` columns, nulls lowest, which must tell a group's rows apart.
 
-    A group of more than ``spark.tradelake.blockRows`` rows is cut into consecutive blocks at sampled
-    points. Each block is scanned by a task of its own, starting from the folded blocks before it. The sample
+    A group of more than ``spark.tradelake.blockRows`` rows is cut into consecutive blocks at sampled points.
+    Each block is a window of its own, and is completed with the fold over the blocks beyond it. The sample
     only decides where to cut; the result is exact. The rows are shuffled once but read several times, so
     pass a stored table or a cheap view of one.
     """
-    sort = [F.desc(name) if descending else F.asc(name) for name in order]
+    passes = [_Pass(name, fold, True) for name, fold in (before or {}).items()]
+    passes += [_Pass(name, fold, False) for name, fold in (after or {}).items()]
     size = rows.count()
     block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     if size <= block_rows:
-        before = _preceding(keys, sort)
-        return rows.withColumns(
-            {name: f.combine(F.lit(None), f.aggregate(f.value).over(before)) for name, f in folds.items()}
-        )
+        return rows.withColumns({p.name: p.fold.combine(F.lit(None), p.over(p.fold.value, keys, order)) for p in passes})
 
+    block = [*keys, "_block"]
     blocks = _with_block(rows, keys, order, size, max(block_rows, size // MAX_BLOCKS + 1))
-    block_totals = (
-        blocks.where("_is_cut")
-        .groupBy(*keys, "_block")
-        .agg(*(_whole_block(f, order, descending).alias(name) for name, f in folds.items()))
-    )
-    earlier_blocks = _preceding(keys, [F.desc("_block") if descending else F.asc("_block")])
-    carried = F.struct(*(f.aggregate(name).over(earlier_blocks).alias(name) for name, f in folds.items()))
-    carries = block_totals.select(*keys, "_block", carried.alias("_carried"))
-
-    in_block = _preceding([*keys, "_block"], sort)
-    local = F.struct(*(f.aggregate(f.value).over(in_block).alias(name) for name, f in folds.items()))
-    scanned = look_up(blocks.withColumn("_local", local), F.broadcast(carries), [*keys, "_block"])
-    return scanned.select(
-        *rows.columns,
-        *(f.combine(F.col("_carried")[name], F.col("_local")[name]).alias(name) for name, f in folds.items()),
+    block_totals = blocks.where("_is_cut").groupBy(block).agg(*(p.over_block(order) for p in passes))
+    beyond = block_totals.select(*block, F.struct(*(p.over(p.name, keys, ["_block"]) for p in passes)).alias("_far"))
+    within = blocks.withColumn("_near", F.struct(*(p.over(p.fold.value, block, order) for p in passes)))
+    return look_up(within, F.broadcast(beyond), block).select(
+        *rows.columns, *(p.fold.combine(F.col("_far")[p.name], F.col("_near")[p.name]).alias(p.name) for p in passes)
     )
 
 
-def _preceding(keys: Sequence[str], sort: Sequence[Column]):
-    return Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+class _Pass(NamedTuple):
+    """A named fold with its direction: ``ascending`` to look at the rows before."""
+
+    name: str
+    fold: Fold
+    ascending: bool
 
+    def over(self, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*map(F.asc if self.ascending else F.desc, order))
+        return self.fold.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1)).alias(self.name)
 
-def _whole_block(fold: Fold, order: Sequence[str], descending: bool) -> Column:
-    """The fold over rows that arrive in no particular order."""
-    if not fold.needs_order:
-        return fold.aggregate(fold.value)
-    last_by = F.min_by if descending else F.max_by
-    return last_by(fold.value, F.when(fold.value.isNotNull(), F.struct(*order)))
+    def over_block(self, order: Sequence[str]) -> Column:
+        """The fold as a plain aggregate, to which rows come in no particular order."""
+        value = self.fold.value
+        if not self.fold.needs_order:
+            return self.fold.aggregate(value).alias(self.name)
+        last_by = F.max_by if self.ascending else F.min_by
+        return last_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(self.name)
 
 
 def _with_block(
@@ -148,11 +151,13 @@ def _with_block(
     )
 
     # A binary search, unrolled so that it runs in generated code. A group without cuts stays in block 0.
+    # Each step uses the last three times, so inlining them would make the expression grow exponentially.
     blocks = look_up(rows, F.broadcast(cuts), keys).withColumn("_block", F.lit(0))
     for bit in reversed(range((size // block_rows).bit_length())):
         further = F.col("_block") + (1 << bit)
         reached = F.get("_cuts", further - 1) <= place
-        blocks = blocks.withColumn("_block", F.when(reached, further).otherwise(F.col("_block")))
+        step = computed_once(_block=F.when(reached, further).otherwise(F.col("_block")))
+        blocks = blocks.select(*rows.columns, "_cuts", step)
     return blocks.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
 
 
@@ -182,7 +187,7 @@ def exact_quantiles(
     """
     counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
     sizes = counts.groupBy(*keys).agg(F.sum("_copies").alias("group_size"))
-    placed = look_up(scan(counts, keys, [value], _below=total("_copies")), sizes, keys)
+    placed = look_up(scan(counts, keys, [value], before={"_below": total(F.col("_copies"))}), sizes, keys)
 
     def at(share: Fraction) -> Column:
         reached = F.col("_below") * share.denominator < F.col("group_size") * share.numerator

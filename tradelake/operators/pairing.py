@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.times import micros
-from tradelake.operators.ordering import greatest_per_key, latest, scan
+from tradelake.operators.ordering import Fold, greatest_per_key, lowest, scan
 from tradelake.operators.reconciliation import Tolerances
 from tradelake.schemas import PRICE
+from tradelake.session import shuffle_partitions
 from tradelake.sources.scratch import materialize
 
 _TICKS_PER_UNIT = 10**PRICE.scale
-_TERMS = ("symbol", "side", "quantity")
-_RANGE = (*_TERMS, "level", "range_no")
+_RANGE = ("range_no", "level", "symbol", "side", "quantity")
 
 
 def leftovers(trades: DataFrame, clearing: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,15 +42,15 @@ def mutual_nearest(
     max_gap: timedelta = timedelta(seconds=60),
 ) -> DataFrame:
     """The pairs in which each is the other's candidate nearest in time, the lowest id winning a tie."""
-    items = materialize(
-        _items(trades, "trade_id").unionByName(_items(records, "record_id"), allowMissingColumns=True)
+    items = _items(trades, "trade_id").unionByName(_items(records, "record_id"), allowMissingColumns=True)
+    # Spread evenly, since each item is about to be repeated.
+    spread = items.repartition(shuffle_partitions(items.sparkSession), "trade_id", "record_id")
+    offers = _with_neighbour(_in_price_ranges(materialize(spread), int(price_tolerance * _TICKS_PER_UNIT)))
+    choices = (
+        offers.where(F.col("other.gap") <= micros(max_gap))
+        .groupBy("trade_id", "record_id", "time", "price")
+        .agg(F.min("other").alias("other"))
     )
-    filed = _in_price_ranges(items, int(price_tolerance * _TICKS_PER_UNIT))
-    offers = _neighbours(filed, later=False).unionByName(_neighbours(filed, later=True))
-
-    gap = F.abs(F.col("other.time") - F.col("time"))
-    preference = F.min_by("other", F.struct(gap, "other.trade_id", "other.record_id")).alias("other")
-    choices = offers.where(gap <= micros(max_gap)).groupBy("trade_id", "record_id", "time", "price").agg(preference)
 
     def record_minus_trade(name: str) -> Column:
         difference = F.col("other")[name] - F.col(name)
@@ -97,24 +97,24 @@ def _in_price_ranges(items: DataFrame, tolerance: int) -> DataFrame:
     )
 
 
-def _neighbours(filed: DataFrame, later: bool) -> DataFrame:
-    """Each item with ``other``: the nearest earlier, or later, item of the other kind in its range.
-
-    The scan runs towards the item and meets low ids last. At equal times the records come first in one
-    direction and the trades in the other, so each kind sees the other once.
-    """
+def _with_neighbour(filed: DataFrame) -> DataFrame:
+    """Add ``other``: the item of the other kind in the same range with the least ``gap`` in time, then id."""
     is_trade = F.col("record_id").isNull()
-    item = F.struct("trade_id", "record_id", "time", "price")
-    oriented = filed.withColumns(
-        {"_time": F.col("time") if later else -F.col("time"), "_kind": is_trade if later else ~is_trade}
-    )
+
+    def best_of_each_kind(side: str, remoteness: Column) -> dict[str, Fold]:
+        item = F.struct(remoteness.alias("remoteness"), "trade_id", "record_id", "time", "price")
+        return {f"trade_{side}": lowest(F.when(is_trade, item)), f"record_{side}": lowest(F.when(~is_trade, item))}
+
+    def offer(side: str) -> Column:
+        other = F.when(is_trade, F.col(f"record_{side}")).otherwise(F.col(f"trade_{side}"))
+        fields = [other[name].alias(name) for name in ("trade_id", "record_id", "time", "price")]
+        return F.when(other.isNotNull(), F.struct(F.abs(other["time"] - F.col("time")).alias("gap"), *fields))
+
     scanned = scan(
-        oriented,
+        filed,
         _RANGE,
-        ["_time", "_kind", "trade_id", "record_id"],
-        descending=True,
-        _trade=latest(F.when(is_trade, item)),
-        _record=latest(F.when(~is_trade, item)),
+        ["time", "trade_id", "record_id"],
+        before=best_of_each_kind("earlier", -F.col("time")),
+        after=best_of_each_kind("later", F.col("time")),
     )
-    other = F.when(is_trade, F.col("_record")).otherwise(F.col("_trade"))
-    return scanned.select("trade_id", "record_id", "time", "price", other.alias("other"))
+    return scanned.withColumn("other", F.least(offer("earlier"), offer("later")))

@@ -6,7 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from tradelake.functions.times import utc_date
 from tradelake.operators.joins import look_up
-from tradelake.operators.ordering import latest, scan, total
+from tradelake.operators.ordering import nearest, scan, total
 from tradelake.operators.rollups import mean_price
 from tradelake.schemas import QUANTITY, STORED_NOTIONAL_SUM
 from tradelake.sources.scratch import materialize
@@ -72,12 +72,12 @@ def fifo_realized(trades: DataFrame) -> DataFrame:
     lots = trades.where((F.col("quantity") > 0) & F.col("side").isin("BUY", "SELL")).select(
         *BOOK, *TAPE_ORDER, "side", "quantity", "price"
     )
-    lined_up = scan(lots, [*BOOK, "side"], TAPE_ORDER, start=total(F.col("quantity")))
+    lined_up = scan(lots, [*BOOK, "side"], TAPE_ORDER, before={"start": total(F.col("quantity"))})
     lot = F.struct((F.col("start") + F.col("quantity")).alias("end"), "price", "executed_at")
     lines = materialize(lined_up.select(*BOOK, "side", "start", lot.alias("lot")))
 
     own_buy, own_sell = (F.when(F.col("side") == side, F.col("lot")) for side in ("BUY", "SELL"))
-    facing = scan(lines, BOOK, ["start", "side"], last_buy=latest(own_buy), last_sell=latest(own_sell))
+    facing = scan(lines, BOOK, ["start", "side"], before={"last_buy": nearest(own_buy), "last_sell": nearest(own_sell)})
     buy, sell = F.coalesce(own_buy, "last_buy"), F.coalesce(own_sell, "last_sell")
     matched = (F.least(buy["end"], sell["end"]) - F.col("start")).cast(QUANTITY)
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.casts import to_decimal, to_instant, to_truncated_int
+from tradelake.functions.columns import computed_once
 from tradelake.functions.labels import Rules, all_hold, failed_rules
 from tradelake.functions.times import utc_date, utc_hour
 from tradelake.schemas import PRICE, QUANTITY
@@ -29,10 +30,9 @@ def type_trades(messages: DataFrame) -> DataFrame:
         "price": to_decimal(F.col("price"), PRICE),
         "executed_at": to_instant(F.col("executed_at")),
     }
-    # A filter would be pushed through a plain projection, and every value parsed twice. It stops at a generator.
-    parsed_once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in typed.items()))))
     untouched = [name for name in messages.columns if name not in typed]
-    return messages.select(*untouched, F.struct(*typed).alias("raw"), parsed_once).select(*messages.columns, "raw")
+    parsed = messages.select(*untouched, F.struct(*typed).alias("raw"), computed_once(**typed))
+    return parsed.select(*messages.columns, "raw")
 
 
 def is_valid() -> Column:
@@ -56,12 +56,12 @@ def valid_trades(messages: DataFrame, rules: Rules = TRADE_RULES) -> DataFrame:
     return type_trades(messages).where(all_hold(rules)).drop("raw")
 
 
-def rejected_messages(messages: DataFrame, rules: Rules = TRADE_RULES) -> DataFrame:
-    """The messages that fail a rule, raw as they came, with ``reasons`` and the ``batch_date`` of ingestion."""
-    rejected = check_rules(type_trades(messages).where(~all_hold(rules)), rules)
-    restored = {name: F.col("raw")[name] for name in rejected.schema["raw"].dataType.names}
-    if "corrupt_record" not in messages.columns:
+def rejected_messages(typed: DataFrame, rules: Rules = TRADE_RULES) -> DataFrame:
+    """The typed messages that fail a rule, raw again, with ``reasons`` and the ``batch_date`` of ingestion."""
+    restored = {name: F.col("raw")[name] for name in typed.schema["raw"].dataType.names}
+    if "corrupt_record" not in typed.columns:
         restored["corrupt_record"] = F.lit(None).cast("string")
+    _, rejected = split_by_rules(typed, rules)
     return rejected.withColumns({**restored, "batch_date": utc_date("ingested_at")}).drop("raw")
 
 

@@ -128,7 +128,7 @@ def top_symbols(trades: DataFrame, top: int = 5) -> DataFrame:
         monthly.withColumn("_shortfall", -F.col("total_notional")),
         desk_month,
         ["_shortfall", "symbol"],
-        _ahead=total(F.lit(1)),
+        before={"_ahead": total(F.lit(1))},
     ).withColumn("symbol_rank", (F.col("_ahead") + 1).cast("int"))
     month_before = ranked.select(
         F.add_months("trade_month", 1).alias("trade_month"),

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.times import micros, micros_between, utc_date, utc_month
 from tradelake.operators.joins import look_up
-from tradelake.operators.ordering import exact_quantiles, latest, scan, total
+from tradelake.operators.ordering import exact_quantiles, nearest, scan, total
 from tradelake.operators.positions import TAPE_ORDER
 from tradelake.sources.scratch import materialize
 
-_BOOKING = ("symbol", "side", "quantity", "price", "desk")
+_BOOKING = ("price", "quantity", "symbol", "side", "desk")
 
 
 def repeated_bookings(trades: DataFrame, max_gap: timedelta = timedelta(seconds=2)) -> DataFrame:
@@ -22,7 +22,8 @@ def repeated_bookings(trades: DataFrame, max_gap: timedelta = timedelta(seconds=
     Only neighbours in time are compared. The second scan sees just the followers, which are normally few.
     """
     trade = F.struct(*TAPE_ORDER)
-    linked = scan(trades.select(*_BOOKING, *TAPE_ORDER, "notional"), _BOOKING, TAPE_ORDER, before=latest(trade))
+    bookings = trades.select(*_BOOKING, *TAPE_ORDER, "notional")
+    linked = scan(bookings, _BOOKING, TAPE_ORDER, before={"before": nearest(trade)})
     followers = materialize(linked.where(micros_between("before.executed_at", "executed_at") <= micros(max_gap)))
 
     # A trade opens a series if it is followed but follows nothing itself.
@@ -30,7 +31,7 @@ def repeated_bookings(trades: DataFrame, max_gap: timedelta = timedelta(seconds=
     openers = followed.join(followers, "trade_id", "left_anti").withColumn("opener", trade)
     series = materialize(followers.drop("before").unionByName(openers, allowMissingColumns=True))
     repeats = (
-        scan(series, _BOOKING, TAPE_ORDER, first=latest(F.col("opener")))
+        scan(series, _BOOKING, TAPE_ORDER, before={"first": nearest(F.col("opener"))})
         .where(F.col("opener").isNull())
         .withColumn("first_trade_id", F.col("first.trade_id"))
     )
@@ -78,7 +79,7 @@ def stratified_sample(trades: DataFrame, one_in: int = 50, seed: int = 42) -> Da
         F.xxhash64(F.lit(seed), "trade_id").alias("ticket"),
     )
     sizes = tickets.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    drawn = scan(tickets, stratum, ["ticket", "trade_id"], earlier=total(F.lit(1)))
+    drawn = scan(tickets, stratum, ["ticket", "trade_id"], before={"earlier": total(F.lit(1))})
     return (
         look_up(drawn, sizes, stratum)
         .where(F.col("earlier") * one_in < F.col("stratum_size"))

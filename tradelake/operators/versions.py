@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.labels import differs, is_higher, labels_where
 from tradelake.functions.times import cut_to_millis
 from tradelake.operators.joins import look_up, packed
-from tradelake.operators.ordering import greatest_per_key, latest, lowest, scan, total
+from tradelake.operators.ordering import Fold, greatest_per_key, lowest, nearest, scan, total
 from tradelake.operators.quality import valid_trades
 from tradelake.schemas import TRADE_FIELDS, TRADE_TERMS
 from tradelake.sources.scratch import materialize
@@ -36,7 +36,7 @@ def silver_trades(messages: DataFrame) -> DataFrame:
 def rank_versions(staged: DataFrame) -> DataFrame:
     """Every staged row with its ``version_rank`` within the trade, and the trade's ``staged_count``."""
     distinguished = materialize(staged.withColumn("_row", F.monotonically_increasing_id()))
-    ranked = scan(distinguished, ["trade_id"], [*STAGED_ORDER, "_row"], descending=True, _above=total(F.lit(1)))
+    ranked = scan(distinguished, ["trade_id"], [*STAGED_ORDER, "_row"], after={"_above": total(F.lit(1))})
     counts = distinguished.groupBy("trade_id").agg(F.count("*").alias("staged_count"))
     return look_up(ranked, counts, ["trade_id"]).select(
         *staged.columns, (F.col("_above") + 1).alias("version_rank"), "staged_count"
@@ -55,9 +55,7 @@ def version_history(valid: DataFrame) -> DataFrame:
         .groupBy("trade_id", "version")
         .agg(F.max(F.struct(*TRADE_TERMS)).alias("terms"), F.min("ingested_at").alias("known_from"))
     )
-    linked = scan(
-        _with_superseded_at(versions), ["trade_id"], ["version"], previous=latest(F.struct("version", "terms"))
-    )
+    linked = _with_superseded_at(versions, previous=nearest(F.struct("version", "terms")))
     return linked.select(
         "trade_id",
         "version",
@@ -90,9 +88,10 @@ def chain_anomalies(valid: DataFrame) -> DataFrame:
     )
 
 
-def _with_superseded_at(versions: DataFrame) -> DataFrame:
+def _with_superseded_at(versions: DataFrame, **over_lower_versions: Fold) -> DataFrame:
     """Add the earliest time at which a higher version of the trade was known."""
-    return scan(versions, ["trade_id"], ["version"], descending=True, superseded_at=lowest(F.col("known_from")))
+    superseded = {"superseded_at": lowest(F.col("known_from"))}
+    return scan(versions, ["trade_id"], ["version"], before=over_lower_versions, after=superseded)
 
 
 def as_known_at(valid: DataFrame, moment: datetime) -> DataFrame:

@@ -3,14 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.functions.times import utc_date, within_dates
+from tradelake.functions.times import within_dates
 from tradelake.operators.constraints import CURATED_TRADES, conform
 from tradelake.operators.merge import backfill_changes, daily_candidates
-from tradelake.operators.quality import rejected_messages, valid_trades
+from tradelake.operators.quality import valid_trades
 from tradelake.plans.lake import Lake, without_source
+from tradelake.plans.quarantine import replace_batches
 from tradelake.sources.catalog import PartitionedTable
 from tradelake.sources.scratch import materialize
 
@@ -28,9 +28,7 @@ def backfill_curated(lake: Lake, messages: DataFrame, first: date | None = None,
     once. Rejected and held-back rows replace those of their load date, so a rerun changes nothing.
     """
     loads = messages.where(within_dates("ingested_at", first, last))
-    dates = loads.agg(F.collect_set(utc_date("ingested_at"))).first()[0]
+    dates = replace_batches(lake, loads)
     fit, unfit = conform(materialize(daily_candidates(valid_trades(loads))), CURATED_TRADES)
-
-    lake.quarantine.replace_partitions(materialize(rejected_messages(loads)), dates)
     held_back_by_load(lake).replace_partitions(unfit, dates)
     lake.curated.upsert(without_source(backfill_changes(fit, lake.curated.read())))

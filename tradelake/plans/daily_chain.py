@@ -56,11 +56,6 @@ def run_daily_chain(
 
 
 def _actions(lake: Lake, landing: str, clearing: DataFrame, began: datetime) -> dict[str, Callable[[], object]]:
-    def load() -> None:
-        trade_load.load_gold(lake)
-        trade_load.load_staging(lake)
-        trade_load.merge_staging(lake, began)
-
     def report() -> None:
         statuses = end_of_day.reconciliation_table(lake).read().select("trade_id", "status")
         reconciled = lake.curated.read().join(statuses, "trade_id")
@@ -69,7 +64,7 @@ def _actions(lake: Lake, landing: str, clearing: DataFrame, began: datetime) ->
     return {
         "ingest": lambda: trade_load.ingest_bronze(lake, landing, began),
         "transform": lambda: trade_load.transform_silver(lake),
-        "load": load,
+        "load": lambda: trade_load.load_curated(lake, began),
         "reconcile": lambda: end_of_day.publish_reconciliation(lake, lake.curated.read(), clearing),
         "report": report,
     }

@@ -1,5 +1,7 @@
 """Keeping rejected messages, without letting reruns inflate them, and giving them a second chance."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +23,25 @@ def add_rejects(lake: Lake, messages: DataFrame) -> None:
 
     A landing folder that is ingested again, even on a later day, therefore adds nothing.
     """
+    rejects = rejected_messages(type_trades(messages))
     known = lake.quarantine.read().select(*_MESSAGE).distinct()
-    lake.quarantine.append(materialize(look_up(rejected_messages(messages), known, _MESSAGE, "left_anti")))
+    lake.quarantine.append(materialize(look_up(rejects, known, _MESSAGE, "left_anti")))
 
 
-def replace_batches(lake: Lake, messages: DataFrame) -> None:
+def replace_batches(lake: Lake, messages: DataFrame) -> list[date]:
     """Make the rejects among ``messages`` the content of their batches, one per UTC date of ingestion.
 
     Other batches stay as they are. Raises ``LoadCheckFailed`` unless every message is then either valid or
-    in quarantine.
+    in quarantine. Returns the dates.
     """
-    batches = (
-        type_trades(messages)
-        .groupBy(utc_date("ingested_at").alias("batch_date"))
-        .agg(F.count("*").alias("row_count"), F.count_if(is_valid()).alias("valid_count"))
-        .collect()
-    )
-    dates = [batch.batch_date for batch in batches]
-    lake.quarantine.replace_partitions(materialize(rejected_messages(messages)), dates)
-
-    rows, valid = sum(batch.row_count for batch in batches), sum(batch.valid_count for batch in batches)
+    typed = type_trades(messages)
+    rows, valid, dates = typed.agg(F.count("*"), F.count_if(is_valid()), F.collect_set(utc_date("ingested_at"))).first()
+    lake.quarantine.replace_partitions(materialize(rejected_messages(typed)), dates)
+
     rejected = lake.quarantine.read().where(F.col("batch_date").isin(dates)).count()
     if valid + rejected != rows:
         raise LoadCheckFailed(f"{valid} valid and {rejected} quarantined messages do not add up to {rows}")
+    return dates
 
 
 def replay(lake: Lake) -> DataFrame:

@@ -14,6 +14,7 @@ from tradelake.plans.lake import Lake
 from tradelake.session import shuffle_partitions
 from tradelake.sources import folders
 from tradelake.sources.catalog import PartitionedTable, Table
+from tradelake.sources.scratch import materialize
 
 ACTIVITY_REPORT = schemas.schema(
     trade_date=schemas.DATE,
@@ -49,7 +50,8 @@ def refresh_gold(lake: Lake) -> list[str]:
     dates = sorted(before.unionByName(after).agg(F.collect_set(trade_date).cast("array<string>")).first()[0])
     trades = with_notional(lake.curated.read(current))
     if reflected:
-        gold.replace_partitions(daily_rollup(trades.where(trade_date.cast("string").isin(dates))), dates)
+        affected = trades.where(trade_date.cast("string").isin(dates))
+        gold.replace_partitions(materialize(daily_rollup(affected)), dates)
     else:
         gold.replace(daily_rollup(trades))
     folders.touch(lake.spark, f"{marks}/{current}")

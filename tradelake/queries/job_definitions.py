@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.operators import job_manifests, job_scripts
 from tradelake.plans import job_migration
 from tradelake.plans.lake import scratch_lake
+from tradelake.sources.scratch import materialize
 from tradelake.sources.tables import read_table, read_tables
 from tradelake.sources.text_files import write_documents
 
@@ -59,4 +60,5 @@ def job_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest entries that registration would refuse because their name is taken, and by what."""
     manifests, catalog = read_tables(spark, data_dir, "job_manifests", "job_catalog")
-    return job_manifests.name_conflicts(job_manifests.manifest_entries(manifests), job_manifests.as_registered(catalog))
+    entries = materialize(job_manifests.manifest_entries(manifests))
+    return job_manifests.name_conflicts(entries, job_manifests.as_registered(catalog))

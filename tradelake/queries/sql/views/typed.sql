@@ -1,4 +1,5 @@
--- Every bronze row, typed, beside its raw values.
+-- uses: messages
+-- Every message, typed, beside its raw values.
 WITH fields AS (
     SELECT raw, trade_id, symbol, upper(side) AS side, desk, ingested_at, source_file,
            CASE WHEN regexp_full_match(version, ' *[-+.\deE]+ *')
@@ -11,7 +12,7 @@ WITH fields AS (
                 THEN TRY_CAST(trim(executed_at) AS TIMESTAMPTZ)
                 WHEN regexp_full_match(executed_at, ' *\d{4}-\d\d-\d\d([T ][\d:.]+)? *')
                 THEN timezone('UTC', TRY_CAST(trim(executed_at) AS TIMESTAMP)) END AS executed_at
-    FROM bronze_trades raw
+    FROM messages raw
 )
 SELECT *, timezone('UTC', ingested_at)::DATE AS ingest_date, timezone('UTC', executed_at)::DATE AS trade_date,
        quantity::DECIMAL(19, 4) * price AS notional,

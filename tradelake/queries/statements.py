@@ -1,4 +1,8 @@
-"""The DuckDB statements in ``sql/``. One may start with ``-- uses: a, b`` to build on those in ``sql/views``."""
+"""The DuckDB statements in ``sql/``.
+
+A statement may start with ``-- uses: a, b`` to build on the views in ``sql/views``. There, ``a=c`` makes the
+view ``c`` stand in wherever ``a`` is used.
+"""
 
 from importlib.resources import files
 
@@ -26,7 +30,8 @@ def _read(file: str, views: dict[str, str]) -> str:
     text = _FOLDER.joinpath(file).read_text(encoding="utf-8")
     if text.startswith(_USES):
         header, text = text.split("\n", 1)
-        for view in header.removeprefix(_USES).replace(",", " ").split():
+        for use in header.removeprefix(_USES).replace(",", " ").split():
+            view, _, stand_in = use.partition("=")
             if view not in views:
-                views[view] = _read(f"views/{view}.sql", views)
+                views[view] = _read(f"views/{stand_in or view}.sql", views)
     return text

@@ -41,7 +41,7 @@ def stream_desk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily desk totals live from the raw messages, and return the final totals."""
     lake = scratch_lake(spark)
     replay_tables(partial(desk_totals.totals_stream, lake), _feed(lake, data_dir, "bronze_trades", "ingested_at"))
-    return desk_totals.live_totals(lake).read()
+    return desk_totals.live_totals(lake)
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,7 +99,7 @@ class Table:
         """Leave the table without rows."""
         self.replace(empty_rows(self.spark, self.schema))
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return shaped(rows, self.schema).write.format("parquet")
 
 
@@ -128,27 +128,22 @@ class PartitionedTable(Table):
     def replace_partitions(self, rows: DataFrame, values: Iterable[date | int | str]) -> None:
         """Make ``rows`` the content of the partitions ``values``, and leave all other files alone.
 
-        A dynamic overwrite skips a partition for which it has no rows, so those are rewritten empty.
+        A dynamic overwrite skips a partition for which it has no rows, so those are rewritten empty. ``rows``
+        is read more than once, and should be cheap to read.
         """
-        written = Observation()
-        folder_values = F.collect_set(F.col(self.partition_by).cast("string")).alias("values")
-        arranged = self._arranged(rows).observe(written, folder_values)
-        writer = arranged.write.partitionBy(self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-        nothing = empty_rows(self.spark, self.schema).drop(self.partition_by)
-        for value in set(map(str, values)).difference(written.get["values"]):
-            folder = f"{self.path}/{self.partition_by}={value}"
-            if folders.exists(self.spark, folder):
-                nothing.write.mode("overwrite").parquet(folder)
-
-    def _writer(self, rows: DataFrame):
-        return self._arranged(rows).write.format("parquet").partitionBy(self.partition_by)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+        prefix = f"{self.partition_by}="
+        vacated = {f"{prefix}{value}" for value in values}.intersection(folders.children(self.spark, self.path))
+        if vacated:
+            vacated -= set(rows.agg(F.collect_set(F.concat(F.lit(prefix), self.partition_by))).first()[0])
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        for folder in vacated:
+            nothing = empty_rows(self.spark, self.schema).drop(self.partition_by)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         order = [self.partition_by, *self.cluster_by]
         # The id of the incoming partition spreads rows that are equal in every clustering column.
         ranges = shaped(rows, self.schema).repartitionByRange(
             shuffle_partitions(self.spark), *order, F.spark_partition_id()
         )
-        return ranges.sortWithinPartitions(*order)
+        return ranges.sortWithinPartitions(*order).write.format("parquet").partitionBy(self.partition_by)

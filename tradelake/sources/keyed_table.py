@@ -74,19 +74,20 @@ class KeyedTable:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._select(self._parts())}")
         return view
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Publish ``rows`` as the whole table. A derived table may borrow the ``version`` of its source."""
-        current = self.version()
-        if version is not None and version <= current:
-            raise ValueError(f"{self.name} is at version {current} and cannot go back to {version}")
-        self._publish_snapshot(rows, version or current + 1, "full")
+    def replace(self, rows: DataFrame) -> None:
+        """Publish ``rows`` as the whole table."""
+        self._publish_snapshot(rows, self.version() + 1, "full")
 
-    def upsert(self, rows: DataFrame, removed: Column | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, removed: Column | None = None, version: int | None = None) -> DataFrame:
         """Publish ``rows``, at most one per key, over the stored ones, and return them as stored.
 
-        Where the condition ``removed`` holds, the key leaves the table instead.
+        Where the condition ``removed`` holds, the key leaves the table instead. A table that is derived from
+        another may take that one's ``version``, to record how far it has caught up.
         """
-        write = _Write(self.version() + 1, "changes")
+        current = self.version()
+        if version is not None and version <= current:
+            raise ValueError(f"{self.name} is at version {current} and cannot go back to {version}")
+        write = _Write(version or current + 1, "changes")
         marked = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
         self._writer(shaped(marked, self._schema_of(write)), write).save()
         if sum(not part.is_snapshot for part in self._parts()) >= self.max_change_sets:

@@ -29,11 +29,11 @@ def read_landing(spark: SparkSession, folder: str, infer: bool = False) -> DataF
 
 
 def stream_landing(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The messages of the files that arrive in a folder, as a stream."""
+    """The messages of the files that arrive in a folder. ``ingested_at`` is the same if a batch is replayed."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return parse_lines(_with_source(reader.text(folder)))
+    return parse_lines(_with_source(reader.text(folder))).withColumn("ingested_at", F.current_timestamp())
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

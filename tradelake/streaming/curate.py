@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelake import schemas
-from tradelake.functions.labels import Rules, holds
-from tradelake.functions.times import utc_now
+from tradelake.functions.labels import Rules, all_hold, holds
 from tradelake.operators.constraints import CURATED_TRADES
 from tradelake.operators.joins import packed
 from tradelake.operators.ordering import first_per_key
-from tradelake.operators.quality import TRADE_RULES, is_valid, rejected_messages, valid_trades
+from tradelake.operators.quality import TRADE_RULES, is_valid, rejected_messages, type_trades
 from tradelake.operators.versions import VERSION_ORDER, with_notional
 from tradelake.plans.lake import Lake
 from tradelake.sources.catalog import PartitionedTable
@@ -28,21 +27,21 @@ def stream_quarantine(lake: Lake) -> PartitionedTable:
 
 def curate_stream(lake: Lake, landing: str, max_files_per_batch: int | None = None) -> DataStreamWriter:
     """The job that validates, quarantines and upserts each batch of new landing files."""
-    writer = stream_landing(lake.spark, landing, max_files_per_batch).writeStream
-    writer.option("checkpointLocation", lake.path("checkpoints/curate"))
-    return writer.foreachBatch(lambda messages, batch_id: curate_batch(lake, messages, batch_id))
+    messages = stream_landing(lake.spark, landing, max_files_per_batch)
+    writer = messages.writeStream.option("checkpointLocation", lake.path("checkpoints/curate"))
+    return writer.foreachBatch(lambda batch, batch_id: curate_batch(lake, batch, batch_id))
 
 
 def curate_batch(lake: Lake, messages: DataFrame, batch_id: int) -> None:
     """Store one batch. A replay rewrites its own quarantine partition and finds nothing to upsert."""
-    now, rules = F.lit(utc_now()), _rules()
-    stamped = messages.withColumns({"ingested_at": now, "batch_id": F.lit(batch_id)}).persist()
+    rules = _rules()
+    typed = type_trades(messages.withColumn("batch_id", F.lit(batch_id))).persist()
     try:
-        stream_quarantine(lake).replace_partitions(rejected_messages(stamped, rules), [batch_id])
-        winners = _prevailing(valid_trades(stamped, rules), lake.curated.read())
-        lake.curated.upsert(with_notional(winners).withColumn("updated_at", now))
+        stream_quarantine(lake).replace_partitions(rejected_messages(typed, rules), [batch_id])
+        winners = _prevailing(typed.where(all_hold(rules)).drop("raw"), lake.curated.read())
+        lake.curated.upsert(with_notional(winners).withColumnRenamed("ingested_at", "updated_at"))
     finally:
-        stamped.unpersist()
+        typed.unpersist()
 
 
 def _rules() -> Rules:

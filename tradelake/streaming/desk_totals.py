@@ -18,15 +18,19 @@ _GROUP = ("trade_date", "desk", "side")
 _FIGURES = ("trade_count", "total_quantity", "total_notional")
 
 
-def current_trades(lake: Lake) -> KeyedTable:
-    """The version of each trade that the totals count."""
-    return KeyedTable(lake, "live_trades", StructType([schemas.SILVER[n] for n in schemas.TRADE_FIELDS]), "trade_id")
+def live_totals(lake: Lake) -> DataFrame:
+    """Count, quantity and notional per date, desk and side, as of the last batch."""
+    return _totals(lake).read().drop("group_key")
 
 
-def live_totals(lake: Lake) -> KeyedTable:
-    """Count, quantity and notional per date, desk and side. Its version is that of ``current_trades``."""
-    schema = StructType([schemas.GOLD[name] for name in (*_GROUP, *_FIGURES)])
-    return KeyedTable(lake, "live_desk_totals", schema, "trade_date")
+def _current_trades(lake: Lake) -> KeyedTable:
+    fields = StructType([schemas.SILVER[name] for name in schemas.TRADE_FIELDS])
+    return KeyedTable(lake, "live_trades", fields, "trade_id")
+
+
+def _totals(lake: Lake) -> KeyedTable:
+    fields = StructType([schemas.GOLD[name] for name in (*_GROUP, *_FIGURES)])
+    return KeyedTable(lake, "live_desk_totals", schemas.schema(fields, group_key=schemas.TEXT), "group_key")
 
 
 def totals_stream(lake: Lake, messages: DataFrame) -> DataStreamWriter:
@@ -36,21 +40,27 @@ def totals_stream(lake: Lake, messages: DataFrame) -> DataStreamWriter:
 
 
 def total_batch(lake: Lake, messages: DataFrame) -> None:
-    """Store the versions that beat the current ones, and then move the totals by the difference.
+    """Store the versions that beat the current ones, then move the totals of the old and the new groups.
 
     The totals are published under the version of the trades that they reflect. Wherever a run stops, the next
     applies exactly the part of the difference that is missing.
     """
-    trades, totals = current_trades(lake), live_totals(lake)
+    trades, totals = _current_trades(lake), _totals(lake)
     offered = latest_versions(valid_trades(messages).select(*schemas.TRADE_FIELDS))
     rivals = offered.join(packed(trades.read(), "trade_id", "stored", *VERSION_ORDER), "trade_id", "left")
     trades.upsert(rivals.where(is_higher(F.struct(*VERSION_ORDER), F.col("stored"))))
 
     version = trades.version()
     replaced, current = trades.difference(totals.version(), version)
-    moved = totals.read().unionByName(_contribution(current, 1)).unionByName(_contribution(replaced, -1))
-    sums = moved.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _FIGURES))
-    totals.replace(sums.where("trade_count > 0"), version)
+    moves = _contribution(current, 1).unionByName(_contribution(replaced, -1)).withColumn("moved", F.lit(True))
+    refreshed = (
+        moves.unionByName(live_totals(lake), allowMissingColumns=True)
+        .groupBy(*_GROUP)
+        .agg(*(F.sum(name).alias(name) for name in _FIGURES), F.bool_or("moved").alias("moved"))
+        .where("moved")
+        .withColumn("group_key", F.to_json(F.struct(*_GROUP)))
+    )
+    totals.upsert(refreshed, removed=F.col("trade_count") == 0, version=version)
 
 
 def _contribution(trades: DataFrame, sign: int) -> DataFrame:

@@ -1,7 +1,6 @@
 """Incremental ingest of landing files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelake import schemas
@@ -14,8 +13,7 @@ def ingest_stream(lake: Lake, landing: str, max_files_per_batch: int | None = No
 
     The file sink commits a batch together with its list of files, which makes this exactly once.
     """
-    messages = stream_landing(lake.spark, landing, max_files_per_batch)
-    writer = messages.withColumn("ingested_at", F.current_timestamp()).writeStream.format("parquet")
+    writer = stream_landing(lake.spark, landing, max_files_per_batch).writeStream.format("parquet")
     return writer.options(path=lake.path("bronze_stream"), checkpointLocation=lake.path("checkpoints/ingest"))
 
 
