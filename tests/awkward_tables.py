@@ -9,7 +9,8 @@ from tests.support import at, job, message, trade
 
 DESKS = ["EQUITY-NORTH", "EQUITY-NORTH", "PROGRAM-1", "program-1 ", "", None, "K\u00d6LN-\U0001d538", "\uff5e"]
 SYMBOLS = ["QORVEN", "QORVEN", "QORVEN", "ZELMAK", "zelmak"]
-MOMENTS = [at(text) for text in ("2025-12-31 23:59:59", "2026-06-01 12:00", "2026-06-30 23:59:30", "2026-07-01 11:59:58")]
+MOMENTS = [at("2025-12-31 23:59:59"), at("2026-06-01 12:00"), at("2026-06-30 23:59:30"), at("2026-07-01 11:59:58")]
+INGESTIONS = [at("2026-07-14 05:29:59.999999"), at("2026-07-14 05:30"), at("2026-07-15"), at("2026-07-16 06:00")]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -47,7 +48,7 @@ def _message(rng) -> dict:
             "2026",
         ),
         desk=mostly(DESKS, "D" * 49),
-        ingested_at=rng.choice([at("2026-07-14 05:29:59.999999"), at("2026-07-14 05:30"), at("2026-07-15"), at("2026-07-16 06:00")]),
+        ingested_at=rng.choice(INGESTIONS),
         source_file=rng.choice(["a.json", "b.json", "c.json"]),
     )
 
@@ -98,10 +99,8 @@ def _instruments() -> list[dict]:
         ("QORVEN", date(2026, 7, 1), None, 100),
         ("ZELMAK", date(2026, 6, 1), "Banks", None),
     ]
-    return [
-        {"symbol": symbol, "valid_from": day, "instrument_name": symbol, "asset_class": "Equity", "sector": sector, "lot_size": lot}
-        for symbol, day, sector, lot in revisions
-    ]
+    columns = ("symbol", "valid_from", "sector", "lot_size")
+    return [dict(zip(columns, revision), instrument_name=revision[0], asset_class="Equity") for revision in revisions]
 
 
 def _script(rng) -> str:

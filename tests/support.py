@@ -72,6 +72,11 @@ def run(run_id, name="A", status="Succeeded", start="06:00", end="06:10", **fiel
     return {"run_id": run_id, "job_name": name, "status": status, "attempt": 1, **times, **fields}
 
 
+def stop(*_):
+    """Stands in for a step, to interrupt a job there."""
+    raise InterruptedError("stopped")
+
+
 def frame(spark, schema, rows):
     """A DataFrame from dicts. Keys that the schema lacks are ignored, and absent ones are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
@@ -113,7 +118,7 @@ def assert_matches_statement(result, name: str, data_dir) -> None:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal but for row order and the last digits of doubles."""
     actual, expected = _in_utc(actual), _in_utc(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     for got, wanted in zip(_sorted_tuples(actual), _sorted_tuples(expected)):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows

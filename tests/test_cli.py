@@ -1,7 +1,12 @@
+import json
+
 import pytest
 
-from tests.support import run, write_tables
+from tests.support import message, record, run, values, write_tables
 from tradelake.cli import main
+from tradelake.plans.run_log import run_log
+from tradelake.sources.jdbc import embedded_database_url
+from tradelake.streaming.ingest import streamed_bronze
 
 
 @pytest.fixture
@@ -14,22 +19,46 @@ def command(spark, capsys):
     return call
 
 
-def test_a_generated_feed_reaches_curated_step_by_step(command, lake, tmp_path):
-    landing, day, in_lake = tmp_path / "landing", ("--date", "2026-07-01"), ("--lake", lake.root)
+@pytest.fixture
+def in_lake(command, lake):
+    return lambda *words, status=0: command(*words, "--lake", lake.root, status=status)
+
+
+def test_a_generated_feed_reaches_curated_step_by_step(spark, configure, command, in_lake, lake, tmp_path):
+    landing, day = tmp_path / "landing", ("--date", "2026-07-01")
     assert "200 trades, 20 amendments and 10 defects" in command("generate", "--count", 200, *day, "--into", landing)
-    assert "230 messages" in command("ingest", *in_lake, "--landing", landing)
-    assert "200 trades" in command("transform", *in_lake)
-    assert "200 trades" in command("load", *in_lake)
+    assert "230 messages" in in_lake("ingest", "--landing", landing)
+    assert "200 trades" in in_lake("transform")
+    assert "200 trades" in in_lake("load")
     assert (lake.quarantine.read().count(), lake.curated.read().where("version = 2").count()) == (10, 20)
-    assert "ALDER" in command("summary", *in_lake, *day)
+    assert "ALDER" in in_lake("summary", *day)
+    assert "1 dates" in in_lake("refresh-gold")
+    configure({"spark.tradelake.jdbc.url": embedded_database_url(spark)})
+    assert "200 trades" in in_lake("stage", "--table", "staged")
+
+
+def test_streamed_and_backfilled_trades_share_one_curated_table(in_lake, lake, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.json").write_text(json.dumps(message("streamed", ingested_at=None)))
+    in_lake("stream-ingest", "--landing", tmp_path / "in")
+    in_lake("stream-curate", "--landing", tmp_path / "in")
+    data = write_tables(tmp_path / "data", bronze_trades=[message()], clearing_records=[record(1)])
+    in_lake("backfill", "--messages", f"{data}/bronze_trades.parquet", "--first", "2026-07-01")
+
+    assert values(streamed_bronze(lake), "trade_id") == ["streamed"]
+    assert values(lake.curated.read(), "trade_id", "source_file") == [("T1", None), ("streamed", "a.json")]
+    statuses = in_lake("reconcile", "--clearing", f"{data}/clearing_records.parquet", "--price-tolerance", "0.5")
+    assert "matched" in statuses and "missing_in_clearing" in statuses and "break" not in statuses
 
 
 def test_any_query_can_be_written_out(spark, command, tmp_path):
-    data_dir = write_tables(tmp_path / "data", job_runs=[run("r1")])
-    command("query", "run_history", "--data", data_dir, "--out", tmp_path / "out")
+    data = write_tables(tmp_path / "data", job_runs=[run("r1")])
+    command("query", "run_history", "--data", data, "--out", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).first().duration_seconds == 600
 
 
-def test_a_failed_check_gives_a_message_and_status_one(command, lake, tmp_path):
+def test_a_failed_check_gives_a_message_and_status_one(in_lake, lake, tmp_path):
     runs = write_tables(tmp_path / "data", job_runs=[run("r1", "LOAD", "Failed")]) + "/job_runs.parquet"
-    assert "did not succeed" in command("refresh-report", "--lake", lake.root, "--runs", runs, "--load-job", "load", status=1)
+    in_lake("log-runs", "--runs", runs)
+    assert values(run_log(lake).read(), "status") == ["Failed"]
+    assert "did not succeed" in in_lake("refresh-report", "--runs", runs, "--load-job", "load", status=1)

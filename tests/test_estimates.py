@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, dicts, frame, job, message, run, trade, values
+from tests.support import at, dicts, duck, frame, job, message, run, trade, values
 from tradelake import schemas
 from tradelake.models import volume_forecast
 from tradelake.models.break_risk import BreakRisk
@@ -165,8 +165,9 @@ def test_the_forecast_sees_nothing_from_its_own_horizon(spark):
 
 
 def test_segments_explain_most_of_the_spread_and_are_repeatable(spark, data_dir, trades):
-    hours = {symbol: [row["executed_at"].hour for row in rows] for symbol, rows in grouped(trades, lambda r: r["symbol"]).items()}
-    profiles = {symbol: np.bincount(seen, minlength=24) / len(seen) for symbol, seen in hours.items() if len(seen) >= 20}
+    symbols = grouped(trades, lambda row: row["symbol"])
+    hours = {symbol: [row["executed_at"].hour for row in rows] for symbol, rows in symbols.items() if len(rows) >= 20}
+    profiles = {symbol: np.bincount(seen, minlength=24) / len(seen) for symbol, seen in hours.items()}
     result = estimates.symbol_segments(spark, data_dir)
     assert values(result, "symbol", "trade_count", "peak_hour") == sorted(
         (symbol, len(hours[symbol]), profile.argmax()) for symbol, profile in profiles.items()
@@ -189,9 +190,9 @@ def test_there_are_no_more_segments_than_distinct_profiles(spark):
 
 
 def test_run_durations_halve_the_error_of_the_mean(spark, data_dir):
-    timed = [row for row in table(data_dir, "job_runs") if row["status"] == "Succeeded" and row["started_at"] and row["completed_at"]]
-    past = [(row["completed_at"] - row["started_at"]).total_seconds() for row in timed if row["started_at"] < at("2026-07-06")]
-    mean = fmean(math.log1p(seconds) for seconds in past if seconds >= 0)
+    runs = duck(data_dir).table("job_runs").filter("status = 'Succeeded' AND completed_at >= started_at")
+    past = runs.filter("started_at < TIMESTAMPTZ '2026-07-06 00:00:00Z'")
+    [(mean,)] = past.aggregate("avg(ln(1 + epoch(completed_at - started_at)))").fetchall()
     logs = np.log1p(values(estimates.run_duration_model(spark, data_dir), "actual_seconds", "predicted_seconds"))
     assert np.abs(logs[:, 0] - logs[:, 1]).mean() <= 0.5 * np.abs(logs[:, 0] - mean).mean()
 

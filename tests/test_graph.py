@@ -93,6 +93,7 @@ def test_a_deep_ladder_takes_a_logarithmic_number_of_steps(spark, monkeypatch):
     steps, materialize = [], graph.materialize
     monkeypatch.setattr(graph, "materialize", lambda rows: steps.append(rows) or materialize(rows))
     nodes = spark.range(4000).selectExpr("id AS node", "1 AS weight")
-    rungs = nodes.where("node >= 2").selectExpr("node", "explode(array(node div 2 * 2 - 2, node div 2 * 2 - 1)) AS source")
+    both_below = "explode(array(node div 2 * 2 - 2, node div 2 * 2 - 1)) AS source"
+    rungs = nodes.where("node >= 2").selectExpr("node", both_below)
     assert graph.longest_paths(nodes, rungs).where("total = node div 2 + 1").count() == 4000
     assert len(steps) <= 13

@@ -26,7 +26,7 @@ def scripts(tmp_path):
     folder = tmp_path / "scripts"
     folder.mkdir()
     (folder / "morning.jil").write_text(MORNING)
-    (folder / "evening.jil").write_text("\ufeffinsert_job: SEND\ncommand: send.sh\ncondition: s(CLEAN)", encoding="utf-8")
+    (folder / "evening.jil").write_text("insert_job: SEND\ncommand: send.sh\ncondition: s(CLEAN)", "utf-8-sig")
     (folder / "notes.jil").write_text("/* nothing here */")
     return folder
 
@@ -78,7 +78,8 @@ def test_registration_stores_what_it_refuses_and_can_be_repeated(spark, lake, tm
 
     for _ in range(2):
         job_migration.register_manifests(lake, str(tmp_path / "in"))
-        assert stored("job_catalog", "job_name", "command", "source_file") == [("New", "first", "a.json"), ("STORED", "run", None)]
+        catalog = stored("job_catalog", "job_name", "command", "source_file")
+        assert catalog == [("New", "first", "a.json"), ("STORED", "run", None)]
         assert stored("rejected_job_files", "source_file") == ["b.json"]
         assert stored("rejected_job_entries", "entry_no", "rejection") == [(4, "missing_command")]
         assert stored("job_name_conflicts", "entry_no", "winner_name") == [(1, "STORED"), (3, "New")]
@@ -87,10 +88,12 @@ def test_registration_stores_what_it_refuses_and_can_be_repeated(spark, lake, tm
 
 
 def test_a_run_loaded_again_replaces_its_row_and_clears_its_refusal(spark, lake):
-    early = [run("r1", status="Running", end=None), run("r2", status="Pending", start=None, end=None), run("r3", "J" * 129)]
+    pending = run("r2", status="Pending", start=None, end=None)
+    early = [run("r1", status="Running", end=None), pending, run("r3", "J" * 129)]
     run_log.persist_runs(lake, frame(spark, schemas.JOB_RUNS, early))
     refused = run_log.refused_runs(lake)
-    assert values(refused.read(), "run_id", "reasons") == [("r2", ["started_at_null_value"]), ("r3", ["job_name_too_long"])]
+    reasons = dict(values(refused.read(), "run_id", "reasons"))
+    assert reasons == {"r2": ["started_at_null_value"], "r3": ["job_name_too_long"]}
 
     run_log.persist_runs(lake, frame(spark, schemas.JOB_RUNS, [run("r1"), run("r2", status="Failed")]))
     assert values(run_log.run_log(lake).read(), "run_id", "status") == [("r1", "Succeeded"), ("r2", "Failed")]

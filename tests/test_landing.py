@@ -1,4 +1,3 @@
-import json
 import random
 from collections import Counter
 
@@ -93,7 +92,8 @@ def test_inference_also_brings_undeclared_fields(spark, lake, tmp_path):
     (tmp_path / "in/a.json").write_text('{"trade_id": "T1", "version": 1, "venue": "LIT"}\nnot json\n')
     assert values(read_landing(spark, str(tmp_path / "in"), infer=True), "venue") == [None, "LIT"]
     ingest_bronze(lake, str(tmp_path / "in"), infer=True)
-    assert values(lake.bronze.read(), "version", "desk", "corrupt_record") == [(None, None, "not json"), ("1", None, None)]
+    stored = values(lake.bronze.read(), "version", "desk", "corrupt_record")
+    assert stored == [(None, None, "not json"), ("1", None, None)]
 
 
 def test_exported_lines_have_numbers_explicit_nulls_and_an_offset(spark, tmp_path):

@@ -46,8 +46,9 @@ def test_a_merge_reads_two_columns_of_curated_and_does_not_shuffle_them(spark, l
 
 
 def test_the_symbol_lookup_pushes_symbols_and_times_to_the_scan(spark, data_dir, plan_of):
-    [pushed] = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan_of(reports.symbol_range_notional(spark, data_dir)))
-    assert all(test in pushed for test in ("In(symbol", "GreaterThanOrEqual(executed_at", "LessThan(executed_at"))
+    plan = plan_of(reports.symbol_range_notional(spark, data_dir))
+    [pushed] = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan)
+    assert all(test in pushed for test in ("In(symbol", "GreaterThanOrEqual(trade_date", "LessThan(executed_at"))
 
 
 def test_a_hot_key_is_split_when_rows_look_up_their_own_aggregate(spark, configure, plan_of):

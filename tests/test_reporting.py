@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, frame, record, run, trade, values
+from tests.support import at, frame, record, run, stop, trade, values
 from tradelake import schemas
 from tradelake.operators import rollups, star
 from tradelake.operators.quality import rule_failures
@@ -18,9 +18,6 @@ def on(day, trade_id, **fields):
 
 
 def test_a_refresh_that_was_interrupted_still_rewrites_exactly_the_affected_days(spark, lake, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     def files_of_first_day():
         return [file for file in gold.read().inputFiles() if "2026-07-01" in file]
 
@@ -51,7 +48,8 @@ def test_the_report_is_rebuilt_only_after_a_successful_load(spark, lake):
     assert not refresh(trades)
     assert refresh(trades, run("r1", "load"), run("r0", "LOAD", "Failed", end="06:05"))
     assert not refresh([], run("r1", "load"), run("r2", "LOAD", "Running", start="07:00", end=None))
-    assert values(reporting.activity_report(lake).read(), "trade_count", "avg_price", "load_run_id") == [(3, 20.0, "r1")]
+    report = reporting.activity_report(lake).read()
+    assert values(report, "trade_count", "avg_price", "load_run_id") == [(3, 20.0, "r1")]
 
 
 def test_each_desk_fetches_only_its_own_part(spark, lake):
@@ -79,7 +77,8 @@ def test_star_checks_find_repeated_and_missing_members(spark):
     assert values(dimensions["trade_date"], "weekday_no") == [3, 4, 5]
     assert star.integrity_faults(fact, dimensions).isEmpty()
     broken = {**dimensions, "desk": dimensions["desk"].dropna(), "side": fact.select("side")}
-    assert values(star.integrity_faults(fact, broken)) == [("desk", None, "missing_member"), ("side", "BUY", "duplicate_key")]
+    faults = values(star.integrity_faults(fact, broken))
+    assert faults == [("desk", None, "missing_member"), ("side", "BUY", "duplicate_key")]
 
 
 def test_choosing_null_does_not_choose_empty(spark):

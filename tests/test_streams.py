@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, frame, message, record, trade, values
+from tests.support import at, frame, message, record, stop, trade, values
 from tradelake import schemas
 from tradelake.sources.keyed_table import KeyedTable
 from tradelake.streaming import curate, desk_totals, ingest, open_items, timeouts
@@ -39,9 +39,6 @@ def test_curating_does_not_depend_on_batches_and_a_replay_changes_nothing(spark,
 
 
 def test_totals_take_back_an_amended_trade_once_despite_a_stop_and_a_replay(spark, lake, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     desk_totals.total_batch(lake, frame(spark, schemas.RAW_FEED, [message()]))
     amendment = message(version="2", side="SELL", desk=None, executed_at="2026-06-01T10:00:00Z")
     batch = frame(spark, schemas.RAW_FEED, [amendment])
@@ -62,7 +59,8 @@ def test_items_close_and_reopen_as_either_side_changes(spark, lake):
     open_items.start_from(lake, frame(spark, schemas.CURATED, [trade()]))
     assert arrive(trades=[trade(price=50)], records=[record(1), record(2, None)]) == []
     assert arrive(trades=[trade(version=2, price=11)]) == [("T1", "break", 2, 1)]
-    assert arrive(records=[record(5, price=Decimal(11)), record(1), record(6, "T9")]) == [("T9", "missing_in_trades", None, 6)]
+    correction, stranger = record(5, price=Decimal(11)), record(6, "T9")
+    assert arrive(records=[correction, record(1), stranger]) == [("T9", "missing_in_trades", None, 6)]
 
 
 def test_an_alert_is_raised_once_and_only_when_the_clock_has_passed_the_deadline(spark, lake):

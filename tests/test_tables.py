@@ -41,7 +41,8 @@ def test_upserts_removals_and_compaction_keep_every_version_readable(lake, pairs
 def test_a_failed_write_is_invisible_and_can_be_repeated(lake, pairs, write):
     table = KeyedTable(lake, "pairs", PAIR, "key")
     table.replace(pairs(a=1))
-    failing = lake.spark.range(2, numPartitions=2).selectExpr("'a' AS key", "if(id = 1, raise_error('lost'), 9) AS value")
+    two_tasks = lake.spark.range(2, numPartitions=2)
+    failing = two_tasks.selectExpr("'a' AS key", "if(id = 1, raise_error('lost'), 9) AS value")
     with pytest.raises(Exception, match="lost"):
         write(table, failing)
     assert (table.version(), values(table.read())) == (1, [("a", 1)])
@@ -88,6 +89,7 @@ def test_replacing_partitions_empties_the_vacated_and_spares_the_others(lake, co
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "s3a://b/c/"})) == "s3a://b/c"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
+    assert shared_folder(configured) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

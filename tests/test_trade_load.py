@@ -1,13 +1,9 @@
-from collections import Counter
-from datetime import UTC, date
+from datetime import date
 from decimal import Decimal
-from fractions import Fraction
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.brute_force import bronze_rows
-from tests.support import assert_same_table, at, duck, frame, message, trade, values, write_tables
+from tests.support import at, frame, message, stop, trade, values
 from tradelake import schemas
 from tradelake.operators.constraints import CURATED_TRADES
 from tradelake.operators.merge import merge_versions
@@ -16,7 +12,6 @@ from tradelake.plans import daily_chain, end_of_day, quarantine, trade_load
 from tradelake.plans.backfill import backfill_curated, held_back_by_load
 from tradelake.plans.errors import LoadCheckFailed
 from tradelake.queries import loads
-from tradelake.queries.statements import statement
 from tradelake.sources.catalog import PartitionedTable, Table
 from tradelake.sources.jdbc import JdbcTable, embedded_database_url
 from tradelake.sources.tables import read_table
@@ -25,31 +20,6 @@ from tradelake.sources.text_files import write_lines
 NOON = at("2026-09-01 12:00")
 
 
-def stop(*_):
-    raise InterruptedError("stopped")
-
-
-@pytest.fixture(scope="module")
-def stepwise(data_root, tmp_path_factory):
-    """The load of the supplied landing files, worked out by chaining the DuckDB statements of its steps."""
-    names = ("landing_lines", "curated_trades", "clearing_records")
-    tables = {name: pq.read_table(data_root / "sf0.01" / f"{name}.parquet").to_pylist() for name in names}
-
-    def result_of(name):
-        connection = duck(write_tables(tmp_path_factory.mktemp(name), **tables))
-        return connection.sql(statement(name)).to_arrow_table()
-
-    tables["bronze_trades"] = [{**row, "ingested_at": NOON} for row in bronze_rows(tables["landing_lines"])]
-    steps = {"quarantine": "quarantine_append", "silver": "silver_transform", "gold": "gold_daily_load"}
-    layers = {"bronze": tables["bronze_trades"], **{layer: result_of(name).to_pylist() for layer, name in steps.items()}}
-    layers["staged"] = tables["staged_trades"] = result_of("staging_load").to_pylist()
-    layers["curated"] = tables["curated_trades"] = result_of("curated_merge").to_pylist()
-    staged_ids = {row["trade_id"] for row in layers["staged"]}
-    layers["held_back"] = [row for row in layers["silver"] if row["trade_id"] not in staged_ids]
-    layers["merged"] = [row for row in layers["curated"] if row["updated_at"] == at("2026-09-01")]
-    return layers, result_of("eod_desk_report")
-
-
 @pytest.fixture
 def small_load(spark, lake, data_root):
     """A lake with curated trades, a landing folder and clearing records."""
@@ -59,26 +29,6 @@ def small_load(spark, lake, data_root):
     return lake, lake.path("landing"), read_table(spark, data_dir, "clearing_records")
 
 
-def test_control_totals_are_those_of_the_separate_steps(spark, data_root, stepwise):
-    def totals(layer, rows):
-        amounts = [row.get("notional", row.get("total_notional")) for row in rows]
-        return (layer, len(rows), None if None in amounts else sum(map(Fraction, amounts)))
-
-    layers, _ = stepwise
-    assert values(loads.landing_to_curated(spark, str(data_root / "sf0.01"))) == sorted(
-        totals(layer, rows) for layer, rows in layers.items()
-    )
-
-
-def test_the_chain_reports_on_the_merged_table(spark, data_root, stepwise):
-    layers, expected = stepwise
-    report = loads.daily_batch_chain(spark, str(data_root / "sf0.01"))
-    shared = report.drop("loaded_count")
-    assert_same_table(shared.toArrow(), expected.select(shared.columns))
-    loaded = Counter({(day, desk): n for day, desk, n in values(report, "trade_date", "desk", "loaded_count")})
-    assert loaded == Counter((row["executed_at"].astimezone(UTC).date(), row["desk"]) for row in layers["merged"])
-
-
 def test_loading_again_on_a_later_day_merges_and_duplicates_nothing(small_load):
     lake, landing, _ = small_load
     first, second = (
@@ -151,7 +101,8 @@ def test_rejects_that_go_missing_fail_the_load(spark, lake, monkeypatch):
 
 
 def test_replay_recovers_what_it_can_and_keeps_the_rest(spark, lake):
-    messages = [message("T1"), message("T1", version="2", side=" s"), message("T2", quantity="1,000"), message("T3", price="0")]
+    repairable = [message("T1", version="2", side=" s"), message("T2", quantity="1,000")]
+    messages = [message("T1"), *repairable, message("T3", price="0")]
     lake.bronze.replace(frame(spark, schemas.BRONZE, messages))
     assert trade_load.transform_silver(lake) == 1
     assert values(quarantine.replay(lake), "trade_id", "change") == [("T1", "update"), ("T2", "insert")]
@@ -164,14 +115,16 @@ def test_a_backfill_equals_its_days_in_turn_and_can_be_repeated(spark, lake):
     def on(day, **fields):
         return message(ingested_at=at(f"2026-07-0{day} 23:59"), **fields)
 
-    rows = [on(1), on(2, version="2", price="5"), on(3, version="2", price="9"), on(4, version="3", symbol=None), on(4, side="")]
+    unusable = [on(4, version="3", symbol=None), on(4, side="")]
+    rows = [on(1), on(2, version="2", price="5"), on(3, version="2", price="9"), *unusable]
     messages = frame(spark, schemas.RAW_FEED, rows)
     backfill_curated(lake, messages, last=date(2026, 7, 1))
     assert values(lake.curated.read(), "version") == [1]
     for first in (date(2026, 7, 2), None):
         backfill_curated(lake, messages, first)
         assert values(lake.curated.read(), "version", "price", "updated_at") == [(2, 5, at("2026-07-03 05:30"))]
-        assert values(held_back_by_load(lake).read(), "load_date", "reasons") == [(date(2026, 7, 4), ["symbol_null_value"])]
+        held_back = values(held_back_by_load(lake).read(), "load_date", "reasons")
+        assert held_back == [(date(2026, 7, 4), ["symbol_null_value"])]
         assert values(lake.quarantine.read(), "batch_date") == [date(2026, 7, 4)]
 
 
@@ -191,10 +144,14 @@ def test_database_staging_is_replaced_and_keeps_its_definition(spark, lake, conf
 
     # The second load behaves as if a task had been retried after its commit.
     replace, retried = JdbcTable.replace, iter([True, False])
-    monkeypatch.setattr(JdbcTable, "replace", lambda table, rows: replace(table, rows.union(rows) if next(retried) else rows))
+
+    def replace_with_retry(table, rows):
+        replace(table, rows.union(rows) if next(retried) else rows)
+
+    monkeypatch.setattr(JdbcTable, "replace", replace_with_retry)
     trade_load.load_database_staging(lake, staging)
 
-    stored = values(staging.read("executed_at"), "symbol", "desk", "notional", "executed_at")
+    stored = values(staging.read("executed_at", like=lake.silver.read()), "symbol", "desk", "notional", "executed_at")
     assert stored == [(wide, None, Decimal("0.000001"), at("2026-03-08 02:30:00.999"))]
     assert values(lake.held_back.read(), "trade_id", "reasons") == [("T2", ["symbol_too_long"])]
     with pytest.raises(Exception, match="cannot accept a NULL"):

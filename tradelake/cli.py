@@ -22,10 +22,14 @@ from tradelake.plans.run_log import persist_runs
 from tradelake.plans.sample_feed import starter_market, write_sample_feed
 from tradelake.queries.index import queries_by_name
 from tradelake.session import build_session
+from tradelake.sources.jdbc import JdbcTable
 from tradelake.streaming.curate import curate_stream
 from tradelake.streaming.ingest import ingest_stream
 from tradelake.streaming.replay import drain
 
+# What a command has to show: a table, a line of text, or nothing.
+Outcome = DataFrame | str | None
+
 _PREVIEW_ROWS = 40
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
@@ -70,58 +74,58 @@ def _day(args: Namespace) -> date:
     return args.date or utc_now().date()
 
 
-def _generate(spark, args):
+def _generate(spark: SparkSession, args: Namespace) -> Outcome:
     """Write a seeded sample feed with amendments and defects."""
     spec = FeedSpec(args.count, _day(args), args.amend_rate, args.defect_rate, args.seed)
     write_sample_feed(spec, spark.read.parquet(args.like) if args.like else starter_market(spark), args.into)
     return f"{spec.count} trades, {spec.amendments} amendments and {spec.defects} defects"
 
 
-def _ingest(spark, args):
+def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace bronze by the landing folder."""
     return f"{trade_load.ingest_bronze(_lake(spark, args), args.landing, infer=args.infer)} messages in bronze"
 
 
-def _transform(spark, args):
+def _transform(spark: SparkSession, args: Namespace) -> Outcome:
     """Quarantine bad messages and replace silver."""
     return f"{trade_load.transform_silver(_lake(spark, args))} trades in silver"
 
 
-def _load(spark, args):
+def _load(spark: SparkSession, args: Namespace) -> Outcome:
     """Publish gold, and merge silver into curated."""
     return f"{trade_load.load_curated(_lake(spark, args)).count()} trades inserted or replaced"
 
 
-def _load_all(spark, args):
+def _load_all(spark: SparkSession, args: Namespace) -> Outcome:
     """Take the landing folder through every layer, and print the control totals."""
     return trade_load.load_all(_lake(spark, args), args.landing)
 
 
-def _stage(spark, args):
+def _stage(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace a relational staging table by silver."""
     staging = JdbcTable.configured(spark, args.table, CURATED_TRADES)
     trade_load.load_database_staging(_lake(spark, args), staging)
     return f"{staging.count()} trades staged"
 
 
-def _daily(spark, args):
+def _daily(spark: SparkSession, args: Namespace) -> Outcome:
     """Run or resume the day's chain, from ingest to desk report."""
     clearing = spark.read.schema(schemas.CLEARING).parquet(args.clearing)
     steps = daily_chain.run_daily_chain(_lake(spark, args), str(_day(args)), args.landing, clearing)
     return f"ran {', '.join(steps)}" if steps else "every step had already succeeded"
 
 
-def _backfill(spark, args):
+def _backfill(spark: SparkSession, args: Namespace) -> Outcome:
     """Catch curated up on a range of missed daily loads."""
     backfill_curated(_lake(spark, args), spark.read.parquet(args.messages), args.first, args.last)
 
 
-def _replay(spark, args):
+def _replay(spark: SparkSession, args: Namespace) -> Outcome:
     """Repair quarantined messages and merge them into silver."""
     return f"{quarantine.replay(_lake(spark, args)).count()} trades recovered"
 
 
-def _reconcile(spark, args):
+def _reconcile(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace the stored reconciliation of curated with the clearing feed."""
     lake, clearing = _lake(spark, args), spark.read.schema(schemas.CLEARING).parquet(args.clearing)
     tolerances = Tolerances(args.price_tolerance, args.quantity_tolerance)
@@ -129,29 +133,29 @@ def _reconcile(spark, args):
     return end_of_day.reconciliation_table(lake).read().groupBy("status").count()
 
 
-def _summary(spark, args):
+def _summary(spark: SparkSession, args: Namespace) -> Outcome:
     """Summarize one day of curated trades."""
     return day_summary(_lake(spark, args).curated.read(), _day(args)).orderBy("sort_order")
 
 
-def _refresh_gold(spark, args):
+def _refresh_gold(spark: SparkSession, args: Namespace) -> Outcome:
     """Rewrite the days of curated's rollup that merges have affected."""
     return f"{len(reporting.refresh_gold(_lake(spark, args)))} dates rewritten"
 
 
-def _refresh_report(spark, args):
+def _refresh_report(spark: SparkSession, args: Namespace) -> Outcome:
     """Rebuild the activity report, if the last curated load succeeded."""
     lake, runs = _lake(spark, args), spark.read.schema(schemas.JOB_RUNS).parquet(args.runs)
     if not reporting.refresh_activity_report(lake, lake.curated.read(), runs, args.load_job):
         raise LoadCheckFailed(f"the latest run of {args.load_job} did not succeed; the report is unchanged")
 
 
-def _stream_ingest(spark, args):
+def _stream_ingest(spark: SparkSession, args: Namespace) -> Outcome:
     """Append new landing files to the streamed bronze."""
     _run_stream(ingest_stream(_lake(spark, args), args.landing, args.files_per_batch), args.follow)
 
 
-def _stream_curate(spark, args):
+def _stream_curate(spark: SparkSession, args: Namespace) -> Outcome:
     """Validate new landing files and upsert them into curated."""
     _run_stream(curate_stream(_lake(spark, args), args.landing, args.files_per_batch), args.follow)
 
@@ -163,28 +167,28 @@ def _run_stream(job, follow: bool) -> None:
         drain(job)
 
 
-def _migrate_jobs(spark, args):
+def _migrate_jobs(spark: SparkSession, args: Namespace) -> Outcome:
     """Convert legacy scheduler scripts to JSON manifests."""
     jobs = job_migration.migrate_scripts(spark, args.scripts, args.into, args.strict, args.allow_outside_prerequisites)
     return f"{jobs.count()} jobs converted"
 
 
-def _register_jobs(spark, args):
+def _register_jobs(spark: SparkSession, args: Namespace) -> Outcome:
     """Register JSON manifests in the job catalog."""
     job_migration.register_manifests(_lake(spark, args), args.manifests)
 
 
-def _find_job(spark, args):
+def _find_job(spark: SparkSession, args: Namespace) -> Outcome:
     """Look a job up in the catalog."""
     return job_migration.find_job(_lake(spark, args), args.job)
 
 
-def _log_runs(spark, args):
+def _log_runs(spark: SparkSession, args: Namespace) -> Outcome:
     """Upsert job runs into the run log."""
     persist_runs(_lake(spark, args), spark.read.schema(schemas.JOB_RUNS).parquet(args.runs))
 
 
-def _query(spark, args):
+def _query(spark: SparkSession, args: Namespace) -> Outcome:
     """Run any query by name over a folder of input tables."""
     return queries_by_name()[args.query](spark, args.data)
 

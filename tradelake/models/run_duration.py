@@ -72,7 +72,8 @@ class RunDurations:
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, from each run's job name and start alone."""
-        expected = F.coalesce("level", F.lit(self.overall)) + F.zeroifnull(F.get(F.lit(self.weekday_effects), _weekday()))
+        weekday_effect = F.zeroifnull(F.get(F.lit(self.weekday_effects), _weekday()))
+        expected = F.coalesce("level", F.lit(self.overall)) + weekday_effect
         return look_up(by_upper_name(runs), self.levels, ["job_name"]).select(
             *runs.columns, F.greatest(F.expm1(expected), F.lit(0.0)).alias("predicted_seconds")
         )

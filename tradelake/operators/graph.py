@@ -208,10 +208,9 @@ def _propagate(
 
 def _bypassed(links: DataFrame, width: int, best_span: Callable[[Column], Column]) -> DataFrame:
     """Lead links past sources with at most ``width`` links. A source with none has nothing more to pass on."""
-    degrees = links.groupBy("node").count()
-    narrow = links.join(degrees.where(F.col("count") <= width), "node", "left_semi").select("node", "source", "span")
-    wide = degrees.where(F.col("count") > width).select("node", "node", F.lit(0))
-    onward = narrow.union(wide).toDF("source", "next_source", "next_span")
+    wide = links.groupBy("node").count().where(F.col("count") > width)
+    narrow = look_up(links, wide, ["node"], "left_anti")
+    onward = narrow.union(wide.select("node", "node", F.lit(0))).toDF("source", "next_source", "next_span")
     return (
         links.join(onward, "source")
         .groupBy("node", F.col("next_source").alias("source"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tradelake.functions.labels import holds
 from tradelake.functions.times import floor_div
 from tradelake.operators import graph
-from tradelake.operators.job_runs import FAILED, latest_runs, timed_successes
-from tradelake.operators.ordering import exact_quantiles, number_rows
+from tradelake.operators.job_runs import FAILED, by_upper_name, latest_runs, timed_successes
+from tradelake.operators.ordering import exact_quantiles, least_per_key, number_rows
 from tradelake.sources.scratch import materialize
 
 # Job priorities, lowest first.
@@ -55,6 +55,17 @@ def run_order(catalog: DataFrame) -> DataFrame:
     )
 
 
+def order_after_migration(catalog: DataFrame, defined: DataFrame) -> DataFrame:
+    """``run_order`` as it will be once the script jobs ``defined`` are registered, with each job's ``source_file``.
+
+    A registered job keeps its name; otherwise the first definition by file name and position gets it.
+    """
+    offered = by_upper_name(catalog.unionByName(defined, allowMissingColumns=True))
+    position = ["file_name", "job_no"]
+    jobs = materialize(least_per_key(offered.select("job_name", *position, "depends_on"), ["job_name"], position))
+    return jobs.select("job_name", F.col("file_name").alias("source_file")).join(run_order(jobs), "job_name")
+
+
 def deadlocks(catalog: DataFrame) -> DataFrame:
     """The jobs on dependency cycles, grouped with those they are deadlocked with."""
     return graph.cycle_groups(dependency_edges(catalog)).toDF("job_name", "cycle_id", "group_size", "needs_itself")
@@ -111,4 +122,5 @@ def earliest_finishes(catalog: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("source", F.struct(-F.col("total"), "source")).alias("held_by"))
     )
-    return jobs.join(finishes, "node").join(holders, "node", "left").toDF("job_name", "usual_ms", "finish_ms", "held_by")
+    timed = jobs.join(finishes, "node").join(holders, "node", "left")
+    return timed.withColumnsRenamed({"node": "job_name", "weight": "usual_ms", "total": "finish_ms"})

@@ -64,7 +64,8 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
         .when(F.col("job_name").isNull(), "missing_name")
         .when(F.col("command").isNull(), "missing_command")
     )
-    return entries.withColumn("name_key", F.upper("job_name")).select(*REGISTERED_JOB.names, rejection.alias("rejection"))
+    keyed = entries.withColumn("name_key", F.upper("job_name"))
+    return keyed.select(*REGISTERED_JOB.names, rejection.alias("rejection"))
 
 
 def _field(column: str) -> Column:

@@ -127,7 +127,9 @@ def machine_load(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     hosted = by_upper_name(runs.where("started_at < completed_at")).join(by_upper_name(catalog), "job_name", "left")
     events = hosted.select("machine", F.expr("stack(2, started_at, 1, completed_at, -1) AS (instant, step)"))
     instants = materialize(
-        events.groupBy("machine", "instant").agg(F.sum("step").alias("step"), F.count_if(F.expr("step > 0")).alias("starts"))
+        events.groupBy("machine", "instant").agg(
+            F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts")
+        )
     )
     swept = scan(instants, ["machine"], ["instant"], before={"before": total(F.col("step"))})
     after = F.col("before") + F.col("step")

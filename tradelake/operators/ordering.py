@@ -101,7 +101,9 @@ def scan(
     size = rows.count()
     block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     if size <= block_rows:
-        return rows.withColumns({p.name: p.fold.combine(F.lit(None), p.over(p.fold.value, keys, order)) for p in passes})
+        return rows.withColumns(
+            {p.name: p.fold.combine(F.lit(None), p.over(p.fold.value, keys, order)) for p in passes}
+        )
 
     block = [*keys, "_block"]
     blocks = _with_block(rows, keys, order, size, max(block_rows, size // MAX_BLOCKS + 1))

@@ -3,8 +3,8 @@
 Gold carries ``sum_price`` beside ``avg_price``, so a coarser average is exact and never a mean of means.
 """
 
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,11 +55,9 @@ def day_summary(trades: DataFrame, day: date) -> DataFrame:
     return number_rows(rollup, [F.desc("total_notional"), *SLICERS], "sort_order")
 
 
-def hourly_notional(trades: DataFrame, symbols: Iterable[str], start: datetime, end: datetime) -> DataFrame:
-    """Count and notional per symbol and UTC hour, from ``start`` up to but not including ``end``."""
-    executed_at = F.col("executed_at")
-    chosen = trades.where(F.col("symbol").isin(*symbols) & (executed_at >= start) & (executed_at < end))
-    return chosen.groupBy("symbol", cut_to_hour(executed_at).alias("hour_start")).agg(*count_and_notional())
+def hourly_notional(trades: DataFrame) -> DataFrame:
+    """Count and notional per symbol and UTC hour."""
+    return trades.groupBy("symbol", cut_to_hour("executed_at").alias("hour_start")).agg(*count_and_notional())
 
 
 def slice_gold(gold: DataFrame, **choices: Sequence[str | None]) -> DataFrame:

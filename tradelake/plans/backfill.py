@@ -11,6 +11,7 @@ from tradelake.operators.merge import backfill_changes, daily_candidates
 from tradelake.operators.quality import valid_trades
 from tradelake.plans.lake import Lake, without_source
 from tradelake.plans.quarantine import replace_batches
+from tradelake.session import side_by_side
 from tradelake.sources.catalog import PartitionedTable
 from tradelake.sources.scratch import materialize
 
@@ -28,7 +29,9 @@ def backfill_curated(lake: Lake, messages: DataFrame, first: date | None = None,
     once. Rejected and held-back rows replace those of their load date, so a rerun changes nothing.
     """
     loads = messages.where(within_dates("ingested_at", first, last))
-    dates = replace_batches(lake, loads)
-    fit, unfit = conform(materialize(daily_candidates(valid_trades(loads))), CURATED_TRADES)
+    dates, candidates = side_by_side(
+        lake.spark, lambda: replace_batches(lake, loads), lambda: materialize(daily_candidates(valid_trades(loads)))
+    )
+    fit, unfit = conform(candidates, CURATED_TRADES)
     held_back_by_load(lake).replace_partitions(unfit, dates)
     lake.curated.upsert(without_source(backfill_changes(fit, lake.curated.read())))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradelake.operators import job_manifests, job_scripts
 from tradelake.plans.errors import LoadCheckFailed
 from tradelake.plans.lake import Lake
+from tradelake.session import side_by_side
 from tradelake.sources.keyed_table import KeyedTable
 from tradelake.sources.scratch import materialize
 from tradelake.sources.text_files import read_documents, write_documents
@@ -27,7 +28,7 @@ def migrate_scripts(
         raise LoadCheckFailed(f"the scripts have {problems.count()} problems, such as {problems.first().asDict()}")
 
     problems.write.mode("overwrite").parquet(f"{output}/problems")
-    write_documents(job_manifests.to_manifests(defined, documents), f"{output}/manifests", mode="overwrite")
+    write_documents(job_manifests.to_manifests(defined, documents), f"{output}/manifests")
     return defined
 
 
@@ -48,12 +49,14 @@ def register_manifests(lake: Lake, manifests: str) -> None:
     """
     entries = materialize(job_manifests.manifest_entries(read_documents(lake.spark, manifests)))
     rejected, is_file = entries.where(F.col("rejection").isNotNull()), F.col("entry_no").isNull()
-    lake.publish("rejected_job_files", rejected.where(is_file).select("source_file", "rejection"))
-    lake.publish("rejected_job_entries", rejected.where(~is_file))
-
-    catalog = catalog_table(lake)
-    lake.publish("job_name_conflicts", job_manifests.name_conflicts(entries, catalog.read()))
-    catalog.upsert(job_manifests.new_jobs(entries, catalog.read()))
+    registered = catalog_table(lake).read()
+    side_by_side(
+        lake.spark,
+        lambda: lake.publish("rejected_job_files", rejected.where(is_file).select("source_file", "rejection")),
+        lambda: lake.publish("rejected_job_entries", rejected.where(~is_file)),
+        lambda: lake.publish("job_name_conflicts", job_manifests.name_conflicts(entries, registered)),
+    )
+    catalog_table(lake).upsert(job_manifests.new_jobs(entries, registered))
 
 
 def find_job(lake: Lake, name: str) -> DataFrame:

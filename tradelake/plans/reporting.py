@@ -1,5 +1,9 @@
 """The tables that reports read: daily rollups of curated, the star schema and the symbol lookup."""
 
+from collections.abc import Iterable
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +15,7 @@ from tradelake.operators.rollups import SLICERS, daily_rollup, measures
 from tradelake.operators.versions import with_notional
 from tradelake.plans.errors import LoadCheckFailed
 from tradelake.plans.lake import Lake
-from tradelake.session import shuffle_partitions
+from tradelake.session import shuffle_partitions, side_by_side
 from tradelake.sources import folders
 from tradelake.sources.catalog import PartitionedTable, Table
 from tradelake.sources.scratch import materialize
@@ -89,19 +93,37 @@ def refresh_activity_report(lake: Lake, trades: DataFrame, runs: DataFrame, load
 
 def publish_star(lake: Lake, trades: DataFrame) -> tuple[DataFrame, star.Dimensions]:
     """Store the fact table and its dimensions, check their keys, and return them as stored."""
-    fact = lake.spark.table(publish_reporting_gold(lake, trades))
-    dimensions = {key: lake.publish(f"dim_{key}", rows) for key, rows in star.build_dimensions(fact).items()}
+    gold, rollup = reporting_gold(lake), materialize(daily_rollup(trades))
+    members = star.build_dimensions(rollup)
+    writes = [partial(lake.publish, f"dim_{key}", rows) for key, rows in members.items()]
+    _, *stored = side_by_side(lake.spark, partial(gold.replace, rollup), *writes)
+
+    fact, dimensions = lake.spark.table(gold.attach()), dict(zip(members, stored))
     fault = star.integrity_faults(fact, dimensions).first()
     if fault:
         raise LoadCheckFailed(f"the star schema is not sound: {fault.asDict()}")
     return fact, dimensions
 
 
-def publish_symbol_lookup(lake: Lake, trades: DataFrame) -> DataFrame:
+def _symbol_store(lake: Lake) -> Table:
+    return Table(lake, "trades_by_symbol", schemas.schema(schemas.CURATED, trade_date=schemas.DATE))
+
+
+def publish_symbol_store(lake: Lake, trades: DataFrame) -> None:
     """Store the trades in order of symbol and time, so that Parquet statistics stand in for an index.
 
     A busy symbol spreads over many files, each with its own stretch of time.
     """
     order = ("symbol", "executed_at")
     ranges = trades.repartitionByRange(shuffle_partitions(lake.spark), *order, "trade_id")
-    return lake.publish("trades_by_symbol", ranges.sortWithinPartitions(*order))
+    _symbol_store(lake).replace(ranges.sortWithinPartitions(*order).withColumn("trade_date", utc_date("executed_at")))
+
+
+def symbol_trades(lake: Lake, symbols: Iterable[str], start: datetime, end: datetime) -> DataFrame:
+    """The stored trades in these symbols, from ``start`` up to but not including ``end``.
+
+    The date is tested too, because Spark's default encoding of timestamps has no statistics.
+    """
+    days = F.col("trade_date").between(utc_date(F.lit(start)), utc_date(F.lit(end)))
+    times = (F.col("executed_at") >= start) & (F.col("executed_at") < end)
+    return _symbol_store(lake).read().where(F.col("symbol").isin(*symbols) & days & times)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import job_graph
+from tradelake.operators import job_graph, job_scripts
 from tradelake.sources.tables import read_table, read_tables
 
 
@@ -11,6 +11,12 @@ def dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_graph.run_order(read_table(spark, data_dir, "job_catalog"))
 
 
+def migrated_job_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order of all jobs once the legacy scripts are migrated, to see beforehand which could never run."""
+    catalog, scripts = read_tables(spark, data_dir, "job_catalog", "job_scripts")
+    return job_graph.order_after_migration(catalog, job_scripts.definitions(job_scripts.split_jobs(scripts)))
+
+
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job on a dependency cycle, grouped with the jobs it is deadlocked with."""
     return job_graph.deadlocks(read_table(spark, data_dir, "job_catalog"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators import job_runs
 from tradelake.operators.job_graph import dependency_edges
+from tradelake.operators.retries import Backoff, retry_audit
 from tradelake.plans.lake import scratch_lake
 from tradelake.plans.run_log import persist_runs, run_log
 from tradelake.sources.tables import read_table, read_tables
@@ -56,3 +57,8 @@ def run_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_job_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual starts against the start times in the catalog, per day and priority."""
     return job_runs.start_delays(*read_tables(spark, data_dir, "job_runs", "job_catalog"))
+
+
+def retry_policy_audit(spark: SparkSession, data_dir: str, backoff: Backoff = Backoff()) -> DataFrame:
+    """Each job's retries against its limit, and the time that backoff has cost and can cost, to tune the limits."""
+    return retry_audit(*read_tables(spark, data_dir, "job_runs", "job_catalog"), backoff)

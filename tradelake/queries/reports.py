@@ -61,8 +61,9 @@ def symbol_range_notional(
     end: datetime = datetime(2026, 7, 1, 12, tzinfo=UTC),
 ) -> DataFrame:
     """Hourly notional of some symbols over a time range, from a store that is sorted for this lookup."""
-    store = reporting.publish_symbol_lookup(scratch_lake(spark), read_table(spark, data_dir, "curated_trades"))
-    return rollups.hourly_notional(store, symbols, start, end)
+    lake = scratch_lake(spark)
+    reporting.publish_symbol_store(lake, read_table(spark, data_dir, "curated_trades"))
+    return rollups.hourly_notional(reporting.symbol_trades(lake, symbols, start, end))
 
 
 def measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:

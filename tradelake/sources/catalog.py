@@ -142,8 +142,9 @@ class PartitionedTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         order = [self.partition_by, *self.cluster_by]
-        # The id of the incoming partition spreads rows that are equal in every clustering column.
+        # The hash mixes small partitions with large ones, so that no task has to open most of the files. The id
+        # of the incoming partition spreads rows that are equal in every clustering column.
         ranges = shaped(rows, self.schema).repartitionByRange(
-            shuffle_partitions(self.spark), *order, F.spark_partition_id()
+            shuffle_partitions(self.spark), F.hash(self.partition_by), *order, F.spark_partition_id()
         )
         return ranges.sortWithinPartitions(*order).write.format("parquet").partitionBy(self.partition_by)

@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import combinations
+from itertools import combinations, pairwise
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tradelake.operators.constraints import Definition
 
 SETTINGS_PREFIX = "spark.tradelake.jdbc."
+# A comparison with a timestamp, in the escape syntax that every JDBC database understands.
+_UP_TO = """("{column}" <= {{ts '{time}'}})"""
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class JdbcTable:
         # Derby counts UTF-16 units, of which a code point can take two.
         units = 2 if self._is_derby else 1
         text_types = (f"{name} VARCHAR({length * units})" for name, length in self.definition.max_lengths.items())
-        sent = self._wall_clock(self.spark.createDataFrame([], self.definition.schema)).schema
+        sent = self._with_wall_clock(self.spark.createDataFrame([], self.definition.schema)).schema
         columns = StructType([StructField(f.name, f.dataType, f.name in self.definition.nullable) for f in sent])
         writer = self.spark.createDataFrame([], columns).limit(0).write.format("jdbc").options(**self._options)
         writer.option("createTableColumnTypes", ", ".join(text_types)).mode("ignore").save()
@@ -52,21 +54,29 @@ class JdbcTable:
     def replace(self, rows: DataFrame) -> None:
         """Truncate the table, which keeps its definition, and load the defined columns of ``rows``."""
         mode = "overwrite"
-        for part in self._sendable(self._wall_clock(rows.select(self.definition.schema.names))):
+        for part in self._sendable(self._with_wall_clock(rows.select(self.definition.schema.names))):
             part.write.format("jdbc").options(**self._options, truncate=True).mode(mode).save()
             mode = "append"
 
     def count(self) -> int:
         """The number of rows, counted by the database."""
-        return int(self._ask("COUNT(*) AS row_count").first()[0])
-
-    def read(self, split_by: str) -> DataFrame:
-        """Read the table over several connections, each taking a range of the time column ``split_by``."""
-        ends = self._ask(f'MIN("{split_by}") AS low, MAX("{split_by}") AS high')
-        low, high = ends.select(*(F.col(name).cast("string") for name in ends.columns)).first()
-        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high} if low else {}
-        rows = self.spark.read.format("jdbc").options(**self._options, **ranges).load()
-        # The driver hands over wall-clock values as if they were in the zone of the JVM.
+        counted = {**self._options, "dbtable": f"(SELECT COUNT(*) AS row_count FROM {self.name}) counted"}
+        return int(self.spark.read.format("jdbc").options(**counted).load().first()[0])
+
+    def read(self, split_by: str, like: DataFrame) -> DataFrame:
+        """Read the whole table over several connections, each taking a range of the time column ``split_by``.
+
+        The ranges divide the rows of ``like`` evenly. Spark's ranges of equal width would leave nearly
+        everything to one connection as soon as a single time is far off.
+        """
+        shares = [n / self.connections for n in range(self.connections)]
+        cuts = like.agg(F.percentile_approx(split_by, shares).alias("cuts")).select(F.explode("cuts").alias(split_by))
+        texts = sorted({row[0] for row in cuts.select(_wall_clock(split_by).cast("string")).collect()})
+        ends = [_UP_TO.format(column=split_by, time=text) for text in texts]
+        ranges = [f"NOT ({low}) AND {high}" for low, high in pairwise(["1 = 0", *ends, "1 = 1"])]
+        properties = {**self.properties, "fetchsize": str(self.batch_rows)}
+        rows = self.spark.read.jdbc(self.url, self.name, predicates=ranges, properties=properties)
+        # JDBC hands over wall-clock values as if they were in the zone of the JVM.
         jvm_zone = getattr(self.spark._jvm, "java.time.ZoneId").systemDefault().getId()
         return rows.withColumns({name: F.from_utc_timestamp(name, jvm_zone) for name in self._times})
 
@@ -80,18 +90,11 @@ class JdbcTable:
 
     @property
     def _options(self) -> dict:
-        sizes = {"numPartitions": self.connections, "batchsize": self.batch_rows, "fetchsize": self.batch_rows}
+        sizes = {"numPartitions": self.connections, "batchsize": self.batch_rows}
         return {**self.properties, **sizes, "url": self.url, "dbtable": self.name}
 
-    def _ask(self, aggregates: str) -> DataFrame:
-        options = {**self._options, "dbtable": f"(SELECT {aggregates} FROM {self.name}) answer"}
-        return self.spark.read.format("jdbc").options(**options).load()
-
-    def _wall_clock(self, rows: DataFrame) -> DataFrame:
-        epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-        return rows.withColumns(
-            {name: F.expr(f"timestampadd(MICROSECOND, unix_micros({name}), {epoch})") for name in self._times}
-        )
+    def _with_wall_clock(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: _wall_clock(name) for name in self._times})
 
     def _sendable(self, rows: DataFrame) -> list[DataFrame]:
         """Derby refuses the null that Spark binds for text, so there a null is sent by leaving its column out."""
@@ -107,6 +110,10 @@ class JdbcTable:
         return parts
 
 
+def _wall_clock(instant: str) -> Column:
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+
+
 def embedded_database_url(spark: SparkSession) -> str:
     """A new in-memory Derby database. It lives in this JVM, so only a single-machine session can use it."""
     system = getattr(spark._jvm, "java.lang.System")

@@ -31,10 +31,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(file_name().alias("file_name"), without_byte_order_mark.alias("file_text"))
 
 
-def write_documents(documents: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write each row's ``file_text`` under its ``file_name``."""
+def write_documents(documents: DataFrame, folder: str) -> None:
+    """Write each row's ``file_text`` under its ``file_name``. Other names in the folder are left alone."""
     spread = documents.repartition(shuffle_partitions(documents.sparkSession), "file_name")
-    spread.select("file_name", "file_text").write.mode(mode).partitionBy("file_name").text(folder)
+    writer = spread.select("file_name", "file_text").write.partitionBy("file_name")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
