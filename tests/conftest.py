@@ -30,7 +30,8 @@ def data_root():
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"))
+    """An empty lake, in a folder whose name needs quoting."""
+    return Lake(spark, str(tmp_path / "trader's lake"))
 
 
 @pytest.fixture

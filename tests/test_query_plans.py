@@ -38,11 +38,13 @@ def test_silver_parses_once_and_picks_winners_before_its_one_shuffle(spark, data
     assert len(re.findall(r"try_cast\(price#", plan)) == 1
 
 
-def test_a_merge_reads_two_columns_of_curated_and_does_not_shuffle_them(spark, lake, data_dir, plan_of):
+def test_a_merge_reads_two_columns_of_curated_and_filters_them_in_place(spark, lake, data_dir, plan_of):
+    staged = read_table(spark, data_dir, "staged_trades")
     lake.adopt_curated(read_table(spark, data_dir, "curated_trades"))
-    plan = plan_of(merge_changes(read_table(spark, data_dir, "staged_trades"), lake.curated.read(), at("2026-09-01")))
-    assert plan.count("Exchange") == 1
-    assert re.search(r"Bucketed: true.*ReadSchema: struct<trade_id:string,version:int>", plan)
+    lake.curated.upsert(lake.curated.read().where("version > 1"))
+    plan = plan_of(merge_changes(staged, lake.curated.matching(staged), at("2026-09-01")))
+    snapshot = re.search(r"Bucketed: true.*ReadSchema: struct<trade_id:string,version:int>", plan)
+    assert "Exchange" not in plan[plan.rindex("LeftSemi", 0, snapshot.start()) : snapshot.start()]
 
 
 def test_the_symbol_lookup_pushes_symbols_and_times_to_the_scan(spark, data_dir, plan_of):

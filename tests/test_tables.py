@@ -69,6 +69,11 @@ def test_a_session_with_an_empty_catalog_finds_the_table(lake, pairs):
     assert values(session.sql(f"SELECT * FROM {name} WHERE key IN ('a', 'b')")) == [("a", 1), ("b", 2)]
 
 
+def test_a_namespace_cannot_be_pointed_at_a_second_folder(lake, tmp_path):
+    with pytest.raises(ValueError, match="belongs to"):
+        Lake(lake.spark, str(tmp_path / "other"), lake.name)
+
+
 def test_replacing_partitions_empties_the_vacated_and_spares_the_others(lake, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     first, second, third = (date(2026, 7, day) for day in (1, 2, 3))

@@ -1,11 +1,14 @@
 """Segments of symbols that trade at similar hours."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.times import utc_hour
+from tradelake.session import side_by_side
 from tradelake.sources.scratch import materialize
 
 HOURS = range(24)
@@ -37,7 +40,8 @@ def segment_symbols(profiles: DataFrame, segments: int = 4, restarts: int = 3, s
 
     laid_out = stored.repartition(_LAYOUT_PARTITIONS, "symbol").sortWithinPartitions("symbol")
     points = laid_out.withColumn("features", array_to_vector(F.col("profile")))
-    fits = [KMeans(k=k, seed=seed + n, predictionCol="segment").fit(points) for n in range(restarts)]
+    searches = [KMeans(k=k, initSteps=k, seed=seed + n, predictionCol="segment") for n in range(restarts)]
+    fits = side_by_side(profiles.sparkSession, *(partial(search.fit, points) for search in searches))
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))
     assigned = materialize(best.transform(points).drop("features"))
 

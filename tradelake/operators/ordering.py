@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.columns import computed_once
 from tradelake.operators.joins import look_up
+from tradelake.session import shuffle_partitions
 from tradelake.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.tradelake.blockRows"
 DEFAULT_BLOCK_ROWS = 250_000
 # The bound on what a scan broadcasts. A table too large for it gets larger blocks, not more.
 MAX_BLOCKS = 32_768
+BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 16
 
 
@@ -91,10 +93,10 @@ def scan(
 
     Groups are ordered by the ``order`` columns, nulls lowest, which must tell a group's rows apart.
 
-    A group of more than ``spark.tradelake.blockRows`` rows is cut into consecutive blocks at sampled points.
-    Each block is a window of its own, and is completed with the fold over the blocks beyond it. The sample
-    only decides where to cut; the result is exact. The rows are shuffled once but read several times, so
-    pass a stored table or a cheap view of one.
+    Up to ``spark.tradelake.blockRows`` rows this is a plain window. Beyond that, large groups are cut at sampled
+    points into blocks of about that size or less. Each block is a window of its own, completed with the fold over
+    the blocks beyond it. The sample only decides where to cut; the result is exact. The rows are shuffled once but
+    read several times, so pass a stored table or a cheap view of one.
     """
     passes = [_Pass(name, fold, True) for name, fold in (before or {}).items()]
     passes += [_Pass(name, fold, False) for name, fold in (after or {}).items()]
@@ -106,7 +108,8 @@ def scan(
         )
 
     block = [*keys, "_block"]
-    blocks = _with_block(rows, keys, order, size, max(block_rows, size // MAX_BLOCKS + 1))
+    block_count = max(size // block_rows, BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    blocks = _with_block(rows, keys, order, size, size // min(block_count, MAX_BLOCKS) + 1)
     block_totals = blocks.where("_is_cut").groupBy(block).agg(*(p.over_block(order) for p in passes))
     beyond = block_totals.select(*block, F.struct(*(p.over(p.name, keys, ["_block"]) for p in passes)).alias("_far"))
     within = blocks.withColumn("_near", F.struct(*(p.over(p.fold.value, block, order) for p in passes)))

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from tradelake.functions.times import utc_date, utc_month
 from tradelake.operators.joins import look_up
 from tradelake.schemas import STORED_NOTIONAL
+from tradelake.session import shuffle_partitions
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A notional below this has at most 15 digits, and so comes back unchanged from a double.
 _EXACT_AS_DOUBLE = 10 ** (15 - STORED_NOTIONAL.scale)
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Bound the number of partial sketches that meet in one task, which would otherwise be one per input split."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def notional_quantiles(trades: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Median and tail notionals per desk and month, and per desk overall (null month).
 
@@ -22,10 +28,9 @@ def notional_quantiles(trades: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """
     group = ["desk", "trade_month"]
     months = F.array(utc_month("executed_at"), F.lit(None))
-    amounts = trades.select("desk", "notional", F.explode(months).alias("trade_month")).withColumn(
-        "estimate", F.col("notional").cast("double")
-    )
-    sketched = amounts.groupBy(*group).agg(
+    as_double = F.col("notional").cast("double").alias("estimate")
+    amounts = trades.select("desk", "notional", as_double, F.explode(months).alias("trade_month"))
+    sketched = _in_few_tasks(amounts).groupBy(*group).agg(
         F.count("*").alias("trade_count"),
         F.percentile_approx("estimate", list(QUANTILES.values()), accuracy).alias("estimates"),
     )
@@ -44,7 +49,7 @@ def daily_id_sketches(messages: DataFrame, log2_registers: int = 15) -> DataFram
     """Per day of ingestion: the row count and a HyperLogLog sketch of the ids (16 KB, 0.6% standard error)."""
     # The sketch skips empty text, which is an id all the same.
     trade_id = F.concat(F.lit("#"), "trade_id")
-    return messages.groupBy(utc_date("ingested_at").alias("ingest_date")).agg(
+    return _in_few_tasks(messages).groupBy(utc_date("ingested_at").alias("ingest_date")).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg(trade_id, log2_registers).alias("sketch")
     )
 
@@ -74,7 +79,8 @@ def busiest_books(messages: DataFrame, share: float = 0.01) -> DataFrame:
     book = F.to_json(F.struct("desk", "symbol"))
     leaders = F.call_function("approx_top_k", book, F.lit(math.ceil(2 / share)), F.lit(math.ceil(100 / share)))
     return (
-        messages.agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+        _in_few_tasks(messages)
+        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
         .select(F.inline("leaders"), "total_rows")
         .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
         .withColumn("book", F.from_json("item", "desk string, symbol string"))

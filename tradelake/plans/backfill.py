@@ -34,4 +34,4 @@ def backfill_curated(lake: Lake, messages: DataFrame, first: date | None = None,
     )
     fit, unfit = conform(candidates, CURATED_TRADES)
     held_back_by_load(lake).replace_partitions(unfit, dates)
-    lake.curated.upsert(without_source(backfill_changes(fit, lake.curated.read())))
+    lake.curated.upsert(without_source(backfill_changes(fit, lake.curated.matching(candidates))))

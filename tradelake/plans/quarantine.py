@@ -54,7 +54,8 @@ def replay(lake: Lake) -> DataFrame:
     verdicts = materialize(judged.select("original.*", is_valid().alias("recovered")))
     recovered = verdicts.where("recovered")
 
-    changes = materialize(advancing_versions(silver_trades(repair_formatting(recovered)), lake.silver.read()))
+    candidates = silver_trades(repair_formatting(recovered))
+    changes = materialize(advancing_versions(candidates, lake.silver.matching(recovered)))
     lake.silver.upsert(changes)
 
     dates = recovered.agg(F.collect_set("batch_date")).first()[0]

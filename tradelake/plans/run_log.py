@@ -26,5 +26,5 @@ def persist_runs(lake: Lake, runs: DataFrame) -> None:
     run_log(lake).upsert(fit.withColumn("run_date", utc_date("started_at")))
 
     refused = refused_runs(lake)
-    cleared = refused.read().join(fit, RUN_LOG.key, "left_semi").withColumn("reasons", F.lit(None))
+    cleared = refused.matching(fit).withColumn("reasons", F.lit(None))
     refused.upsert(unfit.unionByName(cleared), removed=F.col("reasons").isNull())

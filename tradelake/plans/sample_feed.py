@@ -1,24 +1,24 @@
 """Writing a generated feed as landing files."""
 
-from decimal import Decimal
-from itertools import cycle
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators.sample_feed import FeedSpec, generate_feed
-from tradelake.schemas import PRICE, TEXT, schema
 from tradelake.sources.landing import write_landing
 
 # An invented market for users who have no trades yet: symbols with their price ranges, and desks.
-_STARTER_PRICES = {"ALDER": (18, 26), "BIRCH": (72, 95), "CEDAR": (140, 190), "LARCH": (310, 420), "ROWAN": (5, 9)}
-_STARTER_DESKS = ("EQUITY", "PROGRAM", "RETAIL")
+_STARTER_MARKET = """
+    SELECT symbol, explode(CAST(array(low, high) AS ARRAY<DECIMAL(18, 6)>)) AS price, desk
+    FROM VALUES ('ALDER', 18, 26, 'EQUITY'),
+                ('BIRCH', 72, 95, 'EQUITY'),
+                ('CEDAR', 140, 190, 'PROGRAM'),
+                ('LARCH', 310, 420, 'PROGRAM'),
+                ('ROWAN', 5, 9, 'RETAIL') AS market(symbol, low, high, desk)
+"""
 
 
 def starter_market(spark: SparkSession) -> DataFrame:
     """Rows of symbol, price and desk to model a feed on, in place of real trades."""
-    ends = [(symbol, Decimal(price)) for symbol, prices in _STARTER_PRICES.items() for price in prices]
-    rows = [(*end, desk) for end, desk in zip(ends, cycle(_STARTER_DESKS))]
-    return spark.createDataFrame(rows, schema(symbol=TEXT, price=PRICE, desk=TEXT))
+    return spark.sql(_STARTER_MARKET)
 
 
 def write_sample_feed(spec: FeedSpec, like: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,10 @@ class Namespace:
         self.root = folders.qualified(spark, root)
         self.name = name or f"tradelake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         folders.make_folder(spark, self.root)
-        spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.name})
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} LOCATION :root", {"root": self.root})
+        location = folders.qualified(spark, unquote(spark.catalog.getDatabase(self.name).locationUri))
+        if location != self.root:
+            raise ValueError(f"the namespace {self.name} belongs to {location}, not to {self.root}")
 
     def path(self, name: str) -> str:
         """The folder of a table or other output."""
@@ -44,9 +48,9 @@ class Namespace:
     def attach(self, name: str, path: str, schema: StructType, layout: str = "") -> str:
         """Register the Parquet files at ``path`` as an external table, copying nothing. Returns its name."""
         table = f"{self.name}.{name}"
-        location = folders.qualified(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {layout} LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet {layout} LOCATION :path",
+            {"path": folders.qualified(self.spark, path)},
         )
         return table
 

@@ -7,7 +7,7 @@ Every write goes to a new numbered folder, and counts only once Spark has left `
     00000009-compacted-200/   the table as of version 9, in one piece again
 
 The table is a view over the last snapshot and the change sets after it. So an upsert writes in proportion to
-the change, not to the table, and joins on the key never shuffle the bucketed bulk of it. There must be one
+the change, not to the table, and finding its rivals never shuffles the bulk of it. There must be one
 writer at a time. Nothing is deleted here; ``superseded_folders`` tells a retention job what may go.
 """
 
@@ -68,6 +68,11 @@ class KeyedTable:
         """The rows as they are now, or as they were at an earlier version."""
         return self.spark.sql(self._select(self._parts(version)))
 
+    def matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``. The join goes down to the snapshot, and uses its buckets."""
+        keys = rows.select(self.key).distinct()
+        return self.read(version).join(keys, self.key, "left_semi").select(self.schema.names)
+
     def attach(self) -> str:
         """Point the table's name in the catalog at the newest version, and return that name."""
         view = f"{self.namespace.name}.{self.name}"
@@ -87,8 +92,12 @@ class KeyedTable:
         current = self.version()
         if version is not None and version <= current:
             raise ValueError(f"{self.name} is at version {current} and cannot go back to {version}")
-        write = _Write(version or current + 1, "changes")
         marked = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
+        if not current:
+            self._publish_snapshot(marked.where("NOT _removed"), version or 1, "full")
+            return self.read()
+
+        write = _Write(version or current + 1, "changes")
         self._writer(shaped(marked, self._schema_of(write)), write).save()
         if sum(not part.is_snapshot for part in self._parts()) >= self.max_change_sets:
             self.compact()
@@ -110,7 +119,7 @@ class KeyedTable:
         change_sets = [write for write in writes if not write.is_snapshot]
         after = self.spark.sql(self._select(change_sets))
         touched = self.spark.sql(self._select_changes(change_sets)) if change_sets else after
-        return self.read(since).join(touched, self.key, "left_semi").select(self.schema.names), after
+        return self.matching(touched, since), after
 
     def superseded_folders(self, oldest_needed: int | None = None) -> list[str]:
         """The folders that neither version ``oldest_needed`` (by default the newest) nor a later one uses."""
@@ -186,5 +195,6 @@ class KeyedTable:
 
     def _writer(self, rows: DataFrame, write: _Write) -> DataFrameWriter:
         """Overwrite mode only ever meets what an unfinished attempt at the same write left behind."""
+        self.namespace.detach(self._part_name(write))
         writer = rows.write.format("parquet").mode("overwrite").option("path", self._folder(write))
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -38,7 +38,7 @@ def curate_batch(lake: Lake, messages: DataFrame, batch_id: int) -> None:
     typed = type_trades(messages.withColumn("batch_id", F.lit(batch_id))).persist()
     try:
         stream_quarantine(lake).replace_partitions(rejected_messages(typed, rules), [batch_id])
-        winners = _prevailing(typed.where(all_hold(rules)).drop("raw"), lake.curated.read())
+        winners = _prevailing(typed.where(all_hold(rules)).drop("raw"), lake.curated.matching(typed))
         lake.curated.upsert(with_notional(winners).withColumnRenamed("ingested_at", "updated_at"))
     finally:
         typed.unpersist()

@@ -47,7 +47,7 @@ def total_batch(lake: Lake, messages: DataFrame) -> None:
     """
     trades, totals = _current_trades(lake), _totals(lake)
     offered = latest_versions(valid_trades(messages).select(*schemas.TRADE_FIELDS))
-    rivals = offered.join(packed(trades.read(), "trade_id", "stored", *VERSION_ORDER), "trade_id", "left")
+    rivals = offered.join(packed(trades.matching(messages), "trade_id", "stored", *VERSION_ORDER), "trade_id", "left")
     trades.upsert(rivals.where(is_higher(F.struct(*VERSION_ORDER), F.col("stored"))))
 
     version = trades.version()

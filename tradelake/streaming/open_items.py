@@ -55,8 +55,7 @@ def arrivals(trades: DataFrame, clearing: DataFrame) -> DataFrame:
 def reconcile_batch(lake: Lake, arrived: DataFrame, tolerances: Tolerances = Tolerances()) -> None:
     """Judge again just the trades that a batch of ``arrivals`` names."""
     sides = _both_sides(lake)
-    known = sides.read().join(arrived.select("trade_id").distinct(), "trade_id", "left_semi")
-    best = known.unionByName(arrived).groupBy("trade_id")
+    best = sides.matching(arrived).unionByName(arrived).groupBy("trade_id")
     touched = sides.upsert(best.agg(F.max("trade").alias("trade"), F.max("record").alias("record")))
     open_items(lake).upsert(_items(touched, tolerances), removed=F.col("status") == MATCHED)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tradelake.operators.ordering import number_rows
+from tradelake.session import shuffle_partitions, side_by_side
 from tradelake.sources import folders
 from tradelake.sources.text_files import write_lines
 
@@ -35,8 +37,8 @@ class Inbox:
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
     def deliver(self, rows: DataFrame) -> None:
-        """Add files with these rows."""
-        rows.write.mode("append").parquet(self.path)
+        """Add these rows, in files of even size."""
+        rows.repartition(shuffle_partitions(self.spark)).write.mode("append").parquet(self.path)
 
 
 def in_time_order(rows: DataFrame, instant: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
@@ -55,20 +57,15 @@ def in_file_order(lines: DataFrame, deliveries: int = DELIVERIES) -> list[DataFr
 
 
 def _split_at(rows: DataFrame, position: Column, cuts: Sequence) -> list[DataFrame]:
-    return [
-        rows.where(F.lit(True) if low is None else position > low).where(
-            F.lit(True) if high is None else position <= high
-        )
-        for low, high in pairwise([None, *cuts, None])
-    ]
+    up_to = [F.lit(False), *(position <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(reached & ~delivered) for delivered, reached in pairwise(up_to)]
 
 
 def replay_tables(job: Callable[..., DataStreamWriter], *feeds: tuple[Inbox, Iterable[DataFrame]]) -> None:
     """Make the next delivery of every feed, run ``job`` on the feeds' streams until it stops, and repeat."""
     inboxes = [inbox for inbox, _ in feeds]
     for arrivals in zip(*(deliveries for _, deliveries in feeds), strict=True):
-        for inbox, rows in zip(inboxes, arrivals):
-            inbox.deliver(rows)
+        side_by_side(inboxes[0].spark, *(partial(inbox.deliver, rows) for inbox, rows in zip(inboxes, arrivals)))
         drain(job(*(inbox.stream() for inbox in inboxes)))
 
 
