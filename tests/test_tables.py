@@ -37,6 +37,28 @@ def test_upserts_removals_and_compaction_keep_every_version_readable(lake, pairs
     assert table.superseded_folders(oldest_needed=3) == []
 
 
+def test_small_upserts_are_combined_without_rewriting_a_large_table(lake, pairs):
+    table = KeyedTable(lake, "pairs", PAIR, "key", max_change_sets=2)
+    bulk = lake.spark.range(20_000).selectExpr("md5(string(id)) AS key", "-1 AS value")
+    table.replace(bulk.union(pairs(a=1, b=1)))
+    table.upsert(pairs(a=2, b=None), removed=F.col("value").isNull())
+    table.upsert(pairs(c=3))
+    table.upsert(pairs(a=4))
+
+    def content(version=None):
+        return dict(values(table.read(version).where("value > 0")))
+
+    def folders_read():
+        return sorted({Path(file).parent.name for file in table.read().inputFiles()})
+
+    assert (content(2), content(3), content()) == ({"a": 2}, {"a": 2, "c": 3}, {"a": 4, "c": 3})
+    assert folders_read() == ["00000001-full-8", "00000004-combined"]
+    assert [dict(values(rows)) for rows in table.difference(3, 4)] == [{"a": 2}, {"a": 4}]
+    assert [Path(folder).name for folder in table.superseded_folders(3)] == ["00000002-changes", "00000003-changes"]
+    table.compact()
+    assert (content(), folders_read()) == ({"a": 4, "c": 3}, ["00000004-compacted-8"])
+
+
 @pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.replace])
 def test_a_failed_write_is_invisible_and_can_be_repeated(lake, pairs, write):
     table = KeyedTable(lake, "pairs", PAIR, "key")

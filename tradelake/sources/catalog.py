@@ -136,7 +136,8 @@ class PartitionedTable(Table):
         is read more than once, and should be cheap to read.
         """
         prefix = f"{self.partition_by}="
-        vacated = {f"{prefix}{value}" for value in values}.intersection(folders.children(self.spark, self.path))
+        named = (f"{prefix}{value}" for value in values)
+        vacated = {folder for folder in named if folders.exists(self.spark, f"{self.path}/{folder}")}
         if vacated:
             vacated -= set(rows.agg(F.collect_set(F.concat(F.lit(prefix), self.partition_by))).first()[0])
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)

@@ -2,9 +2,10 @@
 
 Every write goes to a new numbered folder, and counts only once Spark has left ``_SUCCESS`` there::
 
-    00000001-full-200/        the whole table, in 200 buckets by key
-    00000002-changes/         only the rows that an upsert wrote
-    00000009-compacted-200/   the table as of version 9, in one piece again
+    00000001-full-200/        a snapshot: the whole table, in 200 buckets by key
+    00000002-changes/         a change set: only the rows that an upsert wrote
+    00000009-combined/        the change sets 2 to 9 as one
+    00000016-compacted-200/   the table as of version 16, as a snapshot again
 
 The table is a view over the last snapshot and the change sets after it. So an upsert writes in proportion to
 the change, not to the table, and finding its rivals never shuffles the bulk of it. There must be one
@@ -24,17 +25,21 @@ from tradelake.session import shuffle_partitions
 from tradelake.sources import folders
 from tradelake.sources.catalog import Namespace, shaped
 
-_FOLDER = re.compile(r"(\d{8})-(changes|full|compacted)(?:-(\d+))?")
+_FOLDER = re.compile(r"(\d{8})-(changes|combined|compacted|full)(?:-(\d+))?")
+# The snapshot is rewritten only once the changes since have grown to this share of its size.
+_REWRITE_SHARE = 0.2
 
 
 class _Write(NamedTuple):
+    """One folder. Of those with the same version, the one written later sorts later."""
+
     version: int
     kind: str
     buckets: int = 0
 
     @property
     def is_snapshot(self) -> bool:
-        return self.kind != "changes"
+        return self.kind in ("full", "compacted")
 
     @property
     def folder(self) -> str:
@@ -43,7 +48,7 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``. It is compacted once ``max_change_sets`` upserts have piled up."""
+    """A table with one row per ``key``. A read never has to put together ``max_change_sets`` change sets."""
 
     namespace: Namespace
     name: str
@@ -99,11 +104,10 @@ class KeyedTable:
 
         write = _Write(version or current + 1, "changes")
         self._writer(shaped(marked, self._schema_of(write)), write).save()
-        if sum(not part.is_snapshot for part in self._parts()) >= self.max_change_sets:
-            self.compact()
-        else:
-            self.attach()
-        return self.spark.sql(self._select([write]))
+        self.attach()
+        written = self.spark.sql(self._select([write]))
+        self._tidy()
+        return written
 
     def compact(self) -> None:
         """Fold the pending upserts into one snapshot. The content and the version stay the same."""
@@ -116,7 +120,7 @@ class KeyedTable:
         writes = [write for write in self._writes() if since < write.version <= until and self._finished(write)]
         if any(write.kind == "full" for write in writes):
             return self.read(since), self.read(until)
-        change_sets = [write for write in writes if not write.is_snapshot]
+        change_sets = [write for write in writes if write.kind == "changes"]
         after = self.spark.sql(self._select(change_sets))
         touched = self.spark.sql(self._select_changes(change_sets)) if change_sets else after
         return self.matching(touched, since), after
@@ -124,7 +128,28 @@ class KeyedTable:
     def superseded_folders(self, oldest_needed: int | None = None) -> list[str]:
         """The folders that neither version ``oldest_needed`` (by default the newest) nor a later one uses."""
         parts = self._parts(oldest_needed)
-        return [self._folder(write) for write in self._writes() if parts and write < parts[0]]
+        return [self._folder(write) for write in self._writes() if parts and write < parts[-1] and write not in parts]
+
+    def _tidy(self) -> None:
+        """Keep the change sets few, without letting a stream of small upserts rewrite a large table."""
+        snapshot, *change_sets = self._parts()
+        if len(change_sets) < self.max_change_sets:
+            return
+        if sum(map(self._size, change_sets)) >= _REWRITE_SHARE * self._size(snapshot):
+            self.compact()
+            return
+        combined = _Write(change_sets[-1].version, "combined")
+        newest = self.spark.sql(self._select_newest(change_sets))
+        self._writer(shaped(newest, self._schema_of(combined)), combined).save()
+        self._switch_from(change_sets)
+
+    def _switch_from(self, superseded: list[_Write]) -> None:
+        self.attach()
+        for part in superseded:
+            self.namespace.detach(self._part_name(part))
+
+    def _size(self, write: _Write) -> int:
+        return folders.size(self.spark, self._folder(write))
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_FOLDER.fullmatch, folders.children(self.spark, self.path)))
@@ -140,7 +165,9 @@ class KeyedTable:
         """What a version consists of: its last snapshot, if any, and the change sets after it."""
         parts = []
         for write in reversed(self._writes()):
-            if (version is None or write.version <= version) and self._finished(write):
+            too_new = version is not None and write.version > version
+            absorbed = parts and parts[-1].kind == "combined" and not write.is_snapshot
+            if not too_new and not absorbed and self._finished(write):
                 parts.append(write)
                 if write.is_snapshot:
                     break
@@ -162,6 +189,15 @@ class KeyedTable:
             f"SELECT *, {write.version} AS _version FROM {self._attach_part(write)}" for write in change_sets
         )
 
+    def _select_newest(self, change_sets: list[_Write]) -> str:
+        """The query for each key's last change, removals included."""
+        changes = self._select_changes(change_sets)
+        if len(change_sets) == 1:
+            return changes
+        values = ", ".join(f"`{name}`" for name in (*self.schema.names, "_removed") if name != self.key)
+        newest = f"SELECT {self.key}, max_by(struct({values}), _version) AS newest FROM ({changes}) GROUP BY {self.key}"
+        return f"SELECT {self.key}, newest.* FROM ({newest})"
+
     def _select(self, parts: list[_Write]) -> str:
         """The query for the rows that ``parts`` add up to."""
         if not parts:
@@ -172,16 +208,10 @@ class KeyedTable:
         change_sets = parts[1:] if snapshot else parts
         if not change_sets:
             return snapshot
-
-        newest = changes = self._select_changes(change_sets)
-        if len(change_sets) > 1:
-            values = ", ".join(f"`{name}`" for name in (*self.schema.names, "_removed") if name != self.key)
-            newest = f"""
-                SELECT {self.key}, newest.*
-                FROM (SELECT {self.key}, max_by(struct({values}), _version) AS newest
-                      FROM ({changes}) GROUP BY {self.key})"""
-        written = f"SELECT {columns} FROM ({newest}) WHERE NOT _removed"
-        return f"{snapshot} ANTI JOIN ({changes}) USING ({self.key}) UNION ALL {written}" if snapshot else written
+        written = f"SELECT {columns} FROM ({self._select_newest(change_sets)}) WHERE NOT _removed"
+        if not snapshot:
+            return written
+        return f"{snapshot} ANTI JOIN ({self._select_changes(change_sets)}) USING ({self.key}) UNION ALL {written}"
 
     def _publish_snapshot(self, rows: DataFrame, version: int, kind: str) -> None:
         superseded = self._parts()
@@ -189,9 +219,7 @@ class KeyedTable:
         writer = self._writer(shaped(rows, self.schema).repartition(write.buckets, self.key), write)
         bucketed = writer.bucketBy(write.buckets, self.key).sortBy(self.key)
         bucketed.saveAsTable(f"{self.namespace.name}.{self._part_name(write)}")
-        self.attach()
-        for part in superseded:
-            self.namespace.detach(self._part_name(part))
+        self._switch_from(superseded)
 
     def _writer(self, rows: DataFrame, write: _Write) -> DataFrameWriter:
         """Overwrite mode only ever meets what an unfinished attempt at the same write left behind."""
