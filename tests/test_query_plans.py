@@ -1,15 +1,20 @@
 """The properties of the physical plans on which the behaviour at scale rests."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at
+from tests.support import at, values
+from tradelake.functions.times import on_dates
 from tradelake.operators.joins import look_up
 from tradelake.operators.merge import merge_changes
+from tradelake.operators.ordering import BLOCK_ROWS_SETTING, scan, total
+from tradelake.operators.quality import TRADE_RULES, check_rules
 from tradelake.operators.versions import silver_trades
 from tradelake.queries import reports
+from tradelake.session import on_all_cores
 from tradelake.sources.tables import read_table
 
 
@@ -53,6 +58,33 @@ def test_the_symbol_lookup_pushes_symbols_and_times_to_the_scan(spark, data_dir,
     assert all(test in pushed for test in ("In(symbol", "GreaterThanOrEqual(trade_date", "LessThan(executed_at"))
 
 
+def test_scattered_dates_reach_the_scan_as_ranges_and_select_exactly(spark, data_dir, plan_of):
+    days = [date(1970, 1, 1), date(2026, 6, 29), date(2026, 7, 1)]
+    chosen = read_table(spark, data_dir, "curated_trades").where(on_dates("executed_at", days, max_ranges=2))
+    [pushed] = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan_of(chosen))
+    assert pushed.count("GreaterThanOrEqual(executed_at") == 2
+    assert {instant.date() for instant in values(chosen, "executed_at")} == set(days[1:])
+
+
+def test_rules_are_judged_in_generated_code(spark, data_dir, plan_of):
+    plan = plan_of(check_rules(read_table(spark, data_dir, "staged_trades"), TRADE_RULES))
+    assert "*(1) Project" in plan
+
+
+def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=2 * cores)
+    assert on_all_cores(wide, splits_per_core=2) is wide
+    assert on_all_cores(wide.coalesce(1), splits_per_core=2).rdd.getNumPartitions() == cores
+
+
+def test_a_scan_without_large_groups_is_one_plain_window(spark, configure, plan_of):
+    configure({BLOCK_ROWS_SETTING: "1000"})
+    rows = spark.range(50_000).withColumn("key", F.col("id") % 10_000)
+    plan = plan_of(scan(rows, ["key"], ["id"], before={"earlier": total(F.lit(1))}).where("earlier <> id div 10000"))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_a_hot_key_is_split_when_rows_look_up_their_own_aggregate(spark, configure, plan_of):
     configure(
         {

@@ -33,7 +33,7 @@ def test_a_refresh_that_was_interrupted_still_rewrites_exactly_the_affected_days
             patched.setattr(PartitionedTable, "replace_partitions", stop)
             reporting.refresh_gold(lake)
 
-    assert reporting.refresh_gold(lake) == ["2026-07-02", "2026-07-03", "2026-07-04"]
+    assert reporting.refresh_gold(lake) == [date(2026, 7, day) for day in (2, 3, 4)]
     assert reporting.refresh_gold(lake) == []
     assert values(gold.read(), "trade_date", "total_notional") == [(date(2026, 7, day), 1000) for day in (1, 3, 4)]
     assert files_of_first_day() == untouched != []

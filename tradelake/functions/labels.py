@@ -23,8 +23,9 @@ def all_hold(rules: Rules) -> Column:
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition is true, as an array in the given order."""
-    labels = [F.when(condition, label) for label, condition in conditions.items()]
-    return F.array_compact(F.array(*labels).cast("array<string>"))
+    # array_compact would take the conditions, and the rest of the projection, out of generated code.
+    labels = [F.when(condition, label).otherwise("") for label, condition in conditions.items()]
+    return F.array_remove(F.array(*labels).cast("array<string>"), "")
 
 
 def failed_rules(rules: Rules) -> Column:

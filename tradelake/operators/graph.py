@@ -12,7 +12,7 @@ storage, which cuts the lineage.
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.joins import look_up
@@ -207,10 +207,20 @@ def _propagate(
 
 
 def _bypassed(links: DataFrame, width: int, best_span: Callable[[Column], Column]) -> DataFrame:
-    """Lead links past sources with at most ``width`` links. A source with none has nothing more to pass on."""
-    wide = links.groupBy("node").count().where(F.col("count") > width)
-    narrow = look_up(links, wide, ["node"], "left_anti")
-    onward = narrow.union(wide.select("node", "node", F.lit(0))).toDF("source", "next_source", "next_span")
+    """Lead links past sources with at most ``width`` links of their own. Links to wider sources stay as they are.
+
+    A source without links has nothing more to pass on, so links to it end here.
+    """
+    # One link more than the width is enough to tell. Each task applies that limit before the shuffle.
+    place = F.row_number().over(Window.partitionBy("node").orderBy("source"))
+    is_wide = F.count("*").over(Window.partitionBy("node")) > width
+    onward = (
+        links.withColumn("place", place)
+        .where(f"place <= {width + 1}")
+        .withColumn("wide", is_wide)
+        .where("NOT wide OR place = 1")
+        .selectExpr("node AS source", "if(wide, node, source) AS next_source", "if(wide, 0, span) AS next_span")
+    )
     return (
         links.join(onward, "source")
         .groupBy("node", F.col("next_source").alias("source"))
@@ -240,7 +250,8 @@ def _fingerprint(rows: DataFrame) -> Column:
     return F.zeroifnull(F.bit_xor(F.when(F.col(rows.columns[-1]).isNotNull(), F.xxhash64(*rows.columns))))
 
 
-def _stored(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """The rows, materialized, and the given aggregates over them."""
-    stored = materialize(rows)
-    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first()
+def _stored(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """The rows, materialized, and the given aggregates over them, taken as they are written."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, measured.get

@@ -93,23 +93,20 @@ def scan(
 
     Groups are ordered by the ``order`` columns, nulls lowest, which must tell a group's rows apart.
 
-    Up to ``spark.tradelake.blockRows`` rows this is a plain window. Beyond that, large groups are cut at sampled
-    points into blocks of about that size or less. Each block is a window of its own, completed with the fold over
-    the blocks beyond it. The sample only decides where to cut; the result is exact. The rows are shuffled once but
-    read several times, so pass a stored table or a cheap view of one.
+    Where no group is large, this is a plain window. Otherwise the large groups are cut at sampled points into
+    blocks of about ``spark.tradelake.blockRows`` rows or less. Each block is a window of its own, completed with the
+    fold over the blocks beyond it. The sample only decides where to cut; the result is exact. The rows are shuffled
+    once but read several times, so pass a stored table or a cheap view of one.
     """
     passes = [_Pass(name, fold, True) for name, fold in (before or {}).items()]
     passes += [_Pass(name, fold, False) for name, fold in (after or {}).items()]
-    size = rows.count()
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    if size <= block_rows:
+    blocks = _in_blocks(rows, keys, order)
+    if blocks is None:
         return rows.withColumns(
             {p.name: p.fold.combine(F.lit(None), p.over(p.fold.value, keys, order)) for p in passes}
         )
 
     block = [*keys, "_block"]
-    block_count = max(size // block_rows, BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    blocks = _with_block(rows, keys, order, size, size // min(block_count, MAX_BLOCKS) + 1)
     block_totals = blocks.where("_is_cut").groupBy(block).agg(*(p.over_block(order) for p in passes))
     beyond = block_totals.select(*block, F.struct(*(p.over(p.name, keys, ["_block"]) for p in passes)).alias("_far"))
     within = blocks.withColumn("_near", F.struct(*(p.over(p.fold.value, block, order) for p in passes)))
@@ -138,32 +135,45 @@ class _Pass(NamedTuple):
         return last_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(self.name)
 
 
-def _with_block(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, block_rows: int
-) -> DataFrame:
-    """Add ``_block``, the number of the group's cut points at or below the row, and ``_is_cut``."""
-    place = F.struct(*order)
-    stride = min(SAMPLES_PER_BLOCK, block_rows)
-    drawn = rows.select(*keys, place.alias("_place")).sample(stride / block_rows, seed=0)
-    draw_no = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
-    cuts = materialize(
-        drawn.withColumn("_block", F.floor(draw_no / stride))
-        .where("_block > 0")
-        .groupBy(*keys, "_block")
-        .agg(F.min("_place").alias("_place"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-    )
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Add ``_block``, the number of the group's cut points at or below the row, and ``_is_cut``.
+
+    Returns None if no group is large enough to be cut.
+    """
+    spark, size = rows.sparkSession, rows.count()
+    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    if size <= block_rows:
+        return None
+    block_count = min(max(size // block_rows, BLOCKS_PER_PARTITION * shuffle_partitions(spark)), MAX_BLOCKS)
+    cuts = materialize(_cut_points(rows, keys, order, size // block_count + 1))
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if not most_cuts:
+        return None
 
     # A binary search, unrolled so that it runs in generated code. A group without cuts stays in block 0.
     # Each step uses the last three times, so inlining them would make the expression grow exponentially.
-    blocks = look_up(rows, F.broadcast(cuts), keys).withColumn("_block", F.lit(0))
-    for bit in reversed(range((size // block_rows).bit_length())):
+    blocks = look_up(rows, F.broadcast(cuts), keys).withColumns(
+        {"_block": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()}
+    )
+    for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_block") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= place
+        reached = F.get("_cuts", further - 1) <= F.struct(*order)
         step = computed_once(_block=F.when(reached, further).otherwise(F.col("_block")))
-        blocks = blocks.select(*rows.columns, "_cuts", step)
-    return blocks.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+        blocks = blocks.select(*rows.columns, "_cuts", "_is_cut", step)
+    return blocks.drop("_cuts")
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
+    """For each group of more than about ``block_rows`` rows, the sorted places ``_cuts`` where a block begins."""
+    stride = min(SAMPLES_PER_BLOCK, block_rows)
+    drawn = rows.select(*keys, F.struct(*order).alias("_place")).sample(stride / block_rows, seed=0)
+    draw_no = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
+    return (
+        drawn.withColumn("_draw_no", draw_no)
+        .where(F.col("_draw_no") % stride == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -14,25 +14,28 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.times import micros
-from tradelake.operators.ordering import Fold, greatest_per_key, lowest, scan
+from tradelake.functions.times import floor_div, micros
+from tradelake.operators.joins import look_up, packed
+from tradelake.operators.ordering import Fold, lowest, scan
 from tradelake.operators.reconciliation import Tolerances
 from tradelake.schemas import PRICE
 from tradelake.session import shuffle_partitions
 from tradelake.sources.scratch import materialize
 
 _TICKS_PER_UNIT = 10**PRICE.scale
-_RANGE = ("range_no", "level", "symbol", "side", "quantity")
+_TERMS = ("symbol", "side", "quantity")
+_RANGE = ("range_no", "level", *_TERMS)
 
 
 def leftovers(trades: DataFrame, clearing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The trades that no record names, and the last records of unknown trades plus those without an id."""
-    identified = greatest_per_key(clearing.where(F.col("trade_id").isNotNull()), ["trade_id"], ["record_id"])
-    anonymous = clearing.where(F.col("trade_id").isNull()).distinct()
-    return (
-        trades.join(identified, "trade_id", "left_anti"),
-        identified.join(trades, "trade_id", "left_anti").unionByName(anonymous),
-    )
+    compared = (*_TERMS, "price", "executed_at")
+    records = packed(clearing, "trade_id", "record", "record_id", *compared)
+    identified = records.dropna(subset="trade_id").groupBy("trade_id").agg(F.max("record").alias("record"))
+    anonymous = records.where(F.col("trade_id").isNull()).distinct()
+    by_id = packed(trades, "trade_id", "trade", *compared).join(identified, "trade_id", "full")
+    alone = materialize(by_id.where("trade IS NULL OR record IS NULL").unionByName(anonymous, allowMissingColumns=True))
+    return alone.where("record IS NULL").select("trade_id", "trade.*"), alone.where("trade IS NULL").select("record.*")
 
 
 def mutual_nearest(
@@ -44,7 +47,7 @@ def mutual_nearest(
     """The pairs in which each is the other's candidate nearest in time, the lowest id winning a tie."""
     items = _items(trades, "trade_id").unionByName(_items(records, "record_id"), allowMissingColumns=True)
     # Spread evenly, since each item is about to be repeated.
-    spread = items.repartition(shuffle_partitions(items.sparkSession), "trade_id", "record_id")
+    spread = _in_company(items, max_gap).repartition(shuffle_partitions(items.sparkSession), "trade_id", "record_id")
     offers = _with_neighbour(_in_price_ranges(materialize(spread), int(price_tolerance * _TICKS_PER_UNIT)))
     choices = (
         offers.where(F.col("other.gap") <= micros(max_gap))
@@ -70,6 +73,15 @@ def _items(rows: DataFrame, identifier: str) -> DataFrame:
     return rows.select(identifier, "symbol", side, "quantity", "price", time).dropna()
 
 
+def _in_company(items: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The items that can have a candidate: one of the other kind has their terms in the same or an adjacent slot."""
+    is_trade, slot = F.col("record_id").isNull(), floor_div(F.col("time"), micros(max_gap) + 1)
+    within_reach = F.explode(F.array(slot - 1, slot, slot + 1))
+    wanted = items.select(*_TERMS, (~is_trade).alias("is_trade"), within_reach.alias("slot"))
+    slotted = items.withColumns({"is_trade": is_trade, "slot": slot})
+    return look_up(slotted, wanted.distinct(), wanted.columns, "left_semi").select(items.columns)
+
+
 def _in_price_ranges(items: DataFrame, tolerance: int) -> DataFrame:
     """Repeat each item for its ranges. Range ``n`` of level ``k`` is the ticks ``t`` with ``t >> k == n``.
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.times import micros, micros_between, utc_date, utc_month
@@ -14,6 +14,8 @@ from tradelake.operators.positions import TAPE_ORDER
 from tradelake.sources.scratch import materialize
 
 _BOOKING = ("price", "quantity", "symbol", "side", "desk")
+# The sample's histogram has 256 bins per stratum, so it sorts 0.4% of the trades more than it draws.
+_BIN_BITS = 8
 
 
 def repeated_bookings(trades: DataFrame, max_gap: timedelta = timedelta(seconds=2)) -> DataFrame:
@@ -68,7 +70,8 @@ def off_market(trades: DataFrame, max_deviation: Decimal = Decimal("0.05"), min_
 def stratified_sample(trades: DataFrame, one_in: int = 50, seed: int = 42) -> DataFrame:
     """Exactly one in ``one_in`` trades, rounded up, of every desk and month.
 
-    Trades are drawn in the order of a seeded hash of their id, so neither row order nor partitioning matters.
+    Trades are drawn in the order of a seeded hash of their id, so neither row order nor partitioning matters. A
+    histogram of the hashes shows where each stratum's draw ends, and only the trades up to there are sorted.
     """
     stratum = ["desk", "trade_month"]
     tickets = trades.select(
@@ -77,11 +80,19 @@ def stratified_sample(trades: DataFrame, one_in: int = 50, seed: int = 42) -> Da
         "trade_id",
         "notional",
         F.xxhash64(F.lit(seed), "trade_id").alias("ticket"),
+    ).withColumn("bin", F.shiftright("ticket", 64 - _BIN_BITS))
+
+    def is_drawn(earlier: str) -> Column:
+        return F.col(earlier) * one_in < F.col("stratum_size")
+
+    bins = Window.partitionBy(*stratum)
+    histogram = tickets.groupBy(*stratum, "bin").count().withColumns(
+        {"stratum_size": F.sum("count").over(bins), "below": F.sum("count").over(bins.orderBy("bin")) - F.col("count")}
     )
-    sizes = tickets.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    drawn = scan(tickets, stratum, ["ticket", "trade_id"], before={"earlier": total(F.lit(1))})
+    ends = histogram.where(is_drawn("below")).groupBy(*stratum, "stratum_size").agg(F.max("bin").alias("last_bin"))
+    shortlist = materialize(look_up(tickets, materialize(ends), stratum).where("bin <= last_bin"))
     return (
-        look_up(drawn, sizes, stratum)
-        .where(F.col("earlier") * one_in < F.col("stratum_size"))
+        scan(shortlist, stratum, ["ticket", "trade_id"], before={"earlier": total(F.lit(1))})
+        .where(is_drawn("earlier"))
         .select(*stratum, (F.col("earlier") + 1).alias("draw_no"), "stratum_size", "trade_id", "notional")
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradelake.functions.times import utc_date
@@ -23,9 +23,13 @@ def add_rejects(lake: Lake, messages: DataFrame) -> None:
 
     A landing folder that is ingested again, even on a later day, therefore adds nothing.
     """
-    rejects = rejected_messages(type_trades(messages))
-    known = lake.quarantine.read().select(*_MESSAGE).distinct()
-    lake.quarantine.append(materialize(look_up(rejects, known, _MESSAGE, "left_anti")))
+    rejects = materialize(rejected_messages(type_trades(messages)))
+    if lake.quarantine.exists():
+        # Only the history of these files is compared, so the shuffle does not grow with the quarantine.
+        files = rejects.select("source_file").distinct()
+        known = look_up(lake.quarantine.read(), files, ["source_file"], "left_semi").select(*_MESSAGE).distinct()
+        rejects = materialize(look_up(rejects, known, _MESSAGE, "left_anti"))
+    lake.quarantine.append(rejects)
 
 
 def replace_batches(lake: Lake, messages: DataFrame) -> list[date]:
@@ -34,9 +38,16 @@ def replace_batches(lake: Lake, messages: DataFrame) -> list[date]:
     Other batches stay as they are. Raises ``LoadCheckFailed`` unless every message is then either valid or
     in quarantine. Returns the dates.
     """
-    typed = type_trades(messages)
-    rows, valid, dates = typed.agg(F.count("*"), F.count_if(is_valid()), F.collect_set(utc_date("ingested_at"))).first()
-    lake.quarantine.replace_partitions(materialize(rejected_messages(typed)), dates)
+    seen = Observation()
+    typed = type_trades(messages).observe(
+        seen,
+        F.count("*").alias("rows"),
+        F.count_if(is_valid()).alias("valid"),
+        F.collect_set(utc_date("ingested_at")).alias("dates"),
+    )
+    rejects = materialize(rejected_messages(typed))
+    rows, valid, dates = (seen.get[name] for name in ("rows", "valid", "dates"))
+    lake.quarantine.replace_partitions(rejects, dates)
 
     rejected = lake.quarantine.read().where(F.col("batch_date").isin(dates)).count()
     if valid + rejected != rows:

@@ -1,14 +1,14 @@
 """The tables that reports read: daily rollups of curated, the star schema and the symbol lookup."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.functions.times import utc_date
+from tradelake.functions.times import on_dates, utc_date
 from tradelake.operators import star
 from tradelake.operators.job_runs import SUCCEEDED, latest_runs
 from tradelake.operators.rollups import SLICERS, daily_rollup, measures
@@ -36,7 +36,7 @@ def curated_gold(lake: Lake) -> PartitionedTable:
     return lake.daily_table("curated_daily")
 
 
-def refresh_gold(lake: Lake) -> list[str]:
+def refresh_gold(lake: Lake) -> list[date]:
     """Bring the daily rollup of curated up to date, rewriting only the affected dates. Returns those dates.
 
     A date is affected if a trade came to it or left it since the curated version that gold last reflected.
@@ -50,11 +50,10 @@ def refresh_gold(lake: Lake) -> list[str]:
         return []
 
     before, after = lake.curated.difference(reflected, current)
-    trade_date = utc_date("executed_at")
-    dates = sorted(before.unionByName(after).agg(F.collect_set(trade_date).cast("array<string>")).first()[0])
+    dates = sorted(before.unionByName(after).agg(F.collect_set(utc_date("executed_at"))).first()[0])
     trades = with_notional(lake.curated.read(current))
     if reflected:
-        affected = trades.where(trade_date.cast("string").isin(dates))
+        affected = trades.where(on_dates("executed_at", dates))
         gold.replace_partitions(materialize(daily_rollup(affected)), dates)
     else:
         gold.replace(daily_rollup(trades))

@@ -9,37 +9,38 @@ from tradelake.operators.constraints import CURATED_TRADES, violations
 from tradelake.operators.instruments import with_current_instrument
 from tradelake.operators.quality import booking_rules, rule_failures, valid_trades
 from tradelake.operators.versions import silver_trades
-from tradelake.sources.tables import read_table, read_tables
+from tradelake.session import on_all_cores
+from tradelake.sources.tables import read_messages, read_table, read_tables
 
 
 def landing_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that the landing files really hold, to catch drift before it is dropped."""
-    return feed_health.schema_profile(read_table(spark, data_dir, "landing_lines"))
+    return feed_health.schema_profile(on_all_cores(read_table(spark, data_dir, "landing_lines")))
 
 
 def drop_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drop file's rejects, their reasons, and its resent rows."""
-    return feed_health.drop_scorecard(read_table(spark, data_dir, "bronze_trades"))
+    return feed_health.drop_scorecard(read_messages(spark, data_dir))
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms of raw value that are lost when the trade fields are typed, and how often."""
-    return feed_health.unreadable_shapes(read_table(spark, data_dir, "bronze_trades"))
+    return feed_health.unreadable_shapes(read_messages(spark, data_dir))
 
 
 def reject_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which trades with a reject still need attention: those never accepted or whose newest version was lost."""
-    return feed_health.reject_outcomes(read_table(spark, data_dir, "bronze_trades"))
+    return feed_health.reject_outcomes(read_messages(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after execution trades and amendments arrive, to tell when a day is complete."""
-    return feed_health.arrival_lags(valid_trades(read_table(spark, data_dir, "bronze_trades")))
+    return feed_health.arrival_lags(valid_trades(read_messages(spark, data_dir)))
 
 
 def curated_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of silver and of staging that would break a null, length, range or key constraint of curated."""
-    messages, staged = read_tables(spark, data_dir, "bronze_trades", "staged_trades")
+    messages, staged = read_messages(spark, data_dir), read_table(spark, data_dir, "staged_trades")
 
     def found_in(candidate: str, trades: DataFrame) -> DataFrame:
         return violations(trades, CURATED_TRADES).select(F.lit(candidate).alias("candidate"), "*")

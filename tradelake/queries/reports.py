@@ -14,7 +14,7 @@ from tradelake.plans import reporting
 from tradelake.plans.lake import scratch_lake
 from tradelake.plans.trade_load import merge_staging
 from tradelake.queries.loads import lake_with_curated
-from tradelake.sources.tables import read_table, read_tables
+from tradelake.sources.tables import read_messages, read_table, read_tables
 
 
 def daily_summary(spark: SparkSession, data_dir: str, day: date = date(2026, 7, 1)) -> DataFrame:
@@ -28,7 +28,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     reporting.refresh_gold(lake)
     lake.staging.replace(read_table(spark, data_dir, "staged_trades"))
     merge_staging(lake)
-    refreshed = F.col("trade_date").cast("string").isin(reporting.refresh_gold(lake))
+    refreshed = F.col("trade_date").isin(reporting.refresh_gold(lake))
     return reporting.curated_gold(lake).read().drop("sum_price").withColumn("refreshed", refreshed)
 
 
@@ -91,9 +91,8 @@ def top_symbols_by_desk(spark: SparkSession, data_dir: str, top: int = 5) -> Dat
 
 def instrument_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver trades with their current instrument data. Unknown symbols are kept and flagged."""
-    messages, instruments = read_tables(spark, data_dir, "bronze_trades", "instruments")
-    trades = silver_trades(messages).select("trade_id", "version", "symbol", "notional")
-    return with_current_instrument(trades, instruments).drop("lot_size")
+    trades = silver_trades(read_messages(spark, data_dir)).select("trade_id", "version", "symbol", "notional")
+    return with_current_instrument(trades, read_table(spark, data_dir, "instruments")).drop("lot_size")
 
 
 def sector_activity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from tradelake.operators.merge import classify_changes
 from tradelake.operators.quality import valid_trades
 from tradelake.operators.rollups import restatements
 from tradelake.plans.lake import scratch_lake
-from tradelake.sources.tables import read_table, read_tables
+from tradelake.sources.tables import read_messages, read_table, read_tables
 
 
 def _valid_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_trades(read_table(spark, data_dir, "bronze_trades"))
+    return valid_trades(read_messages(spark, data_dir))
 
 
 def staged_version_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +50,5 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_curated_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades on which silver and curated disagree in a way that no merge will repair."""
-    messages, curated = read_tables(spark, data_dir, "bronze_trades", "curated_trades")
-    return versions.unrepairable_drift(versions.silver_trades(messages), curated)
+    silver = versions.silver_trades(read_messages(spark, data_dir))
+    return versions.unrepairable_drift(silver, read_table(spark, data_dir, "curated_trades"))

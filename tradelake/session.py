@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +35,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(files: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """Deal out the rows of a file scan that is too small to keep the cores busy, ahead of costly parsing.
+
+    A scan with at least ``splits_per_core`` splits for every core is left as it is, so large input is not shuffled.
+    """
+    cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if splits >= splits_per_core * cores:
+        return files
+    return files.repartition(cores * max(splits // cores, 1))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that the tail of one does not leave the cluster idle.
 

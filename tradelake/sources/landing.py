@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.json_text import fields_as_written
 from tradelake.schemas import RAW_TRADE, TRADE_FIELDS
+from tradelake.session import on_all_cores, shuffle_partitions
 from tradelake.sources.text_files import file_name
 
 _WRITE_OPTIONS = {
@@ -16,7 +17,8 @@ _WRITE_OPTIONS = {
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line in the folder, as ``line_text`` and ``source_file``."""
-    return _with_source(spark.read.text(folder, recursiveFileLookup=True))
+    # Spark packs the largest files into the same splits, which only evens out over several waves of tasks.
+    return on_all_cores(_with_source(spark.read.text(folder, recursiveFileLookup=True)), splits_per_core=4)
 
 
 def read_landing(spark: SparkSession, folder: str, infer: bool = False) -> DataFrame:
@@ -33,7 +35,9 @@ def stream_landing(spark: SparkSession, folder: str, max_files_per_batch: int |
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return parse_lines(_with_source(reader.text(folder))).withColumn("ingested_at", F.current_timestamp())
+    # A batch is a few files of very uneven size, and parsing a line costs many times more than moving it.
+    lines = _with_source(reader.text(folder)).repartition(shuffle_partitions(spark))
+    return parse_lines(lines).withColumn("ingested_at", F.current_timestamp())
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

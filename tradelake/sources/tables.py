@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake import schemas
+from tradelake.session import on_all_cores
 
 INPUT_TABLES = {
     "landing_lines": schemas.LANDING_LINES,
@@ -31,3 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several input tables."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan ``bronze_trades`` for a job that types every message."""
+    return on_all_cores(read_table(spark, data_dir, "bronze_trades"))
