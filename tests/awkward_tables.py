@@ -9,6 +9,7 @@ from tests.support import at, job, message, trade
 
 DESKS = ["EQUITY-NORTH", "EQUITY-NORTH", "PROGRAM-1", "program-1 ", "", None, "K\u00d6LN-\U0001d538", "\uff5e"]
 SYMBOLS = ["QORVEN", "QORVEN", "QORVEN", "ZELMAK", "zelmak"]
+CALENDARS = ["fridays", "every_day", "business_days", "month_end", "weekdays", "FRIDAYS", None]
 MOMENTS = [at("2025-12-31 23:59:59"), at("2026-06-01 12:00"), at("2026-06-30 23:59:30"), at("2026-07-01 11:59:58")]
 INGESTIONS = [at("2026-07-14 05:29:59.999999"), at("2026-07-14 05:30"), at("2026-07-15"), at("2026-07-16 06:00")]
 
@@ -168,6 +169,7 @@ def _catalog(rng) -> list[dict]:
             start_time=rng.choice(["11:45:00", "23:59:59", "24:00:00", "6:00", None]),
             priority=rng.choice(["Low", "Low", "Normal", "High", "Critical", "urgent"]),
             command=rng.choice(["run", None]),
+            calendar=CALENDARS[n % len(CALENDARS)],
         )
         for n in range(60)
     ] + [job("LOOP", "loop"), job("PING", "PONG"), job("PONG", "PING", "J3"), {**job("IDLE"), "depends_on": None}]

@@ -2,10 +2,13 @@ import json
 
 import pytest
 
-from tests.support import message, record, run, values, write_tables
+from tests.support import message, record, run, trade, values, write_tables
 from tradelake.cli import main
+from tradelake.plans.lake import Lake
 from tradelake.plans.run_log import run_log
+from tradelake.schemas import STAGED
 from tradelake.sources.jdbc import embedded_database_url
+from tradelake.sources.landing import read_landing
 from tradelake.streaming.ingest import streamed_bronze
 
 
@@ -36,6 +39,49 @@ def test_a_generated_feed_reaches_curated_step_by_step(spark, configure, command
     configure({"spark.tradelake.jdbc.url": embedded_database_url(spark)})
     assert "200 trades" in in_lake("stage", "--table", "staged")
 
+    copy = ("--lake", tmp_path / "copy")
+    assert command("merge-database", "--table", "staged", *copy).startswith("200 trades")
+    assert command("merge-database", "--table", "staged", *copy).startswith("0 trades")
+    assert values(Lake(spark, str(copy[1])).curated.read(), *STAGED.names) == values(lake.curated.read(), *STAGED.names)
+
+
+def test_merged_versions_show_in_the_changes_and_in_an_export(spark, in_lake, tmp_path):
+    for version, staged in enumerate([[trade(), trade("T2")], [trade(version=2, price=11)], [trade("T3")]], 1):
+        data = write_tables(tmp_path / f"data{version}", staged_trades=staged)
+        assert f"version {version}" in in_lake("merge", "--staged", f"{data}/staged_trades.parquet")
+
+    in_lake("changes", "--since", 1, "--out", tmp_path / "changes")
+    changes = values(spark.read.parquet(str(tmp_path / "changes")))
+    assert changes == [("T1", "update", 2, 1, ["price"], 100), ("T3", "insert", 1, None, [], 1000)]
+    in_lake("export", "--into", tmp_path / "export")
+    assert values(read_landing(spark, str(tmp_path / "export")), "version") == ["1", "1", "2"]
+
+
+def test_the_daily_chain_leaves_a_desk_report_and_its_runs(in_lake, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.json").write_text(json.dumps(message(ingested_at=None)))
+    clearing = write_tables(tmp_path / "data") + "/clearing_records.parquet"
+    assert "ran ingest" in in_lake("daily", "--landing", tmp_path / "in", "--clearing", clearing)
+    assert "1050.000000" in in_lake("desk-report", "--desk", "EQUITY")
+    assert in_lake("list-runs").count("Succeeded") == 5
+
+
+def test_jobs_are_ordered_unless_one_could_never_run(in_lake, tmp_path):
+    def register(**needs):
+        folder = tmp_path / "".join(needs)
+        folder.mkdir()
+        jobs = [{"name": name, "command": "run", "dependsOn": needed} for name, needed in needs.items()]
+        (folder / "jobs.json").write_text(json.dumps(jobs))
+        in_lake("register-jobs", "--manifests", folder)
+
+    register(CLEAN=["fetch"])
+    assert "unregistered job, such as CLEAN" in in_lake("order-jobs", status=1)
+    register(FETCH=[])
+    ordered, listed = in_lake("order-jobs"), in_lake("list-jobs")
+    assert ordered.index("FETCH") < ordered.index("CLEAN") and listed.index("CLEAN") < listed.index("FETCH")
+    register(PING=["PONG"], PONG=["PING"])
+    assert "2 jobs are on or behind a dependency cycle" in in_lake("order-jobs", status=1)
+
 
 def test_streamed_and_backfilled_trades_share_one_curated_table(in_lake, lake, tmp_path):
     (tmp_path / "in").mkdir()

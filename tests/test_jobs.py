@@ -2,8 +2,10 @@ import json
 
 import pytest
 
-from tests.support import dicts, frame, job, run, values
+from tests.support import at, dicts, frame, job, run, values
 from tradelake import schemas
+from tradelake.operators.calendars import adherence
+from tradelake.operators.job_graph import start_windows
 from tradelake.plans import job_migration, run_log
 from tradelake.plans.errors import LoadCheckFailed
 
@@ -98,3 +100,21 @@ def test_a_run_loaded_again_replaces_its_row_and_clears_its_refusal(spark, lake)
     run_log.persist_runs(lake, frame(spark, schemas.JOB_RUNS, [run("r1"), run("r2", status="Failed")]))
     assert values(run_log.run_log(lake).read(), "run_id", "status") == [("r1", "Succeeded"), ("r2", "Failed")]
     assert values(refused.read(), "run_id") == ["r3"]
+
+
+def test_calendars_tell_missed_days_from_stray_runs(spark):
+    def on(day, name):
+        return {**run(f"{name}{day}", name), "started_at": None, "completed_at": at(f"2026-07-{day:02d} 23:59")}
+
+    # The history runs from Thursday the 2nd to Tuesday the 7th, so Friday to Monday are judged.
+    runs = [on(2, "other"), on(3, "daily"), on(4, "DAILY"), on(4, "Daily"), on(7, "other")]
+    catalog = [job("Daily", calendar="weekdays"), job("Close", calendar="month_end"), job("Other", calendar="lunar")]
+    judged = adherence(frame(spark, schemas.JOB_RUNS, runs), frame(spark, schemas.JOB_CATALOG, catalog))
+    assert values(judged) == [("CLOSE", "month_end", 0, 0, 0), ("DAILY", "weekdays", 2, 1, 1)]
+
+
+def test_only_jobs_off_the_critical_path_have_slack(spark):
+    catalog = [job("A"), job("FAST", "A"), job("SLOW", "A"), job("Z", "FAST", "SLOW"), job("LOOP", "LOOP", "FAST")]
+    runs = [run("r1", "A"), run("r2", "FAST", end="06:01"), run("r3", "SLOW"), run("r4", "LOOP", end="23:00")]
+    windows = start_windows(frame(spark, schemas.JOB_CATALOG, catalog), frame(spark, schemas.JOB_RUNS, runs))
+    assert dict(values(windows, "job_name", "slack_ms")) == {"A": 0, "FAST": 9 * 60_000, "SLOW": 0, "Z": 0}

@@ -2,7 +2,7 @@
 
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake import schemas
 from tradelake.functions.times import utc_now
 from tradelake.operators.constraints import CURATED_TRADES
+from tradelake.operators.job_runs import newest_first
 from tradelake.operators.reconciliation import Tolerances
 from tradelake.operators.rollups import day_summary
 from tradelake.operators.sample_feed import FeedSpec
@@ -18,17 +19,19 @@ from tradelake.plans import daily_chain, end_of_day, job_migration, quarantine,
 from tradelake.plans.backfill import backfill_curated
 from tradelake.plans.errors import LoadCheckFailed
 from tradelake.plans.lake import Lake
-from tradelake.plans.run_log import persist_runs
+from tradelake.plans.run_log import persist_runs, run_log
 from tradelake.plans.sample_feed import starter_market, write_sample_feed
 from tradelake.queries.index import queries_by_name
 from tradelake.session import build_session
 from tradelake.sources.jdbc import JdbcTable
+from tradelake.sources.landing import write_landing
 from tradelake.streaming.curate import curate_stream
 from tradelake.streaming.ingest import ingest_stream
 from tradelake.streaming.replay import drain
 
 # What a command has to show: a table, a line of text, or nothing.
 Outcome = DataFrame | str | None
+Command = Callable[[SparkSession, Namespace], Outcome]
 
 _PREVIEW_ROWS = 40
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -41,6 +44,9 @@ _OPTIONS = {
     "--messages": {"required": True, "help": "Parquet table of raw messages with their ingestion times"},
     "--runs": {"required": True, "help": "Parquet table of job runs"},
     "--table": {"required": True, "help": "staging table in the database of spark.tradelake.jdbc.url"},
+    "--staged": {"help": "Parquet table of trade versions to add to staging first"},
+    "--since": {"type": int, "required": True, "help": "the last version of curated already seen"},
+    "--desk": {"help": "exact name of the desk (default: the trades without one)"},
     "--date": {**_DATE, "help": "UTC trade date (default: today)"},
     "--first": {**_DATE, "help": "first load date (default: the earliest)"},
     "--last": {**_DATE, "help": "last load date (default: the latest)"},
@@ -64,6 +70,18 @@ _OPTIONS = {
     "job": {"help": "job name, in any case"},
     "query": {"choices": sorted(queries_by_name()), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
+_LAKE = ("--lake", "--namespace")
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    """Register a function as the command ``name``, which takes these ``_OPTIONS``. Its docstring is the help."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = (run, options)
+        return run
+
+    return register
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -74,6 +92,11 @@ def _day(args: Namespace) -> date:
     return args.date or utc_now().date()
 
 
+def _merged(lake: Lake, written: DataFrame) -> str:
+    return f"{written.count()} trades inserted or replaced; curated is at version {lake.curated.version()}"
+
+
+@_command("generate", "--into", "--count", "--date", "--amend-rate", "--defect-rate", "--seed", "--like")
 def _generate(spark: SparkSession, args: Namespace) -> Outcome:
     """Write a seeded sample feed with amendments and defects."""
     spec = FeedSpec(args.count, _day(args), args.amend_rate, args.defect_rate, args.seed)
@@ -81,26 +104,32 @@ def _generate(spark: SparkSession, args: Namespace) -> Outcome:
     return f"{spec.count} trades, {spec.amendments} amendments and {spec.defects} defects"
 
 
+@_command("ingest", *_LAKE, "--landing", "--infer")
 def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace bronze by the landing folder."""
     return f"{trade_load.ingest_bronze(_lake(spark, args), args.landing, infer=args.infer)} messages in bronze"
 
 
+@_command("transform", *_LAKE)
 def _transform(spark: SparkSession, args: Namespace) -> Outcome:
     """Quarantine bad messages and replace silver."""
     return f"{trade_load.transform_silver(_lake(spark, args))} trades in silver"
 
 
+@_command("load", *_LAKE)
 def _load(spark: SparkSession, args: Namespace) -> Outcome:
     """Publish gold, and merge silver into curated."""
-    return f"{trade_load.load_curated(_lake(spark, args)).count()} trades inserted or replaced"
+    lake = _lake(spark, args)
+    return _merged(lake, trade_load.load_curated(lake))
 
 
+@_command("load-all", *_LAKE, "--landing")
 def _load_all(spark: SparkSession, args: Namespace) -> Outcome:
     """Take the landing folder through every layer, and print the control totals."""
     return trade_load.load_all(_lake(spark, args), args.landing)
 
 
+@_command("stage", *_LAKE, "--table")
 def _stage(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace a relational staging table by silver."""
     staging = JdbcTable.configured(spark, args.table, CURATED_TRADES)
@@ -108,6 +137,35 @@ def _stage(spark: SparkSession, args: Namespace) -> Outcome:
     return f"{staging.count()} trades staged"
 
 
+@_command("merge", *_LAKE, "--staged")
+def _merge(spark: SparkSession, args: Namespace) -> Outcome:
+    """Merge staging into curated, then empty it."""
+    lake = _lake(spark, args)
+    if args.staged:
+        lake.staging.append(spark.read.schema(schemas.STAGED).parquet(args.staged))
+    return _merged(lake, trade_load.merge_staging(lake))
+
+
+@_command("merge-database", *_LAKE, "--table")
+def _merge_database(spark: SparkSession, args: Namespace) -> Outcome:
+    """Merge a relational staging table into curated, then empty it."""
+    lake, staging = _lake(spark, args), JdbcTable.configured(spark, args.table, CURATED_TRADES)
+    return _merged(lake, trade_load.merge_database_staging(lake, staging))
+
+
+@_command("changes", *_LAKE, "--since", "--out")
+def _changes(spark: SparkSession, args: Namespace) -> Outcome:
+    """List what the merges after a version of curated changed."""
+    return trade_load.curated_changes(_lake(spark, args), args.since)
+
+
+@_command("export", *_LAKE, "--into")
+def _export(spark: SparkSession, args: Namespace) -> Outcome:
+    """Write curated out as JSON Lines drops."""
+    write_landing(_lake(spark, args).curated.read(), args.into)
+
+
+@_command("daily", *_LAKE, "--landing", "--clearing", "--date")
 def _daily(spark: SparkSession, args: Namespace) -> Outcome:
     """Run or resume the day's chain, from ingest to desk report."""
     clearing = spark.read.schema(schemas.CLEARING).parquet(args.clearing)
@@ -115,16 +173,19 @@ def _daily(spark: SparkSession, args: Namespace) -> Outcome:
     return f"ran {', '.join(steps)}" if steps else "every step had already succeeded"
 
 
+@_command("backfill", *_LAKE, "--messages", "--first", "--last")
 def _backfill(spark: SparkSession, args: Namespace) -> Outcome:
     """Catch curated up on a range of missed daily loads."""
     backfill_curated(_lake(spark, args), spark.read.parquet(args.messages), args.first, args.last)
 
 
+@_command("replay", *_LAKE)
 def _replay(spark: SparkSession, args: Namespace) -> Outcome:
     """Repair quarantined messages and merge them into silver."""
     return f"{quarantine.replay(_lake(spark, args)).count()} trades recovered"
 
 
+@_command("reconcile", *_LAKE, "--clearing", "--price-tolerance", "--quantity-tolerance")
 def _reconcile(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace the stored reconciliation of curated with the clearing feed."""
     lake, clearing = _lake(spark, args), spark.read.schema(schemas.CLEARING).parquet(args.clearing)
@@ -133,16 +194,25 @@ def _reconcile(spark: SparkSession, args: Namespace) -> Outcome:
     return end_of_day.reconciliation_table(lake).read().groupBy("status").count()
 
 
+@_command("summary", *_LAKE, "--date", "--out")
 def _summary(spark: SparkSession, args: Namespace) -> Outcome:
     """Summarize one day of curated trades."""
     return day_summary(_lake(spark, args).curated.read(), _day(args)).orderBy("sort_order")
 
 
+@_command("desk-report", *_LAKE, "--desk", "--out")
+def _desk_report(spark: SparkSession, args: Namespace) -> Outcome:
+    """Fetch one desk's part of the report that the daily chain wrote."""
+    return end_of_day.fetch_desk_report(_lake(spark, args), args.desk).orderBy("trade_date", ascending=False)
+
+
+@_command("refresh-gold", *_LAKE)
 def _refresh_gold(spark: SparkSession, args: Namespace) -> Outcome:
     """Rewrite the days of curated's rollup that merges have affected."""
     return f"{len(reporting.refresh_gold(_lake(spark, args)))} dates rewritten"
 
 
+@_command("refresh-report", *_LAKE, "--runs", "--load-job")
 def _refresh_report(spark: SparkSession, args: Namespace) -> Outcome:
     """Rebuild the activity report, if the last curated load succeeded."""
     lake, runs = _lake(spark, args), spark.read.schema(schemas.JOB_RUNS).parquet(args.runs)
@@ -150,11 +220,13 @@ def _refresh_report(spark: SparkSession, args: Namespace) -> Outcome:
         raise LoadCheckFailed(f"the latest run of {args.load_job} did not succeed; the report is unchanged")
 
 
+@_command("stream-ingest", *_LAKE, "--landing", "--files-per-batch", "--follow")
 def _stream_ingest(spark: SparkSession, args: Namespace) -> Outcome:
     """Append new landing files to the streamed bronze."""
     _run_stream(ingest_stream(_lake(spark, args), args.landing, args.files_per_batch), args.follow)
 
 
+@_command("stream-curate", *_LAKE, "--landing", "--files-per-batch", "--follow")
 def _stream_curate(spark: SparkSession, args: Namespace) -> Outcome:
     """Validate new landing files and upsert them into curated."""
     _run_stream(curate_stream(_lake(spark, args), args.landing, args.files_per_batch), args.follow)
@@ -167,57 +239,57 @@ def _run_stream(job, follow: bool) -> None:
         drain(job)
 
 
+@_command("migrate-jobs", "--scripts", "--into", "--strict", "--allow-outside-prerequisites")
 def _migrate_jobs(spark: SparkSession, args: Namespace) -> Outcome:
     """Convert legacy scheduler scripts to JSON manifests."""
     jobs = job_migration.migrate_scripts(spark, args.scripts, args.into, args.strict, args.allow_outside_prerequisites)
     return f"{jobs.count()} jobs converted"
 
 
+@_command("register-jobs", *_LAKE, "--manifests")
 def _register_jobs(spark: SparkSession, args: Namespace) -> Outcome:
     """Register JSON manifests in the job catalog."""
     job_migration.register_manifests(_lake(spark, args), args.manifests)
 
 
+@_command("find-job", *_LAKE, "job")
 def _find_job(spark: SparkSession, args: Namespace) -> Outcome:
     """Look a job up in the catalog."""
     return job_migration.find_job(_lake(spark, args), args.job)
 
 
+@_command("list-jobs", *_LAKE, "--out")
+def _list_jobs(spark: SparkSession, args: Namespace) -> Outcome:
+    """List the registered jobs."""
+    return job_migration.catalog_table(_lake(spark, args)).read().orderBy("name_key").drop("name_key")
+
+
+@_command("order-jobs", *_LAKE, "--out")
+def _order_jobs(spark: SparkSession, args: Namespace) -> Outcome:
+    """Order the registered jobs, prerequisites first. Fails on a cycle or an unknown prerequisite."""
+    return job_migration.checked_run_order(_lake(spark, args))
+
+
+@_command("log-runs", *_LAKE, "--runs")
 def _log_runs(spark: SparkSession, args: Namespace) -> Outcome:
     """Upsert job runs into the run log."""
     persist_runs(_lake(spark, args), spark.read.schema(schemas.JOB_RUNS).parquet(args.runs))
 
 
+@_command("list-runs", *_LAKE, "--out")
+def _list_runs(spark: SparkSession, args: Namespace) -> Outcome:
+    """List the logged runs and the steps of the daily chains, newest first."""
+    lake, columns = _lake(spark, args), schemas.JOB_RUNS.names
+    runs = run_log(lake).read().select(columns).union(daily_chain.step_log(lake).read().select(columns))
+    return newest_first(runs).orderBy("sort_order")
+
+
+@_command("query", "query", "--data", "--out")
 def _query(spark: SparkSession, args: Namespace) -> Outcome:
     """Run any query by name over a folder of input tables."""
     return queries_by_name()[args.query](spark, args.data)
 
 
-_LAKE = ["--lake", "--namespace"]
-_COMMANDS = {
-    "generate": (_generate, ["--into", "--count", "--date", "--amend-rate", "--defect-rate", "--seed", "--like"]),
-    "ingest": (_ingest, [*_LAKE, "--landing", "--infer"]),
-    "transform": (_transform, _LAKE),
-    "load": (_load, _LAKE),
-    "load-all": (_load_all, [*_LAKE, "--landing"]),
-    "stage": (_stage, [*_LAKE, "--table"]),
-    "daily": (_daily, [*_LAKE, "--landing", "--clearing", "--date"]),
-    "backfill": (_backfill, [*_LAKE, "--messages", "--first", "--last"]),
-    "replay": (_replay, _LAKE),
-    "reconcile": (_reconcile, [*_LAKE, "--clearing", "--price-tolerance", "--quantity-tolerance"]),
-    "summary": (_summary, [*_LAKE, "--date", "--out"]),
-    "refresh-gold": (_refresh_gold, _LAKE),
-    "refresh-report": (_refresh_report, [*_LAKE, "--runs", "--load-job"]),
-    "stream-ingest": (_stream_ingest, [*_LAKE, "--landing", "--files-per-batch", "--follow"]),
-    "stream-curate": (_stream_curate, [*_LAKE, "--landing", "--files-per-batch", "--follow"]),
-    "migrate-jobs": (_migrate_jobs, ["--scripts", "--into", "--strict", "--allow-outside-prerequisites"]),
-    "register-jobs": (_register_jobs, [*_LAKE, "--manifests"]),
-    "find-job": (_find_job, [*_LAKE, "job"]),
-    "log-runs": (_log_runs, [*_LAKE, "--runs"]),
-    "query": (_query, ["query", "--data", "--out"]),
-}
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if one of the job's own checks failed."""
     parser = ArgumentParser(prog="tradelake", description="Spark jobs for versioned trade feeds.")

@@ -124,3 +124,25 @@ def earliest_finishes(catalog: DataFrame, runs: DataFrame) -> DataFrame:
     )
     timed = jobs.join(finishes, "node").join(holders, "node", "left")
     return timed.withColumnsRenamed({"node": "job_name", "weight": "usual_ms", "total": "finish_ms"})
+
+
+def start_windows(catalog: DataFrame, runs: DataFrame) -> DataFrame:
+    """How early each job can start at usual run times, and how late without delaying the end of the batch.
+
+    This is the critical path method: one pass along the dependencies and one against them.
+    """
+    jobs, edges = materialize(usual_run_times(catalog, runs)), dependency_edges(catalog)
+    finishes = graph.longest_paths(jobs, edges).dropna().withColumnRenamed("total", "finish")
+    runnable = jobs.join(finishes, "node")
+    backwards = edges.join(finishes, "node", "left_semi").selectExpr("source AS node", "node AS source")
+    remaining = graph.longest_paths(runnable, backwards)
+
+    earliest = F.col("finish") - F.col("weight")
+    latest = finishes.agg(F.max("finish")).scalar() - F.col("total")
+    return runnable.join(remaining, "node").select(
+        F.col("node").alias("job_name"),
+        F.col("weight").alias("usual_ms"),
+        earliest.alias("earliest_start_ms"),
+        latest.alias("latest_start_ms"),
+        (latest - earliest).alias("slack_ms"),
+    )

@@ -5,11 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.labels import is_higher
+from tradelake.functions.labels import differs, is_higher
 from tradelake.functions.times import day_start, shifted, utc_date
 from tradelake.operators.joins import packed
 from tradelake.operators.ordering import greatest_per_key
-from tradelake.operators.versions import STAGED_ORDER, VERSION_ORDER, with_notional
+from tradelake.operators.versions import STAGED_ORDER, VERSION_ORDER, changed_terms, with_notional
 from tradelake.schemas import TRADE_FIELDS
 
 # A day is loaded and first reported at 05:30 UTC on the next morning.
@@ -63,6 +63,22 @@ def classify_changes(staged: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The trades of ``after`` that are new or differ from ``before``, with the fields and the notional that moved."""
+    old, new = F.col("old"), F.col("new")
+    pairs = packed(after, "trade_id", "new", *STAGED_ORDER).join(
+        packed(before, "trade_id", "old", *STAGED_ORDER), "trade_id", "left"
+    )
+    return pairs.where(differs(old, new)).select(
+        "trade_id",
+        F.when(old.isNull(), "insert").otherwise("update").alias("change"),
+        new["version"].alias("version"),
+        old["version"].alias("previous_version"),
+        changed_terms(F.coalesce(old, new), new).alias("changed_fields"),
+        (new["notional"] - F.zeroifnull(old["notional"])).alias("notional_change"),
+    )
+
+
 def daily_candidates(valid: DataFrame) -> DataFrame:
     """The version of each trade that the load of each ``load_date`` would have offered."""
     dated = valid.select(*TRADE_FIELDS, "ingested_at", utc_date("ingested_at").alias("load_date"))

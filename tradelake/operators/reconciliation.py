@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.labels import holds, labels_where
-from tradelake.functions.times import utc_date
+from tradelake.functions.times import MICROS_PER_SECOND, micros_between, utc_date, utc_month
 from tradelake.operators.joins import packed
 from tradelake.operators.rollups import count_and_notional, mean_price
 
@@ -116,3 +116,29 @@ def age_open_items(reconciled: DataFrame, report_date: date) -> DataFrame:
             F.min_by("trade_id", F.struct(-F.col("notional"), "trade_id")).alias("largest_trade_id"),
         )
     )
+
+
+def correction_outcomes(trades: DataFrame, clearing: DataFrame, tolerances: Tolerances = Tolerances()) -> DataFrame:
+    """Per month and desk: what the clearing house's corrections did, judged by each trade's first and last record.
+
+    ``fixed_count`` counts the trades that broke at first and match now, and ``spoiled_count`` the reverse.
+    ``slowest_fix_seconds`` is the longest time between the two records of a fixed trade.
+    """
+    record = F.struct("record_id", *COMPARED_TERMS, "received_at")
+    ends = clearing.groupBy("trade_id").agg(F.min(record).alias("first"), F.max(record).alias("last"))
+    broke_at_first, breaks_now = (
+        match_status(F.struct(*COMPARED_TERMS), F.col(end), tolerances) == BREAK for end in ("first", "last")
+    )
+    fixed, wait = broke_at_first & ~breaks_now, micros_between("first.received_at", "last.received_at")
+    return (
+        trades.join(ends, "trade_id")
+        .groupBy(utc_month("executed_at").alias("trade_month"), "desk")
+        .agg(
+            F.count("*").alias("cleared_count"),
+            F.count_if(F.col("first.record_id") != F.col("last.record_id")).alias("corrected_count"),
+            F.count_if(fixed).alias("fixed_count"),
+            F.count_if(breaks_now & ~broke_at_first).alias("spoiled_count"),
+            F.count_if(breaks_now).alias("break_count"),
+            (F.max(F.when(fixed, wait)) / MICROS_PER_SECOND).alias("slowest_fix_seconds"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import job_manifests, job_scripts
+from tradelake.operators import job_graph, job_manifests, job_scripts
 from tradelake.plans.errors import LoadCheckFailed
 from tradelake.plans.lake import Lake
 from tradelake.session import side_by_side
@@ -62,3 +62,17 @@ def register_manifests(lake: Lake, manifests: str) -> None:
 def find_job(lake: Lake, name: str) -> DataFrame:
     """The catalog row of a job, whatever the case of its name; no row if there is none."""
     return catalog_table(lake).read().where(F.col("name_key") == F.upper(F.lit(name))).drop("name_key")
+
+
+def checked_run_order(lake: Lake) -> DataFrame:
+    """The registered jobs with prerequisites first, for a scheduler to follow.
+
+    Raises ``LoadCheckFailed`` if any job needs one that is not registered, or is held up by a cycle.
+    """
+    order = materialize(job_graph.run_order(catalog_table(lake).read()))
+    faults = {"need an unregistered job": "has_unknown", "are on or behind a dependency cycle": "job_level IS NULL"}
+    for fault, condition in faults.items():
+        count, example = order.where(condition).agg(F.count("*"), F.min("job_name")).first()
+        if count:
+            raise LoadCheckFailed(f"{count} jobs {fault}, such as {example}")
+    return order.select("run_order", "job_name", "job_level").orderBy("run_order")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators.pairing import leftovers, mutual_nearest
-from tradelake.operators.reconciliation import Tolerances, age_open_items, with_status
+from tradelake.operators.reconciliation import Tolerances, age_open_items, correction_outcomes, with_status
 from tradelake.plans import end_of_day
 from tradelake.plans.lake import scratch_lake
 from tradelake.sources.tables import read_tables
@@ -16,24 +16,49 @@ def _both_sides(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def eod_reconciliation(spark: SparkSession, data_dir: str, tolerances: Tolerances = Tolerances()) -> DataFrame:
-    """Match trades to clearing records, and return the stored result: every match, break and one-sided item."""
+    """Match trades to clearing records, and return the stored result: every match, break and one-sided item.
+
+    Of a trade's records only the last correction counts. The status is ``matched``, ``break``,
+    ``missing_in_clearing`` or ``missing_in_trades``. A break lists its ``differing_fields``, and differences are
+    clearing minus trade.
+    """
     lake = scratch_lake(spark)
     end_of_day.publish_reconciliation(lake, *_both_sides(spark, data_dir), tolerances)
     return end_of_day.reconciliation_table(lake).read()
 
 
 def eod_desk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return each desk's daily activity with its matched, broken and uncleared trades."""
+    """Publish and return each desk's daily activity with its matched, broken and uncleared trades.
+
+    One row per date and desk. Each desk has a folder of its own to fetch, and a rerun replaces the report.
+    """
     lake = scratch_lake(spark)
     end_of_day.publish_desk_report(lake, with_status(*_both_sides(spark, data_dir)))
     return end_of_day.desk_report_table(lake).read().drop("loaded_count", "desk_folder")
 
 
 def break_aging(spark: SparkSession, data_dir: str, report_date: date = date(2026, 7, 4)) -> DataFrame:
-    """Each desk's open items by age, so that the oldest and largest get worked first."""
+    """Each desk's open items by age, so that the oldest and largest get worked first.
+
+    One row per desk, status and age bucket. An item's age is the calendar days from its execution to
+    ``report_date``.
+    """
     return age_open_items(with_status(*_both_sides(spark, data_dir)), report_date)
 
 
 def unmatched_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs, by terms and time, among the trades and records that matching by id left over."""
+    """Pairs, by terms and time, among the trades and records that matching by id left over.
+
+    This finds records whose id was lost or mistyped. Candidates have the same symbol, side and quantity, and are
+    within a cent and a minute. A pair is reported only if each is the other's nearest in time.
+    """
     return mutual_nearest(*leftovers(*_both_sides(spark, data_dir)))
+
+
+def clearing_corrections(spark: SparkSession, data_dir: str, tolerances: Tolerances = Tolerances()) -> DataFrame:
+    """How many breaks the clearing house mends by itself, and how slowly, to tell when one is worth chasing.
+
+    One row per month and desk. It compares each cleared trade with its first and its last record, and counts the
+    trades that corrections fixed, those they spoiled, and those that are broken now.
+    """
+    return correction_outcomes(*_both_sides(spark, data_dir), tolerances)

@@ -20,25 +20,40 @@ from tradelake.sources.tables import read_table, read_tables
 
 
 def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail trade sizes of each desk, by month and overall."""
+    """Estimated median and tail trade sizes of each desk, by month and overall.
+
+    They are meant for setting size limits. Each is a notional that occurs, within 0.05% of the group in rank. A
+    null month stands for all months.
+    """
     return sketches.notional_quantiles(read_table(spark, data_dir, "curated_trades"))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct trades per day, per trailing week and to date, from stored daily sketches."""
+    """Estimated distinct trades per day, per trailing week and to date, from stored daily sketches.
+
+    Each day of ingestion is stored as a HyperLogLog sketch of bounded size. The longer spans merge those, so they
+    never read the feed again.
+    """
     daily = sketches.daily_id_sketches(read_table(spark, data_dir, "bronze_trades"))
     return sketches.distinct_trade_estimates(scratch_lake(spark).publish("daily_id_sketches", daily))
 
 
 def approx_busiest_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The desk and symbol pairs that dominate the raw feed, without counting every pair."""
+    """The desk and symbol pairs that dominate the raw feed, without counting every pair.
+
+    Every pair with 1% of the messages is reported, and none with under 0.5%.
+    """
     return sketches.busiest_books(read_table(spark, data_dir, "bronze_trades"))
 
 
 def break_risk_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 6, 15, tzinfo=UTC)
 ) -> DataFrame:
-    """The probability of a break for each cleared trade from the cutoff on, and whether it did break."""
+    """The probability of a break for each cleared trade from the cutoff on, and whether it did break.
+
+    A logistic regression learns from the trades before the cutoff. It uses only what is known when a trade is
+    booked, so the riskiest can be checked before they clear.
+    """
     labelled = labelled_trades(*read_tables(spark, data_dir, "curated_trades", "clearing_records"))
     is_past = F.col("executed_at") < cutoff
     scored = BreakRisk.fit(labelled.where(is_past)).score(labelled.where(~is_past))
@@ -46,7 +61,11 @@ def break_risk_model(
 
 
 def desk_volume_forecast(spark: SparkSession, data_dir: str, start: date = date(2026, 6, 15)) -> DataFrame:
-    """Each desk's forecast trade count for the two weeks from ``start``, and the actual count."""
+    """Each desk's forecast trade count for the two weeks from ``start``, and the actual count.
+
+    The forecast follows the weekday pattern and growth before ``start``. It helps to size loads and to notice a
+    missing drop.
+    """
     counts = materialize(volume_forecast.daily_counts(read_table(spark, data_dir, "curated_trades")))
     actual = counts.withColumnRenamed("trade_date", "forecast_date")
     return look_up(volume_forecast.forecast(counts, start), actual, ["desk", "forecast_date"]).select(
@@ -55,14 +74,22 @@ def desk_volume_forecast(spark: SparkSession, data_dir: str, start: date = date(
 
 
 def symbol_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of symbols by the hours at which they trade."""
+    """Four segments of symbols by the hours at which they trade.
+
+    k-means groups the symbols with at least 20 trades by their 24 hourly shares. ``distance`` tells how far a
+    symbol is from the mean of its segment.
+    """
     return segment_symbols(hourly_profiles(read_table(spark, data_dir, "curated_trades")))
 
 
 def run_duration_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 7, 6, tzinfo=UTC)
 ) -> DataFrame:
-    """The predicted and actual seconds of each successful run from the cutoff on."""
+    """The predicted and actual seconds of each successful run from the cutoff on.
+
+    The prediction comes from the job's earlier runs, its machine and the weekday. A run far above it stands out as
+    slow.
+    """
     runs, catalog = read_tables(spark, data_dir, "job_runs", "job_catalog")
     timed, is_past = timed_successes(runs), F.col("started_at") < cutoff
     predicted = RunDurations.fit(timed.where(is_past), catalog).predict(timed.where(~is_past))
@@ -71,5 +98,8 @@ def run_duration_model(
 
 
 def unusual_trade_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid trade, ranked within its desk by how unusual its size, price, hour and instrument are."""
+    """Every valid trade, ranked within its desk by how unusual its size, price, hour and instrument are.
+
+    The score is the sum of four surprises, and ``main_reason`` names the largest, so each rank can be explained.
+    """
     return score_trades(*read_tables(spark, data_dir, "curated_trades", "instruments"))

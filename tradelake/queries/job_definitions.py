@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import job_manifests, job_scripts
 from tradelake.plans import job_migration
-from tradelake.plans.lake import scratch_lake
+from tradelake.queries.seeding import seeded_lake
 from tradelake.sources.scratch import materialize
 from tradelake.sources.tables import read_table, read_tables
-from tradelake.sources.text_files import write_documents
 
 
 def _script_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,50 +14,77 @@ def _script_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_script_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy scripts as a table with one row per job attribute."""
+    """The legacy scripts as a table with one row per job attribute.
+
+    Comments are removed, and each ``insert_job`` line opens a job. Jobs are numbered within their file and
+    attributes within their job; repeated and unknown keys are kept.
+    """
     return job_scripts.attribute_rows(_script_jobs(spark, data_dir))
 
 
 def job_script_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dependencies in script conditions, and where each prerequisite is defined."""
+    """The dependencies in script conditions, and where each prerequisite is defined.
+
+    One row per ``s(NAME)`` test, with the name as written. ``defined_in`` is ``same_file``, ``other_file``,
+    ``catalog`` or ``unknown``, whichever applies first.
+    """
     defined = job_scripts.definitions(_script_jobs(spark, data_dir))
     return job_scripts.located_edges(defined, read_table(spark, data_dir, "job_catalog"))
 
 
 def job_script_validation(spark: SparkSession, data_dir: str, allow_outside_prerequisites: bool = False) -> DataFrame:
-    """Missing commands and unknown prerequisites, across all scripts at once."""
+    """Missing commands and unknown prerequisites, across all scripts at once.
+
+    One row per job and problem. With ``allow_outside_prerequisites`` only the commands are checked, for scripts
+    that wait on jobs of other systems.
+    """
     return job_scripts.problems(job_scripts.definitions(_script_jobs(spark, data_dir)), allow_outside_prerequisites)
 
 
 def job_migration_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The script jobs whose meaning the migration changes or loses, for a person to look at."""
+    """The script jobs whose meaning the migration changes or loses, for a person to look at.
+
+    One row per job and warning: an "or" that becomes an "and", a test other than success, a look-back, two
+    attributes on a line, several start times, an unreadable number or a repeated key.
+    """
     return job_scripts.migration_warnings(_script_jobs(spark, data_dir))
 
 
 def migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of script files that must be migrated together."""
+    """The groups of script files that must be migrated together.
+
+    Files are tied if one needs a job that the other defines, or both define the same job. One row per file, with
+    the first file of its group as ``group_id`` and the group's size.
+    """
     return job_scripts.file_groups(read_table(spark, data_dir, "job_scripts"))
 
 
 def job_script_migration(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Restore the scripts as files, convert that folder to JSON manifests, and return the job definitions."""
-    lake = scratch_lake(spark)
-    write_documents(read_table(spark, data_dir, "job_scripts"), lake.path("scripts"))
+    """Restore the scripts as files, convert that folder to JSON manifests, and return the job definitions.
+
+    Each script becomes one JSON array of its jobs, in order. Problems across all files are stored beside the
+    manifests; with ``strict`` they fail the job before anything is written.
+    """
+    lake = seeded_lake(spark, data_dir, "job_scripts")
     return job_migration.migrate_scripts(spark, lake.path("scripts"), lake.path("migrated"), strict)
 
 
 def job_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the manifests as files, register that folder, and return the new catalog."""
-    lake = scratch_lake(spark)
-    manifests, catalog = read_tables(spark, data_dir, "job_manifests", "job_catalog")
-    job_migration.adopt_catalog(lake, catalog)
-    write_documents(manifests, lake.path("manifests"))
+    """Restore the manifests as files, register that folder, and return the new catalog.
+
+    One row per job name, ignoring case. A registered job keeps its name, and otherwise the first definition gets
+    it. Absent keys take defaults. Unreadable files, incomplete entries and conflicts are stored apart.
+    """
+    lake = seeded_lake(spark, data_dir, "job_catalog", "job_manifests")
     job_migration.register_manifests(lake, lake.path("manifests"))
     return job_migration.catalog_table(lake).read().drop("entry_no", "name_key")
 
 
 def job_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest entries that registration would refuse because their name is taken, and by what."""
+    """The manifest entries that registration would refuse because their name is taken, and by what.
+
+    ``same_command`` tells a harmless repeat from a definition that would be lost.
+    """
     manifests, catalog = read_tables(spark, data_dir, "job_manifests", "job_catalog")
     entries = materialize(job_manifests.manifest_entries(manifests))
     return job_manifests.name_conflicts(entries, job_manifests.as_registered(catalog))

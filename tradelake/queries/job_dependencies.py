@@ -7,36 +7,72 @@ from tradelake.sources.tables import read_table, read_tables
 
 
 def dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All jobs in an order with prerequisites first. A job that a cycle holds up has no place in it."""
+    """All jobs in an order with prerequisites first. A job that a cycle holds up has no place in it.
+
+    ``job_level`` is the length of the longest chain of prerequisites, so the jobs of a level can run side by side.
+    Prerequisites that are not registered are ignored, and flagged in ``has_unknown``.
+    """
     return job_graph.run_order(read_table(spark, data_dir, "job_catalog"))
 
 
 def migrated_job_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order of all jobs once the legacy scripts are migrated, to see beforehand which could never run."""
+    """The order of all jobs once the legacy scripts are migrated, to see beforehand which could never run.
+
+    It has the columns of ``dependency_levels``, and the ``source_file`` of each job that comes from a script.
+    """
     catalog, scripts = read_tables(spark, data_dir, "job_catalog", "job_scripts")
     return job_graph.order_after_migration(catalog, job_scripts.definitions(job_scripts.split_jobs(scripts)))
 
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every job on a dependency cycle, grouped with the jobs it is deadlocked with."""
+    """Every job on a dependency cycle, grouped with the jobs it is deadlocked with.
+
+    A group is named after its first job. Jobs that merely lead into a cycle or follow from one are not listed, so
+    the result shows where a link must be cut.
+    """
     return job_graph.deadlocks(read_table(spark, data_dir, "job_catalog"))
 
 
 def dependency_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many jobs each job needs and is needed by, and the highest priority that waits for it."""
+    """How many jobs each job needs and is needed by, and the highest priority that waits for it.
+
+    The counts are exact and include indirect dependencies. An ``effective_priority`` above the job's own exposes a
+    minor job that holds up a critical one.
+    """
     return job_graph.reach_and_priority(read_table(spark, data_dir, "job_catalog"))
 
 
 def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every job that is blocked by one whose latest run failed, with its nearest cause."""
+    """Every job that is blocked by one whose latest run failed, with its nearest cause.
+
+    A cause is a job that was attempted and failed, not one that was blocked itself. One row per cause and per job
+    downstream of one, with the ``distance`` in links.
+    """
     return job_graph.blocked_jobs(*read_tables(spark, data_dir, "job_catalog", "job_runs"))
 
 
 def restart_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rerun after failures: the failed jobs and everything downstream, in waves."""
+    """The rerun after failures: the failed jobs and everything downstream, in waves.
+
+    The jobs of a wave can run side by side once the earlier waves are done. A job that a cycle holds up has no
+    wave.
+    """
     return job_graph.rerun_waves(*read_tables(spark, data_dir, "job_catalog", "job_runs"))
 
 
 def critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon each job can finish at usual run times, and which prerequisite holds it up."""
+    """How soon each job can finish at usual run times, and which prerequisite holds it up.
+
+    A job's usual time is the median of its successful runs. Start times, calendars and machine limits are ignored,
+    and jobs that a cycle holds up are left out.
+    """
     return job_graph.earliest_finishes(*read_tables(spark, data_dir, "job_catalog", "job_runs"))
+
+
+def job_slack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each job can be delayed before the whole batch ends later, to tell which failures are urgent.
+
+    It takes the usual run times of ``critical_path``, and gives each job its earliest and latest start in
+    milliseconds from the start of the batch. The jobs with no slack are the critical path.
+    """
+    return job_graph.start_windows(*read_tables(spark, data_dir, "job_catalog", "job_runs"))

@@ -5,7 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.functions.labels import Rules
 from tradelake.operators import job_runs
+from tradelake.operators.calendars import CALENDARS, adherence
 from tradelake.operators.job_graph import dependency_edges
 from tradelake.operators.retries import Backoff, retry_audit
 from tradelake.plans.lake import scratch_lake
@@ -16,7 +18,11 @@ from tradelake.sources.tables import read_table, read_tables
 def run_log_persist(
     spark: SparkSession, data_dir: str, first_load_until: datetime = datetime(2026, 7, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Load the older runs into the run log and then, overlapping, all runs. Returns the log: each run once."""
+    """Load the older runs into the run log and then, overlapping, all runs. Returns the log: each run once.
+
+    A run that is loaded again replaces its row. Times are cut to milliseconds and long error messages shortened; a
+    run without a start or with an over-long name or status is stored apart with the reason.
+    """
     lake, runs = scratch_lake(spark), read_table(spark, data_dir, "job_runs")
     persist_runs(lake, runs.where(F.col("started_at") < first_load_until))
     persist_runs(lake, runs)
@@ -24,41 +30,78 @@ def run_log_persist(
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All runs, newest first, with those that never started at the end."""
+    """All runs, newest first, with those that never started at the end.
+
+    The order is given as ``sort_order``. ``duration_seconds`` covers a run's last attempt.
+    """
     return job_runs.newest_first(read_table(spark, data_dir, "job_runs"))
 
 
 def latest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's latest outcome and last success, including registered jobs that never ran."""
+    """Each job's latest outcome and last success, including registered jobs that never ran.
+
+    The latest run is the one that last ended or, failing that, started. ``blocked_by_upstream`` marks a failure
+    without an attempt.
+    """
     return job_runs.job_status(*read_tables(spark, data_dir, "job_runs", "job_catalog"))
 
 
 def job_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's failures, retries and run times, to find the flaky and the slow."""
+    """Each job's failures, retries and run times, to find the flaky and the slow.
+
+    Blocked runs are counted apart and do not lower the success rate. The median and the 95th percentile are exact,
+    over successful runs.
+    """
     return job_runs.reliability(read_table(spark, data_dir, "job_runs"))
 
 
 def job_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's unbroken spells of failed runs, and how long recovery took."""
+    """Each job's unbroken spells of failed runs, and how long recovery took.
+
+    One row per spell, from the end of its first failed run to the end of the next success. ``recovered_at`` is null
+    while it lasts.
+    """
     return job_runs.outages(read_table(spark, data_dir, "job_runs"))
 
 
 def machine_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most runs that each machine carried at once, and how long it was busy."""
+    """The most runs that each machine carried at once, and how long it was busy.
+
+    It is meant for sizing the machines. A run that ends as another starts does not overlap it, and runs of jobs
+    without a known machine count under null.
+    """
     return job_runs.machine_load(*read_tables(spark, data_dir, "job_runs", "job_catalog"))
 
 
 def run_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that started although a prerequisite had not yet succeeded that day."""
+    """The runs that started although a prerequisite had not yet succeeded that day.
+
+    One row per run and such prerequisite, with the prerequisite's last success before the start, if any.
+    """
     runs, catalog = read_tables(spark, data_dir, "job_runs", "job_catalog")
     return job_runs.premature_starts(runs, dependency_edges(catalog))
 
 
 def late_job_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual starts against the start times in the catalog, per day and priority."""
+    """Actual starts against the start times in the catalog, per day and priority.
+
+    A start is late after 15 minutes. ``worst_job`` is the one with the greatest delay.
+    """
     return job_runs.start_delays(*read_tables(spark, data_dir, "job_runs", "job_catalog"))
 
 
+def calendar_adherence(spark: SparkSession, data_dir: str, calendars: Rules = CALENDARS) -> DataFrame:
+    """Each job's run days against its calendar, to find the jobs that silently did not run.
+
+    A run that never happened leaves no failure to alert on. One row per job whose calendar is among ``calendars``,
+    with the days on which it was due, those it missed, and those on which it ran although it was not due.
+    """
+    return adherence(*read_tables(spark, data_dir, "job_runs", "job_catalog"), calendars)
+
+
 def retry_policy_audit(spark: SparkSession, data_dir: str, backoff: Backoff = Backoff()) -> DataFrame:
-    """Each job's retries against its limit, and the time that backoff has cost and can cost, to tune the limits."""
+    """Each job's retries against its limit, and the time that backoff has cost and can cost, to tune the limits.
+
+    One row per registered job, counting the runs that used up their retries, gave up early or went over the limit.
+    """
     return retry_audit(*read_tables(spark, data_dir, "job_runs", "job_catalog"), backoff)

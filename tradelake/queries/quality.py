@@ -14,32 +14,56 @@ from tradelake.sources.tables import read_messages, read_table, read_tables
 
 
 def landing_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and value types that the landing files really hold, to catch drift before it is dropped."""
+    """The fields and value types that the landing files really hold, to catch drift before it is dropped.
+
+    One row per top-level field name and JSON type, with how many lines and files have it and when it was first and
+    last seen. ``is_expected`` marks the eight trade fields.
+    """
     return feed_health.schema_profile(on_all_cores(read_table(spark, data_dir, "landing_lines")))
 
 
 def drop_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drop file's rejects, their reasons, and its resent rows."""
+    """Each drop file's rejects, their reasons, and its resent rows.
+
+    A message can fail several rules and counts under each. It is resent if one with the same eight raw fields was
+    ingested before it, from any file.
+    """
     return feed_health.drop_scorecard(read_messages(spark, data_dir))
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forms of raw value that are lost when the trade fields are typed, and how often."""
+    """The forms of raw value that are lost when the trade fields are typed, and how often.
+
+    Values are grouped by field and shape, in which every digit is a 9, so a feed owner gets one example per kind of
+    mistake.
+    """
     return feed_health.unreadable_shapes(read_messages(spark, data_dir))
 
 
 def reject_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which trades with a reject still need attention: those never accepted or whose newest version was lost."""
+    """Which trades with a reject still need attention: those never accepted or whose newest version was lost.
+
+    One row per trade id with a rejected message. Its ``outcome`` is ``never_valid``, ``amendment_lost``, or
+    ``superseded`` if a valid version at least as high has come.
+    """
     return feed_health.reject_outcomes(read_messages(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after execution trades and amendments arrive, to tell when a day is complete."""
+    """How many days after execution trades and amendments arrive, to tell when a day is complete.
+
+    One row per kind of message and lag in calendar days, with the cumulative share. Each version counts once, at
+    its first arrival.
+    """
     return feed_health.arrival_lags(valid_trades(read_messages(spark, data_dir)))
 
 
 def curated_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of silver and of staging that would break a null, length, range or key constraint of curated."""
+    """The rows of silver and of staging that would break a null, length, range or key constraint of curated.
+
+    One row per candidate table, trade id, column and violation, with the number of rows that have it. It shows what
+    a load would stumble over, without loading anything.
+    """
     messages, staged = read_messages(spark, data_dir), read_table(spark, data_dir, "staged_trades")
 
     def found_in(candidate: str, trades: DataFrame) -> DataFrame:
@@ -49,6 +73,10 @@ def curated_constraint_violations(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def custom_rule_checks(spark: SparkSession, data_dir: str, rules: Rules | None = None) -> DataFrame:
-    """Failures per desk of named rules over the staged trades, which may refer to the trade's instrument."""
+    """Failures per desk of named rules over the staged trades, which may refer to the trade's instrument.
+
+    A rule is a SQL predicate or boolean column, and fails where it is undecided. The default rules ask for a known
+    symbol, a round lot, trading hours and a desk. ``only_failure_count`` counts the rows that fail no other rule.
+    """
     described = with_current_instrument(*read_tables(spark, data_dir, "staged_trades", "instruments"))
     return rule_failures(described, rules or booking_rules(), by=["desk"])

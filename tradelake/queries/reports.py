@@ -13,27 +13,38 @@ from tradelake.operators.versions import silver_trades
 from tradelake.plans import reporting
 from tradelake.plans.lake import scratch_lake
 from tradelake.plans.trade_load import merge_staging
-from tradelake.queries.loads import lake_with_curated
+from tradelake.queries.seeding import seeded_lake
 from tradelake.sources.tables import read_messages, read_table, read_tables
 
 
 def daily_summary(spark: SparkSession, data_dir: str, day: date = date(2026, 7, 1)) -> DataFrame:
-    """One day of curated trades by symbol, desk and side, largest notional first."""
+    """One day of curated trades by symbol, desk and side, largest notional first.
+
+    ``day`` is a UTC date and ``avg_price`` is unweighted. The order is given as ``sort_order``, so it survives
+    being stored.
+    """
     return rollups.day_summary(read_table(spark, data_dir, "curated_trades"), day)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold, merge staging, rewrite only the affected dates, and return gold with those marked."""
-    lake = lake_with_curated(spark, data_dir)
+    """Build gold, merge staging, rewrite only the affected dates, and return gold with those marked.
+
+    A date is affected if a trade came to it or left it; one that lost its last trade has no rows. The files of
+    other dates are not touched, and the figures equal those of a full rebuild.
+    """
+    lake = seeded_lake(spark, data_dir, "curated_trades", "staged_trades")
     reporting.refresh_gold(lake)
-    lake.staging.replace(read_table(spark, data_dir, "staged_trades"))
     merge_staging(lake)
     refreshed = F.col("trade_date").isin(reporting.refresh_gold(lake))
     return reporting.curated_gold(lake).read().drop("sum_price").withColumn("refreshed", refreshed)
 
 
 def reporting_model_refresh(spark: SparkSession, data_dir: str, load_job: str = "CORE_PUBLISH_TRADES") -> DataFrame:
-    """Rebuild the daily activity report from gold, and return it. It is empty unless the last load succeeded."""
+    """Rebuild the daily activity report from gold, and return it. It is empty unless the last load succeeded.
+
+    One row per date, desk and side, with the run of ``load_job`` that it reflects. After a failed or unfinished
+    load, readers keep the earlier report.
+    """
     lake = scratch_lake(spark)
     trades, runs = read_tables(spark, data_dir, "curated_trades", "job_runs")
     reporting.refresh_activity_report(lake, trades, runs, load_job)
@@ -47,7 +58,11 @@ def gold_attach_slice(
     sides: Sequence[str] = ("BUY",),
     desks: Sequence[str | None] = ("EQUITY-NORTH", "PROGRAM-1", None),
 ) -> DataFrame:
-    """Expose the gold folder as a named table, and return the slice for the chosen values."""
+    """Expose the gold folder as a named table, and return the slice for the chosen values.
+
+    The table points at the Parquet files, so reporting tools need no copy. Choosing ``None`` selects null values,
+    but not empty text.
+    """
     table = reporting.publish_reporting_gold(scratch_lake(spark), read_table(spark, data_dir, "curated_trades"))
     gold = rollups.slice_gold(spark.table(table), symbol=symbols, side=sides, desk=desks)
     return gold.select("trade_date", *rollups.SLICERS, "trade_count", "total_quantity", "total_notional", "avg_price")
@@ -60,42 +75,68 @@ def symbol_range_notional(
     start: datetime = datetime(2026, 6, 1, 12, tzinfo=UTC),
     end: datetime = datetime(2026, 7, 1, 12, tzinfo=UTC),
 ) -> DataFrame:
-    """Hourly notional of some symbols over a time range, from a store that is sorted for this lookup."""
+    """Hourly notional of some symbols over a time range, from a store that is sorted for this lookup.
+
+    The range includes ``start`` but not ``end``. One row per symbol and UTC hour with a trade.
+    """
     lake = scratch_lake(spark)
     reporting.publish_symbol_store(lake, read_table(spark, data_dir, "curated_trades"))
     return rollups.hourly_notional(reporting.symbol_trades(lake, symbols, start, end))
 
 
 def measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, notional and mean price by month, symbol, desk and side, with all subtotals."""
+    """Count, notional and mean price by month, symbol, desk and side, with all subtotals.
+
+    ``rolled_up`` has a bit for each dimension summed over (month 8, symbol 4, desk 2, side 1), which tells a
+    subtotal from a null desk. Every mean is over trades.
+    """
     monthly = rollups.monthly_rollup(read_table(spark, data_dir, "curated_trades"))
     return rollups.measures_with_subtotals(monthly, ["trade_month", *rollups.SLICERS])
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and check the star schema, and return from it the activity of every calendar day and side."""
+    """Store and check the star schema, and return from it the activity of every calendar day and side.
+
+    The fact table is the daily rollup, with dimensions for symbol, desk, side and every date from the first trade
+    to the last. A repeated or missing dimension member fails the job. A day without trades shows zeros.
+    """
     trades = read_table(spark, data_dir, "curated_trades")
     return calendar_activity(*reporting.publish_star(scratch_lake(spark), trades))
 
 
 def time_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each desk's daily notional with month-to-date, year-to-date, trailing-week and previous-day figures."""
+    """Each desk's daily notional with month-to-date, year-to-date, trailing-week and previous-day figures.
+
+    One row per desk and date with a trade. The trailing week is seven calendar days, and the previous day is the
+    last on which that desk traded.
+    """
     gold = rollups.daily_rollup(read_table(spark, data_dir, "curated_trades"), by=["desk"])
     return rollups.period_measures(gold, by=["desk"])
 
 
 def top_symbols_by_desk(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """The symbols with the most notional for each desk and month, with their share and previous rank."""
+    """The symbols with the most notional for each desk and month, with their share and previous rank.
+
+    ``previous_rank`` is the symbol's rank at that desk in the calendar month before, however low, and null if it
+    was not traded then.
+    """
     return rollups.top_symbols(read_table(spark, data_dir, "curated_trades"), top)
 
 
 def instrument_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver trades with their current instrument data. Unknown symbols are kept and flagged."""
+    """Silver trades with their current instrument data. Unknown symbols are kept and flagged.
+
+    A symbol's current data is its newest revision, whatever the date of the trade. No trade is added or lost.
+    """
     trades = silver_trades(read_messages(spark, data_dir)).select("trade_id", "version", "symbol", "notional")
     return with_current_instrument(trades, read_table(spark, data_dir, "instruments")).drop("lot_size")
 
 
 def sector_activity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly trading by asset class and sector, by the reference data in force on each trade's date."""
+    """Monthly trading by asset class and sector, by the reference data in force on each trade's date.
+
+    A later reclassification therefore does not rewrite history. Trades from before a symbol's first revision count
+    under ``instrument_known`` false.
+    """
     trades, instruments = read_tables(spark, data_dir, "curated_trades", "instruments")
     return sector_activity(rollups.daily_rollup(trades, by=["symbol", "side"]), instruments)

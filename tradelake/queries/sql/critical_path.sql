@@ -1,16 +1,5 @@
--- uses: runs, edges, orderable
-WITH RECURSIVE usual AS (
-    SELECT job_name, coalesce(list(micros // 1000 ORDER BY micros)[(count(*) + 1) // 2], 0) AS usual_ms
-    FROM orderable LEFT JOIN (FROM runs WHERE status = 'Succeeded' AND micros >= 0) USING (job_name)
-    GROUP BY job_name
-), paths AS (
-    SELECT job_name, usual_ms AS total FROM usual
-    UNION
-    SELECT e.job_name, total + usual_ms
-    FROM paths p JOIN edges e ON e.prerequisite = p.job_name JOIN usual u ON u.job_name = e.job_name
-), finishes AS (
-    SELECT job_name, max(total) AS finish_ms FROM paths GROUP BY ALL
-), holders AS (
+-- uses: edges, usual, finishes
+WITH holders AS (
     SELECT e.job_name, first(prerequisite ORDER BY finish_ms DESC, prerequisite) AS held_by
     FROM edges e JOIN finishes f ON f.job_name = e.prerequisite
     GROUP BY ALL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelake import schemas
 from tradelake.operators.feed_health import file_ledger
 from tradelake.plans.lake import Lake, scratch_lake
-from tradelake.queries.loads import lake_with_curated
+from tradelake.queries.seeding import seeded_lake
 from tradelake.sources.tables import INPUT_TABLES, read_table
 from tradelake.streaming import curate, desk_totals, ingest, open_items, quality_monitor, timeouts
 from tradelake.streaming.replay import Inbox, in_time_order, replay_landing, replay_tables
@@ -20,15 +20,23 @@ def _feed(lake: Lake, data_dir: str, table: str, instant: str) -> tuple[Inbox, l
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the landing files as they arrive, and return a ledger of the stored bronze, one row per file."""
+    """Ingest the landing files as they arrive, and return a ledger of the stored bronze, one row per file.
+
+    Each file is read exactly once, however often the job restarts. The ledger counts its rows, its corrupt lines,
+    its lines without an id and its distinct trades.
+    """
     lake, lines = scratch_lake(spark), read_table(spark, data_dir, "landing_lines")
     replay_landing(partial(ingest.ingest_stream, lake), lines, lake.path("landing"))
     return file_ledger(ingest.streamed_bronze(lake))
 
 
 def stream_curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landing files into curated, and return it with each trade's ``origin``."""
-    lake, lines = lake_with_curated(spark, data_dir), read_table(spark, data_dir, "landing_lines")
+    """Stream the landing files into curated, and return it with each trade's ``origin``.
+
+    Every batch is validated, quarantined and upserted, and no amendment is too late. Among equal versions the
+    initial row wins, then the first file by name. ``origin`` is ``unchanged``, ``updated`` or ``inserted``.
+    """
+    lake, lines = seeded_lake(spark, data_dir, "curated_trades"), read_table(spark, data_dir, "landing_lines")
     initial_version = lake.curated.version()
     replay_landing(partial(curate.curate_stream, lake), lines, lake.path("landing"))
 
@@ -38,14 +46,22 @@ def stream_curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_desk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily desk totals live from the raw messages, and return the final totals."""
+    """Keep daily desk totals live from the raw messages, and return the final totals.
+
+    One row per date, desk and side. An amendment takes back what the version before it added, even from another
+    group, and a group left without trades disappears.
+    """
     lake = scratch_lake(spark)
     replay_tables(partial(desk_totals.totals_stream, lake), _feed(lake, data_dir, "bronze_trades", "ingested_at"))
     return desk_totals.live_totals(lake)
 
 
 def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from curated, stream in staged versions and clearing records, and return the items left open."""
+    """Start from curated, stream in staged versions and clearing records, and return the items left open.
+
+    One row per trade id that is not matched. An amendment or a correction can open or close an item at any time,
+    and the order in which the two feeds arrive does not matter.
+    """
     lake = scratch_lake(spark)
     open_items.start_from(lake, read_table(spark, data_dir, "curated_trades"))
     replay_tables(
@@ -57,7 +73,11 @@ def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clearing_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream trades and clearing records, and return one alert per trade not acknowledged within a day."""
+    """Stream trades and clearing records, and return one alert per trade not acknowledged within a day.
+
+    Any record of the trade received within 24 hours of its execution acknowledges it. An alert is raised once the
+    clearing feed has passed the ``deadline``, and a later record does not withdraw it.
+    """
     lake = scratch_lake(spark)
     replay_tables(
         partial(timeouts.timeout_stream, lake),
@@ -68,7 +88,10 @@ def stream_clearing_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the reject rate of the raw messages over a sliding day, and return the final figures."""
+    """Watch the reject rate of the raw messages over a sliding day, and return the final figures.
+
+    One row per period of 24 hours, of which one begins every six. ``alert`` marks those with more than 5% rejects.
+    """
     lake = scratch_lake(spark)
     replay_tables(partial(quality_monitor.monitor_stream, lake), _feed(lake, data_dir, "bronze_trades", "ingested_at"))
     return quality_monitor.reject_rates(lake).read()

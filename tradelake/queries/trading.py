@@ -7,30 +7,53 @@ from tradelake.sources.tables import read_table
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily open, high, low, close and volume-weighted price, beside the plain mean."""
+    """Each symbol's daily open, high, low, close and volume-weighted price, beside the plain mean.
+
+    Trades at the same instant are taken in order of their ids. No price is dropped as an outlier.
+    """
     return positions.price_bars(read_table(spark, data_dir, "curated_trades"))
 
 
 def desk_positions_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each desk's running position per symbol, and its profit or loss at the day's last price."""
+    """Each desk's running position per symbol, and its profit or loss at the day's last price.
+
+    One row per desk, symbol and date with a trade. Books start empty and may go short. ``pnl`` is cumulative: all
+    cash so far plus the position, valued at the symbol's last trade of that day at any desk.
+    """
     return positions.marked_positions(read_table(spark, data_dir, "curated_trades"))
 
 
 def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profit or loss realized per desk, symbol and day, matching buys and sells first in, first out."""
+    """The profit or loss realized per desk, symbol and day, matching buys and sells first in, first out.
+
+    A trade can be split over several matches, and a sale can come before its purchase. A match is realized on the
+    date of its later trade.
+    """
     return positions.fifo_realized(read_table(spark, data_dir, "curated_trades"))
 
 
 def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades that were probably booked again under another id, which versioning cannot catch."""
+    """The trades that were probably booked again under another id, which versioning cannot catch.
+
+    Trades with the same symbol, side, quantity, price and desk form a series while each follows the last within two
+    seconds. One row per trade that is not the first of its series.
+    """
     return surveillance.repeated_bookings(read_table(spark, data_dir, "curated_trades"))
 
 
 def off_market_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades priced more than 5% from their symbol's median that day."""
+    """The trades priced more than 5% from their symbol's median that day.
+
+    These pass validation but are often mistyped. The median is exact, the lower one for an even count, and a day
+    needs at least three trades to have one.
+    """
     return surveillance.off_market(read_table(spark, data_dir, "curated_trades"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50, seed: int = 42) -> DataFrame:
-    """A repeatable random sample of trades that covers every desk in every month."""
+    """A repeatable random sample of trades that covers every desk in every month.
+
+    From each desk and month it draws one trade in ``one_in``, rounded up, all equally likely. The same seed and
+    trades give the same sample.
+    """
     return surveillance.stratified_sample(read_table(spark, data_dir, "curated_trades"), one_in, seed)

@@ -9,6 +9,8 @@ from tradelake.operators.merge import classify_changes
 from tradelake.operators.quality import valid_trades
 from tradelake.operators.rollups import restatements
 from tradelake.plans.lake import scratch_lake
+from tradelake.plans.trade_load import curated_changes, merge_staging
+from tradelake.queries.seeding import seeded_lake
 from tradelake.sources.tables import read_messages, read_table, read_tables
 
 
@@ -17,38 +19,75 @@ def _valid_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_version_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged row with its rank within the trade. A merge uses rank 1 and passes over the rest."""
+    """Every staged row with its rank within the trade. A merge uses rank 1 and passes over the rest.
+
+    Rows rank by version and then by their terms, highest first. Identical rows take consecutive ranks.
+    """
     return versions.rank_versions(read_table(spark, data_dir, "staged_trades"))
 
 
 def merge_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the merge: whether each trade would be inserted, updated, ignored as stale or untouched."""
+    """A preview of the merge: whether each trade would be inserted, updated, ignored as stale or untouched.
+
+    One row per trade id of either table, with the stored and the highest staged version. Nothing is written.
+    """
     return classify_changes(*read_tables(spark, data_dir, "staged_trades", "curated_trades"))
 
 
+def curated_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge staging into curated and return what that changed, for the systems that keep a copy of the table.
+
+    One row per inserted or replaced trade, with its previous version, the fields that differ and the change in
+    notional. It is read from the table's own change sets, so a follower can ask from any version it last saw.
+    """
+    lake = seeded_lake(spark, data_dir, "curated_trades", "staged_trades")
+    last_seen = lake.curated.version()
+    merge_staging(lake)
+    return curated_changes(lake, since=last_seen)
+
+
 def amendment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the audit trail: each valid version, when it was current, and what it changed."""
+    """Store and return the audit trail: each valid version, when it was current, and what it changed.
+
+    One row per trade and version. It is ``known_from`` its first ingestion and ``superseded_at`` the first
+    ingestion of any higher version, which is earlier if the versions arrived out of order.
+    """
     return scratch_lake(spark).publish("trade_history", versions.version_history(_valid_trades(spark, data_dir)))
 
 
 def version_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades whose version chains have gaps, contradict themselves or arrived out of order."""
+    """The trades whose version chains have gaps, contradict themselves or arrived out of order.
+
+    Judges valid messages from version 1 up. Per trade it counts the versions never seen, those sent with different
+    terms, and those first seen after a higher one. A plain resend is no anomaly.
+    """
     return versions.chain_anomalies(_valid_trades(spark, data_dir))
 
 
 def trades_as_known_at(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 7, 15, tzinfo=UTC)
 ) -> DataFrame:
-    """Silver as it stood at a past moment, with the trades amended since marked."""
+    """Silver as it stood at a past moment, with the trades amended since marked.
+
+    One row per trade with a valid message ingested by ``moment``. It explains a report that was made at that time.
+    """
     return versions.as_known_at(_valid_trades(spark, data_dir), moment)
 
 
 def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late trades and amendments changed each day's desk totals after the next morning's report."""
+    """How late trades and amendments changed each day's desk totals after the next morning's report.
+
+    One row per trade date and desk, with the figures that the load at 05:30 UTC on the next day saw, the final
+    ones, and whether they differ.
+    """
     return restatements(_valid_trades(spark, data_dir))
 
 
 def silver_curated_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades on which silver and curated disagree in a way that no merge will repair."""
+    """The trades on which silver and curated disagree in a way that no merge will repair.
+
+    Either curated has the higher version (``curated_ahead``), or the same version has other terms
+    (``same_version_differs``). Times are compared in milliseconds, the precision of curated.
+    """
     silver = versions.silver_trades(read_messages(spark, data_dir))
     return versions.unrepairable_drift(silver, read_table(spark, data_dir, "curated_trades"))

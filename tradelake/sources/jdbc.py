@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tradelake.operators.constraints import Definition
+from tradelake.sources.catalog import empty_rows
 
 SETTINGS_PREFIX = "spark.tradelake.jdbc."
 # A comparison with a timestamp, in the escape syntax that every JDBC database understands.
@@ -58,6 +59,10 @@ class JdbcTable:
             part.write.format("jdbc").options(**self._options, truncate=True).mode(mode).save()
             mode = "append"
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.replace(empty_rows(self.spark, self.definition.schema))
+
     def count(self) -> int:
         """The number of rows, counted by the database."""
         counted = {**self._options, "dbtable": f"(SELECT COUNT(*) AS row_count FROM {self.name}) counted"}
