@@ -12,6 +12,11 @@ from tradelake.queries.loads import bronze_ingest
 from tradelake.schemas import CURATED, TEXT, schema
 from tradelake.sources.landing import parse_lines, read_landing, write_landing
 
+USUAL_LINE = (
+    '{"trade_id": "T1", "version": 1, "symbol": "ALDER", "side": "BUY", "quantity": 1e2, "price": 10.50, '
+    '"executed_at": "2026-07-01T10:00:00Z", "desk": null}'
+)
+INTRICATE_LINE = '{"trade_id": "T\\"1", "version": 1, "price": -0.50e1, "x": {"desk": [1.0]}, "desk": "a\\\\"}'
 # The broken lines in this file are made up for the tests.
 NOT_ONE_OBJECT = [
     '{"trade_id": "T1"} trailing',
@@ -57,9 +62,15 @@ def test_names_are_exact_and_the_last_repeat_counts(spark):
     assert (row["trade_id"], row["symbol"], row["side"], row["price"]) == (None, None, "BUY", "1.10")
 
 
-def test_randomly_damaged_lines_are_judged_as_python_judges_them(spark):
+def test_the_usual_layout_is_read_like_any_other(spark):
+    desks = ['""', '"null"', '" a, b "', '"\u00e9\U0001d538"', '"a\\nb"', '"a\tb"', "true", "-0", "nul"]
+    lines = [USUAL_LINE.replace("null", desk) for desk in desks] + [USUAL_LINE.replace(", ", ",\n")]
+    assert parsed(spark, lines) == {line: parse_line(line) for line in lines}
+
+
+@pytest.mark.parametrize("sound", [USUAL_LINE, INTRICATE_LINE], ids=["usual", "intricate"])
+def test_randomly_damaged_lines_are_judged_as_python_judges_them(spark, sound):
     rng = random.Random(1)
-    sound = '{"trade_id": "T\\"1", "version": 1, "price": -0.50e1, "x": {"desk": [1.0]}, "desk": "a\\\\"}'
 
     def damaged() -> str:
         start = rng.randrange(len(sound))

@@ -19,6 +19,8 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # A quote after a word character can only close a string, so this never matches inside one. Whole numbers
 # survive parsing as they are, but for minus zero.
 _FRAGILE_NUMBER_MEMBER = rf'"(?<=\w")\s*+:\s*+(?=-0|-?\d++[.eE])({_NUMBER})'
+# A value that needs no unescaping.
+_PLAIN_VALUE = rf'"[^"\\\x00-\x1f]*+"|{_NUMBER}|null'
 # \G keeps the search in step with the quotes.
 _UP_TO_STRING = rf'\G([^"]*+")({_STRING_BODY}")'
 _TOKEN = rf'{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++'
@@ -47,9 +49,25 @@ def fields_as_written(text: Column, fields: StructType) -> Column:
     """A struct with the declared top-level members of one JSON object; null for any other text.
 
     Strings are unescaped. Numbers, booleans, arrays and objects keep the text they were written with. The
-    declared names must end in a letter, digit or underscore.
+    declared names, two or more, must be made of letters, digits and underscores.
+
+    Most objects have just the declared members, in order and with plain values. One pattern takes those apart at a
+    third of the cost of parsing them.
     """
+    members = ", ?".join(f'"{name}": ?({_PLAIN_VALUE})' for name in fields.names)
+    one_per_line = "\n".join(f"${n + 1}" for n in range(len(fields)))
+    plain_values = F.split(F.regexp_replace(text, rf"\A\{{{members}\}}\z", one_per_line), "\n")
+
+    def read(values: Column) -> Column:
+        unquoted = (F.when(values[n] != "null", F.btrim(values[n], F.lit('"'))) for n in range(len(fields)))
+        plain = F.struct(*(value.alias(name) for value, name in zip(unquoted, fields.names)))
+        is_plain = (F.size(values) == len(fields)) & ~text.contains("\n")
+        return F.when(is_plain, plain).otherwise(_parsed_fields(text, fields))
+
+    return _with_value(plain_values, read)
+
 
+def _parsed_fields(text: Column, fields: StructType) -> Column:
     def parse(document: Column) -> Column:
         return parse_document(F.regexp_replace(document, _FRAGILE_NUMBER_MEMBER, '":"$1"'), fields)
 

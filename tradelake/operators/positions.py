@@ -40,7 +40,7 @@ def marked_positions(trades: DataFrame) -> DataFrame:
 
     The running sums go over daily totals, so a book has at most one row per calendar day.
     """
-    days = (
+    days = materialize(
         trades.where(F.col("side").isin("BUY", "SELL"))
         .groupBy(*BOOK, utc_date("executed_at").alias("trade_date"))
         .agg(

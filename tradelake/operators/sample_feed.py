@@ -9,7 +9,7 @@ from datetime import date
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.times import SECONDS_PER_HOUR, day_start
@@ -71,7 +71,7 @@ def generate_feed(spec: FeedSpec, like: DataFrame) -> DataFrame:
     if spec.count and not symbol_count:
         raise ValueError("there are no trades to take symbols from")
 
-    rows = _numbered_rows(spec, like).withColumns(
+    rows = _numbered_rows(like.sparkSession, spec).withColumns(
         {
             "symbol_no": spec.draw("symbol", "trade_no", symbol_count) + 1,
             "desk_no": spec.draw("desk", "trade_no", desks.count()) + 1,
@@ -79,15 +79,23 @@ def generate_feed(spec: FeedSpec, like: DataFrame) -> DataFrame:
         }
     )
     listed = rows.join(symbols, "symbol_no").join(desks, "desk_no", "left")
-    return listed.repartition("place").sortWithinPartitions("place").select("kind", *_trade_fields(spec))
+    return listed.sortWithinPartitions("place").select("kind", *_trade_fields(spec))
 
 
-def _numbered_rows(spec: FeedSpec, like: DataFrame) -> DataFrame:
+def _dealt_ids(spark: SparkSession, count: int) -> DataFrame:
+    """The ids below ``count``, dealt to the partitions in turn. A local sort then mixes them without a shuffle."""
+    hands = shuffle_partitions(spark)
+    each = count // hands + 1
+    slots = spark.range(0, hands * each, numPartitions=hands)
+    return slots.selectExpr(f"id % {each} * {hands} + id div {each} AS id").where(F.col("id") < count)
+
+
+def _numbered_rows(spark: SparkSession, spec: FeedSpec) -> DataFrame:
     """Originals, then amendments, then defects; each with the trade and the version that it shows."""
-    spark, row_no, copied = like.sparkSession, F.col("id"), F.col("copied")
+    row_no, copied = F.col("id"), F.col("copied")
     sound_rows = spec.count + spec.amendments
     is_sound = row_no < sound_rows
-    rows = spark.range(0, sound_rows + spec.defects, numPartitions=shuffle_partitions(spark)).withColumns(
+    rows = _dealt_ids(spark, sound_rows + spec.defects).withColumns(
         {
             "kind": F.when(row_no < spec.count, "original").when(is_sound, "amendment").otherwise("defect"),
             "copied": F.when(is_sound, row_no).otherwise(spec.draw("copied", "id", sound_rows)),

@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.operators import job_manifests, job_scripts
 from tradelake.plans import job_migration
 from tradelake.queries.seeding import seeded_lake
+from tradelake.session import on_all_cores
 from tradelake.sources.scratch import materialize
 from tradelake.sources.tables import read_table, read_tables
 
 
+def _scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "job_scripts"))
+
+
 def _script_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return job_scripts.split_jobs(read_table(spark, data_dir, "job_scripts"))
+    return job_scripts.split_jobs(_scripts(spark, data_dir))
 
 
 def job_script_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Files are tied if one needs a job that the other defines, or both define the same job. One row per file, with
     the first file of its group as ``group_id`` and the group's size.
     """
-    return job_scripts.file_groups(read_table(spark, data_dir, "job_scripts"))
+    return job_scripts.file_groups(_scripts(spark, data_dir))
 
 
 def job_script_migration(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -17,8 +17,7 @@ _WRITE_OPTIONS = {
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line in the folder, as ``line_text`` and ``source_file``."""
-    # Spark packs the largest files into the same splits, which only evens out over several waves of tasks.
-    return on_all_cores(_with_source(spark.read.text(folder, recursiveFileLookup=True)), splits_per_core=4)
+    return _with_source(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def read_landing(spark: SparkSession, folder: str, infer: bool = False) -> DataFrame:
@@ -27,7 +26,10 @@ def read_landing(spark: SparkSession, folder: str, infer: bool = False) -> DataF
     With ``infer``, Spark derives the schema from the files, which also brings the fields that are not
     declared. That costs a pass over the data, and numbers keep only the digits of a double.
     """
-    return _read_inferred(spark, folder) if infer else parse_lines(read_lines(spark, folder))
+    if infer:
+        return _read_inferred(spark, folder)
+    # Spark packs the largest drops into the same splits, which only evens out over several waves of tasks.
+    return parse_lines(on_all_cores(read_lines(spark, folder), splits_per_core=4))
 
 
 def stream_landing(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
