@@ -8,6 +8,8 @@ from tradelake.operators.calendars import adherence
 from tradelake.operators.job_graph import start_windows
 from tradelake.plans import job_migration, run_log
 from tradelake.plans.errors import LoadCheckFailed
+from tradelake.sources import folders
+from tradelake.sources.text_files import read_documents, write_documents
 
 MORNING = """
 /* insert_job: RETIRED */
@@ -34,8 +36,23 @@ def scripts(tmp_path):
 
 
 def manifest(output, name):
-    [part] = (output / "manifests" / f"file_name={name}.json").glob("part-*")
-    return json.loads(part.read_text())
+    return json.loads((output / "manifests" / f"{name}.json").read_text())
+
+
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "through Hadoop"])
+def test_documents_come_back_under_any_name_and_are_replaced_one_by_one(spark, tmp_path, monkeypatch, mounted):
+    def write(text, names):
+        documents = frame(spark, schemas.TEXT_FILES, [{"file_name": name, "file_text": text} for name in names])
+        write_documents(documents, str(tmp_path / "all files"))
+
+    if not mounted:
+        monkeypatch.setattr(folders, "mounted_path", lambda *_: None)
+    names = ["a b.jil", "k\u00f6ln.json", "_b.jil", ".c.json", "d:e+%41.json", "f.gz", "../g.json", "[h]*.json"]
+    write("", ["kept.json", *names])
+    write("\u00e9\r\n", names)
+    stored = dict(values(read_documents(spark, str(tmp_path / "all files"))))
+    assert stored == {"kept.json": "\n", **dict.fromkeys(names, "\u00e9\r\n\n")}
+    assert [path.name for path in tmp_path.iterdir()] == ["all files"]
 
 
 def test_scripts_become_manifests_that_the_catalog_accepts(spark, lake, scripts, tmp_path):

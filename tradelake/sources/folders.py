@@ -14,6 +14,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it; None if it is on a file system that only Hadoop can reach."""
+    file_system, hadoop_path = _resolve(spark, path)
+    address = file_system.makeQualified(hadoop_path).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -1,16 +1,24 @@
 """Folders of named text files.
 
-Spark cannot choose the names of the files it writes, and a large file should not be the work of one task. So
-a name is written as a subfolder ``file_name=<name>/`` of part files. The readers take such a subfolder and a
-plain file of that name alike.
+Spark's writers cannot choose the names of their files, and a large file should not be the work of one task. So a
+name can also be a subfolder ``file_name=<name>/`` of part files. The readers take such a subfolder and a plain
+file of that name alike.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterable
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.session import shuffle_partitions
+from tradelake.sources import folders
 
 _NAME_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
+# Names that Spark is sure to read back. It hides those with a leading dot or underscore, and unpacks by suffix.
+_PLAIN_NAME = r"[A-Za-z0-9][\w .-]*\.(?:jil|json|txt)"
 
 
 def file_name() -> Column:
@@ -28,14 +36,40 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``file_name`` and ``file_text`` per file that is not empty."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     without_byte_order_mark = F.regexp_replace("value", r"\A\x{FEFF}", "")
-    return files.select(file_name().alias("file_name"), without_byte_order_mark.alias("file_text"))
+    documents = files.select(file_name().alias("file_name"), without_byte_order_mark.alias("file_text"))
+    # Spark would start a task for every 32 files, however small they are.
+    return documents.coalesce(shuffle_partitions(spark))
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write each row's ``file_text`` under its ``file_name``. Other names in the folder are left alone."""
-    spread = documents.repartition(shuffle_partitions(documents.sparkSession), "file_name")
-    writer = spread.select("file_name", "file_text").write.partitionBy("file_name")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+    """Write each row's ``file_text`` and a line break under its ``file_name``. Other names are left alone.
+
+    In a local or mounted folder the tasks write plain files. On any other file system each name is a subfolder.
+    """
+    spark = documents.sparkSession
+    spread = documents.select("file_name", "file_text").repartition(shuffle_partitions(spark), "file_name")
+    folders.make_folder(spark, folder)
+    if mounted := folders.mounted_path(spark, folder):
+        _write_plain_files(spread, mounted)
+    else:
+        spread.write.partitionBy("file_name").mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+
+
+def _write_plain_files(documents: DataFrame, folder: str) -> None:
+    """Each file appears whole, by a rename, and a task that is run again writes the same files."""
+
+    def write(rows: Iterable[Row]) -> None:
+        draft = Path(folder, f".draft-{uuid4().hex}")
+        for name, text in rows:
+            target = Path(folder, name)
+            if not re.fullmatch(_PLAIN_NAME, name):
+                escaped = re.sub(r"[%/:]", lambda found: f"%{ord(found[0]):02X}", name)
+                target = Path(folder, f"file_name={escaped}", "part-00000.txt")
+                target.parent.mkdir(exist_ok=True)
+            draft.write_bytes(f"{text}\n".encode())
+            draft.replace(target)
+
+    documents.foreachPartition(write)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
