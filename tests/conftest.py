@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving and a half-hour offset, which no result may depend on."""
     settings = {
         "spark.driver.memory": "6g",
+        # Most generated code runs once here, so the optimizing compiler would only compete for the cores.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -77,32 +77,32 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
 def reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per node: its exact ``upstream_count`` and ``downstream_count``, and ``downstream_flags``.
 
-    The last is the bitwise or of the column ``flags`` over the node and everything downstream. The reached
-    sets are kept as sparse bitmaps, one row per 64 nodes, never as pairs of nodes.
+    The last is the bitwise or of the column ``flags`` over the node and everything downstream. What lies upstream
+    of a node is kept as a sparse bitmap, one row per 64 nodes, and never shuffled as pairs. What lies downstream of
+    it is then the nodes whose bitmap has its bit.
     """
-    flag_word = -1
-    position = F.col("position")
-    own_bit = F.struct(
-        F.floor(position / _WORD_BITS).alias("word"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), (position % _WORD_BITS).cast("int")).alias("bits"),
+    placed = number_rows(nodes, ["node"], "position").selectExpr(
+        "node", "flags", f"position div {_WORD_BITS} AS word", f"int(position % {_WORD_BITS}) AS bit"
     )
-    flags = F.struct(F.lit(flag_word).cast("long").alias("word"), F.col("flags").cast("long").alias("bits"))
-    start = _both_ways(number_rows(nodes, ["node"], "position")).select("node", F.inline(F.array(own_bit, flags)))
 
     def absorb(labels: DataFrame, offers: DataFrame) -> DataFrame:
         return labels.unionByName(offers.drop("span")).groupBy("node", "word").agg(F.bit_or("bits").alias("bits"))
 
-    is_flags, upstream = F.col("word") == flag_word, F.col("node.upstream")
-    bitmaps = _propagate(_two_way_links(edges), start.where(~(is_flags & upstream)), absorb, _fingerprint(start))
-
-    def others_where(direction: Column) -> Column:
-        return F.sum(F.when(direction & ~is_flags, F.bit_count("bits"))) - 1
-
-    return bitmaps.groupBy(F.col("node.id").alias("node")).agg(
-        others_where(upstream).alias("upstream_count"),
-        others_where(~upstream).alias("downstream_count"),
-        F.max(F.when(is_flags, F.col("bits"))).alias("downstream_flags"),
+    set_bits = F.sum(F.bit_count("bits"))
+    itself = placed.selectExpr("node", "word", "shiftleft(1L, bit) AS bits")
+    bitmaps = _propagate(edges.withColumn("span", F.lit(0)), itself, absorb, set_bits)
+    upstream = bitmaps.groupBy("node").agg((set_bits - 1).alias("upstream_count"))
+    downstream = (
+        bitmaps.join(placed.select("node", "flags"), "node")
+        .groupBy("word", "bits")
+        .agg(F.count("*").alias("holders"), F.bit_or("flags").alias("flags"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.getbit("bits", "bit") == 1)
+        .groupBy("word", "bit")
+        .agg((F.sum("holders") - 1).alias("downstream_count"), F.bit_or("flags").alias("downstream_flags"))
     )
+    counted = placed.join(downstream, ["word", "bit"]).join(upstream, "node")
+    return counted.select("node", "upstream_count", "downstream_count", "downstream_flags")
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -228,12 +228,9 @@ def _bypassed(links: DataFrame, width: int, best_span: Callable[[Column], Column
     )
 
 
-def _both_ways(nodes: DataFrame) -> DataFrame:
-    """Each node twice: once to look upstream and once to look downstream, so that one loop does both."""
-    return nodes.withColumn("node", F.explode(F.array(_facing("node", True), _facing("node", False))))
-
-
 def _two_way_links(edges: DataFrame) -> DataFrame:
+    """Each edge twice: between nodes that look upstream and between nodes that look down, so one loop does both."""
+
     def link(node: str, source: str, upstream: bool) -> Column:
         return F.struct(_facing(node, upstream).alias("node"), _facing(source, upstream).alias("source"))
 

@@ -189,6 +189,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     shifts = [0] * (parts[-1]["_part"] + 1 if parts else 1)
     for (part, _, first_id), first_number in zip(parts, accumulate((p[1] for p in parts), initial=1)):
         shifts[part] = first_number - first_id
+    # One literal for the whole list: built element by element, it would take a JVM call per partition.
     shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col("_part"))
     return placed.select((F.col("_id") + shift).alias(name), *rows.columns)
 

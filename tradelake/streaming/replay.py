@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tradelake.operators.ordering import number_rows
-from tradelake.session import shuffle_partitions, side_by_side
+from tradelake.session import on_all_cores, side_by_side
 from tradelake.sources import folders
 from tradelake.sources.text_files import write_lines
 
@@ -37,8 +37,8 @@ class Inbox:
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
     def deliver(self, rows: DataFrame) -> None:
-        """Add these rows, in files of even size."""
-        rows.repartition(shuffle_partitions(self.spark)).write.mode("append").parquet(self.path)
+        """Add the rows of a file scan, in enough files for a batch to use every core."""
+        on_all_cores(rows, splits_per_core=1).write.mode("append").parquet(self.path)
 
 
 def in_time_order(rows: DataFrame, instant: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
