@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import at, values
 from tradelake.functions.times import on_dates
+from tradelake.operators import graph
+from tradelake.operators.job_graph import dependency_edges
 from tradelake.operators.joins import look_up
 from tradelake.operators.merge import merge_changes
 from tradelake.operators.ordering import BLOCK_ROWS_SETTING, scan, total
@@ -15,6 +17,7 @@ from tradelake.operators.quality import TRADE_RULES, check_rules
 from tradelake.operators.versions import silver_trades
 from tradelake.queries import reports
 from tradelake.session import on_all_cores
+from tradelake.sources.scratch import materialize
 from tradelake.sources.tables import read_table
 
 
@@ -85,12 +88,25 @@ def test_a_scan_without_large_groups_is_one_plain_window(spark, configure, plan_
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-def test_a_hot_key_is_split_when_rows_look_up_their_own_aggregate(spark, configure, plan_of):
+@pytest.fixture
+def small_partitions(configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+def test_a_hot_key_is_split_when_rows_look_up_their_own_aggregate(spark, small_partitions, plan_of):
     rows = spark.range(100_000).withColumn("key", F.expr("if(id % 100 = 0, id, NULL)"))
     assert "skew=true" in plan_of(look_up(rows, rows.groupBy("key").count(), ["key"]).where("id + count > 198990"))
+
+
+@pytest.mark.parametrize("join", ["finding edges", "doubling paths"])
+def test_a_job_that_most_others_need_is_split_without_forcing(spark, configure, small_partitions, plan_of, join):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    links = spark.range(50_000).selectExpr("id AS node", "if(id % 100 = 0, id div 2, 1) AS source", "1 AS span")
+    catalog = links.selectExpr("string(node) AS job_name", "array(string(source)) AS depends_on")
+    joined = dependency_edges(catalog) if join == "finding edges" else graph._bypassed(materialize(links), 8, F.min)
+    assert "skew=true" in plan_of(joined)

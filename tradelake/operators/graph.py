@@ -222,7 +222,7 @@ def _bypassed(links: DataFrame, width: int, best_span: Callable[[Column], Column
         .selectExpr("node AS source", "if(wide, node, source) AS next_source", "if(wide, 0, span) AS next_span")
     )
     return (
-        links.join(onward, "source")
+        look_up(links, onward, ["source"], "inner")
         .groupBy("node", F.col("next_source").alias("source"))
         .agg(best_span(F.try_add("span", "next_span")).alias("span"))
     )

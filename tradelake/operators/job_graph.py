@@ -21,14 +21,13 @@ def _jobs(catalog: DataFrame) -> DataFrame:
 
 
 def _declared_edges(catalog: DataFrame) -> DataFrame:
-    listed = catalog.select("job_name", F.explode("depends_on").alias("source")).dropna()
-    return listed.select(F.upper("job_name").alias("node"), F.upper("source").alias("source"))
+    listed = F.array_distinct(F.transform("depends_on", F.upper))
+    return catalog.select(F.upper("job_name").alias("node"), F.explode(listed).alias("source")).dropna()
 
 
 def dependency_edges(catalog: DataFrame) -> DataFrame:
-    """The distinct links from a job (``node``) to a registered prerequisite (``source``)."""
-    known = _declared_edges(catalog).join(_jobs(catalog).toDF("source"), "source", "left_semi")
-    return known.select("node", "source").distinct()
+    """The distinct links from a job (``node``) to a registered prerequisite (``source``). Each job is listed once."""
+    return _declared_edges(catalog).join(_jobs(catalog).toDF("source"), "source", "left_semi").select("node", "source")
 
 
 def _failed_jobs(catalog: DataFrame, runs: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def blocked_jobs(catalog: DataFrame, runs: DataFrame) -> DataFrame:
 
 def rerun_waves(catalog: DataFrame, runs: DataFrame) -> DataFrame:
     """The failed jobs and all jobs downstream, in waves whose members can run side by side."""
-    failed, edges = materialize(_failed_jobs(catalog, runs)), dependency_edges(catalog)
+    failed, edges = materialize(_failed_jobs(catalog, runs)), materialize(dependency_edges(catalog))
     reason = F.when(F.col("attempt").isNotNull(), "failed").otherwise("downstream")
     planned = graph.downstream_of(failed, edges).join(failed, "node", "left").select("node", reason.alias("reason"))
     within_plan = edges.join(planned.select(F.col("node").alias("source")), "source", "left_semi")
@@ -115,7 +114,7 @@ def usual_run_times(catalog: DataFrame, runs: DataFrame) -> DataFrame:
 
 def earliest_finishes(catalog: DataFrame, runs: DataFrame) -> DataFrame:
     """How soon each job can finish at usual run times, and which prerequisite it waits for longest."""
-    jobs, edges = materialize(usual_run_times(catalog, runs)), dependency_edges(catalog)
+    jobs, edges = materialize(usual_run_times(catalog, runs)), materialize(dependency_edges(catalog))
     finishes = graph.longest_paths(jobs, edges).dropna()
     holders = (
         edges.join(finishes.withColumnRenamed("node", "source"), "source")
@@ -131,7 +130,7 @@ def start_windows(catalog: DataFrame, runs: DataFrame) -> DataFrame:
 
     This is the critical path method: one pass along the dependencies and one against them.
     """
-    jobs, edges = materialize(usual_run_times(catalog, runs)), dependency_edges(catalog)
+    jobs, edges = materialize(usual_run_times(catalog, runs)), materialize(dependency_edges(catalog))
     finishes = graph.longest_paths(jobs, edges).dropna().withColumnRenamed("total", "finish")
     runnable = jobs.join(finishes, "node")
     backwards = edges.join(finishes, "node", "left_semi").selectExpr("source AS node", "node AS source")

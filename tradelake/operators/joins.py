@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table that has one row per key. Null is a key like any other.
+    """Join ``rows`` to a table that has one row per key, or a few. Null is a key like any other.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle. A
     plain join to an aggregate reuses the aggregate's partitioning and so forfeits that; the null-safe
