@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import at, dicts, duck, values
 from tradelake.operators.sample_feed import LOT_SIZES, FeedSpec, generate_feed
-from tradelake.plans.sample_feed import starter_market
+from tradelake.plans.sample_feed import starter_market, write_sample_feed
 from tradelake.queries.loads import sample_feed_generate
 
 DAY = date(2026, 7, 1)
@@ -54,6 +54,14 @@ def test_the_seed_alone_decides_the_rows(spark, configure):
     assert len({trade_id for kind, trade_id, *_ in first if kind == "amendment"}) == 100
 
 
+def test_every_file_mixes_amendments_in_among_the_originals(spark, tmp_path):
+    write_sample_feed(FeedSpec(2000, DAY), starter_market(spark), str(tmp_path / "feed"))
+    files = [part.read_text().splitlines() for part in (tmp_path / "feed").glob("*.json")]
+    assert sum(map(len, files)) == 2300
+    for lines in files:
+        assert any('"version":2' in line for line in lines[: len(lines) // 2]) and lines[:20] != sorted(lines[:20])
+
+
 def test_rates_are_exact_and_checked():
     assert FeedSpec(100, DAY, amend_rate=0.29).amendments == 29
     with pytest.raises(ValueError):

@@ -25,6 +25,13 @@ def test_a_restart_reads_only_new_files(lake, tmp_path):
     assert restart_after("a.json")[1:] == first
 
 
+def test_a_small_batch_becomes_one_file(lake, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.json").write_text("\n".join(json.dumps({"trade_id": n}) for n in range(100)))
+    drain(ingest.ingest_stream(lake, str(tmp_path / "in")))
+    assert (len(ingest.streamed_bronze(lake).inputFiles()), ingest.streamed_bronze(lake).count()) == (1, 100)
+
+
 def test_curating_does_not_depend_on_batches_and_a_replay_changes_nothing(spark, lake):
     def deliver(batch_id, *messages):
         curate.curate_batch(lake, frame(spark, schemas.BRONZE, messages), batch_id)

@@ -113,6 +113,13 @@ def test_replacing_partitions_empties_the_vacated_and_spares_the_others(lake, co
     assert values(lake.spark.table(table.attach()), "day") == [third]
 
 
+def test_a_small_table_has_few_files_in_a_session_sized_for_large_ones(lake, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    table = PartitionedTable(lake, "halves", schema(half=LONG, id=LONG), "half", ["id"])
+    table.replace(lake.spark.range(2000).selectExpr("id % 2 AS half", "id"))
+    assert (len(table.read().inputFiles()), table.read().count()) == (2, 2000)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

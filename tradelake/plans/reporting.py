@@ -15,7 +15,7 @@ from tradelake.operators.rollups import SLICERS, daily_rollup, measures
 from tradelake.operators.versions import with_notional
 from tradelake.plans.errors import LoadCheckFailed
 from tradelake.plans.lake import Lake
-from tradelake.session import shuffle_partitions, side_by_side
+from tradelake.session import in_ranges, side_by_side
 from tradelake.sources import folders
 from tradelake.sources.catalog import PartitionedTable, Table
 from tradelake.sources.scratch import materialize
@@ -114,7 +114,7 @@ def publish_symbol_store(lake: Lake, trades: DataFrame) -> None:
     A busy symbol spreads over many files, each with its own stretch of time.
     """
     order = ("symbol", "executed_at")
-    ranges = trades.repartitionByRange(shuffle_partitions(lake.spark), *order, "trade_id")
+    ranges = in_ranges(trades, *order, "trade_id")
     _symbol_store(lake).replace(ranges.sortWithinPartitions(*order).withColumn("trade_date", utc_date("executed_at")))
 
 

@@ -1,10 +1,10 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use, and how work is spread over its cores."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+_FEW_PARTITIONS = 32
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,6 +47,18 @@ def on_all_cores(files: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
     return files.repartition(cores * max(splits // cores, 1))
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Range-partition rows for a write, so that a value with many rows is shared by many tasks.
+
+    A session with few partitions uses them all, since opening files is most of a small write. Many partitions are
+    left for adaptive execution to merge by size, or a small table would become thousands of files.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    if partitions <= _FEW_PARTITIONS:
+        return rows.repartitionByRange(partitions, *order)
+    return rows.repartitionByRange(*order)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that the tail of one does not leave the cluster idle.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelake.session import shuffle_partitions
+from tradelake.session import in_ranges
 from tradelake.sources import folders
 
 
@@ -149,7 +149,5 @@ class PartitionedTable(Table):
         order = [self.partition_by, *self.cluster_by]
         # The hash mixes small partitions with large ones, so that no task has to open most of the files. The id
         # of the incoming partition spreads rows that are equal in every clustering column.
-        ranges = shaped(rows, self.schema).repartitionByRange(
-            shuffle_partitions(self.spark), F.hash(self.partition_by), *order, F.spark_partition_id()
-        )
+        ranges = in_ranges(shaped(rows, self.schema), F.hash(self.partition_by), *order, F.spark_partition_id())
         return ranges.sortWithinPartitions(*order).write.format("parquet").partitionBy(self.partition_by)

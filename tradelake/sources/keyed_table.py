@@ -48,13 +48,17 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``. A read never has to put together ``max_change_sets`` change sets."""
+    """A table with one row per ``key``. A read never has to put together ``max_change_sets`` change sets.
+
+    A snapshot has one bucket per shuffle partition, unless a table that stays small fixes its ``buckets``.
+    """
 
     namespace: Namespace
     name: str
     schema: StructType
     key: str
     max_change_sets: int = 8
+    buckets: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -215,7 +219,7 @@ class KeyedTable:
 
     def _publish_snapshot(self, rows: DataFrame, version: int, kind: str) -> None:
         superseded = self._parts()
-        write = _Write(version, kind, shuffle_partitions(self.spark))
+        write = _Write(version, kind, self.buckets or shuffle_partitions(self.spark))
         writer = self._writer(shaped(rows, self.schema).repartition(write.buckets, self.key), write)
         bucketed = writer.bucketBy(write.buckets, self.key).sortBy(self.key)
         bucketed.saveAsTable(f"{self.namespace.name}.{self._part_name(write)}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.json_text import fields_as_written
 from tradelake.schemas import RAW_TRADE, TRADE_FIELDS
-from tradelake.session import on_all_cores, shuffle_partitions
+from tradelake.session import on_all_cores
 from tradelake.sources.text_files import file_name
 
 _WRITE_OPTIONS = {
@@ -38,7 +38,7 @@ def stream_landing(spark: SparkSession, folder: str, max_files_per_batch: int |
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # A batch is a few files of very uneven size, and parsing a line costs many times more than moving it.
-    lines = _with_source(reader.text(folder)).repartition(shuffle_partitions(spark))
+    lines = _with_source(reader.text(folder)).hint("rebalance")
     return parse_lines(lines).withColumn("ingested_at", F.current_timestamp())
 
 

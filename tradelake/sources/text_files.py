@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.session import shuffle_partitions
+from tradelake.session import in_ranges, shuffle_partitions
 from tradelake.sources import folders
 
 _NAME_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
@@ -75,5 +75,5 @@ def _write_plain_files(documents: DataFrame, folder: str) -> None:
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Add rows of ``file_name``, ``line_no`` and ``line_text`` to a folder. A long file gets several parts."""
     order = ("file_name", "line_no")
-    ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order).sortWithinPartitions(*order)
+    ranges = in_ranges(lines, *order).sortWithinPartitions(*order)
     ranges.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(folder)

@@ -30,7 +30,7 @@ def _current_trades(lake: Lake) -> KeyedTable:
 
 def _totals(lake: Lake) -> KeyedTable:
     fields = StructType([schemas.GOLD[name] for name in (*_GROUP, *_FIGURES)])
-    return KeyedTable(lake, "live_desk_totals", schemas.schema(fields, group_key=schemas.TEXT), "group_key")
+    return KeyedTable(lake, "live_desk_totals", schemas.schema(fields, group_key=schemas.TEXT), "group_key", buckets=8)
 
 
 def totals_stream(lake: Lake, messages: DataFrame) -> DataStreamWriter:

@@ -13,7 +13,7 @@ from tradelake.sources.keyed_table import KeyedTable
 def reject_rates(lake: Lake) -> KeyedTable:
     """The figures of every period so far."""
     figures = schema(period_start=INSTANT, row_count=LONG, rejected_count=LONG, reject_rate=DOUBLE, alert=BooleanType())
-    return KeyedTable(lake, "reject_rates", figures, "period_start")
+    return KeyedTable(lake, "reject_rates", figures, "period_start", buckets=1)
 
 
 def monitor_stream(lake: Lake, messages: DataFrame) -> DataStreamWriter:
