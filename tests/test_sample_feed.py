@@ -55,9 +55,9 @@ def test_the_seed_alone_decides_the_rows(spark, configure):
 
 
 def test_every_file_mixes_amendments_in_among_the_originals(spark, tmp_path):
-    write_sample_feed(FeedSpec(2000, DAY), starter_market(spark), str(tmp_path / "feed"))
+    write_sample_feed(FeedSpec(20_000, DAY), starter_market(spark), str(tmp_path / "feed"))
     files = [part.read_text().splitlines() for part in (tmp_path / "feed").glob("*.json")]
-    assert sum(map(len, files)) == 2300
+    assert (len(files), sum(map(len, files))) == (3, 23_000)
     for lines in files:
         assert any('"version":2' in line for line in lines[: len(lines) // 2]) and lines[:20] != sorted(lines[:20])
 

@@ -26,6 +26,7 @@ DEFECTS = ["negative_quantity", "zero_price", "unknown_side", "missing_time"]
 
 _PRICE_PLACES = 4
 _STEPS = 1_000_000
+_MIN_FILE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def generate_feed(spec: FeedSpec, like: DataFrame) -> DataFrame:
 
 def _dealt_ids(spark: SparkSession, count: int) -> DataFrame:
     """The ids below ``count``, dealt to the partitions in turn. A local sort then mixes them without a shuffle."""
-    hands = shuffle_partitions(spark)
+    hands = min(shuffle_partitions(spark), count // _MIN_FILE_ROWS + 1)
     each = count // hands + 1
     slots = spark.range(0, hands * each, numPartitions=hands)
     return slots.selectExpr(f"id % {each} * {hands} + id div {each} AS id").where(F.col("id") < count)
