@@ -52,7 +52,8 @@ def find_exact_copies(
     leaves, last_run = stored_with(digests, F.max("run"))
 
     # The tree always retains the smallest identifier; the complement makes that the largest id.
-    identifier = F.struct(doc_id.isNull(), doc_id if keep == "smallest" else F.bitwise_not(doc_id), doc_id)
+    preference = doc_id if keep == "smallest" else F.bitwise_not(doc_id)
+    identifier = F.struct(doc_id.isNull(), preference.alias("preference"), doc_id)
     runs = _merge_round(leaves.withColumns({"best": identifier, "group_size": F.lit(1)}), fan_in)
     while last_run := last_run // fan_in:
         runs = _merge_round(runs, fan_in)
