@@ -19,8 +19,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: in
 
     A run counts once it has ``min_lines`` lines or ``min_chars`` characters, so a repeated paragraph goes and a lone
     "Thank you." stays; ``min_lines=1`` deletes every repeated line. Lines end at a line feed and are compared, by 96
-    bits of hash, without outer blanks and carriage returns. Blank lines neither count nor interrupt a run, and go only
-    from within one. Runs are judged on the input and may overlap. The first occurrence of a line always stays.
+    bits of hash, without outer blanks and carriage returns. Blank lines neither count nor interrupt a run, and go with
+    the line before them. Runs are judged on the input and may overlap. The first occurrence of a line always stays.
 
     Returns every input row with the remaining ``text``, and ``n_lines``, ``n_removed`` and ``removed_runs`` (``start``
     and ``end`` line, from 0, the end excluded). These replace input columns of the same name; all others pass through.
@@ -33,18 +33,19 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: in
     per_document = repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list("lines")).alias("windows"))
     runs = stored(per_document.select(*KEY, merged(F.col("windows")).alias("runs")))
 
-    text, lines, removed = F.col("row.text"), F.col("lines"), F.col("removed")
-    marked = keyed_rows(documents).join(runs, KEY, "left")
-    marked = marked.select("row", computed_once(lines=F.split(text, "\n"), removed=F.coalesce("runs", F.array())))
-    kept = F.transform(gaps(removed, F.size(lines)), lambda gap: F.slice(lines, gap["start"] + 1, _length(gap)))
+    text, removed = F.col("row.text"), F.coalesce("runs", F.array())
+
+    def remainder(lines: Column) -> Column:
+        return F.array_join(F.flatten(F.transform(gaps(removed, F.size(lines)), lambda gap: _part(lines, gap))), "\n")
+
     cleaned = (
         F.col("row")
-        .withField("text", F.when(F.size(removed) > 0, F.array_join(F.flatten(kept), "\n")).otherwise(text))
-        .withField("n_lines", F.when(text != "", F.size(lines)).otherwise(0).cast("long"))
+        .withField("text", F.when(F.size(removed) > 0, using(F.split(text, "\n"), remainder)).otherwise(text))
+        .withField("n_lines", F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("long"))
         .withField("n_removed", F.aggregate(removed, F.lit(0).cast("long"), lambda count, run: count + _length(run)))
         .withField("removed_runs", removed)
     )
-    return marked.select(F.inline(F.array(cleaned)))
+    return keyed_rows(documents).join(runs, KEY, "left").select(cleaned.alias("row")).select("row.*")
 
 
 def _fingerprints(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -87,17 +88,18 @@ def _fingerprints(documents: DataFrame, min_lines: int, min_chars: int) -> DataF
 
     def extension(window: Column) -> Column:
         content = F.xxhash64(_part(hashes, window), _part(checks, window))
-        lines = span(numbers[window["start"]], numbers[window["end"] - 1] + 1)
+        lines = span(numbers[window["start"]], numbers[window["end"]])
         return F.struct(content.alias("content"), lines.alias("lines"))
 
     def fingerprint(line_hash: Column, at: Column) -> Column:
         return F.struct(line_hash.alias("fingerprint"), F.transform(windows_chosen(at), extension).alias("extensions"))
 
-    filled = F.filter(F.transform(F.split(whole_text(), "\n"), described), lambda line: line["chars"] > 0)
-    line = F.col("line")
+    filled, line = F.filter(F.transform("lines", described), lambda found: found["chars"] > 0), F.col("line")
+    bounds = F.concat(line.number, F.array(F.size("lines")))
     return (
-        documents.select(*document_key(), computed_once(line=filled))
-        .select(*KEY, computed_once(hashes=line.hash, checks=line.check, numbers=line.number, chars=line.chars))
+        documents.select(*document_key(), computed_once(lines=F.split(whole_text(), "\n")))
+        .select("*", computed_once(line=filled))
+        .select(*KEY, computed_once(hashes=line.hash, checks=line.check, numbers=bounds, chars=line.chars))
         .select(*KEY, F.inline(F.transform(hashes, fingerprint)))
         .where(F.size("extensions") > 0)
     )
