@@ -23,7 +23,8 @@ def typed_as(request, spark, configure):
 
 def test_decimals_round_half_up_and_never_fail(typed_as):
     readable = {"1.00005": "1.0001", "0.00004": "0", " +1e2 ": "100", ".5": "0.5", "5.": "5", "-1.00005": "-1.0001"}
-    unreadable = [None, "", "1,000", "--1", "1e14", "99999999999999.99995", "NaN", "\u0661", "1e-999999999", "1\n"]
+    unreadable = [None, "", "1,000", "--1", "1e14", "99999999999999.99995", "NaN", "\u0661", "1e999999999", "1\n"]
+    readable |= dict.fromkeys(["0e50", "-.00E+999999", "1e-10000", "1e-999999999"], "0")
     expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     typed_as(lambda text: casts.to_decimal(text, QUANTITY), expected)
 
@@ -40,6 +41,8 @@ def test_times_are_iso_and_default_to_utc(typed_as):
         "2026-07-01T10:00:00+0530": at("2026-07-01 04:30"),
         "2026-03-08T02:30:00": at("2026-03-08 02:30"),
         "2026-07-01 10:15+01": at("2026-07-01 09:15"),
+        "20260701T100000Z": at("2026-07-01 10:00"),
+        "2026-07-01T10:00:00,5Z": at("2026-07-01 10:00:00.5"),
         "2026-07-01": at("2026-07-01"),
     }
     unreadable = [None, "", "2026", "10:15:00", "now", "2026-02-30T10:00:00Z", "2026-07-01T10:00:00 Europe/Paris"]

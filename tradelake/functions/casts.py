@@ -9,19 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 _INTEGER = r"\A[+-]?\d++\z"
-# An exponent has at most four digits: rescaling 1e-999999999 would stall the task.
+# Only exponents of up to four digits are computed: rescaling 1e-999999999 would stall the task.
 _NUMERAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *+\z"
+# The other numerals that fit a column: zero with any exponent, and what a longer exponent shrinks to nothing.
+_VANISHING = r"\A *+[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d++|(?:\d++\.?\d*+|\.\d++)[eE]-0*+\d{5,}+) *+\z"
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ZONED_TIME = rf"\A *+{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d++)?{_ZONE} *+\z"
 _ANY_TIME = rf"\A *+({_DATE})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d++)?)?({_ZONE})?)? *+\z"
+_BASIC_TIME = r"\A( *+\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 _TIME_OF_DAY = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def to_decimal(text: Column, kind: DecimalType) -> Column:
     """A decimal numeral, rounded half up to ``kind``."""
-    return F.when(text.rlike(_NUMERAL), text.try_cast(kind))
+    return F.coalesce(F.when(text.rlike(_NUMERAL), text.try_cast(kind)), _vanished(text).cast(kind))
+
+
+def _vanished(text: Column) -> Column:
+    return F.when(text.rlike(_VANISHING), 0)
 
 
 def to_strict_int(text: Column) -> Column:
@@ -34,18 +41,19 @@ def to_truncated_int(text: Column) -> Column:
     # Digits beyond the scale of the intermediate decimal are cut, or they could round the whole part up.
     shortened = F.regexp_replace(text, r"(\.\d{27})\d++ *+\z", "$1")
     truncated = F.call_function("div", shortened.try_cast(DecimalType(38, 27)), F.lit(1)).try_cast("int")
-    return F.coalesce(to_strict_int(text), F.when(text.rlike(_NUMERAL), truncated))
+    return F.coalesce(to_strict_int(text), F.when(text.rlike(_NUMERAL), truncated), _vanished(text))
 
 
 def to_instant(text: Column) -> Column:
-    """An ISO 8601 time in extended format. Without a zone it is UTC; absent seconds or time are zero."""
+    """An ISO 8601 time in extended or basic format. Without a zone it is UTC; absent seconds or time are zero."""
+    extended = F.translate(F.regexp_replace(text, _BASIC_TIME, "$1-$2-$3T$4:$5:$6"), ",", ".")
 
     def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _ANY_TIME, group), F.lit("")), F.lit(default))
+        return F.coalesce(F.nullif(F.regexp_extract(extended, _ANY_TIME, group), F.lit("")), F.lit(default))
 
-    day = F.regexp_extract(text, _ANY_TIME, 1)
+    day = F.regexp_extract(extended, _ANY_TIME, 1)
     completed = F.concat(day, F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(text.rlike(_ZONED_TIME), text).when(text.rlike(_ANY_TIME), completed).try_cast("timestamp")
+    return F.when(text.rlike(_ZONED_TIME), text).when(extended.rlike(_ANY_TIME), completed).try_cast("timestamp")
 
 
 def to_seconds_of_day(text: Column) -> Column:
