@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, dicts, duck, frame, job, message, run, trade, values
+from tests.support import at, dicts, duck, frame, job, message, run, trade, values, write_tables
 from tradelake import schemas
 from tradelake.models import volume_forecast
 from tradelake.models.break_risk import BreakRisk
@@ -164,6 +164,27 @@ def test_the_forecast_sees_nothing_from_its_own_horizon(spark):
     assert result.count() == 14
 
 
+def test_even_the_oldest_trades_move_the_forecast(spark, data_root):
+    counts = volume_forecast.daily_counts(read_table(spark, str(data_root / "sf0.01"), "curated_trades"))
+    tripled = counts.withColumn("trade_count", F.expr("trade_count * if(trade_date < DATE '2026-01-15', 3, 1)"))
+    before, after = (values(volume_forecast.forecast(rows, date(2026, 6, 15))) for rows in (counts, tripled))
+    assert 1e-3 < max(abs(old[2] - new[2]) for old, new in zip(before, after)) < 2
+
+
+def test_mistyped_prices_are_found_even_in_the_only_trade_of_a_day(spark, data_root, tmp_path):
+    rows, planted = table(data_root / "sf0.1", "curated_trades"), {}
+    day_sizes = Counter((row["symbol"], row["executed_at"].date()) for row in rows)
+    # These prices are corrupted on purpose.
+    for row in rows[::100]:
+        row["price"] *= 10
+        planted[row["trade_id"]] = day_sizes[row["symbol"], row["executed_at"].date()] == 1
+    data = write_tables(tmp_path, curated_trades=rows, instruments=table(data_root / "sf0.1", "instruments"))
+    flagged = set(values(estimates.unusual_trade_scores(spark, data).where("price_surprise > 3"), "trade_id"))
+    for alone in (True, False):
+        assert fmean(trade_id in flagged for trade_id in planted if planted[trade_id] == alone) >= 0.9
+    assert len(flagged) <= 0.05 * len(rows)
+
+
 def test_segments_explain_most_of_the_spread_and_are_repeatable(spark, data_dir, trades):
     symbols = grouped(trades, lambda row: row["symbol"])
     hours = {symbol: [row["executed_at"].hour for row in rows] for symbol, rows in symbols.items() if len(rows) >= 20}

@@ -7,7 +7,7 @@ sum, so every point of it can be explained to the person who reviews the trade.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.times import utc_date, utc_hour
@@ -18,12 +18,15 @@ from tradelake.operators.quality import is_valid
 from tradelake.sources.scratch import materialize
 
 ASPECTS = ("size", "price", "hour", "instrument")
-# Prices this close to the day's median, on a log scale, share the first bin. Each further bin is twice as wide.
+# Prices this close to the usual one, on a log scale, share the first bin. Each further bin is twice as wide.
 _USUAL_PRICE_GAP = 0.02
+# A symbol's price level is the median of its daily medians, over this many of its trading days to each side.
+_LEVEL_DAYS = 3
 
 
 def _bins() -> dict[str, Column]:
-    price_gap = F.abs(F.log("price") - F.log("median_price")) / _USUAL_PRICE_GAP
+    gaps = (F.abs(F.log("price") - F.log(usual)) for usual in ("day_price", "price_level"))
+    price_gap = F.greatest(*gaps) / _USUAL_PRICE_GAP
     return {
         "size": F.floor(F.log2(F.col("quantity") * F.col("price"))),
         "price": F.ceil(F.log2(F.greatest(price_gap, F.lit(1.0)))),
@@ -36,9 +39,8 @@ def score_trades(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every valid trade with its surprises, ``score``, ``main_reason`` and ``review_rank`` within its desk."""
     day = ["symbol", "trade_date"]
     valid = trades.where(is_valid()).withColumn("trade_date", utc_date("executed_at"))
-    medians = exact_quantiles(valid, day, "price", {"median_price": Fraction(1, 2)})
     shown = ["trade_id", "desk", "symbol", "executed_at", "quantity", "price"]
-    described = with_current_instrument(look_up(valid, medians, day), instruments)
+    described = with_current_instrument(look_up(valid, _usual_prices(valid), day), instruments)
     bins = F.struct(*(value.alias(aspect) for aspect, value in _bins().items()))
     scored = binned = materialize(described.select(*shown, bins.alias("bins")))
 
@@ -57,6 +59,22 @@ def score_trades(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     return ranked.select(*summed.columns, (F.col("ahead") + 1).alias("review_rank"))
 
 
+def _usual_prices(trades: DataFrame) -> DataFrame:
+    """Per symbol and day: its ``price_level``, and the median ``day_price`` if enough trades can outvote a wrong one.
+
+    A day's only trade is its own median, so only the neighbouring days can expose it.
+    """
+    medians = exact_quantiles(trades, ["symbol", "trade_date"], "price", {"median": Fraction(1, 2)})
+    around = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-_LEVEL_DAYS, _LEVEL_DAYS)
+    nearby = medians.withColumn("nearby", F.sort_array(F.collect_list("median").over(around)))
+    return nearby.select(
+        "symbol",
+        "trade_date",
+        F.when(F.col("group_size") >= 3, F.col("median")).alias("day_price"),
+        F.get("nearby", F.shiftright(F.size("nearby") - 1, 1)).alias("price_level"),
+    )
+
+
 def _surprises(binned: DataFrame) -> DataFrame:
     by_aspect = binned.select("desk", "bins.*").unpivot("desk", list(ASPECTS), "aspect", "bin")
     counts = by_aspect.groupBy("desk", "aspect", "bin").count()

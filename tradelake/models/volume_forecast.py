@@ -1,19 +1,21 @@
 """Daily trade counts per desk, some days ahead.
 
 The forecast goes from the top down. The firm's volume is a weekday pattern times a steady growth, both taken
-as medians so that holidays and peaks do not move them. Each desk then gets its recent share of that weekday.
+as medians so that holidays and peaks do not move them. Each desk then gets its share of that weekday. The whole
+history counts throughout, with weights that fade with age.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.times import utc_date
 
-HISTORY_DAYS = 56
+# Growth changes more slowly than the level does, so its evidence fades this many times more slowly.
+_GROWTH_MEMORY = 4
 # A desk's share of a weekday leans on its share of all days as if this many firm trades had shown it.
 _PRIOR_TRADES = 2_000
 
@@ -23,36 +25,50 @@ def daily_counts(trades: DataFrame) -> DataFrame:
     return trades.groupBy("desk", utc_date("executed_at").alias("trade_date")).agg(F.count("*").alias("trade_count"))
 
 
-def forecast(counts: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """``forecast_count`` for ``days`` dates from ``start``, for every desk that traded before it."""
+def forecast(counts: DataFrame, start: date, days: int = 14, half_life_days: float = 21) -> DataFrame:
+    """``forecast_count`` for ``days`` dates from ``start``, for every desk that traded before it.
+
+    A day of the history weighs half as much as one that is ``half_life_days`` later.
+    """
     offset = F.datediff("trade_date", F.lit(start))
     history = counts.where(offset < 0).withColumn("offset", offset)
-    is_recent = F.col("offset") >= -HISTORY_DAYS
-    firm = dict(history.where(is_recent).groupBy("offset").sum("trade_count").collect())
+    firm = dict(history.groupBy("offset").sum("trade_count").collect())
+    # Weights count from the latest day with a trade, so that a long silence cannot fade them all to zero.
+    latest = max(firm, default=0)
+    faded = {day: count * 2 ** ((day - latest) / half_life_days) for day, count in sorted(firm.items())}
 
-    def recent_trades(condition):
-        return F.sum(F.when(is_recent & condition, F.col("trade_count")).otherwise(0))
+    def faded_trades(condition):
+        weighted = F.col("trade_count") * F.pow(2.0, (F.col("offset") - latest) / half_life_days)
+        # Decimals add up alike in any order, so reruns agree to the last digit.
+        return F.sum(F.when(condition, weighted).otherwise(0).cast("decimal(28,12)")).cast("double")
 
-    overall_share = recent_trades(F.lit(True)) / max(sum(firm.values()), 1)
+    overall_share = faded_trades(F.lit(True)) / max(sum(faded.values()), 1)
     shares = [
-        (recent_trades(F.pmod("offset", 7) == weekday) + overall_share * _PRIOR_TRADES)
-        / (sum(count for day, count in firm.items() if day % 7 == weekday) + _PRIOR_TRADES)
+        (faded_trades(F.pmod("offset", 7) == weekday) + overall_share * _PRIOR_TRADES)
+        / (sum(count for day, count in faded.items() if day % 7 == weekday) + _PRIOR_TRADES)
         for weekday in range(7)
     ]
+    firm_counts = F.lit(firm_forecast(firm, days, half_life_days))
     desks = history.groupBy("desk").agg(F.array(*shares).alias("shares"))
-    return desks.select("*", F.posexplode(F.lit(firm_forecast(firm, days))).alias("ahead", "firm_count")).select(
+    return desks.select("*", F.posexplode(firm_counts).alias("ahead", "firm_count")).select(
         "desk",
         F.date_add(F.lit(start), "ahead").alias("forecast_date"),
         (F.col("firm_count") * F.get("shares", F.col("ahead") % 7)).alias("forecast_count"),
     )
 
 
-def firm_forecast(counts: Mapping[int, int], days: int) -> list[float]:
-    """The firm's counts for the days 0, 1, ..., from its counts on the days -1, -2, ..."""
-    weekly_ratios = [count / counts[day - 7] for day, count in counts.items() if day - 7 in counts]
-    growth = median(weekly_ratios) ** (1 / 7) if weekly_ratios else 1.0
-    observed = range(min([*counts, -7]), 0)
-    levels = [
-        median(counts.get(day, 0) / growth**day for day in observed if day % 7 == weekday) for weekday in range(7)
-    ]
-    return [levels[day % 7] * growth**day for day in range(days)]
+def firm_forecast(counts: Mapping[int, int], days: int, half_life_days: float) -> list[float]:
+    """The firm's counts for the days 0, 1, ..., from its counts on the days -1, -2, ... Absent days count zero."""
+    paired = [day for day in counts if day - 7 in counts]
+    weekly_ratios = [counts[day] / counts[day - 7] for day in paired]
+    growth = np.log(_faded_median(weekly_ratios, paired, _GROWTH_MEMORY * half_life_days)) / 7 if paired else 0.0
+    observed = np.arange(min([*counts, -7]), 0)
+    detrended = np.array([np.log(counts[day]) - growth * day if day in counts else -np.inf for day in observed])
+    weekdays = [observed % 7 == weekday for weekday in range(7)]
+    levels = [_faded_median(detrended[own], observed[own], half_life_days) for own in weekdays]
+    return [float(np.exp(levels[day % 7] + growth * day)) for day in range(days)]
+
+
+def _faded_median(values: Sequence[float], days: Sequence[int], half_life_days: float) -> float:
+    weights = np.exp2((np.array(days) - max(days)) / half_life_days)
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
