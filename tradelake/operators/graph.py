@@ -3,7 +3,7 @@
 An edge is a row of ``node`` and ``source``: the node needs, or follows, the source. Node ids may be of any
 orderable type. No graph or component is gathered in one place, and chains and cycles may have any length.
 
-The directed algorithms share one loop. In every step each node takes up the labels of its sources and then
+The directed algorithms share one idea. In every step each node takes up the labels of its sources and then
 replaces its link to a source by that source's own links (path doubling). A chain of n nodes is therefore
 done in about log2(n) steps, and no graph needs more steps than it is deep. Each step is written to shared
 storage, which cuts the lineage.
@@ -28,22 +28,39 @@ _WORD_BITS = 64
 def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per node, ``total``: the greatest sum of ``weight`` over a path that ends in it, itself included.
 
-    It is null for a node on a cycle or downstream of one. Weights are integers and not negative.
+    It is null for a node on a cycle or downstream of one. Weights are integers and not negative. A node's total so far
+    is kept as a link from nowhere, so one join both passes totals on and doubles paths. A settled node is carried into
+    the next step only if some link still leads to it.
     """
-    weights = nodes.select("node", F.col("weight").cast("long").alias("total"))
-    links = edges.join(weights, "node").withColumnRenamed("total", "span")
-    unsettled = links.select("node", F.col("span").alias("total"), F.lit(True).alias("waiting"))
+    weights = nodes.select("node", F.col("weight").cast("long").alias("span"))
+    is_link, waiting = F.col("source").isNotNull(), F.col("waiting")
+    rows = _paths_and_totals(weights.join(edges, "node", "left"), F.col("source"), F.col("span"))
+    totals, previous, link_budget = [], None, None
+    while True:
+        rows = rows.groupBy("node", "source").agg(F.max("span").alias("span"), F.max(waiting).alias("waiting"))
+        step, measured = _stored(rows, waiting=F.count_if(waiting), links=F.count_if(is_link))
+        totals.append(step.where(~is_link))
+        # Once a step settles no node, every waiting node waits for another, which only a cycle allows.
+        if measured["waiting"] in (0, previous):
+            found = reduce(DataFrame.union, totals).groupBy("node")
+            return materialize(found.agg(F.max(F.when(~waiting, F.col("span"))).alias("total")))
+        previous, link_budget = measured["waiting"], link_budget or 2 * measured["links"]
+        width = _BYPASS_WIDTH if measured["links"] <= link_budget else 1
+        onward = look_up(step.where(is_link), _onward(step, width + 1), ["source"], "inner")
+        source_total = F.when(F.col("next_source").isNull(), _path("source", F.col("next_source"), F.col("next_span")))
+        rows = _paths_and_totals(onward, F.col("next_source"), F.try_add("span", "next_span"), source_total)
+        rows = rows.union(step.where(waiting).withColumn("waiting", F.lit(False)))
 
-    def combined(labels: DataFrame, offers: DataFrame) -> DataFrame:
-        both = labels.withColumn("waiting", F.lit(False)).unionByName(offers)
-        return both.groupBy("node").agg(F.max("total").alias("total"), F.max("waiting").alias("waiting"))
 
-    def absorb(labels: DataFrame, offers: DataFrame) -> DataFrame:
-        return combined(labels, offers.select("node", F.try_add("total", "span").alias("total"), "waiting"))
+def _paths_and_totals(rows: DataFrame, source: Column, span: Column, *further: Column) -> DataFrame:
+    """Each row as a path from ``source``, or as a total if there is none. A path also marks its node as waiting."""
+    mark = F.when(source.isNotNull(), _path("node", F.lit(None), F.lit(None), waiting=True))
+    return rows.select(F.inline(F.array(_path("node", source, span), mark, *further))).where("node IS NOT NULL")
 
-    # Once a step settles no node, every waiting node waits for another, which only a cycle allows.
-    paths = _propagate(links, combined(weights, unsettled), absorb, F.count_if("waiting"), best_span=F.max)
-    return paths.select("node", F.when(~F.col("waiting"), F.col("total")).alias("total"))
+
+def _path(node: str, source: Column, span: Column, waiting: bool = False) -> Column:
+    ends = F.col(node).alias("node"), source.alias("source")
+    return F.struct(*ends, span.alias("span"), F.lit(waiting).alias("waiting"))
 
 
 def downstream_of(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -211,21 +228,25 @@ def _bypassed(links: DataFrame, width: int, best_span: Callable[[Column], Column
 
     A source without links has nothing more to pass on, so links to it end here.
     """
+    return (
+        look_up(links, _onward(links, width), ["source"], "inner")
+        .groupBy("node", F.col("next_source").alias("source"))
+        .agg(best_span(F.try_add("span", "next_span")).alias("span"))
+    )
+
+
+def _onward(links: DataFrame, width: int) -> DataFrame:
+    """Where a link to each ``source`` leads next: along its at most ``width`` rows, or else to itself."""
     # One link more than the width is enough to tell. Each task applies that limit before the shuffle.
     place = F.row_number().over(Window.partitionBy("node").orderBy("source"))
     is_wide = F.count("*").over(Window.partitionBy("node")) > width
-    onward = (
+    return (
         links.withColumn("place", place)
         .where(f"place <= {width + 1}")
         .withColumn("wide", is_wide)
         .where("NOT wide OR place = 1")
         .selectExpr("node AS source", "if(wide, node, source) AS next_source", "if(wide, 0, span) AS next_span")
     )
-    return (
-        look_up(links, onward, ["source"], "inner")
-        .groupBy("node", F.col("next_source").alias("source"))
-        .agg(best_span(F.try_add("span", "next_span")).alias("span"))
-    )
 
 
 def _two_way_links(edges: DataFrame) -> DataFrame:
