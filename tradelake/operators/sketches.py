@@ -10,6 +10,7 @@ from tradelake.operators.joins import look_up
 from tradelake.schemas import STORED_NOTIONAL
 from tradelake.session import shuffle_partitions
 
+_MERGE_LANES = 512
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A notional below this has at most 15 digits, and so comes back unchanged from a double.
 _EXACT_AS_DOUBLE = 10 ** (15 - STORED_NOTIONAL.scale)
@@ -20,6 +21,11 @@ def _in_few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(shuffle_partitions(rows.sparkSession))
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Add the ``lane`` of each input split. Sketches merge by lane first, so no task meets one from every split."""
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+
+
 def notional_quantiles(trades: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Median and tail notionals per desk and month, and per desk overall (null month).
 
@@ -49,9 +55,10 @@ def daily_id_sketches(messages: DataFrame, log2_registers: int = 15) -> DataFram
     """Per day of ingestion: the row count and a HyperLogLog sketch of the ids (16 KB, 0.6% standard error)."""
     # The sketch skips empty text, which is an id all the same.
     trade_id = F.concat(F.lit("#"), "trade_id")
-    return _in_few_tasks(messages).groupBy(utc_date("ingested_at").alias("ingest_date")).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(trade_id, log2_registers).alias("sketch")
-    )
+    lanes = _in_lanes(messages).groupBy("lane", utc_date("ingested_at").alias("ingest_date"))
+    sketched = lanes.agg(F.count("*").alias("rows"), F.hll_sketch_agg(trade_id, log2_registers).alias("sketch"))
+    days = sketched.groupBy("ingest_date")
+    return days.agg(F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
 
 
 def distinct_trade_estimates(sketches: DataFrame) -> DataFrame:
@@ -77,10 +84,15 @@ def busiest_books(messages: DataFrame, share: float = 0.01) -> DataFrame:
     reporting from three quarters of it keeps both promises.
     """
     book = F.to_json(F.struct("desk", "symbol"))
-    leaders = F.call_function("approx_top_k", book, F.lit(math.ceil(2 / share)), F.lit(math.ceil(100 / share)))
+    counters = F.lit(math.ceil(100 / share))
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", combined, F.lit(math.ceil(2 / share)))
     return (
-        _in_few_tasks(messages)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+        _in_lanes(messages)
+        .groupBy("lane")
+        .agg(F.call_function("approx_top_k_accumulate", book, counters).alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("total_rows"))
         .select(F.inline("leaders"), "total_rows")
         .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
         .withColumn("book", F.from_json("item", "desk string, symbol string"))
