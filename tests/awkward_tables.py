@@ -17,7 +17,7 @@ INGESTIONS = [at("2026-07-14 05:29:59.999999"), at("2026-07-14 05:30"), at("2026
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     curated = [_trade(rng, f"T{n}") for n in range(300)]
-    return {
+    tables = {
         "landing_lines": _landing_lines(rng),
         "bronze_trades": [_message(rng) for _ in range(500)],
         "staged_trades": 2 * [_trade(rng, rng.choice(["T1", f"T{rng.randrange(280, 320)}"])) for _ in range(60)],
@@ -29,6 +29,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "job_catalog": _catalog(rng),
         "job_runs": [_run(rng, n) for n in range(400)],
     }
+    due = [(name, date(2026, 6, day)) for name, step in zip(CALENDARS, (7, 1, 2, 29)) for day in range(1, 31, step)]
+    tries = [(run["run_id"], number) for run in tables["job_runs"][:150] for number in (1, 2, 3, 9)]
+    return {
+        **tables,
+        "job_attempts": 2 * [{**_run(rng, 0), "run_id": run_id, "attempt_no": number} for run_id, number in tries],
+        "job_calendars": [{"calendar": name, "due_date": day} for name, day in 2 * due],
+    }
 
 
 def _message(rng) -> dict:
@@ -146,6 +153,9 @@ def _manifest(rng) -> str:
                     '"maxretries": "many"',
                     '"machine": "m1"',
                     '"priority": "High"',
+                    '"Priority": ' + rng.choice(['"lOW"', '"urgent"', "3", "4", "true"]),
+                    '"startTime": ' + rng.choice(['"23:59:59"', '"25:99:00"', "7"]),
+                    '"Machine": false',
                     '"labels": {"name": "no"}',
                 ],
                 3,

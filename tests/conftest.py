@@ -3,9 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import values, write_tables
 from tradelake.operators.ordering import BLOCK_ROWS_SETTING
 from tradelake.plans.lake import Lake
+from tradelake.queries.index import queries_by_name
 from tradelake.session import build_session
+from tradelake.sources.jdbc import staging_database
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -36,6 +41,23 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "trader's lake"))
 
 
+@pytest.fixture
+def database_url(spark):
+    """An in-memory database that lasts for one test."""
+    with staging_database(spark) as url:
+        yield url
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a query by name on the given rows, and returns the sorted values of all or some of its columns."""
+
+    def run(name, *columns, **tables):
+        return values(queries_by_name()[name](spark, write_tables(tmp_path / name, **tables)), *columns)
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for the length of one test."""

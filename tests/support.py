@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with each other and with DuckDB."""
 
+import json
 import math
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -72,6 +73,17 @@ def run(run_id, name="A", status="Succeeded", start="06:00", end="06:10", **fiel
     return {"run_id": run_id, "job_name": name, "status": status, "attempt": 1, **times, **fields}
 
 
+def attempt(run_id, number, status="Failed", start="06:00:00", end="06:00:10", error=None) -> dict:
+    """One try of a run on 1 July 2026."""
+    return {**run(run_id, status=status, start=start, end=end), "attempt_no": number, "error_message": error}
+
+
+def drop(folder: Path, name: str, *lines: dict | str) -> None:
+    """Put a landing file of messages, or of lines as they are, into a folder."""
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("\n".join(x if isinstance(x, str) else json.dumps(x, default=str) for x in lines))
+
+
 def stop(*_):
     """Stands in for a step, to interrupt a job there."""
     raise InterruptedError("stopped")

@@ -1,15 +1,14 @@
 import json
+from datetime import date
 
 import pytest
 
-from tests.support import message, record, run, trade, values, write_tables
+from tests.support import drop, message, record, run, trade, values, write_tables
 from tradelake.cli import main
 from tradelake.plans.lake import Lake
 from tradelake.plans.run_log import run_log
 from tradelake.schemas import STAGED
-from tradelake.sources.jdbc import embedded_database_url
 from tradelake.sources.landing import read_landing
-from tradelake.streaming.ingest import streamed_bronze
 
 
 @pytest.fixture
@@ -27,7 +26,7 @@ def in_lake(command, lake):
     return lambda *words, status=0: command(*words, "--lake", lake.root, status=status)
 
 
-def test_a_generated_feed_reaches_curated_step_by_step(spark, configure, command, in_lake, lake, tmp_path):
+def test_a_generated_feed_reaches_curated_in_steps(spark, configure, command, in_lake, lake, database_url, tmp_path):
     landing, day = tmp_path / "landing", ("--date", "2026-07-01")
     assert "200 trades, 20 amendments and 10 defects" in command("generate", "--count", 200, *day, "--into", landing)
     assert "230 messages" in in_lake("ingest", "--landing", landing)
@@ -36,7 +35,7 @@ def test_a_generated_feed_reaches_curated_step_by_step(spark, configure, command
     assert (lake.quarantine.read().count(), lake.curated.read().where("version = 2").count()) == (10, 20)
     assert "ALDER" in in_lake("summary", *day)
     assert "1 dates" in in_lake("refresh-gold")
-    configure({"spark.tradelake.jdbc.url": embedded_database_url(spark)})
+    configure({"spark.tradelake.jdbc.url": database_url})
     assert "200 trades" in in_lake("stage", "--table", "staged")
 
     copy = ("--lake", tmp_path / "copy")
@@ -45,6 +44,40 @@ def test_a_generated_feed_reaches_curated_step_by_step(spark, configure, command
     assert values(Lake(spark, str(copy[1])).curated.read(), *STAGED.names) == values(lake.curated.read(), *STAGED.names)
 
 
+def test_a_streamed_feed_reaches_curated_like_an_ingested_one(command, in_lake, lake, tmp_path):
+    command("generate", "--count", 200, "--date", "2026-07-01", "--into", tmp_path / "landing")
+    in_lake("stream-ingest", "--landing", tmp_path / "landing")
+    in_lake("transform")
+    in_lake("load")
+    layers = lake.bronze, lake.quarantine, lake.silver, lake.curated
+    assert [layer.read().count() for layer in layers] == [230, 10, 200, 200]
+
+
+def test_replay_recovers_a_streamed_reject_only_if_it_fits_curated(in_lake, lake, tmp_path):
+    drop(tmp_path / "in", "a.json", message("mended", side="b"), message("unfit", side="b", symbol=None))
+    in_lake("stream-curate", "--landing", tmp_path / "in")
+    assert "1 trades recovered" in in_lake("replay")
+    assert values(lake.silver.read(), "trade_id") == ["mended"]
+    assert "unfit" in (listed := in_lake("rejects")) and "mended" not in listed
+
+
+def test_a_merge_from_outside_holds_unfit_rows_back(in_lake, lake, tmp_path):
+    staged = [trade(), trade(None), trade("T2", version=None, symbol="S" * 99)]
+    data = write_tables(tmp_path / "data", staged_trades=staged)
+    assert "2 rows held back" in in_lake("merge", "--staged", f"{data}/staged_trades.parquet")
+    assert values(lake.curated.read(), "trade_id") == ["T1"]
+
+
+def test_enriched_trades_are_restated_once(in_lake, tmp_path):
+    drop(tmp_path / "in", "a.json", message(), message("T2", symbol="BIRCH"))
+    early = write_tables(tmp_path / "early") + "/instruments.parquet"
+    late = write_tables(tmp_path / "late", instruments=[{"symbol": "ALDER", "valid_from": date(2026, 7, 1)}])
+    in_lake("ingest", "--landing", tmp_path / "in")
+    in_lake("transform", "--instruments", early)
+    restated = [in_lake("restate", "--revisions", f"{late}/instruments.parquet") for _ in range(2)]
+    assert [printed.split()[0] for printed in restated] == ["1", "0"]
+
+
 def test_merged_versions_show_in_the_changes_and_in_an_export(spark, in_lake, tmp_path):
     for version, staged in enumerate([[trade(), trade("T2")], [trade(version=2, price=11)], [trade("T3")]], 1):
         data = write_tables(tmp_path / f"data{version}", staged_trades=staged)
@@ -91,7 +124,7 @@ def test_streamed_and_backfilled_trades_share_one_curated_table(in_lake, lake, t
     data = write_tables(tmp_path / "data", bronze_trades=[message()], clearing_records=[record(1)])
     in_lake("backfill", "--messages", f"{data}/bronze_trades.parquet", "--first", "2026-07-01")
 
-    assert values(streamed_bronze(lake), "trade_id") == ["streamed"]
+    assert values(lake.bronze.read(), "trade_id") == ["streamed"]
     assert values(lake.curated.read(), "trade_id", "source_file") == [("T1", None), ("streamed", "a.json")]
     statuses = in_lake("reconcile", "--clearing", f"{data}/clearing_records.parquet", "--price-tolerance", "0.5")
     assert "matched" in statuses and "missing_in_clearing" in statuses and "break" not in statuses

@@ -1,4 +1,5 @@
 import json
+from datetime import date
 
 import pytest
 
@@ -8,7 +9,7 @@ from tradelake.operators.calendars import adherence
 from tradelake.operators.job_graph import start_windows
 from tradelake.plans import job_migration, run_log
 from tradelake.plans.errors import LoadCheckFailed
-from tradelake.sources import folders
+from tradelake.sources import folders, scratch
 from tradelake.sources.text_files import read_documents, write_documents
 
 MORNING = """
@@ -56,7 +57,7 @@ def test_documents_come_back_under_any_name_and_are_replaced_one_by_one(spark, t
 
 
 def test_scripts_become_manifests_that_the_catalog_accepts(spark, lake, scripts, tmp_path):
-    job_migration.migrate_scripts(spark, str(scripts), str(tmp_path / "out"), strict=True)
+    job_migration.migrate_scripts(spark, str(scripts), str(tmp_path / "out"), strict=True, strip_byte_order_mark=True)
     assert manifest(tmp_path / "out", "notes.jil") == []
     assert manifest(tmp_path / "out", "morning.jil") == [
         {"name": "FETCH", "command": "fetch.sh --all", "dependsOn": [], "maxRetries": 5, "priority": "High"},
@@ -125,9 +126,51 @@ def test_calendars_tell_missed_days_from_stray_runs(spark):
 
     # The history runs from Thursday the 2nd to Tuesday the 7th, so Friday to Monday are judged.
     runs = [on(2, "other"), on(3, "daily"), on(4, "DAILY"), on(4, "Daily"), on(7, "other")]
-    catalog = [job("Daily", calendar="weekdays"), job("Close", calendar="month_end"), job("Other", calendar="lunar")]
-    judged = adherence(frame(spark, schemas.JOB_RUNS, runs), frame(spark, schemas.JOB_CATALOG, catalog))
-    assert values(judged) == [("CLOSE", "month_end", 0, 0, 0), ("DAILY", "weekdays", 2, 1, 1)]
+    named = {"Daily": "weekdays", "Close": "month_end", "Other": "Weekdays", "Idle": None}
+    catalog = frame(spark, schemas.JOB_CATALOG, [job(name, calendar=calendar) for name, calendar in named.items()])
+    due = [("weekdays", day) for day in (2, 3, 3, 6, 7)] + [("month_end", 31)]
+    calendars = frame(spark, schemas.JOB_CALENDARS, [{"calendar": c, "due_date": date(2026, 7, day)} for c, day in due])
+    assert values(adherence(frame(spark, schemas.JOB_RUNS, [*runs, on(5, "other")]), catalog, calendars)) == [
+        ("CLOSE", "month_end", True, 0, 0, 0, 0),
+        ("DAILY", "weekdays", True, 2, 2, 1, 1),
+        ("IDLE", None, False, 0, None, None, None),
+        ("OTHER", "Weekdays", False, 1, None, None, None),
+    ]
+
+
+def test_unreadable_manifest_values_take_their_defaults(answer):
+    entries = [
+        {"name": "A", "priority": True, "startTime": 7, "description": False, "maxRetries": "5", "dependsOn": ["X", 1]},
+        {"name": "B", "priority": "urgent", "startTime": "25:99", "calendar": 1},
+        {"name": "C", "priority": "hIGH", "startTime": "23:59:59", "description": " 7", "maxRetries": 0},
+        {"name": "D", "priority": 0, "calendar": "", "dependsOn": ["x"]},
+    ]
+    manifest = {"file_name": "a.json", "file_text": json.dumps([{**entry, "command": "run"} for entry in entries])}
+    shown = "job_name", "priority", "start_time", "description", "calendar", "max_retries", "depends_on"
+    assert answer("job_catalog_load", *shown, job_manifests=[manifest]) == [
+        ("A", "Normal", None, None, None, 3, []),
+        ("B", "Normal", None, None, None, 3, []),
+        ("C", "High", "23:59:59", " 7", None, 0, []),
+        ("D", "Low", None, None, "", 3, ["x"]),
+    ]
+
+
+def test_all_script_queries_read_a_byte_order_mark_alike(answer):
+    script = {"file_name": "a.jil", "file_text": "\ufeffinsert_job: A\ninsert_job: B"}
+    for query in ("job_script_attributes", "job_script_migration"):
+        assert answer(query, "job_no", "job_name", job_scripts=[script]) == [(1, "B")]
+
+
+def test_a_cluster_writes_no_documents_to_a_local_path_unless_it_is_shared(spark, tmp_path, monkeypatch):
+    documents = frame(spark, schemas.TEXT_FILES, [{"file_name": "a.json", "file_text": "[]"}])
+    in_shared_folder = scratch.scratch_path(spark, "documents")
+    monkeypatch.setattr(scratch, "is_single_machine", lambda _: False)
+    with pytest.raises(ValueError, match="its own disk"):
+        write_documents(documents, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    write_documents(documents, in_shared_folder)
+    write_documents(documents, str(tmp_path / "out"), shared_mount=True)
+    assert (tmp_path / "out/a.json").exists()
 
 
 def test_only_jobs_off_the_critical_path_have_slack(spark):

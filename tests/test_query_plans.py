@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, values
-from tradelake.functions.times import on_dates
 from tradelake.operators import graph
 from tradelake.operators.job_graph import dependency_edges
 from tradelake.operators.joins import look_up
@@ -15,8 +14,10 @@ from tradelake.operators.merge import merge_changes
 from tradelake.operators.ordering import BLOCK_ROWS_SETTING, scan, total
 from tradelake.operators.quality import TRADE_RULES, check_rules
 from tradelake.operators.versions import silver_trades
+from tradelake.plans.lake import Lake
 from tradelake.queries import reports
 from tradelake.session import on_all_cores
+from tradelake.sources.keyed_table import KeyedTable
 from tradelake.sources.scratch import materialize
 from tradelake.sources.tables import read_table
 
@@ -61,14 +62,29 @@ def test_the_symbol_lookup_pushes_symbols_and_times_to_the_scan(spark, data_dir,
     assert all(test in pushed for test in ("In(symbol", "GreaterThanOrEqual(trade_date", "LessThan(executed_at"))
 
 
-def test_scattered_dates_reach_the_scan_as_ranges_and_select_exactly(spark, data_dir, plan_of):
+def test_a_day_of_curated_is_pruned_even_where_timestamps_have_no_statistics(spark, lake, data_dir, configure, plan_of):
+    configure({"spark.sql.parquet.outputTimestampType": "INT96"})
+    lake.adopt_curated(read_table(spark, data_dir, "curated_trades"))
     days = [date(1970, 1, 1), date(2026, 6, 29), date(2026, 7, 1)]
-    chosen = read_table(spark, data_dir, "curated_trades").where(on_dates("executed_at", days, max_ranges=2))
-    [pushed] = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan_of(chosen))
-    assert pushed.count("GreaterThanOrEqual(executed_at") == 2
+    chosen = Lake(spark, lake.root, f"{lake.name}_again").curated_on(days)
+    plan = plan_of(chosen)
+    [(folders, pushed)] = re.findall(r"PartitionFilters: \[(.*)\], PushedFilters: \[(.*)\], ReadSchema", plan)
+    assert "month" in folders and "In(trade_date" in pushed
     assert {instant.date() for instant in values(chosen, "executed_at")} == set(days[1:])
 
 
+@pytest.mark.parametrize("wanted", ["id % 100000 = 7", "id BETWEEN 990000 AND 992000 OR id = 5"], ids=["ten", "a run"])
+def test_a_small_batch_reads_little_of_a_large_table(spark, lake, configure, wanted):
+    configure({"parquet.page.row.count.limit": "1000", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(1_000_000).withColumn("key", F.format_string("T%07d", "id"))
+    table, batch = KeyedTable(lake, "state", rows.schema, "key", buckets=4), rows.where(wanted)
+    table.replace(rows)
+    found = table.matching_few(batch)
+    assert sorted(found.collect()) == batch.collect()
+    scan_metrics = found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    assert batch.count() <= scan_metrics.apply("numOutputRows").value() < 50_000
+
+
 def test_rules_are_judged_in_generated_code(spark, data_dir, plan_of):
     plan = plan_of(check_rules(read_table(spark, data_dir, "staged_trades"), TRADE_RULES))
     assert "*(1) Project" in plan

@@ -24,7 +24,7 @@ def test_a_refresh_that_was_interrupted_still_rewrites_exactly_the_affected_days
     gold = reporting.curated_gold(lake)
     lake.adopt_curated(frame(spark, schemas.CURATED, [on(1, "stays"), on(2, "moves")]))
     reporting.refresh_gold(lake)
-    untouched = files_of_first_day()
+    untouched, table = files_of_first_day(), gold.attach()
 
     for staged in ([on(3, "moves", version=2), on(1, "stays", price=99)], [on(4, "new")]):
         lake.staging.replace(frame(spark, schemas.STAGED, staged))
@@ -37,6 +37,11 @@ def test_a_refresh_that_was_interrupted_still_rewrites_exactly_the_affected_days
     assert reporting.refresh_gold(lake) == []
     assert values(gold.read(), "trade_date", "total_notional") == [(date(2026, 7, day), 1000) for day in (1, 3, 4)]
     assert files_of_first_day() == untouched != []
+    for _ in range(2):
+        listed = values(spark.sql(f"SHOW PARTITIONS {table}"), "partition")
+        assert listed == [f"trade_date=2026-07-0{day}" for day in (1, 3, 4)]
+        gold.attach()
+    assert gold.vacated_folders() == [f"{gold.path}/trade_date=2026-07-02"]
 
 
 def test_the_report_is_rebuilt_only_after_a_successful_load(spark, lake):

@@ -4,11 +4,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, frame, message, record, stop, trade, values
+from tests.support import at, drop, frame, message, record, stop, trade, values
 from tradelake import schemas
+from tradelake.plans.trade_load import ingest_bronze
 from tradelake.sources.keyed_table import KeyedTable
 from tradelake.streaming import curate, desk_totals, ingest, open_items, timeouts
-from tradelake.streaming.replay import drain
+from tradelake.streaming.replay import Inbox, drain
 
 
 def test_a_restart_reads_only_new_files(lake, tmp_path):
@@ -18,31 +19,51 @@ def test_a_restart_reads_only_new_files(lake, tmp_path):
         for name in names:
             (tmp_path / "in" / name).write_text(json.dumps({"trade_id": name}))
         drain(ingest.ingest_stream(lake, str(tmp_path / "in"), max_files_per_batch=1))
-        return values(ingest.streamed_bronze(lake), "source_file", "ingested_at")
+        return values(lake.bronze.read(), "source_file", "ingested_at")
 
     first = restart_after("b.json", "c.json")
     assert restart_after() == first
     assert restart_after("a.json")[1:] == first
 
 
+def test_the_stream_and_the_batch_ingest_can_take_turns(lake, tmp_path):
+    landing = str(tmp_path / "in")
+    for count, streamed in enumerate([True, False, True], 1):
+        drop(tmp_path / "in", f"{count}.json", message(str(count)))
+        drain(ingest.ingest_stream(lake, landing)) if streamed else ingest_bronze(lake, landing)
+        assert values(lake.bronze.read(), "trade_id") == list("123"[:count])
+
+
+def test_a_reconciliation_batch_touches_only_the_state_of_its_own_trades(spark, lake):
+    trades, records = Inbox(spark, lake.path("a"), schemas.STAGED), Inbox(spark, lake.path("b"), schemas.CLEARING)
+    open_items.start_from(lake, frame(spark, schemas.CURATED, [trade(f"T{n}") for n in range(5000)]))
+    drain(open_items.reconciliation_stream(lake, trades.stream(), records.stream()))
+    records.deliver(frame(spark, schemas.CLEARING, [record(n, f"T{n}") for n in range(10)]))
+    job = open_items.reconciliation_stream(lake, trades.stream(), records.stream()).trigger(availableNow=True).start()
+    job.awaitTermination()
+    [state] = job.lastProgress.stateOperators
+    assert (job.lastProgress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (10, 10, 5000)
+    assert open_items.open_items(lake).read().count() == 4990
+
+
 def test_a_small_batch_becomes_one_file(lake, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.json").write_text("\n".join(json.dumps({"trade_id": n}) for n in range(100)))
     drain(ingest.ingest_stream(lake, str(tmp_path / "in")))
-    assert (len(ingest.streamed_bronze(lake).inputFiles()), ingest.streamed_bronze(lake).count()) == (1, 100)
+    assert (len(lake.bronze.read().inputFiles()), lake.bronze.read().count()) == (1, 100)
 
 
 def test_curating_does_not_depend_on_batches_and_a_replay_changes_nothing(spark, lake):
     def deliver(batch_id, *messages):
         curate.curate_batch(lake, frame(spark, schemas.BRONZE, messages), batch_id)
-        return values(lake.curated.read()), values(curate.stream_quarantine(lake).read())
+        return values(lake.curated.read()), values(lake.quarantine.read())
 
     lake.adopt_curated(frame(spark, schemas.CURATED, [trade("stored")]))
     deliver(0, message("stored", price="99"), message("T1", price="30", source_file="b.json"))
     late = [message("T1", price="20"), message("T1", version="2", desk="D" * 49), message("T2", side="HOLD")]
     assert deliver(1, *late) == deliver(1, *late)
     assert values(lake.curated.read(), "trade_id", "price") == [("T1", 20), ("stored", 10)]
-    assert values(curate.stream_quarantine(lake).read(), "reasons") == [["bad_side"], ["desk_too_long"]]
+    assert values(lake.quarantine.read(), "reasons") == [["bad_side"], ["desk_too_long"]]
 
 
 def test_totals_take_back_an_amended_trade_once_despite_a_stop_and_a_replay(spark, lake, monkeypatch):
@@ -50,7 +71,7 @@ def test_totals_take_back_an_amended_trade_once_despite_a_stop_and_a_replay(spar
     amendment = message(version="2", side="SELL", desk=None, executed_at="2026-06-01T10:00:00Z")
     batch = frame(spark, schemas.RAW_FEED, [amendment])
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(KeyedTable, "difference", stop)
+        patched.setattr(KeyedTable, "written", stop)
         desk_totals.total_batch(lake, batch)
     for _ in range(2):
         desk_totals.total_batch(lake, batch)
@@ -59,10 +80,12 @@ def test_totals_take_back_an_amended_trade_once_despite_a_stop_and_a_replay(spar
 
 def test_items_close_and_reopen_as_either_side_changes(spark, lake):
     def arrive(trades=(), records=()):
-        batch = open_items.arrivals(frame(spark, schemas.STAGED, trades), frame(spark, schemas.CLEARING, records))
-        open_items.reconcile_batch(lake, batch)
+        for inbox, rows in zip(inboxes, (trades, records)):
+            inbox.deliver(frame(spark, inbox.schema, rows))
+        drain(open_items.reconciliation_stream(lake, *(inbox.stream() for inbox in inboxes)))
         return values(open_items.open_items(lake).read())
 
+    inboxes = Inbox(spark, lake.path("trades"), schemas.STAGED), Inbox(spark, lake.path("records"), schemas.CLEARING)
     open_items.start_from(lake, frame(spark, schemas.CURATED, [trade()]))
     assert arrive(trades=[trade(price=50)], records=[record(1), record(2, None)]) == []
     assert arrive(trades=[trade(version=2, price=11)]) == [("T1", "break", 2, 1)]

@@ -1,19 +1,19 @@
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tests.support import at, frame, message, stop, trade, values
+from tests.support import at, drop, frame, message, stop, trade, values
 from tradelake import schemas
 from tradelake.operators.constraints import CURATED_TRADES
 from tradelake.operators.merge import merge_versions
 from tradelake.operators.versions import silver_trades
-from tradelake.plans import daily_chain, end_of_day, quarantine, trade_load
+from tradelake.plans import daily_chain, end_of_day, intake, quarantine, trade_load
 from tradelake.plans.backfill import backfill_curated, held_back_by_load
 from tradelake.plans.errors import LoadCheckFailed
 from tradelake.queries import loads
 from tradelake.sources.catalog import PartitionedTable, Table
-from tradelake.sources.jdbc import JdbcTable, embedded_database_url
+from tradelake.sources.jdbc import JdbcTable
 from tradelake.sources.tables import read_table
 from tradelake.sources.text_files import write_lines
 
@@ -94,10 +94,47 @@ def test_a_rerun_batch_replaces_only_itself_even_with_nothing(spark, lake):
     assert values(lake.quarantine.read(), "trade_id") == ["T1", "T1"]
 
 
-def test_rejects_that_go_missing_fail_the_load(spark, lake, monkeypatch):
-    monkeypatch.setattr(PartitionedTable, "replace_partitions", lambda *_: None)
+@pytest.mark.parametrize("load", [quarantine.replace_batches, quarantine.add_rejects])
+def test_rejects_that_go_missing_fail_the_load(spark, lake, monkeypatch, load):
+    for write in ("replace_partitions", "append"):
+        monkeypatch.setattr(PartitionedTable, write, lambda *_: None)
     with pytest.raises(LoadCheckFailed, match="do not add up to 2"):
-        quarantine.replace_batches(lake, frame(spark, schemas.RAW_FEED, [message(), message(price="0")]))
+        load(lake, frame(spark, schemas.RAW_FEED, [message(), message(price="0")]))
+
+
+def test_a_new_file_under_an_old_name_keeps_its_rejects_and_no_rerun_adds_any(spark, lake, tmp_path):
+    def load(folder):
+        rows = trade_load.ingest_bronze(lake, str(tmp_path / folder))
+        return rows, trade_load.transform_silver(lake), lake.quarantine.read().count()
+
+    drop(tmp_path, "2026-07-01/trades.json", message("T1"), {"TradeId": 0})
+    drop(tmp_path, "2026-07-02/trades.json", message("T2"), *({"TradeId": n} for n in range(5)))
+    assert [load(day) for day in ("2026-07-01", "2026-07-02", "2026-07-02")] == [(2, 1, 1), (6, 1, 6), (6, 1, 6)]
+    same_day = lake.bronze.read().where("trade_id = 'T2'").replace("BUY", "HOLD")
+    quarantine.replace_batches(lake, same_day)
+    assert values(lake.quarantine.read(), "origin") == ["backfill"] + ["batch"] * 6
+
+
+@pytest.mark.parametrize("ids", [["T1", None], ["T1", "T1"]])
+def test_curated_cannot_start_without_a_key(spark, lake, ids):
+    with pytest.raises(LoadCheckFailed, match="trade_id is no key"):
+        lake.adopt_curated(frame(spark, schemas.CURATED, map(trade, ids)))
+    assert lake.curated.version() == 0
+
+
+def test_an_intake_stores_what_it_holds_back_once(spark, lake):
+    offered = frame(spark, schemas.STAGED, [trade(), trade(version=2, desk="D" * 49)])
+    outcomes = [values(intake.take_in(lake, offered, "partner"), "outcome") for _ in range(2)]
+    assert outcomes == [["inserted"], ["stale"]] and lake.staging.read().isEmpty()
+    assert values(intake.refused_versions(lake).read(), "version", "reasons") == [(2, ["desk_too_long"])]
+
+
+def test_a_database_is_read_evenly_despite_a_stray_time(spark, database_url):
+    staging = JdbcTable(spark, database_url, "staged", CURATED_TRADES, connections=4)
+    times = [at("1970-01-01"), *(NOON + timedelta(minutes=n) for n in range(99))]
+    staging.create_if_absent()
+    staging.replace(frame(spark, schemas.STAGED, [trade(executed_at=time) for time in times]))
+    assert staging.read("executed_at").rdd.glom().map(len).collect() == pytest.approx([25] * 4, abs=1)
 
 
 def test_replay_recovers_what_it_can_and_keeps_the_rest(spark, lake):
@@ -108,7 +145,10 @@ def test_replay_recovers_what_it_can_and_keeps_the_rest(spark, lake):
     assert values(quarantine.replay(lake), "trade_id", "change") == [("T1", "update"), ("T2", "insert")]
     assert quarantine.replay(lake).isEmpty()
     assert values(lake.silver.read(), "trade_id", "side", "notional") == [("T1", "SELL", 1050), ("T2", "BUY", 10500)]
-    assert values(lake.quarantine.read(), "trade_id") == ["T3"]
+    assert values(quarantine.open_rejects(lake), "trade_id") == ["T3"]
+    trade_load.transform_silver(lake)
+    assert values(quarantine.open_rejects(lake), "trade_id") == ["T3"]
+    assert values(quarantine.replay(lake), "trade_id") == ["T1", "T2"]
 
 
 def test_a_backfill_equals_its_days_in_turn_and_can_be_repeated(spark, lake):
@@ -128,10 +168,10 @@ def test_a_backfill_equals_its_days_in_turn_and_can_be_repeated(spark, lake):
         assert values(lake.quarantine.read(), "batch_date") == [date(2026, 7, 4)]
 
 
-def test_database_staging_is_replaced_and_keeps_its_definition(spark, lake, configure, monkeypatch):
+def test_database_staging_is_replaced_and_keeps_its_definition(spark, lake, configure, database_url, monkeypatch):
     # These credentials are made up for the test.
     configure({"spark.tradelake.jdbc.user": "loader", "spark.tradelake.jdbc.password": "made-up"})
-    staging = JdbcTable.configured(spark, "staged", CURATED_TRADES, embedded_database_url(spark))
+    staging = JdbcTable.configured(spark, "staged", CURATED_TRADES, database_url)
     assert staging.properties["user"] == "loader" and "made-up" not in repr(staging)
 
     wide = "\U0001d538" * 24
@@ -151,7 +191,7 @@ def test_database_staging_is_replaced_and_keeps_its_definition(spark, lake, conf
     monkeypatch.setattr(JdbcTable, "replace", replace_with_retry)
     trade_load.load_database_staging(lake, staging)
 
-    stored = values(staging.read("executed_at", like=lake.silver.read()), "symbol", "desk", "notional", "executed_at")
+    stored = values(staging.read("executed_at"), "symbol", "desk", "notional", "executed_at")
     assert stored == [(wide, None, Decimal("0.000001"), at("2026-03-08 02:30:00.999"))]
     assert values(lake.held_back.read(), "trade_id", "reasons") == [("T2", ["symbol_too_long"])]
     with pytest.raises(Exception, match="cannot accept a NULL"):

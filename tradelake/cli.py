@@ -1,5 +1,6 @@
 """The command line: one command per job. Spark settings come from ``spark-submit`` as usual."""
 
+import hashlib
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,9 +16,10 @@ from tradelake.operators.job_runs import newest_first
 from tradelake.operators.reconciliation import Tolerances
 from tradelake.operators.rollups import day_summary
 from tradelake.operators.sample_feed import FeedSpec
-from tradelake.plans import daily_chain, end_of_day, job_migration, quarantine, reporting, trade_load
+from tradelake.plans import daily_chain, end_of_day, enrichment, job_migration, quarantine, reporting, trade_load
 from tradelake.plans.backfill import backfill_curated
 from tradelake.plans.errors import LoadCheckFailed
+from tradelake.plans.intake import stage_versions
 from tradelake.plans.lake import Lake
 from tradelake.plans.run_log import persist_runs, run_log
 from tradelake.plans.sample_feed import starter_market, write_sample_feed
@@ -44,7 +46,9 @@ _OPTIONS = {
     "--messages": {"required": True, "help": "Parquet table of raw messages with their ingestion times"},
     "--runs": {"required": True, "help": "Parquet table of job runs"},
     "--table": {"required": True, "help": "staging table in the database of spark.tradelake.jdbc.url"},
-    "--staged": {"help": "Parquet table of trade versions to add to staging first"},
+    "--staged": {"help": "Parquet table of trade versions to stage first; unfit rows are held back"},
+    "--instruments": {"help": "Parquet table of instrument revisions, to store enriched trades too"},
+    "--revisions": {"required": True, "help": "Parquet table of all instrument revisions known now"},
     "--since": {"type": int, "required": True, "help": "the last version of curated already seen"},
     "--desk": {"help": "exact name of the desk (default: the trades without one)"},
     "--date": {**_DATE, "help": "UTC trade date (default: today)"},
@@ -59,6 +63,8 @@ _OPTIONS = {
     "--manifests": {"required": True, "help": "folder of JSON job manifests"},
     "--strict": {"action": "store_true", "help": "fail on any problem, writing nothing"},
     "--allow-outside-prerequisites": {"action": "store_true"},
+    "--strip-byte-order-mark": {"action": "store_true", "help": "drop such a mark from the start of each file"},
+    "--shared-mount": {"action": "store_true", "help": "the local output folder is mounted on every executor"},
     "--into": {"required": True, "help": "folder to write to"},
     "--count": {"type": int, "default": 500},
     "--amend-rate": {"type": float, "default": FeedSpec.amend_rate},
@@ -71,6 +77,7 @@ _OPTIONS = {
     "query": {"choices": sorted(queries_by_name()), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 _LAKE = ("--lake", "--namespace")
+_FILES = ("--strip-byte-order-mark", "--shared-mount")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -110,10 +117,18 @@ def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
     return f"{trade_load.ingest_bronze(_lake(spark, args), args.landing, infer=args.infer)} messages in bronze"
 
 
-@_command("transform", *_LAKE)
+@_command("transform", *_LAKE, "--instruments")
 def _transform(spark: SparkSession, args: Namespace) -> Outcome:
     """Quarantine bad messages and replace silver."""
-    return f"{trade_load.transform_silver(_lake(spark, args))} trades in silver"
+    instruments = spark.read.schema(schemas.INSTRUMENTS).parquet(args.instruments) if args.instruments else None
+    return f"{trade_load.transform_silver(_lake(spark, args), instruments=instruments)} trades in silver"
+
+
+@_command("restate", *_LAKE, "--revisions")
+def _restate(spark: SparkSession, args: Namespace) -> Outcome:
+    """Apply instrument revisions that arrived late to the enriched trades."""
+    instruments = spark.read.schema(schemas.INSTRUMENTS).parquet(args.revisions)
+    return f"{enrichment.restate(_lake(spark, args), instruments).count()} trades restated"
 
 
 @_command("load", *_LAKE)
@@ -140,10 +155,12 @@ def _stage(spark: SparkSession, args: Namespace) -> Outcome:
 @_command("merge", *_LAKE, "--staged")
 def _merge(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge staging into curated, then empty it."""
-    lake = _lake(spark, args)
+    lake, held_back = _lake(spark, args), ""
     if args.staged:
-        lake.staging.append(spark.read.schema(schemas.STAGED).parquet(args.staged))
-    return _merged(lake, trade_load.merge_staging(lake))
+        batch = hashlib.sha256(args.staged.encode()).hexdigest()[:16]
+        checked = stage_versions(lake, spark.read.schema(schemas.STAGED).parquet(args.staged), batch)
+        held_back = f"; {checked.where('size(reasons) > 0').count()} rows held back as batch {batch}"
+    return _merged(lake, trade_load.merge_staging(lake)) + held_back
 
 
 @_command("merge-database", *_LAKE, "--table")
@@ -179,6 +196,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> Outcome:
     backfill_curated(_lake(spark, args), spark.read.parquet(args.messages), args.first, args.last)
 
 
+@_command("rejects", *_LAKE, "--out")
+def _rejects(spark: SparkSession, args: Namespace) -> Outcome:
+    """List the quarantined messages of all jobs that are not recovered."""
+    return quarantine.open_rejects(_lake(spark, args))
+
+
 @_command("replay", *_LAKE)
 def _replay(spark: SparkSession, args: Namespace) -> Outcome:
     """Repair quarantined messages and merge them into silver."""
@@ -197,7 +220,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> Outcome:
 @_command("summary", *_LAKE, "--date", "--out")
 def _summary(spark: SparkSession, args: Namespace) -> Outcome:
     """Summarize one day of curated trades."""
-    return day_summary(_lake(spark, args).curated.read(), _day(args)).orderBy("sort_order")
+    return day_summary(_lake(spark, args).curated_on([_day(args)]), _day(args)).orderBy("sort_order")
 
 
 @_command("desk-report", *_LAKE, "--desk", "--out")
@@ -222,7 +245,7 @@ def _refresh_report(spark: SparkSession, args: Namespace) -> Outcome:
 
 @_command("stream-ingest", *_LAKE, "--landing", "--files-per-batch", "--follow")
 def _stream_ingest(spark: SparkSession, args: Namespace) -> Outcome:
-    """Append new landing files to the streamed bronze."""
+    """Append new landing files to bronze."""
     _run_stream(ingest_stream(_lake(spark, args), args.landing, args.files_per_batch), args.follow)
 
 
@@ -239,17 +262,18 @@ def _run_stream(job, follow: bool) -> None:
         drain(job)
 
 
-@_command("migrate-jobs", "--scripts", "--into", "--strict", "--allow-outside-prerequisites")
+@_command("migrate-jobs", "--scripts", "--into", "--strict", "--allow-outside-prerequisites", *_FILES)
 def _migrate_jobs(spark: SparkSession, args: Namespace) -> Outcome:
     """Convert legacy scheduler scripts to JSON manifests."""
-    jobs = job_migration.migrate_scripts(spark, args.scripts, args.into, args.strict, args.allow_outside_prerequisites)
+    options = args.strict, args.allow_outside_prerequisites, args.strip_byte_order_mark, args.shared_mount
+    jobs = job_migration.migrate_scripts(spark, args.scripts, args.into, *options)
     return f"{jobs.count()} jobs converted"
 
 
-@_command("register-jobs", *_LAKE, "--manifests")
+@_command("register-jobs", *_LAKE, "--manifests", "--strip-byte-order-mark")
 def _register_jobs(spark: SparkSession, args: Namespace) -> Outcome:
     """Register JSON manifests in the job catalog."""
-    job_migration.register_manifests(_lake(spark, args), args.manifests)
+    job_migration.register_manifests(_lake(spark, args), args.manifests, args.strip_byte_order_mark)
 
 
 @_command("find-job", *_LAKE, "job")

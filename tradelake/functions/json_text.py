@@ -115,9 +115,10 @@ def scalar_text(value: Column) -> Column:
 
 
 def text_list(value: Column) -> Column:
-    """A member's array as the ``scalar_text`` of its elements; null if it is no array."""
+    """A member's array of strings and nulls; null if it is anything else."""
     elements = F.from_json(F.when(value.startswith("["), value), ArrayType(StringType()))
-    return F.transform(elements, scalar_text)
+    only_text = F.forall(elements, lambda element: value_type(element).isin("string", "null"))
+    return F.when(only_text, F.transform(elements, scalar_text))
 
 
 def _with_value(value: Column, use) -> Column:

@@ -1,11 +1,6 @@
 """The UTC calendar, computed from epoch offsets so that the session's time zone cannot move a trade."""
 
-from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
-from functools import reduce
-from heapq import nlargest
-from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,21 +83,6 @@ def within_dates(instant: str, first: date | None, last: date | None) -> Column:
     return inside
 
 
-def on_dates(instant: str, dates: Iterable[date], max_ranges: int = 16) -> Column:
-    """Whether a timestamp column lies on one of these UTC dates.
-
-    The exact test cannot reach the scan. So it stands behind a few plain ranges that can, and which leave out
-    the widest gaps between the dates.
-    """
-    days = sorted(set(dates))
-    if not days:
-        return F.lit(False)
-    gaps = sorted(nlargest(max_ranges - 1, pairwise(days), key=lambda gap: gap[1] - gap[0]))
-    firsts, lasts = [days[0], *(after for _, after in gaps)], [*(before for before, _ in gaps), days[-1]]
-    in_a_range = reduce(or_, (within_dates(instant, first, last) for first, last in zip(firsts, lasts)))
-    return in_a_range & utc_date(instant).isin(days)
-
-
 def utc_now() -> datetime:
     """The current time in whole milliseconds, the precision of the curated table."""
     now = datetime.now(UTC)

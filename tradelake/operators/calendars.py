@@ -3,44 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.labels import Rules, holds, labels_where
 from tradelake.functions.times import utc_date
 from tradelake.operators.job_runs import by_upper_name
+from tradelake.operators.joins import look_up
 
-# The calendars that jobs name, each as a condition on the UTC date ``day``. Holidays are the caller's to add.
-CALENDARS = {
-    "every_day": "day IS NOT NULL",
-    "weekdays": "weekday(day) < 5",
-    "business_days": "weekday(day) < 5",
-    "fridays": "weekday(day) = 4",
-    "month_end": "day = last_day(day)",
-}
 
+def adherence(runs: DataFrame, catalog: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Per registered job: its ``due_days``, the ``missed_days`` among them, and ``off_calendar_days``.
 
-def adherence(runs: DataFrame, catalog: DataFrame, calendars: Rules = CALENDARS) -> DataFrame:
-    """Per job on one of the calendars: its ``due_days``, the ``missed_days`` among them, and ``off_calendar_days``.
-
-    A run counts for the day on which it started or, if it was blocked, ended. The first and the last day of the
-    history are not judged, since it may cover only part of them.
+    The three are null, and ``calendar_known`` is false, if ``calendars`` has no ``due_date`` under the exact name of
+    the job's calendar. ``run_days`` is given for every job. A run counts for the day on which it started or, if it was
+    blocked, ended. The first and the last day of the history are not judged, since it may cover only part of them.
     """
-    run_days = by_upper_name(runs).select("job_name", utc_date(F.coalesce("started_at", "completed_at")).alias("day"))
-    first, last = (F.lit(day).cast("date") for day in run_days.agg(F.min("day"), F.max("day")).first())
+    ran = by_upper_name(runs).select("job_name", utc_date(F.coalesce("started_at", "completed_at")).alias("day"))
+    first, last = (F.lit(day).cast("date") for day in ran.agg(F.min("day"), F.max("day")).first())
     is_judged = (F.col("day") > first) & (F.col("day") < last)
-    calendars_due = labels_where({name: holds(rule) for name, rule in calendars.items()})
+    due = calendars.select("calendar", F.col("due_date").alias("day"), F.lit(True).alias("due")).dropna().distinct()
 
-    days = runs.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("day")).where(is_judged)
-    due = days.select(F.explode(calendars_due).alias("calendar")).groupBy("calendar").count()
-    was_due = F.array_contains(calendars_due, F.col("calendar"))
-    kept = (
-        by_upper_name(catalog.where(F.col("calendar").isin(*calendars)))
-        .join(run_days.where(is_judged).distinct(), "job_name", "left")
-        .groupBy("job_name", "calendar")
-        .agg(F.count_if(was_due).alias("kept_days"), F.count("day").alias("run_days"))
-    )
-    return kept.join(due, "calendar", "left").select(
+    job_days = by_upper_name(catalog).join(ran.where(is_judged).distinct(), "job_name", "left")
+    kept = look_up(job_days, due, ["calendar", "day"]).groupBy("job_name", "calendar")
+    kept = kept.agg(F.count("due").alias("kept_days"), F.count("day").alias("run_days"))
+    known = F.col("due_days").isNotNull()
+    return look_up(kept, due.groupBy("calendar").agg(F.count_if(is_judged).alias("due_days")), ["calendar"]).select(
         "job_name",
         "calendar",
-        F.zeroifnull("count").alias("due_days"),
-        (F.zeroifnull("count") - F.col("kept_days")).alias("missed_days"),
-        (F.col("run_days") - F.col("kept_days")).alias("off_calendar_days"),
+        known.alias("calendar_known"),
+        "run_days",
+        "due_days",
+        (F.col("due_days") - F.col("kept_days")).alias("missed_days"),
+        F.when(known, F.col("run_days") - F.col("kept_days")).alias("off_calendar_days"),
     )

@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.functions.casts import to_truncated_int
 from tradelake.functions.json_text import object_members, value_type
 from tradelake.functions.labels import holds, is_higher
 from tradelake.functions.times import utc_date
-from tradelake.operators.ordering import least_per_key
+from tradelake.operators.ordering import least_per_key, lowest, scan
 from tradelake.operators.quality import TRADE_RULES, is_valid, type_trades
 from tradelake.schemas import TRADE_FIELDS
+from tradelake.sources.scratch import materialize
 
 _PARSED_FIELDS = ("version", "quantity", "price", "executed_at")
+# The ids that gateways number through: a day and a number within it.
+_NUMBERED_ID = r"\AT([0-9]{8})-([0-9]{1,18})\z"
 
 
 def schema_profile(lines: DataFrame) -> DataFrame:
@@ -128,3 +132,28 @@ def sliding_reject_rates(
     return periods.select(
         F.col("window.start").alias("period_start"), "row_count", "rejected_count", "reject_rate", alert.alias("alert")
     )
+
+
+def recovery_ledger(quarantined: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per origin and trade id in quarantine: its rejects, those recovered, and the trade as curated has it."""
+    rejects = quarantined.groupBy("origin", "trade_id").agg(
+        F.count("*").alias("rejected_count"),
+        F.count_if("recovered").alias("recovered_count"),
+        F.max(F.when(F.col("recovered"), to_truncated_int(F.col("version")))).alias("recovered_version"),
+    )
+    stored = curated.selectExpr("trade_id", "version AS curated_version", "notional AS curated_notional")
+    return rejects.join(stored, "trade_id", "left").select(*rejects.columns, "curated_version", "curated_notional")
+
+
+def sequence_gaps(messages: DataFrame) -> DataFrame:
+    """The runs of numbers that are missing among each day's ids, and when a higher number first came in."""
+    id_day, number = (F.regexp_extract("trade_id", _NUMBERED_ID, group) for group in (1, 2))
+    present = materialize(
+        messages.where(F.col("trade_id").rlike(_NUMBERED_ID))
+        .groupBy(id_day.alias("id_day"), number.try_cast("long").alias("number"))
+        .agg(F.min("ingested_at").alias("first_seen"))
+    )
+    above = {"next": lowest(F.col("number")), "overtaken_at": lowest(F.col("first_seen"))}
+    gaps = scan(present, ["id_day"], ["number"], after=above).where("next > number + 1")
+    ends = "number + 1 AS first_missing", "next - 1 AS last_missing", "next - number - 1 AS missing_count"
+    return gaps.selectExpr("id_day", *ends, "overtaken_at")

@@ -18,14 +18,13 @@ def with_current_instrument(trades: DataFrame, instruments: DataFrame) -> DataFr
 
 
 def with_instrument_as_of(daily: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add the attributes in force on each row's ``trade_date``, and ``instrument_known``.
+    """Add the attributes in force on each row's ``trade_date``, since ``instrument_from``, and ``instrument_known``.
 
     This as-of join sorts rows and revisions into one timeline per symbol instead of pairing each row with
     every revision. Pass daily totals, not trades, so that the calendar bounds the length of a timeline.
     """
-    revisions = instruments.select(
-        "symbol", F.col("valid_from").alias("trade_date"), F.struct(*ATTRIBUTES).alias("_revision")
-    ).distinct()
+    revision = F.struct(F.col("valid_from").alias("instrument_from"), *ATTRIBUTES).alias("_revision")
+    revisions = instruments.select("symbol", F.col("valid_from").alias("trade_date"), revision).distinct()
     is_row = F.col("_revision").isNull()
     timeline = Window.partitionBy("symbol").orderBy("trade_date", is_row)
     return (

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.functions.casts import to_strict_int
+from tradelake.functions.casts import to_seconds_of_day, to_strict_int
 from tradelake.functions.columns import computed_once, last_named
-from tradelake.functions.json_text import array_of_objects, scalar_text, text_list
+from tradelake.functions.json_text import array_of_objects, scalar_text, text_list, value_type
+from tradelake.operators.job_graph import PRIORITIES
 from tradelake.operators.joins import look_up
 from tradelake.operators.ordering import least_per_key
 from tradelake.session import shuffle_partitions
@@ -69,12 +70,23 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
 
 
 def _field(column: str) -> Column:
-    """A catalog column from an entry's ``keys`` and ``values``, or its default."""
+    """A catalog column from an entry's ``keys`` and ``values``; its default if the value is absent or unreadable."""
     value = last_named(JSON_KEYS[column].lower(), F.col("keys"), F.col("values"))
+    if column in ("job_name", "command"):
+        return scalar_text(value)
     if column == "depends_on":
         return F.coalesce(text_list(value), F.array())
-    text = scalar_text(value)
-    return F.coalesce(to_strict_int(text) if column == "max_retries" else text, F.lit(DEFAULTS.get(column)))
+    text, number = (F.when(value_type(value) == kind, scalar_text(value)) for kind in ("string", "number"))
+    if column == "max_retries":
+        readable = to_strict_int(number)
+    elif column == "start_time":
+        readable = F.when(to_seconds_of_day(text).isNotNull(), text)
+    elif column == "priority":
+        named = F.array_position(F.lit([name.lower() for name in PRIORITIES]), F.lower(text)).cast("int") - 1
+        readable = F.get(F.lit(list(PRIORITIES)), F.coalesce(named, to_strict_int(number)))
+    else:
+        readable = text
+    return F.coalesce(readable, F.lit(DEFAULTS.get(column)))
 
 
 def as_registered(catalog: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The lengths of the beginnings by which keys are gathered into ranges. The last stands for the whole key.
+_PREFIX_LENGTHS = [0, 2, 4, 6, 8, 10, 12, 14, 16, 18, 20, 24, 32, 2**31 - 1]
+
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has one row per key, or a few. Null is a key like any other.
@@ -21,3 +26,18 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 def packed(rows: DataFrame, key: str, name: str, *columns: str) -> DataFrame:
     """``key`` and a struct ``name`` of ``columns``. After an outer join a null struct means "no row"."""
     return rows.select(key, F.struct(*columns).alias(name))
+
+
+def covering_ranges(rows: DataFrame, key: str, max_ranges: int = 48) -> Column:
+    """A test that every text ``key`` of ``rows`` passes, made of about ``max_ranges`` plain ranges at most.
+
+    Unlike a join, it can reach a scan. Keys that begin alike share a range, by the longest beginning that leaves
+    few enough, so a handful of keys get a range each and a day's run of ids is one.
+    """
+    keys, value = rows.select(key).dropna(), F.col(key)
+    by_length = keys.withColumn("_length", F.explode(F.lit(_PREFIX_LENGTHS))).groupBy("_length")
+    variety = by_length.agg(F.approx_count_distinct(F.left(value, F.col("_length")), 0.1)).collect()
+    length = max((length for length, count in variety if count <= max_ranges), default=0)
+    ends = keys.groupBy(F.left(value, F.lit(length))).agg(F.min(key), F.max(key)).collect()
+    tests = [value == low if low == high else value.between(low, high) for _, low, high in ends]
+    return reduce(or_, tests, F.lit(False))

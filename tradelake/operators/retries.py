@@ -6,7 +6,9 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.operators.job_runs import FAILED, by_upper_name
+from tradelake.functions.times import MICROS_PER_SECOND, micros_between, seconds_between
+from tradelake.operators.job_runs import FAILED, SUCCEEDED, by_upper_name
+from tradelake.operators.joins import look_up
 
 
 @dataclass(frozen=True)
@@ -17,6 +19,10 @@ class Backoff:
     cap_seconds: float = 300
     jitter: float = 0.25
 
+    def wait_after(self, attempt_no: Column) -> Column:
+        """The seconds from the end of a failed try to the next, without jitter."""
+        return F.least(self.base_seconds * F.pow(2.0, attempt_no - 1.0), F.lit(float(self.cap_seconds)))
+
     def least_wait(self, retries: Column) -> Column:
         """The seconds spent waiting for that many retries, without jitter."""
         waits = F.greatest(retries, F.lit(0))
@@ -50,3 +56,50 @@ def retry_audit(runs: DataFrame, catalog: DataFrame, backoff: Backoff = Backoff(
         )
         .withColumn("worst_wait_seconds", backoff.least_wait(allowed) * (1 + backoff.jitter))
     )
+
+
+def failure_causes(attempts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Failed tries by ``cause``: the first line of their message, in lower case and with ``#`` for every number."""
+    first_line = F.regexp_extract("error_message", r"\A[^\r\n]*", 0)
+    lost = F.greatest(micros_between("started_at", "completed_at"), F.lit(0)).cast("decimal(28,0)")
+    return (
+        _failures(attempts, runs)
+        .groupBy(F.trim(F.regexp_replace(F.lower(first_line), "[0-9]+", "#")).alias("cause"))
+        .agg(
+            F.count("*").alias("failure_count"),
+            F.count_distinct("run_id").alias("run_count"),
+            F.count_distinct("job_name").alias("job_count"),
+            F.count("next").alias("retried_count"),
+            F.count_if(F.col("next.status") == SUCCEEDED).alias("cured_count"),
+            (F.sum(lost).cast("double") / MICROS_PER_SECOND).alias("lost_seconds"),
+            F.min("started_at").alias("first_seen_at"),
+            F.max("started_at").alias("last_seen_at"),
+        )
+    )
+
+
+def retry_waits(attempts: DataFrame, runs: DataFrame, backoff: Backoff = Backoff()) -> DataFrame:
+    """Per job: the waits between its failed tries and their retries, against what the backoff allows."""
+    wait, least = seconds_between("completed_at", "next.started_at"), backoff.wait_after(F.col("attempt_no"))
+    excess = wait - least * (1 + backoff.jitter)
+    return (
+        _failures(attempts, runs)
+        .where(wait.isNotNull())
+        .groupBy("job_name")
+        .agg(
+            F.count("*").alias("wait_count"),
+            F.count_if(wait < least).alias("early_count"),
+            F.count_if(excess > 0).alias("late_count"),
+            F.min(wait).alias("shortest_seconds"),
+            F.greatest(F.max(excess), F.lit(0.0)).alias("worst_excess_seconds"),
+        )
+    )
+
+
+def _failures(attempts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each failed try once, with its run's ``job_name`` and the ``next`` try, where those are on record."""
+    same_try = ["run_id", "attempt_no"]
+    previous_no = F.try_subtract("attempt_no", F.lit(1)).alias("attempt_no")
+    following = attempts.select("run_id", previous_no, F.struct("status", "started_at").alias("next")).distinct()
+    failures = attempts.where(F.col("status") == FAILED).distinct().join(following, same_try, "left")
+    return look_up(failures, by_upper_name(runs).select("run_id", "job_name"), ["run_id"])

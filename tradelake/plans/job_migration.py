@@ -8,27 +8,35 @@ from tradelake.plans.errors import LoadCheckFailed
 from tradelake.plans.lake import Lake
 from tradelake.session import side_by_side
 from tradelake.sources.keyed_table import KeyedTable
-from tradelake.sources.scratch import materialize
+from tradelake.sources.scratch import materialize, require_shared
 from tradelake.sources.text_files import read_documents, write_documents
 
 
 def migrate_scripts(
-    spark: SparkSession, scripts: str, output: str, strict: bool = False, allow_outside_prerequisites: bool = False
+    spark: SparkSession,
+    scripts: str,
+    output: str,
+    strict: bool = False,
+    allow_outside_prerequisites: bool = False,
+    strip_byte_order_mark: bool = False,
+    shared_mount: bool = False,
 ) -> DataFrame:
     """Convert a folder of scripts, and return the job definitions.
 
     One manifest per script goes to ``<output>/manifests``, and what validation finds across all files to
     ``<output>/problems``. In ``strict`` mode any problem raises ``LoadCheckFailed`` and nothing is written.
+    A byte order mark is part of a script's first line, as in every other job on scripts, unless it is stripped.
     """
+    require_shared(spark, output, shared_mount)
     # Many small files are opened once; every later step reads the compact copy.
-    documents = materialize(read_documents(spark, scripts))
+    documents = materialize(read_documents(spark, scripts, strip_byte_order_mark))
     defined = materialize(job_scripts.definitions(job_scripts.split_jobs(documents)))
     problems = job_scripts.problems(defined, allow_outside_prerequisites)
     if strict and not problems.isEmpty():
         raise LoadCheckFailed(f"the scripts have {problems.count()} problems, such as {problems.first().asDict()}")
 
     problems.write.mode("overwrite").parquet(f"{output}/problems")
-    write_documents(job_manifests.to_manifests(defined, documents), f"{output}/manifests")
+    write_documents(job_manifests.to_manifests(defined, documents), f"{output}/manifests", shared_mount)
     return defined
 
 
@@ -42,12 +50,12 @@ def adopt_catalog(lake: Lake, catalog: DataFrame) -> None:
     catalog_table(lake).replace(job_manifests.as_registered(catalog))
 
 
-def register_manifests(lake: Lake, manifests: str) -> None:
+def register_manifests(lake: Lake, manifests: str, strip_byte_order_mark: bool = False) -> None:
     """Register the jobs in a folder of manifests. The first definition of a name wins.
 
     What is refused goes to the tables ``rejected_job_files``, ``rejected_job_entries`` and ``job_name_conflicts``.
     """
-    entries = materialize(job_manifests.manifest_entries(read_documents(lake.spark, manifests)))
+    entries = materialize(job_manifests.manifest_entries(read_documents(lake.spark, manifests, strip_byte_order_mark)))
     rejected, is_file = entries.where(F.col("rejection").isNotNull()), F.col("entry_no").isNull()
     registered = catalog_table(lake).read()
     side_by_side(

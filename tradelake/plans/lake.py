@@ -1,10 +1,15 @@
 """The tables that the jobs share, and how each is laid out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake import schemas
+from tradelake.functions.times import utc_date, utc_month
 from tradelake.operators.rollups import SLICERS
+from tradelake.plans.errors import LoadCheckFailed
 from tradelake.sources.catalog import Namespace, PartitionedTable, Table
 from tradelake.sources.keyed_table import KeyedTable
 from tradelake.sources.scratch import scratch_path
@@ -13,24 +18,24 @@ from tradelake.sources.scratch import scratch_path
 class Lake(Namespace):
     """The layers of the trade lake under one root folder. A job that owns further tables declares them itself.
 
-    - ``bronze``: messages as they landed, every field still text
-    - ``quarantine``: rejected messages with their reasons, by date of ingestion
+    - ``bronze``: messages as they landed, every field still text, from the batch ingest or the stream
+    - ``quarantine``: rejected messages with their reasons, in one partition per job and batch
     - ``silver``: the latest valid version of each trade in bronze
     - ``gold``: silver's daily rollup
     - ``staging`` and ``held_back``: the silver trades that wait to be merged, and those that do not fit
-    - ``curated``: every trade ever merged; ``source_file`` is set only where the stream wrote the row
+    - ``curated``: every trade ever merged, by month; ``source_file`` is set only where the stream wrote the row
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         super().__init__(spark, root, name)
         self.bronze = Table(self, "bronze_trades", schemas.BRONZE)
-        self.quarantine = PartitionedTable(self, "quarantine", schemas.QUARANTINE, "batch_date", ["source_file"])
+        self.quarantine = PartitionedTable(self, "quarantine", schemas.QUARANTINE, "batch", ["source_file"])
         self.silver = KeyedTable(self, "silver_trades", schemas.SILVER, "trade_id")
         self.gold = self.daily_table("gold_daily")
         self.staging = Table(self, "staged_trades", schemas.STAGED)
         self.held_back = Table(self, "held_back_trades", schemas.HELD_BACK)
-        curated = schemas.schema(schemas.CURATED, source_file=schemas.TEXT)
-        self.curated = KeyedTable(self, "curated_trades", curated, "trade_id")
+        curated = schemas.schema(schemas.CURATED, source_file=schemas.TEXT, trade_date=schemas.DATE, month=schemas.DATE)
+        self.curated = KeyedTable(self, "curated_trades", curated, "trade_id", partition_by="month", generated=_dates)
 
     def daily_table(self, name: str) -> PartitionedTable:
         """A table in the form of gold."""
@@ -43,10 +48,26 @@ class Lake(Namespace):
         self.detach(name)
         return table.read()
 
-    def adopt_curated(self, trades: DataFrame) -> None:
-        """Start curated from trades that were merged elsewhere."""
+    def adopt_curated(self, trades: DataFrame, check_key: bool = True) -> None:
+        """Start curated from trades that were merged elsewhere.
+
+        Raises ``LoadCheckFailed`` for a null or repeated trade id, unless the caller vouches for the key.
+        """
+        faults = trades.groupBy("trade_id").count().where("trade_id IS NULL OR count > 1")
+        if check_key and (fault := faults.first()):
+            raise LoadCheckFailed(f"trade_id is no key: {fault['count']} rows have {fault.trade_id!r}")
         self.curated.replace(without_source(trades))
 
+    def curated_on(self, dates: Iterable[date], version: int | None = None) -> DataFrame:
+        """The curated trades of some UTC dates. Only the folders of their months are read."""
+        days = sorted(set(dates))
+        months = sorted({day.replace(day=1) for day in days})
+        return self.curated.read(version).where(F.col("month").isin(months) & F.col("trade_date").isin(days))
+
+
+def _dates() -> dict[str, Column]:
+    return {"trade_date": utc_date("executed_at"), "month": utc_month("executed_at")}
+
 
 def without_source(trades: DataFrame) -> DataFrame:
     """Curated rows that do not come from the stream."""

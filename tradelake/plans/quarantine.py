@@ -1,74 +1,120 @@
-"""Keeping rejected messages, without letting reruns inflate them, and giving them a second chance."""
+"""Keeping rejected messages, without letting reruns inflate them, and giving them a second chance.
+
+Every job puts its rejects into the same table, under its own ``origin`` and in partitions of its own. So no job's
+rerun touches another's rejects, and one replay serves them all.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tradelake.functions.labels import all_hold
 from tradelake.functions.times import utc_date
+from tradelake.operators.constraints import direct_merge_rules
 from tradelake.operators.joins import look_up
 from tradelake.operators.merge import advancing_versions
 from tradelake.operators.quality import is_valid, rejected_messages, repair_formatting, type_trades
 from tradelake.operators.versions import silver_trades
 from tradelake.plans.errors import LoadCheckFailed
 from tradelake.plans.lake import Lake
-from tradelake.schemas import TRADE_FIELDS
 from tradelake.sources.scratch import materialize
 
-_MESSAGE = (*TRADE_FIELDS, "corrupt_record", "source_file")
+BATCH, BACKFILL, STREAM = "batch", "backfill", "stream"
 
 
 def add_rejects(lake: Lake, messages: DataFrame) -> None:
-    """Append the rejects that quarantine does not yet hold from the same file.
+    """Append the rejects of every delivery that the daily load has not quarantined yet.
 
-    A landing folder that is ingested again, even on a later day, therefore adds nothing.
+    A landing folder that is ingested again, even on a later day, therefore adds nothing, while a new file under an old
+    name keeps all its rejects. Raises ``LoadCheckFailed`` unless every message is then either valid or in quarantine.
     """
-    rejects = materialize(rejected_messages(type_trades(messages)))
+    rejects, seen = _rejects(messages, BATCH)
+    deliveries = rejects.select("delivery").distinct()
+
+    def held() -> DataFrame:
+        own = lake.quarantine.read().where(F.col("batch").startswith(f"{BATCH}-"))
+        return look_up(own, deliveries, ["delivery"], "left_semi")
+
     if lake.quarantine.exists():
-        # Only the history of these files is compared, so the shuffle does not grow with the quarantine.
-        files = rejects.select("source_file").distinct()
-        known = look_up(lake.quarantine.read(), files, ["source_file"], "left_semi").select(*_MESSAGE).distinct()
-        rejects = materialize(look_up(rejects, known, _MESSAGE, "left_anti"))
+        rejects = materialize(look_up(rejects, held().select("delivery").distinct(), ["delivery"], "left_anti"))
     lake.quarantine.append(rejects)
+    _check_counts(seen, held())
 
 
 def replace_batches(lake: Lake, messages: DataFrame) -> list[date]:
-    """Make the rejects among ``messages`` the content of their batches, one per UTC date of ingestion.
+    """Make the rejects among ``messages`` the content of their backfill batches, one per UTC date of ingestion.
 
     Other batches stay as they are. Raises ``LoadCheckFailed`` unless every message is then either valid or
     in quarantine. Returns the dates.
     """
-    seen = Observation()
-    typed = type_trades(messages).observe(
-        seen,
-        F.count("*").alias("rows"),
-        F.count_if(is_valid()).alias("valid"),
-        F.collect_set(utc_date("ingested_at")).alias("dates"),
-    )
-    rejects = materialize(rejected_messages(typed))
-    rows, valid, dates = (seen.get[name] for name in ("rows", "valid", "dates"))
-    lake.quarantine.replace_partitions(rejects, dates)
+    rejects, seen = _rejects(messages, BACKFILL)
+    batches = [f"{BACKFILL}-{day}" for day in seen["dates"]]
+    lake.quarantine.replace_partitions(rejects, batches)
+    _check_counts(seen, lake.quarantine.read().where(F.col("batch").isin(batches)))
+    return seen["dates"]
 
-    rejected = lake.quarantine.read().where(F.col("batch_date").isin(dates)).count()
-    if valid + rejected != rows:
-        raise LoadCheckFailed(f"{valid} valid and {rejected} quarantined messages do not add up to {rows}")
-    return dates
+
+def replace_stream_batch(lake: Lake, typed: DataFrame, batch_id: int) -> None:
+    """Make the typed messages that may not enter curated the content of one batch of the stream."""
+    rejects = _filed(rejected_messages(typed, direct_merge_rules()), STREAM, F.lit(batch_id))
+    lake.quarantine.replace_partitions(rejects, [f"{STREAM}-{batch_id}"])
+
+
+def open_rejects(lake: Lake) -> DataFrame:
+    """The quarantined messages that no replay has recovered."""
+    return lake.quarantine.read().where("NOT recovered")
 
 
 def replay(lake: Lake) -> DataFrame:
     """Repair what can be repaired and merge it into silver. Returns the trades that this changed.
 
-    Repaired messages leave quarantine only after silver is published, so a stop in between loses nothing.
+    A message is recovered if it then passes the rules of the job that rejected it. It is marked so only after silver
+    is published, so a stop in between loses nothing. It stays on record, which keeps a rerun of its load from
+    quarantining it again and lets a replay restore it after silver was rebuilt.
     """
     quarantined = lake.quarantine.read()
     judged = type_trades(repair_formatting(quarantined.withColumn("original", F.struct("*"))))
-    verdicts = materialize(judged.select("original.*", is_valid().alias("recovered")))
-    recovered = verdicts.where("recovered")
+    passes = F.when(F.col("origin") == STREAM, all_hold(direct_merge_rules())).otherwise(is_valid())
+    verdicts = materialize(judged.select("original.*", passes.alias("passes")))
+    recovered = verdicts.where("passes")
 
     candidates = silver_trades(repair_formatting(recovered))
     changes = materialize(advancing_versions(candidates, lake.silver.matching(recovered)))
     lake.silver.upsert(changes)
 
-    dates = recovered.agg(F.collect_set("batch_date")).first()[0]
-    lake.quarantine.replace_partitions(verdicts.where(~F.col("recovered") & F.col("batch_date").isin(dates)), dates)
+    batches = recovered.where("NOT recovered").agg(F.collect_set("batch")).first()[0]
+    marked = verdicts.where(F.col("batch").isin(batches)).withColumn("recovered", F.col("passes"))
+    lake.quarantine.replace_partitions(marked, batches)
     return changes
+
+
+def _rejects(messages: DataFrame, origin: str) -> tuple[DataFrame, dict]:
+    """The rejects, filed by date of ingestion, and what was seen of all messages on the way."""
+    seen = Observation()
+    typed = type_trades(messages).observe(
+        seen,
+        F.count("*").alias("rows"),
+        F.count_if(is_valid()).alias("valid"),
+        F.collect_set(utc_date("ingested_at")).alias("dates"),
+    )
+    return materialize(_filed(rejected_messages(typed), origin, F.col("batch_date"))), seen.get
+
+
+def _filed(rejects: DataFrame, origin: str, batch: Column) -> DataFrame:
+    """Rejects as quarantine stores them. Where the ingest noted no delivery, the file and its ingestion are one."""
+    delivery = F.concat_ws(" ", "source_file", F.unix_micros("ingested_at"))
+    return rejects.withColumns(
+        {
+            "delivery": F.coalesce("delivery", delivery) if "delivery" in rejects.columns else delivery,
+            "origin": F.lit(origin),
+            "recovered": F.lit(False),
+            "batch": F.concat_ws("-", F.lit(origin), batch),
+        }
+    )
+
+
+def _check_counts(seen: dict, quarantined: DataFrame) -> None:
+    rows, valid, rejected = seen["rows"], seen["valid"], quarantined.count()
+    if valid + rejected != rows:
+        raise LoadCheckFailed(f"{valid} valid and {rejected} quarantined messages do not add up to {rows}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.functions.times import on_dates, utc_date
+from tradelake.functions.times import utc_date
 from tradelake.operators import star
 from tradelake.operators.job_runs import SUCCEEDED, latest_runs
 from tradelake.operators.rollups import SLICERS, daily_rollup, measures
@@ -50,13 +50,12 @@ def refresh_gold(lake: Lake) -> list[date]:
         return []
 
     before, after = lake.curated.difference(reflected, current)
-    dates = sorted(before.unionByName(after).agg(F.collect_set(utc_date("executed_at"))).first()[0])
-    trades = with_notional(lake.curated.read(current))
+    dates = sorted(before.unionByName(after).agg(F.collect_set("trade_date")).first()[0])
     if reflected:
-        affected = trades.where(on_dates("executed_at", dates))
+        affected = with_notional(lake.curated_on(dates, current))
         gold.replace_partitions(materialize(daily_rollup(affected)), dates)
     else:
-        gold.replace(daily_rollup(trades))
+        gold.replace(daily_rollup(with_notional(lake.curated.read(current))))
     folders.touch(lake.spark, f"{marks}/{current}")
     return dates
 

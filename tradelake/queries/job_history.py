@@ -5,11 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.functions.labels import Rules
-from tradelake.operators import job_runs
-from tradelake.operators.calendars import CALENDARS, adherence
+from tradelake.operators import job_runs, retries
+from tradelake.operators.calendars import adherence
 from tradelake.operators.job_graph import dependency_edges
-from tradelake.operators.retries import Backoff, retry_audit
+from tradelake.operators.retries import Backoff
 from tradelake.plans.lake import scratch_lake
 from tradelake.plans.run_log import persist_runs, run_log
 from tradelake.sources.tables import read_table, read_tables
@@ -90,13 +89,31 @@ def late_job_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_runs.start_delays(*read_tables(spark, data_dir, "job_runs", "job_catalog"))
 
 
-def calendar_adherence(spark: SparkSession, data_dir: str, calendars: Rules = CALENDARS) -> DataFrame:
+def calendar_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's run days against its calendar, to find the jobs that silently did not run.
 
-    A run that never happened leaves no failure to alert on. One row per job whose calendar is among ``calendars``,
-    with the days on which it was due, those it missed, and those on which it ran although it was not due.
+    A run that never happened leaves no failure to alert on. One row per registered job, with the days on which it
+    was due, those it missed, and those on which it ran although it was not due. A job whose calendar is missing or
+    misspelled is listed too, with ``calendar_known`` false.
     """
-    return adherence(*read_tables(spark, data_dir, "job_runs", "job_catalog"), calendars)
+    return adherence(*read_tables(spark, data_dir, "job_runs", "job_catalog", "job_calendars"))
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed tries by the error that they report, to see which errors cost the most time and which a retry cures.
+
+    Messages that differ only in case, numbers or later lines are one cause. ``cured_count`` counts the failures
+    whose very next try succeeded.
+    """
+    return retries.failure_causes(*read_tables(spark, data_dir, "job_attempts", "job_runs"))
+
+
+def retry_wait_audit(spark: SparkSession, data_dir: str, backoff: Backoff = Backoff()) -> DataFrame:
+    """The real waits before retries against the backoff, to find jobs that hammer a failing system or idle too long.
+
+    One row per job with a measured wait, counting the retries that came too early or later than jitter explains.
+    """
+    return retries.retry_waits(*read_tables(spark, data_dir, "job_attempts", "job_runs"), backoff)
 
 
 def retry_policy_audit(spark: SparkSession, data_dir: str, backoff: Backoff = Backoff()) -> DataFrame:
@@ -104,4 +121,4 @@ def retry_policy_audit(spark: SparkSession, data_dir: str, backoff: Backoff = Ba
 
     One row per registered job, counting the runs that used up their retries, gave up early or went over the limit.
     """
-    return retry_audit(*read_tables(spark, data_dir, "job_runs", "job_catalog"), backoff)
+    return retries.retry_audit(*read_tables(spark, data_dir, "job_runs", "job_catalog"), backoff)

@@ -58,6 +58,15 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.arrival_lags(valid_trades(read_messages(spark, data_dir)))
 
 
+def trade_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade numbers of each day that never arrived, to check the feed for completeness.
+
+    One row per gap between two numbers that did arrive, valid or not. ``overtaken_at`` is when the first higher
+    number came in, and so when the gap could first be noticed.
+    """
+    return feed_health.sequence_gaps(read_table(spark, data_dir, "bronze_trades"))
+
+
 def curated_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of silver and of staging that would break a null, length, range or key constraint of curated.
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tradelake.plans.job_migration import adopt_catalog
 from tradelake.plans.lake import Lake, scratch_lake
 from tradelake.session import side_by_side
-from tradelake.sources.tables import read_table
+from tradelake.sources.tables import INPUT_TABLES, read_table, table_path
 from tradelake.sources.text_files import write_documents, write_lines
 
 
@@ -20,10 +20,15 @@ def seeded_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     restore = {
         "landing_lines": partial(write_lines, folder=lake.path("landing")),
         "staged_trades": lake.staging.replace,
-        "curated_trades": lake.adopt_curated,
+        "curated_trades": partial(lake.adopt_curated, check_key=False),
         "job_scripts": partial(write_documents, folder=lake.path("scripts")),
         "job_manifests": partial(write_documents, folder=lake.path("manifests")),
         "job_catalog": partial(adopt_catalog, lake),
     }
     side_by_side(spark, *(partial(restore[table], read_table(spark, data_dir, table)) for table in tables))
     return lake
+
+
+def attach_messages(lake: Lake, data_dir: str) -> str:
+    """Register ``bronze_trades`` where it lies as a table of the lake, and return its name."""
+    return lake.attach("ingested_trades", table_path(data_dir, "bronze_trades"), INPUT_TABLES["bronze_trades"])

@@ -1,4 +1,4 @@
--- The usable manifest entries. Place 1 is the first entry of a name.
+-- The usable manifest entries, with their optional values as JSON. Place 1 is the first entry of a name.
 WITH files AS (
     SELECT file_name, json_extract(CASE WHEN json_valid(file_text) THEN file_text END, '$[*]') AS objects
     FROM job_manifests
@@ -9,14 +9,14 @@ WITH files AS (
 ), fields AS (
     SELECT file_name, entry_no,
            last(m.value ->> '$' ORDER BY m.id) FILTER (lower(m.key) = 'name') AS job_name,
-           last(m.value ->> '$' ORDER BY m.id) FILTER (lower(m.key) = 'description') AS description,
+           last(m.value ORDER BY m.id) FILTER (lower(m.key) = 'description') AS description,
            last(m.value ->> '$' ORDER BY m.id) FILTER (lower(m.key) = 'command') AS command,
-           last(m.value ->> '$' ORDER BY m.id) FILTER (lower(m.key) = 'machine') AS machine,
-           last(m.value ->> '$[*]' ORDER BY m.id) FILTER (lower(m.key) = 'dependson') AS depends_on,
-           last(m.value ->> '$' ORDER BY m.id) FILTER (lower(m.key) = 'calendar') AS calendar,
-           last(m.value ->> '$' ORDER BY m.id) FILTER (lower(m.key) = 'starttime') AS start_time,
-           last(m.value ->> '$' ORDER BY m.id) FILTER (lower(m.key) = 'maxretries') AS max_retries,
-           last(m.value ->> '$' ORDER BY m.id) FILTER (lower(m.key) = 'priority') AS priority
+           last(m.value ORDER BY m.id) FILTER (lower(m.key) = 'machine') AS machine,
+           last(m.value ORDER BY m.id) FILTER (lower(m.key) = 'dependson') AS depends_on,
+           last(m.value ORDER BY m.id) FILTER (lower(m.key) = 'calendar') AS calendar,
+           last(m.value ORDER BY m.id) FILTER (lower(m.key) = 'starttime') AS start_time,
+           last(m.value ORDER BY m.id) FILTER (lower(m.key) = 'maxretries') AS max_retries,
+           last(m.value ORDER BY m.id) FILTER (lower(m.key) = 'priority') AS priority
     FROM objects, json_each(object) m
     GROUP BY file_name, entry_no
 )

@@ -1,17 +1,21 @@
 """The streaming jobs. Each is fed a stored table in several deliveries, and is stopped after every one."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.operators.feed_health import file_ledger
+from tradelake.operators.feed_health import file_ledger, recovery_ledger
+from tradelake.operators.joins import look_up
+from tradelake.plans import quarantine, trade_load
 from tradelake.plans.lake import Lake, scratch_lake
-from tradelake.queries.seeding import seeded_lake
+from tradelake.queries.seeding import attach_messages, seeded_lake
 from tradelake.sources.tables import INPUT_TABLES, read_table
+from tradelake.sources.text_files import write_lines
 from tradelake.streaming import curate, desk_totals, ingest, open_items, quality_monitor, timeouts
-from tradelake.streaming.replay import Inbox, in_time_order, replay_landing, replay_tables
+from tradelake.streaming.replay import Inbox, drain, in_time_order, replay_landing, replay_tables
 
 
 def _feed(lake: Lake, data_dir: str, table: str, instant: str) -> tuple[Inbox, list[DataFrame]]:
@@ -27,7 +31,42 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, lines = scratch_lake(spark), read_table(spark, data_dir, "landing_lines")
     replay_landing(partial(ingest.ingest_stream, lake), lines, lake.path("landing"))
-    return file_ledger(ingest.streamed_bronze(lake))
+    return file_ledger(lake.bronze.read())
+
+
+def stream_fed_load(
+    spark: SparkSession, data_dir: str, second_from: datetime = datetime(2026, 7, 6, tzinfo=UTC)
+) -> DataFrame:
+    """Stream two deliveries of landing files into bronze, run the daily load after each, and return its control totals.
+
+    The second delivery has the files that arrived from ``second_from`` on. Each load takes all of bronze through
+    every layer; curated carries over, and no reject is lost or quarantined twice.
+    """
+    lake, lines = seeded_lake(spark, data_dir, "curated_trades"), read_table(spark, data_dir, "landing_lines")
+    number = F.when(F.min("arrived_at") < second_from, 1).otherwise(2)
+    numbered = look_up(lines, lines.groupBy("file_name").agg(number.alias("number")), ["file_name"])
+
+    def deliver_and_load(delivery: int) -> DataFrame:
+        write_lines(numbered.where(F.col("number") == delivery), lake.path("landing"))
+        drain(ingest.ingest_stream(lake, lake.path("landing")))
+        return trade_load.load_from_bronze(lake).select(F.lit(delivery).alias("delivery"), "*")
+
+    return deliver_and_load(1).union(deliver_and_load(2))
+
+
+def shared_quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the batch transform and the stream fill one quarantine, replay it into curated, and return the ledger.
+
+    One row per origin and trade id ever quarantined: how many of its rejects were recovered, and what curated holds
+    in the end. A repaired message must pass the rules of the job that rejected it.
+    """
+    lake, lines = seeded_lake(spark, data_dir, "curated_trades"), read_table(spark, data_dir, "landing_lines")
+    trade_load.transform_silver(lake, attach_messages(lake, data_dir))
+    replay_landing(partial(curate.curate_stream, lake), lines, lake.path("landing"))
+    quarantine.replay(lake)
+    trade_load.load_staging(lake)
+    trade_load.merge_staging(lake)
+    return recovery_ledger(lake.quarantine.read(), lake.curated.read())
 
 
 def stream_curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

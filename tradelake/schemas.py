@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+FLAG = BooleanType()
 TEXT = StringType()
 TEXTS = ArrayType(TEXT)
 INT = IntegerType()
@@ -43,8 +45,9 @@ TRADE_FIELDS = ("trade_id", "version", *TRADE_TERMS)
 LANDING_LINES = schema(file_name=TEXT, line_no=LONG, arrived_at=INSTANT, line_text=TEXT)
 RAW_TRADE = schema(**dict.fromkeys(TRADE_FIELDS, TEXT))
 RAW_FEED = schema(RAW_TRADE, ingested_at=INSTANT, source_file=TEXT)
-BRONZE = schema(RAW_TRADE, corrupt_record=TEXT, source_file=TEXT, ingested_at=INSTANT)
-QUARANTINE = schema(BRONZE, reasons=TEXTS, batch_date=DATE)
+# A gateway may use a file name again, so ``delivery`` tells which arrival of ``source_file`` a row came with.
+BRONZE = schema(RAW_TRADE, corrupt_record=TEXT, source_file=TEXT, ingested_at=INSTANT, delivery=TEXT)
+QUARANTINE = schema(BRONZE, reasons=TEXTS, batch_date=DATE, origin=TEXT, recovered=FLAG, batch=TEXT)
 
 _TRADE_HEAD = schema(trade_id=TEXT, version=INT, symbol=TEXT, side=TEXT, quantity=QUANTITY, price=PRICE)
 SILVER = schema(_TRADE_HEAD, executed_at=INSTANT, desk=TEXT, ingested_at=INSTANT, notional=EXACT_NOTIONAL)
@@ -76,6 +79,9 @@ CLEARING = schema(
 INSTRUMENTS = schema(
     symbol=TEXT, valid_from=DATE, instrument_name=TEXT, asset_class=TEXT, sector=TEXT, lot_size=INT
 )
+ENRICHED_SILVER = schema(
+    SILVER, instrument_from=DATE, instrument_name=TEXT, asset_class=TEXT, sector=TEXT, lot_size=INT, restated=FLAG
+)
 
 TEXT_FILES = schema(file_name=TEXT, file_text=TEXT)
 JOB_CATALOG = schema(
@@ -98,3 +104,7 @@ JOB_RUNS = schema(
     completed_at=INSTANT,
     error_message=TEXT,
 )
+JOB_ATTEMPTS = schema(
+    run_id=TEXT, attempt_no=LONG, status=TEXT, started_at=INSTANT, completed_at=INSTANT, error_message=TEXT
+)
+JOB_CALENDARS = schema(calendar=TEXT, due_date=DATE)

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from tradelake.session import in_ranges
 from tradelake.sources import folders
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -121,8 +123,16 @@ class PartitionedTable(Table):
     def attach(self) -> str:
         table = self.namespace.attach(self.name, self.path, self.schema, f"PARTITIONED BY ({self.partition_by})")
         self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        for folder in self.vacated_folders():
+            value = folder.rpartition("=")[2]
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({self.partition_by} = '{value}')")
         return table
 
+    def vacated_folders(self) -> list[str]:
+        """The folders of partitions that lost all their rows, which a retention job may take away."""
+        marked = (marker.rpartition("/")[0] for marker in folders.in_subfolders(self.spark, self.path, "_SUCCESS"))
+        return [folder for folder in marked if folders.children(self.spark, folder) == ["_SUCCESS"]]
+
     def read(self) -> DataFrame:
         """Scan the folder. Only SQL users need the catalog's list of partitions, which ``attach`` keeps."""
         if not self.exists():
@@ -132,8 +142,8 @@ class PartitionedTable(Table):
     def replace_partitions(self, rows: DataFrame, values: Iterable[date | int | str]) -> None:
         """Make ``rows`` the content of the partitions ``values``, and leave all other files alone.
 
-        A dynamic overwrite skips a partition for which it has no rows, so those are rewritten empty. ``rows``
-        is read more than once, and should be cheap to read.
+        A dynamic overwrite skips a partition for which it has no rows, so those are overwritten with nothing
+        and leave the catalog. ``rows`` is read more than once, and should be cheap to read.
         """
         prefix = f"{self.partition_by}="
         named = (f"{prefix}{value}" for value in values)
@@ -142,8 +152,11 @@ class PartitionedTable(Table):
             vacated -= set(rows.agg(F.collect_set(F.concat(F.lit(prefix), self.partition_by))).first()[0])
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         for folder in vacated:
-            nothing = empty_rows(self.spark, self.schema).drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            # Without rows, a partitioned write leaves its success marker and no data file.
+            nothing = empty_rows(self.spark, self.schema).write.partitionBy(self.partition_by).mode("overwrite")
+            nothing.options(**{MARK_SUCCESS: True}, partitionOverwriteMode="static").parquet(f"{self.path}/{folder}")
+        if self.spark.catalog.tableExists(f"{self.namespace.name}.{self.name}"):
+            self.attach()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         order = [self.partition_by, *self.cluster_by]

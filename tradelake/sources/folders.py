@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop, so that a path may lie on any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def in_subfolders(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The paths of the files called ``name`` in the direct subfolders of ``path``."""
+    file_system, pattern = _resolve(spark, re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) + f"/*/{name}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or [])
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in all files under ``path``."""
     file_system, hadoop_path = _resolve(spark, path)

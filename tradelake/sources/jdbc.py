@@ -1,15 +1,19 @@
 """A table in a relational database, reached over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import combinations, pairwise
 from uuid import uuid4
 
+import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tradelake.operators.constraints import Definition
+from tradelake.session import is_single_machine
 from tradelake.sources.catalog import empty_rows
 
 SETTINGS_PREFIX = "spark.tradelake.jdbc."
@@ -65,25 +69,39 @@ class JdbcTable:
 
     def count(self) -> int:
         """The number of rows, counted by the database."""
-        counted = {**self._options, "dbtable": f"(SELECT COUNT(*) AS row_count FROM {self.name}) counted"}
-        return int(self.spark.read.format("jdbc").options(**counted).load().first()[0])
+        return int(self._answer(f"SELECT COUNT(*) AS row_count FROM {self.name}").first()[0])
 
-    def read(self, split_by: str, like: DataFrame) -> DataFrame:
-        """Read the whole table over several connections, each taking a range of the time column ``split_by``.
-
-        The ranges divide the rows of ``like`` evenly. Spark's ranges of equal width would leave nearly
-        everything to one connection as soon as a single time is far off.
-        """
-        shares = [n / self.connections for n in range(self.connections)]
-        cuts = like.agg(F.percentile_approx(split_by, shares).alias("cuts")).select(F.explode("cuts").alias(split_by))
-        texts = sorted({row[0] for row in cuts.select(_wall_clock(split_by).cast("string")).collect()})
-        ends = [_UP_TO.format(column=split_by, time=text) for text in texts]
+    def read(self, split_by: str) -> DataFrame:
+        """Read the whole table over several connections, each taking a range of the time column ``split_by``."""
+        ends = [_UP_TO.format(column=split_by, time=time) for time in self._even_cuts(split_by)]
         ranges = [f"NOT ({low}) AND {high}" for low, high in pairwise(["1 = 0", *ends, "1 = 1"])]
+        ranges[0] += f' OR "{split_by}" IS NULL'
         properties = {**self.properties, "fetchsize": str(self.batch_rows)}
         rows = self.spark.read.jdbc(self.url, self.name, predicates=ranges, properties=properties)
-        # JDBC hands over wall-clock values as if they were in the zone of the JVM.
-        jvm_zone = getattr(self.spark._jvm, "java.time.ZoneId").systemDefault().getId()
-        return rows.withColumns({name: F.from_utc_timestamp(name, jvm_zone) for name in self._times})
+        return rows.withColumns({name: self._as_instant(name) for name in self._times})
+
+    def _even_cuts(self, column: str) -> list[str]:
+        """Times that divide the rows about evenly, from the database's count and extremes of each day.
+
+        Spark's ranges of equal width would leave nearly everything to one connection if a single time were far off.
+        """
+        figures = f'MIN("{column}") AS earliest, MAX("{column}") AS latest, COUNT(*) AS row_count'
+        answer = self._answer(f'SELECT {figures} FROM {self.name} GROUP BY CAST("{column}" AS DATE)').dropna()
+        *extremes, count = answer.columns
+        days = np.array(sorted(answer.select(*map(F.unix_millis, map(self._as_instant, extremes)), count).collect()))
+        if not days.size:
+            return []
+        times, counts = days[:, :2].astype(np.int64).ravel(), days[:, 2].astype(np.int64)
+        reached = np.column_stack([counts.cumsum() - counts, counts.cumsum()]).ravel() / counts.sum()
+        cuts = np.interp(np.arange(1, self.connections) / self.connections, reached, times)
+        return [str(cut).replace("T", " ") for cut in np.unique(cuts.astype("datetime64[ms]"))]
+
+    def _answer(self, query: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**{**self._options, "dbtable": f"({query}) answer"}).load()
+
+    def _as_instant(self, wall_clock: str) -> Column:
+        """JDBC hands over wall-clock values as if they were in the zone of the JVM."""
+        return F.from_utc_timestamp(wall_clock, getattr(self.spark._jvm, "java.time.ZoneId").systemDefault().getId())
 
     @property
     def _is_derby(self) -> bool:
@@ -119,8 +137,23 @@ def _wall_clock(instant: str) -> Column:
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
 
 
-def embedded_database_url(spark: SparkSession) -> str:
-    """A new in-memory Derby database. It lives in this JVM, so only a single-machine session can use it."""
+@contextmanager
+def staging_database(spark: SparkSession, url: str | None = None) -> Iterator[str]:
+    """The given URL, or else the configured one, or else that of an in-memory database that lasts for the block.
+
+    That last one lives in this JVM, so only a single-machine session can use it.
+    """
+    if url := url or spark.conf.get(SETTINGS_PREFIX + "url", None):
+        yield url
+        return
+    if not is_single_machine(spark):
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     system = getattr(spark._jvm, "java.lang.System")
     system.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:tradelake_{uuid4().hex};create=true"
+    database = f"jdbc:derby:memory:tradelake_{uuid4().hex}"
+    try:
+        yield f"{database};create=true"
+    finally:
+        # Derby reports a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            getattr(spark._jvm, "java.sql.DriverManager").getConnection(f"{database};drop=true")

@@ -13,6 +13,7 @@ writer at a time. Nothing is deleted here; ``superseded_folders`` tells a retent
 """
 
 import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tradelake import schemas
+from tradelake.operators.joins import covering_ranges
 from tradelake.session import shuffle_partitions
 from tradelake.sources import folders
-from tradelake.sources.catalog import Namespace, shaped
+from tradelake.sources.catalog import MARK_SUCCESS, Namespace, shaped
 
 _FOLDER = re.compile(r"(\d{8})-(changes|combined|compacted|full)(?:-(\d+))?")
 # The snapshot is rewritten only once the changes since have grown to this share of its size.
@@ -50,7 +52,9 @@ class _Write(NamedTuple):
 class KeyedTable:
     """A table with one row per ``key``. A read never has to put together ``max_change_sets`` change sets.
 
-    A snapshot has one bucket per shuffle partition, unless a table that stays small fixes its ``buckets``.
+    A snapshot has one bucket per shuffle partition, unless a table that stays small fixes its ``buckets``. It may
+    also have a folder per value of ``partition_by``, for reads; keys are always matched across all of those.
+    ``generated`` gives the columns that every write computes from the others.
     """
 
     namespace: Namespace
@@ -59,6 +63,8 @@ class KeyedTable:
     key: str
     max_change_sets: int = 8
     buckets: int | None = None
+    partition_by: str | None = None
+    generated: Callable[[], Mapping[str, Column]] = dict
 
     @property
     def spark(self) -> SparkSession:
@@ -82,6 +88,13 @@ class KeyedTable:
         keys = rows.select(self.key).distinct()
         return self.read(version).join(keys, self.key, "left_semi").select(self.schema.names)
 
+    def matching_few(self, rows: DataFrame) -> DataFrame:
+        """Like ``matching``, for a batch that is small beside the table and cheap to read several times.
+
+        Ranges around the batch's keys go down to the scan, which skips the buckets and sorted pages outside them.
+        """
+        return self.matching(rows).where(covering_ranges(rows, self.key))
+
     def attach(self) -> str:
         """Point the table's name in the catalog at the newest version, and return that name."""
         view = f"{self.namespace.name}.{self.name}"
@@ -90,7 +103,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the whole table."""
-        self._publish_snapshot(rows, self.version() + 1, "full")
+        self._publish_snapshot(rows.withColumns(self.generated()), self.version() + 1, "full")
 
     def upsert(self, rows: DataFrame, removed: Column | None = None, version: int | None = None) -> DataFrame:
         """Publish ``rows``, at most one per key, over the stored ones, and return them as stored.
@@ -101,7 +114,7 @@ class KeyedTable:
         current = self.version()
         if version is not None and version <= current:
             raise ValueError(f"{self.name} is at version {current} and cannot go back to {version}")
-        marked = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
+        marked = rows.withColumns({**self.generated(), "_removed": F.lit(False) if removed is None else removed})
         if not current:
             self._publish_snapshot(marked.where("NOT _removed"), version or 1, "full")
             return self.read()
@@ -121,7 +134,7 @@ class KeyedTable:
 
     def difference(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
         """The rows that writes after version ``since`` took away, and those they put in their place."""
-        writes = [write for write in self._writes() if since < write.version <= until and self._finished(write)]
+        writes = self._writes_between(since, until)
         if any(write.kind == "full" for write in writes):
             return self.read(since), self.read(until)
         change_sets = [write for write in writes if write.kind == "changes"]
@@ -129,6 +142,11 @@ class KeyedTable:
         touched = self.spark.sql(self._select_changes(change_sets)) if change_sets else after
         return self.matching(touched, since), after
 
+    def written(self, since: int, until: int) -> DataFrame:
+        """Every row that a write after version ``since`` published, also if a later one replaced it."""
+        writes = [write for write in self._writes_between(since, until) if write.kind in ("full", "changes")]
+        return self.spark.sql(" UNION ALL ".join(self._select([write]) for write in writes) or self._select([]))
+
     def superseded_folders(self, oldest_needed: int | None = None) -> list[str]:
         """The folders that neither version ``oldest_needed`` (by default the newest) nor a later one uses."""
         parts = self._parts(oldest_needed)
@@ -159,6 +177,9 @@ class KeyedTable:
         matches = filter(None, map(_FOLDER.fullmatch, folders.children(self.spark, self.path)))
         return [_Write(int(match[1]), match[2], int(match[3] or 0)) for match in matches]
 
+    def _writes_between(self, since: int, until: int) -> list[_Write]:
+        return [write for write in self._writes() if since < write.version <= until and self._finished(write)]
+
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.folder}"
 
@@ -185,8 +206,14 @@ class KeyedTable:
 
     def _attach_part(self, write: _Write) -> str:
         buckets = f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {write.buckets} BUCKETS"
-        layout = buckets if write.is_snapshot else ""
-        return self.namespace.attach(self._part_name(write), self._folder(write), self._schema_of(write), layout)
+        name, layout = self._part_name(write), buckets if write.is_snapshot else ""
+        table = f"{self.namespace.name}.{name}"
+        if not self.spark.catalog.tableExists(table):
+            in_folders = f" PARTITIONED BY ({self.partition_by})" if write.is_snapshot and self.partition_by else ""
+            self.namespace.attach(name, self._folder(write), self._schema_of(write), layout + in_folders)
+            if in_folders:
+                self.spark.catalog.recoverPartitions(table)
+        return table
 
     def _select_changes(self, change_sets: list[_Write]) -> str:
         return " UNION ALL ".join(
@@ -222,6 +249,8 @@ class KeyedTable:
         write = _Write(version, kind, self.buckets or shuffle_partitions(self.spark))
         writer = self._writer(shaped(rows, self.schema).repartition(write.buckets, self.key), write)
         bucketed = writer.bucketBy(write.buckets, self.key).sortBy(self.key)
+        if self.partition_by:
+            bucketed = bucketed.partitionBy(self.partition_by)
         bucketed.saveAsTable(f"{self.namespace.name}.{self._part_name(write)}")
         self._switch_from(superseded)
 
@@ -229,4 +258,4 @@ class KeyedTable:
         """Overwrite mode only ever meets what an unfinished attempt at the same write left behind."""
         self.namespace.detach(self._part_name(write))
         writer = rows.write.format("parquet").mode("overwrite").option("path", self._folder(write))
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        return writer.option(MARK_SUCCESS, True)

@@ -1,6 +1,6 @@
 """The landing folder: JSON Lines files with one trade message per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.json_text import fields_as_written
@@ -16,7 +16,7 @@ _WRITE_OPTIONS = {
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line in the folder, as ``line_text`` and ``source_file``."""
+    """Every line in the folder, as ``line_text``, ``source_file`` and ``delivery``."""
     return _with_source(spark.read.text(folder, recursiveFileLookup=True))
 
 
@@ -62,7 +62,13 @@ def write_landing(trades: DataFrame, folder: str, mode: str = "errorifexists") -
 
 
 def _with_source(files: DataFrame) -> DataFrame:
-    return files.select(F.col("value").alias("line_text"), file_name().alias("source_file"))
+    return files.select(F.col("value").alias("line_text"), file_name().alias("source_file"), _delivery())
+
+
+def _delivery() -> Column:
+    """What tells a file from an earlier one of the same name: its whole path, its time and its size."""
+    written = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", written, "_metadata.file_size").alias("delivery")
 
 
 def _read_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,4 +77,4 @@ def _read_inferred(spark: SparkSession, folder: str) -> DataFrame:
         name: (F.col(name) if name in found.columns else F.lit(None)).cast("string")
         for name in (*TRADE_FIELDS, "corrupt_record")
     }
-    return found.withColumns({**declared, "source_file": file_name()})
+    return found.withColumns({**declared, "source_file": file_name(), "delivery": _delivery()})

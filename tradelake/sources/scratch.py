@@ -1,6 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-What is kept here outlives any executor. Clearing the folder is left to its retention policy.
+What is kept here outlives any executor. Each application has a subfolder of its own, which a retention job can
+clear once it has ended.
 """
 
 import tempfile
@@ -9,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.session import is_single_machine
+from tradelake.sources import folders
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,9 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def require_shared(spark: SparkSession, path: str, shared_mount: bool = False) -> None:
+    """On a cluster, refuse a local path unless it lies in the shared folder or is vouched for as a ``shared_mount``."""
+    if shared_mount or is_single_machine(spark) or not folders.mounted_path(spark, path):
+        return
+    if not folders.qualified(spark, path).startswith(folders.qualified(spark, shared_folder(spark)) + "/"):
+        raise ValueError(f"{path} is a local path, so each executor would write to its own disk; is it a shared mount?")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tradelake/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/tradelake/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ INPUT_TABLES = {
     "job_manifests": schemas.TEXT_FILES,
     "job_catalog": schemas.JOB_CATALOG,
     "job_runs": schemas.JOB_RUNS,
+    "job_attempts": schemas.JOB_ATTEMPTS,
+    "job_calendars": schemas.JOB_CALENDARS,
 }
 
 

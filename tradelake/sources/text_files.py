@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradelake.session import in_ranges, shuffle_partitions
 from tradelake.sources import folders
+from tradelake.sources.scratch import require_shared
 
 _NAME_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
 # Names that Spark is sure to read back. It hides those with a leading dot or underscore, and unpacks by suffix.
@@ -32,21 +33,21 @@ def file_name() -> Column:
     return decoded(F.coalesce(decoded(folder), F.col("_metadata.file_name")))
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, strip_byte_order_mark: bool = False) -> DataFrame:
     """One row of ``file_name`` and ``file_text`` per file that is not empty."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    without_byte_order_mark = F.regexp_replace("value", r"\A\x{FEFF}", "")
-    documents = files.select(file_name().alias("file_name"), without_byte_order_mark.alias("file_text"))
-    # Spark would start a task for every 32 files, however small they are.
-    return documents.coalesce(shuffle_partitions(spark))
+    text = F.regexp_replace("value", r"\A\x{FEFF}", "") if strip_byte_order_mark else F.col("value")
+    # Spark starts a task for every 32 files, however small they are. What follows should go by their size.
+    return files.select(file_name().alias("file_name"), text.alias("file_text")).hint("rebalance")
 
 
-def write_documents(documents: DataFrame, folder: str) -> None:
+def write_documents(documents: DataFrame, folder: str, shared_mount: bool = False) -> None:
     """Write each row's ``file_text`` and a line break under its ``file_name``. Other names are left alone.
 
     In a local or mounted folder the tasks write plain files. On any other file system each name is a subfolder.
     """
     spark = documents.sparkSession
+    require_shared(spark, folder, shared_mount)
     spread = documents.select("file_name", "file_text").repartition(shuffle_partitions(spark), "file_name")
     folders.make_folder(spark, folder)
     if mounted := folders.mounted_path(spark, folder):

@@ -8,23 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelake import schemas
-from tradelake.functions.labels import Rules, all_hold, holds
-from tradelake.operators.constraints import CURATED_TRADES
+from tradelake.functions.labels import all_hold, holds
+from tradelake.operators.constraints import direct_merge_rules
 from tradelake.operators.joins import packed
 from tradelake.operators.ordering import first_per_key
-from tradelake.operators.quality import TRADE_RULES, is_valid, rejected_messages, type_trades
+from tradelake.operators.quality import type_trades
 from tradelake.operators.versions import VERSION_ORDER, with_notional
 from tradelake.plans.lake import Lake
-from tradelake.sources.catalog import PartitionedTable
+from tradelake.plans.quarantine import replace_stream_batch
 from tradelake.sources.landing import stream_landing
 
 
-def stream_quarantine(lake: Lake) -> PartitionedTable:
-    """The stream's rejects with their reasons, by ``batch_id``."""
-    schema = schemas.schema(schemas.QUARANTINE, batch_id=schemas.LONG)
-    return PartitionedTable(lake, "stream_quarantine", schema, "batch_id", ["source_file"])
-
-
 def curate_stream(lake: Lake, landing: str, max_files_per_batch: int | None = None) -> DataStreamWriter:
     """The job that validates, quarantines and upserts each batch of new landing files."""
     messages = stream_landing(lake.spark, landing, max_files_per_batch)
@@ -34,23 +28,15 @@ def curate_stream(lake: Lake, landing: str, max_files_per_batch: int | None = No
 
 def curate_batch(lake: Lake, messages: DataFrame, batch_id: int) -> None:
     """Store one batch. A replay rewrites its own quarantine partition and finds nothing to upsert."""
-    rules = _rules()
-    typed = type_trades(messages.withColumn("batch_id", F.lit(batch_id))).persist()
+    typed = type_trades(messages).persist()
     try:
-        stream_quarantine(lake).replace_partitions(rejected_messages(typed, rules), [batch_id])
-        winners = _prevailing(typed.where(all_hold(rules)).drop("raw"), lake.curated.matching(typed))
+        replace_stream_batch(lake, typed, batch_id)
+        winners = _prevailing(typed.where(all_hold(direct_merge_rules())).drop("raw"), lake.curated.matching_few(typed))
         lake.curated.upsert(with_notional(winners).withColumnRenamed("ingested_at", "updated_at"))
     finally:
         typed.unpersist()
 
 
-def _rules() -> Rules:
-    """The trade rules and, for the messages that pass those, the constraints of the curated table."""
-    constraints = CURATED_TRADES.rules(notional=F.col("quantity") * F.col("price"))
-    invalid = ~is_valid()
-    return {**TRADE_RULES, **{name: fits | invalid for name, fits in constraints.items()}}
-
-
 def _prevailing(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """The accepted versions that take precedence over what is stored.
 

@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 from tradelake import schemas
 from tradelake.functions.labels import is_higher
 from tradelake.functions.times import utc_date
-from tradelake.operators.joins import packed
 from tradelake.operators.quality import valid_trades
-from tradelake.operators.versions import VERSION_ORDER, latest_versions
+from tradelake.operators.versions import VERSION_ORDER
 from tradelake.plans.lake import Lake
 from tradelake.sources.keyed_table import KeyedTable
+from tradelake.sources.scratch import materialize
 
 _GROUP = ("trade_date", "desk", "side")
 _FIGURES = ("trade_count", "total_quantity", "total_notional")
@@ -24,8 +24,10 @@ def live_totals(lake: Lake) -> DataFrame:
 
 
 def _current_trades(lake: Lake) -> KeyedTable:
-    fields = StructType([schemas.SILVER[name] for name in schemas.TRADE_FIELDS])
-    return KeyedTable(lake, "live_trades", fields, "trade_id")
+    """Each trade's ``current`` version, and the one that it ``replaced``."""
+    terms = StructType([schemas.SILVER[name] for name in VERSION_ORDER])
+    columns = schemas.schema(trade_id=schemas.TEXT, current=terms, replaced=terms)
+    return KeyedTable(lake, "live_trades", columns, "trade_id")
 
 
 def _totals(lake: Lake) -> KeyedTable:
@@ -43,15 +45,18 @@ def total_batch(lake: Lake, messages: DataFrame) -> None:
     """Store the versions that beat the current ones, then move the totals of the old and the new groups.
 
     The totals are published under the version of the trades that they reflect. Wherever a run stops, the next
-    applies exactly the part of the difference that is missing.
+    applies exactly the part of the difference that is missing. Of the stored trades, only those near the batch's ids
+    are read, and only once.
     """
     trades, totals = _current_trades(lake), _totals(lake)
-    offered = latest_versions(valid_trades(messages).select(*schemas.TRADE_FIELDS))
-    rivals = offered.join(packed(trades.matching(messages), "trade_id", "stored", *VERSION_ORDER), "trade_id", "left")
-    trades.upsert(rivals.where(is_higher(F.struct(*VERSION_ORDER), F.col("stored"))))
+    best = F.max(F.struct(*VERSION_ORDER)).alias("current")
+    offered = materialize(valid_trades(messages).groupBy("trade_id").agg(best))
+    stored = trades.matching_few(offered).select("trade_id", F.col("current").alias("replaced"))
+    trades.upsert(offered.join(stored, "trade_id", "left").where(is_higher(F.col("current"), F.col("replaced"))))
 
     version = trades.version()
-    replaced, current = trades.difference(totals.version(), version)
+    written = trades.written(totals.version(), version)
+    current, replaced = written.select("current.*"), written.where("replaced IS NOT NULL").select("replaced.*")
     moves = _contribution(current, 1).unionByName(_contribution(replaced, -1)).withColumn("moved", F.lit(True))
     refreshed = (
         moves.unionByName(live_totals(lake), allowMissingColumns=True)

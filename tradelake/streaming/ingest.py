@@ -1,22 +1,19 @@
 """Incremental ingest of landing files."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradelake import schemas
 from tradelake.plans.lake import Lake
+from tradelake.sources.catalog import shaped
 from tradelake.sources.landing import stream_landing
 
 
 def ingest_stream(lake: Lake, landing: str, max_files_per_batch: int | None = None) -> DataStreamWriter:
-    """The job that appends each new landing file to the streamed bronze, with its name and the time.
+    """The job that appends each new landing file to bronze, with its name and the time.
 
-    The file sink commits a batch together with its list of files, which makes this exactly once.
+    The file sink commits a batch together with its list of files, which makes this exactly once. The job's progress
+    lies within the table, so the two ways of filling bronze can follow each other: a batch ingest replaces rows and
+    progress alike, and a stream that starts afresh lists only its own files.
     """
-    writer = stream_landing(lake.spark, landing, max_files_per_batch).writeStream.format("parquet")
-    return writer.options(path=lake.path("bronze_stream"), checkpointLocation=lake.path("checkpoints/ingest"))
-
-
-def streamed_bronze(lake: Lake) -> DataFrame:
-    """The messages of all committed batches."""
-    return lake.spark.read.schema(schemas.BRONZE).parquet(lake.path("bronze_stream"))
+    messages = shaped(stream_landing(lake.spark, landing, max_files_per_batch), lake.bronze.schema)
+    writer = messages.writeStream.format("parquet")
+    return writer.options(path=lake.bronze.path, checkpointLocation=f"{lake.bronze.path}/_progress")

@@ -1,70 +1,61 @@
 """The list of open reconciliation items, kept current while trades and clearing records both stream in.
 
-Either side may be corrected at any time, which a stream-stream join could not take back. So the best version
-and the last record of each trade are kept in a table. Both are maxima, so neither order nor repeats matter.
+Either side may be corrected at any time, which a stream-stream join could not take back. So Spark's state store keeps
+the best version and the last record of each trade, without a watermark. Both are maxima, so neither order nor repeats
+matter, and a batch touches only the state of the trades that it names.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType
 
 from tradelake.operators.reconciliation import COMPARED_TERMS, MATCHED, Tolerances, clearing_record, match_status
 from tradelake.plans.lake import Lake
 from tradelake.schemas import CLEARING, INT, LONG, TEXT, schema
+from tradelake.sources import folders
+from tradelake.sources.catalog import Table
 from tradelake.sources.keyed_table import KeyedTable
 
-_TERMS = {name: CLEARING[name].dataType for name in COMPARED_TERMS}
-_SIDES = schema(
-    trade_id=TEXT,
-    trade=schema(version=INT, is_curated=BooleanType(), **_TERMS),
-    record=schema(record_id=LONG, **_TERMS),
-)
-
 
 def open_items(lake: Lake) -> KeyedTable:
     """One row per trade id that is not matched."""
     return KeyedTable(lake, "open_items", schema(trade_id=TEXT, status=TEXT, version=INT, record_id=LONG), "trade_id")
 
 
-def _both_sides(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake, "reconciliation_sides", _SIDES, "trade_id")
+def _initial_trades(lake: Lake) -> Table:
+    terms = {name: CLEARING[name].dataType for name in COMPARED_TERMS}
+    return Table(lake, "reconciliation_start", schema(trade_id=TEXT, version=INT, **terms))
 
 
 def start_from(lake: Lake, curated: DataFrame) -> None:
-    """Begin with these trades and no clearing records. Among equal versions they beat streamed ones."""
-    sides = _trade_side(curated, is_curated=True).withColumn("record", F.lit(None).cast(_SIDES["record"].dataType))
-    _both_sides(lake).replace(sides)
-    open_items(lake).replace(_items(_both_sides(lake).read(), Tolerances()))
+    """Have the job's first batch take in these trades too. Among equal versions they beat streamed ones."""
+    _initial_trades(lake).replace(curated)
 
 
 def reconciliation_stream(
     lake: Lake, trades: DataFrame, clearing: DataFrame, tolerances: Tolerances = Tolerances()
 ) -> DataStreamWriter:
-    """The job that keeps ``open_items`` current from streams of trade versions and of clearing records."""
-    writer = arrivals(trades, clearing).writeStream.option("checkpointLocation", lake.path("checkpoints/open_items"))
-    return writer.foreachBatch(lambda batch, _: reconcile_batch(lake, batch, tolerances))
-
+    """The job that keeps ``open_items`` current from streams of trade versions and of clearing records.
 
-def arrivals(trades: DataFrame, clearing: DataFrame) -> DataFrame:
-    """Both feeds as one. Records without a trade id can never close, and are left to the daily reconciliation."""
+    Records without a trade id can never close, and are left to the daily reconciliation.
+    """
+    initial = _initial_trades(lake)
+    folders.make_folder(lake.spark, initial.path)
+    curated = lake.spark.readStream.schema(initial.schema).parquet(initial.path)
     records = clearing.where(F.col("trade_id").isNotNull()).select("trade_id", clearing_record().alias("record"))
-    return _trade_side(trades, is_curated=False).unionByName(records, allowMissingColumns=True)
-
-
-def reconcile_batch(lake: Lake, arrived: DataFrame, tolerances: Tolerances = Tolerances()) -> None:
-    """Judge again just the trades that a batch of ``arrivals`` names."""
-    sides = _both_sides(lake)
-    best = sides.matching(arrived).unionByName(arrived).groupBy("trade_id")
-    touched = sides.upsert(best.agg(F.max("trade").alias("trade"), F.max("record").alias("record")))
-    open_items(lake).upsert(_items(touched, tolerances), removed=F.col("status") == MATCHED)
+    sides = (
+        _trade_side(curated, is_curated=True)
+        .unionByName(_trade_side(trades, is_curated=False))
+        .unionByName(records, allowMissingColumns=True)
+        .groupBy("trade_id")
+        .agg(F.max("trade").alias("trade"), F.max("record").alias("record"))
+    )
+    status = match_status(F.col("trade"), F.col("record"), tolerances)
+    items = sides.select("trade_id", status.alias("status"), "trade.version", "record.record_id")
+    writer = items.writeStream.outputMode("update").option("checkpointLocation", lake.path("checkpoints/open_items"))
+    return writer.foreachBatch(lambda touched, _: open_items(lake).upsert(touched, removed=F.col("status") == MATCHED))
 
 
 def _trade_side(trades: DataFrame, is_curated: bool) -> DataFrame:
     trade = F.struct("version", F.lit(is_curated).alias("is_curated"), *COMPARED_TERMS)
     return trades.select("trade_id", trade.alias("trade"))
-
-
-def _items(sides: DataFrame, tolerances: Tolerances) -> DataFrame:
-    status = match_status(F.col("trade"), F.col("record"), tolerances)
-    return sides.select("trade_id", status.alias("status"), "trade.version", "record.record_id")
