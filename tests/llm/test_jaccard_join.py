@@ -8,21 +8,31 @@ import pytest
 from tests.llm.support import cluttered, corpus, supplied, words
 from tests.support import values
 from tradelake.llm.arrays import Ragged
-from tradelake.llm.jaccard_join import drop_near_copies, near_copy_groups
+from tradelake.llm.jaccard_join import drop_near_copies, near_copy_groups, similar_pairs
 from tradelake.llm.parity_sketches import banded_signatures, folded_sketches
 from tradelake.llm.queries import jaccard_join
 
 
-def brute_force(texts, percent=80, width=5):
-    """Per text: its number, its set's size and its component, from all pairs."""
+def shingled(texts, width=5):
     split = [text.encode().lower().split() for text in texts]
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in split]
-    group = list(range(len(sets)))
+    return [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in split]
+
+
+def all_links(sets, percent=80):
     for one, other in combinations(range(len(sets)), 2):
         small, large = sorted((sets[one], sets[other]), key=len)
-        if small and 100 * len(small) >= percent * len(large) and 100 * len(small & large) >= percent * len(small | large):
-            low, high = sorted((group[one], group[other]))
-            group = [low if found == high else found for found in group]
+        if small and 100 * len(small) >= percent * len(large):
+            shared = len(small & large)
+            if 100 * shared >= percent * (union := len(small) + len(large) - shared):
+                yield one, other, shared / union
+
+
+def brute_force(texts, percent=80, width=5):
+    """Per text: its number, its set's size and its component, from all pairs."""
+    sets, group = shingled(texts, width), list(range(len(texts)))
+    for one, other, _ in all_links(sets, percent):
+        low, high = sorted((group[one], group[other]))
+        group = [low if found == high else found for found in group]
     return list(zip(range(len(sets)), map(len, sets), group))
 
 
@@ -51,7 +61,8 @@ def test_sketches_never_overstate_a_difference():
 def test_a_tie_with_the_threshold_links_and_links_chain(spark):
     text = words(random.Random(0), 200)
     texts = [" ".join(text[: shingles + 4]) for shingles in (125, 100, 80, 63)] + ["\t".join(text[:67]).upper()]
-    assert values(near_copy_groups(corpus(spark, texts))) == [(0, 125, 0), (1, 100, 0), (2, 80, 0), (3, 63, 3), (4, 63, 3)]
+    groups = values(near_copy_groups(corpus(spark, texts)))
+    assert groups == [(0, 125, 0), (1, 100, 0), (2, 80, 0), (3, 63, 3), (4, 63, 3)]
 
 
 @pytest.mark.parametrize("percent, width, tile_sets", [(80, 5, 256), (80, 5, 7), (60, 2, 16)])
@@ -67,6 +78,15 @@ def test_crowds_around_the_threshold_equal_brute_force(spark, percent, width, ti
     assert values(result) == brute_force(texts, percent, width)
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    rng = random.Random(2)
+    original = words(rng, 68)
+    texts = sorted({" ".join(edited(rng, original, rng.randrange(4))) for _ in range(120)})
+    membership, pairs = similar_pairs(corpus(spark, [*texts, texts[3]]), tile_sets=16)
+    assert values(pairs) == list(all_links(shingled(texts)))
+    assert values(membership.where("doc_id <> representative"), "doc_id", "representative") == [(len(texts), 3)]
+
+
 def test_the_query_equals_brute_force(spark, data_dir):
     ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in supplied(data_dir)))
     assert values(jaccard_join(spark, data_dir)) == [(ids[n], size, ids[low]) for n, size, low in brute_force(texts)]

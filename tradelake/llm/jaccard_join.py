@@ -31,6 +31,7 @@ from tradelake.operators.joins import look_up
 # A side of a tile holds about ``tile_sets`` sets, or fewer if they have more than this many shingles each.
 ORDINARY_SET = 2048
 _SETS = "doc_id long, n_shingles long, digest binary, shingles binary"
+_LINKS = "probe long, found long, source long, node long, similarity double"
 
 
 def near_copy_groups(
@@ -46,33 +47,56 @@ def near_copy_groups(
     Null, empty and blank texts have no shingles and no links. A row without an id has no links and a null component.
     Rows that share an id share a component. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    sets = stored(_sets_that_may_link(documents, ratio, shingle_words))
-    candidates = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    first = F.min(F.struct("doc_id", "n_shingles", "shingles")).alias("first")
-    distinct = candidates.groupBy("digest").agg(first).select("digest", "first.*")
-    distinct = stored(distinct.withColumn("set_no", F.monotonically_increasing_id()))
-
-    members = stored(_bucket_members(distinct, ratio))
+    sets, distinct, members = _buckets(documents, ratio, shingle_words)
     link = partial(_links, sets=distinct, threshold=ratio, tile_sets=tile_sets)
     to_leaders = stored(link(_around_leaders(members)))
     links = to_leaders.unionByName(stored(link(_open_buckets(members, to_leaders))))
 
     components = connected_components(links.select("node", "source")).toDF("doc_id", "lowest")
     groups = distinct.join(components, "doc_id", "left").select("digest", F.coalesce("lowest", "doc_id").alias("group"))
+    candidates = sets.select("doc_id", "digest").dropna()
     joined = candidates.join(groups, "digest").groupBy("doc_id").agg(F.min("group").alias("group"))
     component = F.coalesce("group", "doc_id").alias("component_id")
     return sets.join(joined, "doc_id", "left").select("doc_id", "n_shingles", component)
 
 
+def similar_pairs(
+    documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tile_sets: int = 256
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``near_copy_groups``, for those who need more than groups. Odd rows fare as they do there.
+
+    Returns the membership (``doc_id``, ``n_shingles`` and ``representative``, the smallest id with the very same set)
+    and the links between representatives (``low_id``, ``high_id`` and ``similarity``). Copies thus cost a row each,
+    but the links within a crowd of near copies are as many as they are.
+    """
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    sets, distinct, members = _buckets(documents, ratio, shingle_words)
+    cells = members.drop("signature").distinct().withColumns({"label": F.col("set_no"), "probing": F.lit(True)})
+    links = stored(_links(cells, distinct, ratio, tile_sets, spanning=False))
+    pairs = links.selectExpr("least(node, source) AS low_id", "greatest(node, source) AS high_id", "similarity")
+    membership = sets.join(distinct.selectExpr("digest", "doc_id AS first"), "digest", "left")
+    representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("representative")
+    return membership.select("doc_id", "n_shingles", representative), pairs.distinct()
+
+
 def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
     """The input rows, unchanged, that have the smallest id of their group in ``near_copy_groups``, or no id."""
     later = near_copy_groups(documents, **options).where("component_id <> doc_id").select("doc_id")
     return documents.join(stored(later), "doc_id", "left_anti").to(documents.schema)
 
 
+def _buckets(documents: DataFrame, threshold: Fraction, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sets of all documents, the distinct ones that may link under a ``set_no``, and their buckets."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
+    sets = stored(_sets_that_may_link(documents, threshold, width))
+    first = F.min(F.struct("doc_id", "n_shingles", "shingles")).alias("first")
+    distinct = sets.dropna().groupBy("digest").agg(first).select("digest", "first.*")
+    distinct = stored(distinct.withColumn("set_no", F.monotonically_increasing_id()))
+    return sets, distinct, stored(_bucket_members(distinct, threshold))
+
+
 def _sets_that_may_link(documents: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """Every document's set size; its set and the set's digest only if few enough of its segments are unique."""
 
@@ -146,10 +170,10 @@ def _open_buckets(members: DataFrame, to_leaders: DataFrame) -> DataFrame:
     return look_up(cells, commonest, ["leader"]).withColumn("probing", F.col("label") != F.col("commonest"))
 
 
-def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction, tile_sets: int) -> DataFrame:
-    """Compare the ``probing`` sets of each leader's cell with all its sets, and return a spanning forest of the links.
+def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction, tile_sets: int, spanning: bool = True) -> DataFrame:
+    """Compare the ``probing`` sets of each leader's cell with all its sets. Returns the links, or a forest of them.
 
-    A cell is cut into blocks, those of probing sets first. A tile is a block of probing sets with itself or a later one.
+    A cell is cut into blocks, those of probing sets first. A tile is one of those with itself or a later block.
     """
     cells, probing = stored(cells), F.col("probing")
     room = F.greatest(F.col("n_shingles") / ORDINARY_SET, F.lit(1.0)) / tile_sets
@@ -167,21 +191,24 @@ def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction, tile_sets: in
         .select("leader", "low", "high", "block", "set_no", "label")
     )
     tiles = tiled.join(sets.select("set_no", "doc_id", "shingles"), "set_no").groupBy("leader", "low", "high")
-    return tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "probe long, found long, source long, node long")
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, threshold, spanning), _LINKS)
 
 
-def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    block, labels, links = tile["block"].to_numpy(), tile["label"].to_numpy().copy(), []
+def _link_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
+    block, labels, links, similarities = tile["block"].to_numpy(), tile["label"].to_numpy().copy(), [], []
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     if labels.min() < labels.max():
         sets = Ragged.of_bytes(tile["shingles"], np.uint64)
         sketches, others = folded_sketches(sets), np.flatnonzero(block == high)
         for one in np.flatnonzero(block == low):
             others = others[others != one]
-            for found in similar_sets(sets, sketches, one, others[labels[others] != labels[one]], threshold):
+            unlinked = others[labels[others] != labels[one]]
+            for found, similarity in similar_sets(sets, sketches, one, unlinked, threshold):
                 if labels[found] != labels[one]:
-                    labels[labels == labels[found]] = labels[one]
                     links.append((one, found))
+                    similarities.append(similarity)
+                    if spanning:
+                        labels[labels == labels[found]] = labels[one]
     ends = np.array(links, np.int64).reshape(-1, 2).T
     columns = [tile[name].take(rows) for name in ("set_no", "doc_id") for rows in ends]
-    return pa.table(columns, ["probe", "found", "source", "node"])
+    return pa.table([*columns, np.array(similarities, float)], ["probe", "found", "source", "node", "similarity"])

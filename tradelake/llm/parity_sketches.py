@@ -95,15 +95,19 @@ def folded_sketches(sets: Ragged) -> np.ndarray:
     return sketches.reshape(-1, words)
 
 
-def similar_sets(sets: Ragged, sketches: np.ndarray, one: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Those of ``others`` whose Jaccard similarity to ``one`` reaches the threshold. Sketches rule out, sets decide."""
+def similar_sets(
+    sets: Ragged, sketches: np.ndarray, one: int, others: np.ndarray, threshold: Fraction
+) -> list[tuple[int, float]]:
+    """Those of ``others`` that reach the threshold with ``one``, and how similar. Sketches rule out, sets decide."""
     shared, whole = threshold.as_integer_ratio()
     own, sizes = sets.row(one), sets.bounds[others + 1] - sets.bounds[others]
     distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
     close = np.maximum(distance, abs(sizes - len(own))) * (whole + shared) <= (sizes + len(own)) * (whole - shared)
     others, sizes = others[close], sizes[close]
     if not others.size:
-        return others
+        return []
     theirs = sets.cut(sets.bounds[others], sizes)
     common = Ragged(own.take(np.searchsorted(own, theirs.values), mode="clip") == theirs.values, theirs.bounds).sums()
-    return others[common * whole >= (sizes + len(own) - common) * shared]
+    union = sizes + len(own) - common
+    linked = common * whole >= union * shared
+    return list(zip(others[linked], (common / union)[linked]))
