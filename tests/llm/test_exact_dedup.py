@@ -1,14 +1,17 @@
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import cluttered, corpus, plans_python
-from tests.support import values
+from tests.support import assert_same_table, values
 from tradelake.llm.exact_dedup import DigestCollision, find_exact_copies
+from tradelake.llm.queries import EXACT_COPIES_SQL, exact_dedup
 
 
 @pytest.mark.parametrize("fan_in, rounds", [(2, 4), (3, 3), (16, 1)])
 def test_any_tree_finds_the_smallest_id_of_each_text(spark, fan_in, rounds):
-    documents = spark.range(300, numPartitions=11).selectExpr("id AS doc_id", "string(if(id < 290, id % 7, id)) AS text")
+    ids = spark.range(300, numPartitions=11)
+    documents = ids.selectExpr("id AS doc_id", "string(if(id < 290, id % 7, id)) AS text")
     result = find_exact_copies(documents, fan_in=fan_in, compare_texts=False)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortAggregate") == 2 * rounds and not plans_python(result)
@@ -44,3 +47,9 @@ def test_odd_rows_have_their_defined_results(spark):
         (7, 7, 1, True),
     ]
     assert find_exact_copies(corpus(spark, [])).isEmpty()
+
+
+def test_the_query_matches_its_statement(spark, data_dir):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{data_dir}/documents.parquet").to_view("documents")
+    assert_same_table(exact_dedup(spark, data_dir).toArrow(), connection.sql(EXACT_COPIES_SQL).to_arrow_table())

@@ -66,7 +66,8 @@ def test_held_out_documents_are_named_and_kept(spark, data_dir):
 def test_the_query_judges_every_document_and_page(spark, data_dir):
     result = dicts(language_id(spark, data_dir))
     for table, key in (("documents", "doc_id"), ("pages", "page_id")):
-        assert sorted(row[key] for row in result if row[key] is not None) == sorted(r[key] for r in supplied(data_dir, table))
+        judged = sorted(row[key] for row in result if row[key] is not None)
+        assert judged == sorted(row[key] for row in supplied(data_dir, table))
     pages = [row for row in result if row["page_id"] is not None]
     assert sum(row["language"] == row["declared_language"] for row in pages) >= 0.95 * len(pages)
 

@@ -52,7 +52,8 @@ def test_the_query_reports_every_phrase(spark, data_dir):
             if words[start : start + len(phrase.split())] == phrase.split()
         ]
         starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
-        expected.append((row["doc_id"], len(words), len(places), min(starts, default=None), max(starts, default=None), labels))
+        ends = min(starts, default=None), max(starts, default=None)
+        expected.append((row["doc_id"], len(words), len(places), *ends, labels))
     result = values(license_scan(spark, data_dir))
     assert [row[:6] for row in result] == sorted(expected)
     assert {"cc-by-nc", "proprietary", "mit", ""} <= {row[6] for row in result}

@@ -11,7 +11,7 @@ SHIFT_RANGE = 0.25
 
 
 class Curves(NamedTuple):
-    """Per curve: orthogonal ``directions`` to project on, the data's ``centre`` and ``spread`` there, and a ``shift``."""
+    """Per curve: orthogonal ``directions``, the data's ``centre`` and ``spread`` along them, and a ``shift``."""
 
     directions: np.ndarray
     centre: np.ndarray

@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 PRIOR_DOCUMENTS = 10.0
 # How often a declared language is taken to be right until the corpus says otherwise.
 DECLARED_RELIABILITY = 0.9
-# Trigrams overlap and texts repeat themselves, so a text counts as a third of its trigrams, and never as more than this.
+# Trigrams overlap and texts repeat themselves, so a text counts as a third of its trigrams, and at most as this many.
 MAX_INDEPENDENT_TRIGRAMS = 50.0
 # A text with fewer familiar trigrams than this share is in none of the model's languages.
 MIN_FAMILIARITY = 0.5
@@ -79,6 +79,7 @@ def identify_languages(
         return F.when(F.col("readable"), best).otherwise(UNDETERMINED)
 
     language, confidence = likeliest("posterior"), F.when(F.col("readable"), F.array_max("posterior")).otherwise(0.0)
+    is_wanted = language.isin(*(model.languages if wanted is None else wanted))
     verdict = (
         F.col("row")
         .withField("language", language)
@@ -86,13 +87,13 @@ def identify_languages(
         .withField("text_language", likeliest("votes"))
         .withField("declared_language", F.nullif("tag", F.lit("")))
         .withField("host", F.nullif("host", F.lit("")))
-        .withField("kept", language.isin(*(model.languages if wanted is None else wanted)) & (confidence >= min_confidence))
+        .withField("kept", is_wanted & (confidence >= min_confidence))
     )
     return fused.select(verdict.alias("row")).select("row.*")
 
 
 def _with_text_evidence(scored: DataFrame) -> DataFrame:
-    """Add ``readable``, the tempered log likelihoods as ``evidence``, and ``votes``, the posterior of the text alone."""
+    """Add ``readable``, the tempered log likelihoods as ``evidence``, and the text's own posterior as ``votes``."""
     readable = (F.col("n_trigrams") > 0) & (F.col("familiarity") >= MIN_FAMILIARITY)
     temperature = 3 + F.col("n_trigrams") / MAX_INDEPENDENT_TRIGRAMS
     evidence = F.transform("log_likelihoods", lambda value: value / temperature)
@@ -125,14 +126,15 @@ def _with_posterior(scored: DataFrame, languages: list[str]) -> DataFrame:
         prior = _normalized(F.zip_with(others(sums), prior, lambda seen, parent: seen + PRIOR_DOCUMENTS * parent))
 
     def expected(language: Column) -> Column:
-        return F.when(language == F.col("tag"), DECLARED_RELIABILITY).otherwise((1 - DECLARED_RELIABILITY) / max(count, 1))
+        mistaken = (1 - DECLARED_RELIABILITY) / max(count, 1)
+        return F.when(language == F.col("tag"), DECLARED_RELIABILITY).otherwise(mistaken)
 
     names = F.lit(languages).cast("array<string>")
     tagged = F.zip_with(others("tag_votes"), names, lambda seen, language: seen + PRIOR_DOCUMENTS * expected(language))
     declared = F.zip_with(tagged, others(declaring), lambda seen, any_tag: seen / (any_tag + PRIOR_DOCUMENTS))
     belief = F.when(F.col("tag") == "", prior).otherwise(F.zip_with(prior, declared, lambda one, other: one * other))
-    posterior = _softmax(F.zip_with("evidence", belief, lambda text, rest: text + F.log(F.greatest(rest, F.lit(1e-300)))))
-    return joined.select("*", computed_once(posterior=posterior))
+    fused = F.zip_with("evidence", belief, lambda text, rest: text + F.log(F.greatest(rest, F.lit(1e-300))))
+    return joined.select("*", computed_once(posterior=_softmax(fused)))
 
 
 def _normalized(weights: Column) -> Column:

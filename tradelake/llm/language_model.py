@@ -97,4 +97,5 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             counts[language.as_py()] += np.bincount(features, minlength=1 << FEATURE_BITS)
     for language, found in counts.items():
         features = np.flatnonzero(found)
-        yield pa.record_batch({"lang": pa.repeat(language, len(features)), "feature": features, "count": found[features]})
+        label = pa.repeat(language, len(features))
+        yield pa.record_batch({"lang": label, "feature": features, "count": found[features]})

@@ -49,7 +49,8 @@ class Mix(NamedTuple):
 
         Texts stay whole: the one document at which a source's target is reached is used if half of it is taken.
         """
-        uses = self.spans.groupBy(*_DOCUMENT, "size", "epoch").agg(F.sum("words").alias("n"), F.min("slot").alias("slot"))
+        per_use = self.spans.groupBy(*_DOCUMENT, "size", "epoch")
+        uses = per_use.agg(F.sum("words").alias("n"), F.min("slot").alias("slot"))
         whole = documents.select("doc_id", document_key()[1], "source", F.struct("*").alias("row"))
         used = look_up(whole, uses.where("2 * n >= size"), _DOCUMENT, "inner")
         row = F.col("row").withField("epoch", F.col("epoch")).withField("slot", F.col("slot"))

@@ -122,7 +122,7 @@ def _orderings(points: DataFrame, curves: Curves, dimensions: int) -> DataFrame:
 
 
 def _tuned_window(orderings: DataFrame, truth: DataFrame, recall: float, least: int) -> tuple[int, float]:
-    """The window and its recall. What is broadcast and collected is bounded by the trials' neighbours and the curves."""
+    """The window and its recall. The trials' neighbours and the curves bound what is broadcast and collected."""
     origins = orderings.where("NOT indexed").selectExpr("curve", "vec_id AS query_id", "position AS origin")
     pairs = origins.join(F.broadcast(stored(truth)), "query_id")
     apart = F.col("position") - F.col("origin")

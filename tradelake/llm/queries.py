@@ -25,6 +25,14 @@ SEQUENCE_TOKENS = 1024
 SOURCE_WEIGHTS = (1, 2, 3)
 QUERY_EVERY = 100
 
+# The result of ``exact_dedup``, stated for DuckDB.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Scan ``documents``, ``pages``, ``embeddings`` or ``conversations``."""
@@ -87,7 +95,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_mix(documents: DataFrame) -> Mix:
-    """A mix as large as the documents, in which sources weigh 1, 2, 3 in turn and none is used more than three times."""
+    """A mix as large as the documents, in which sources weigh 1, 2, 3 in turn and are used at most three times."""
     return mix_sources(documents, cyclic_weights(SOURCE_WEIGHTS), share=1.0, max_epochs=3)
 
 
@@ -127,7 +135,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_evidence(documents: DataFrame) -> DataFrame:
     """Plain documents as input to language identification. Their source is their site; their label is no evidence."""
-    return documents.select("doc_id", "text", F.lit(None).cast("string").alias("declared"), F.col("source").alias("url"))
+    return documents.selectExpr("doc_id", "text", "CAST(NULL AS STRING) AS declared", "source AS url")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
