@@ -101,7 +101,7 @@ def _chunks(texts: DataFrame, depth: int) -> DataFrame:
     return texts.withColumn("offset", F.explode(offsets)).select(
         *KEY,
         "offset",
-        F.col("place").bitwiseXOR(F.shiftleft(F.col("offset").cast("long"), 32)).alias("owner"),
+        F.when(F.col("offset") == 0, F.col("place")).otherwise(F.xxhash64("place", "offset")).alias("owner"),
         F.substr("text", F.col("offset") + 1, F.lit(CHUNK_BYTES + depth - 1)).alias("text"),
     )
 
@@ -145,25 +145,34 @@ def _repeated_stretches(batches: Iterable[pa.RecordBatch], depth: int) -> Iterat
 
 def _matches(stretches: DataFrame, depth: int, bucket_suffixes: int) -> DataFrame:
     """The spans covered by consecutive suffixes whose previous factor has ``depth`` bytes."""
+    findings = _search(stretches, depth, bucket_suffixes)
+    undecided = findings.where("undecided IS NOT NULL")
+    by_content = undecided.selectExpr(*KEY, "start", "xxhash64(undecided) AS anchor", "undecided AS bytes")
+    if not by_content.isEmpty():
+        findings = findings.unionByName(_search(by_content, depth, bucket_suffixes))
+    return findings.where("undecided IS NULL")
+
 
-    def bucket(suffix_count: int, *keys: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(bucket_count(stretches, suffix_count / bucket_suffixes))).alias("bucket")
+def _search(stretches: DataFrame, depth: int, bucket_suffixes: int) -> DataFrame:
+    """Search the stretches in buckets of anchors. Every share of a crowded anchor also gets its earliest stretch.
 
+    That settles the anchor's copies at once, and everything if the anchor stands for a suffix's whole content.
+    """
     stretches, count = stored_with(stretches.withColumn("suffixes", F.length("bytes") - depth + 1), F.sum("suffixes"))
     shares = F.ceil(F.sum("suffixes") / (bucket_suffixes / 4)).alias("shares")
     crowded = stored(stretches.groupBy("anchor").agg(shares).where("shares > 1"))
-    share = F.pmod(F.xxhash64(*KEY, "start"), "shares")
-    dealt = stretches.join(crowded, "anchor", "left").select(
-        *KEY, "start", "bytes", F.col("shares").isNotNull().alias("crowded"), bucket(count, "anchor", share)
+    stretch = [*KEY, "start", "bytes"]
+    first = F.min(F.struct(*stretch)).alias("first")
+    earliest = stretches.join(crowded, "anchor").groupBy("anchor", "shares").agg(first)
+    each_share = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")
+    dealt = (
+        stretches.join(crowded, "anchor", "left")
+        .select("anchor", *stretch, F.pmod(F.xxhash64(*KEY, "start"), "shares").alias("share"))
+        .unionByName(stored(earliest).select("anchor", "first.*", each_share))
     )
-    findings = dealt.groupBy("bucket").applyInArrow(lambda table: _search_bucket(table, depth), _FINDINGS)
-    findings, count = stored_with(findings, F.count("undecided"))
-
-    undecided = findings.where("undecided IS NOT NULL")
-    strings = undecided.select("place", "undecided").distinct()
-    regrouped = strings.select("*", bucket(count, "undecided")).groupBy("bucket")
-    later = regrouped.applyInArrow(lambda table: _later_strings(table, depth), strings.schema)
-    return findings.where("undecided IS NULL").unionByName(undecided.join(later, strings.columns, "left_semi"))
+    bucket = F.pmod(F.xxhash64("anchor", "share"), F.lit(bucket_count(stretches, count / bucket_suffixes)))
+    buckets = dealt.select(*stretch, F.col("share").isNotNull().alias("crowded"), bucket.alias("bucket"))
+    return stored(buckets.groupBy("bucket").applyInArrow(lambda table: _search_bucket(table, depth), _FINDINGS))
 
 
 def _search_bucket(table: pa.Table, depth: int) -> pa.Table:
@@ -184,9 +193,3 @@ def _search_bucket(table: pa.Table, depth: int) -> pa.Table:
     strings = Ragged.sized(suffixes[left].ravel(), np.full(len(left), depth)).to_binary()
     spans = findings(bounds[:-1][hits], bounds[1:][hits] - 1, pa.nulls(hits.sum(), pa.binary()))
     return pa.concat_tables([spans, findings(left, left, strings)])
-
-
-def _later_strings(table: pa.Table, depth: int) -> pa.Table:
-    suffixes = Ragged.of_bytes(table["undecided"]).values.reshape(-1, depth)
-    factors = longest_previous_factors(suffixes, table["place"].to_numpy(), depth)
-    return table.drop_columns("bucket").filter(factors >= depth)
