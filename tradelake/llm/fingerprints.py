@@ -20,16 +20,18 @@ from tradelake.session import shuffle_partitions
 TEXT_BYTES_PER_BUCKET = 8 << 20
 BUCKETS_PER_PARTITION = 4
 ENTRIES_PER_DEAL = 1 << 19
+# A fingerprint that one owner has more often than this counts as repeated, so that it cannot crowd its bucket.
+MAX_OWN_REPEATS = 64
 
 _ENTRY = np.dtype([("key", "<u4"), ("owner", "<i8"), ("place", "<i4")])
 _WITNESS = -1
 
 
 def with_repeated_places(texts: DataFrame, fingerprints: Callable[[Ragged], Ragged]) -> DataFrame:
-    """Add ``repeated``: the places, among the fingerprints of each ``text``, of those that occur again anywhere.
+    """Add ``repeated``: the places, among the fingerprints of each ``text``, of those that another ``owner`` has too.
 
-    No repeat is missed. A few places too many are reported, where hashes collide or rows share the integer column
-    ``owner``, so this is a filter and not a verdict. It is null for a text without repeats.
+    None is missed. A few places too many are reported, where hashes collide or rows have the same integer ``owner``,
+    so this is a filter and not a verdict. It is null for a text without repeats.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(texts, text_bytes / TEXT_BYTES_PER_BUCKET)
@@ -78,7 +80,7 @@ def _deal(hashes: np.ndarray, entries: np.ndarray, buckets: int) -> pa.RecordBat
     Entries that repeat within this deal prove each other, so they go together to some other bucket, and only one
     witness goes to the fingerprint's own. However hot a fingerprint is, its bucket gets one entry per deal.
     """
-    repeats, firsts = _find_repeats(hashes)
+    repeats, firsts = _find_repeats(hashes, entries["owner"])
     witnesses = entries[firsts]
     witnesses["place"] = _WITNESS
     routes = np.concatenate([hashes, hashes[firsts]])
@@ -96,16 +98,17 @@ def _deal(hashes: np.ndarray, entries: np.ndarray, buckets: int) -> pa.RecordBat
 def _repeats(parcels: pa.Table) -> pa.Table:
     planes = [np.frombuffer(parcel, np.uint8).reshape(_ENTRY.itemsize, -1) for parcel in parcels["entries"].to_pylist()]
     entries = np.concatenate(planes, axis=1).T.ravel().view(_ENTRY)
-    entries = entries[_find_repeats(entries["key"])[0]]
+    entries = entries[_find_repeats(entries["key"], entries["owner"])[0]]
     entries = entries[entries["place"] != _WITNESS]
     entries = entries[np.argsort(entries["owner"])]
     places = Ragged(entries["place"].copy(), run_bounds(entries["owner"]))
     return pa.table({"owner": entries["owner"][places.bounds[:-1]], "places": places.to_lists()})
 
 
-def _find_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of all keys that occur more than once, and one position for each such key."""
+def _find_repeats(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all keys that count as repeated, and one position for each such key."""
     order = np.argsort(keys)
-    opens = opens_run(keys[order])
-    alone = opens & np.roll(opens, -1)
-    return order[~alone], order[opens & ~alone]
+    groups = Ragged(owners[order], run_bounds(keys[order]))
+    several_owners = Ragged(opens_run(keys[order], groups.values), groups.bounds).sums() > 1
+    repeated = several_owners | (groups.sizes > MAX_OWN_REPEATS)
+    return order[np.repeat(repeated, groups.sizes)], order[groups.bounds[:-1][repeated]]
