@@ -12,13 +12,16 @@ LAST_ID = 2**63 - 1
 # What tells documents apart where ids are null or repeated; see ``document_key``.
 KEY = ["place", "variant"]
 
-_WHILE_STORING = (
+_WHILE_STORING = {
     # Once a step's result is durable nothing reads its shuffle again, so its disk is freed at once.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # If a repeated task deals its rows out differently, all readers of the earlier attempt are repeated too.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
-)
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Batches are otherwise cut by rows, so long texts would decide how much memory a Python worker takes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -26,8 +29,8 @@ def stored(rows: DataFrame) -> DataFrame:
     conf = rows.sparkSession.conf
     before = {setting: conf.get(setting) for setting in _WHILE_STORING}
     try:
-        for setting in before:
-            conf.set(setting, "true")
+        for setting, value in _WHILE_STORING.items():
+            conf.set(setting, value)
         return materialize(rows)
     finally:
         for setting, value in before.items():
