@@ -12,8 +12,8 @@ from tradelake.session import side_by_side
 from tradelake.sources.scratch import materialize
 
 HOURS = range(24)
-# Seeding samples each partition, so the profiles are always laid out in the same number of them.
-_LAYOUT_PARTITIONS = 8
+# Seeding samples each partition, so their number follows the profiles alone and not the cluster.
+_PROFILES_PER_PARTITION = 20_000
 
 
 def hourly_profiles(trades: DataFrame, min_trades: int = 20) -> DataFrame:
@@ -34,11 +34,12 @@ def segment_symbols(profiles: DataFrame, segments: int = 4, restarts: int = 3, s
     k-means is run from several seeds and the tightest result kept.
     """
     stored = materialize(profiles)
-    k = min(segments, stored.select("profile").distinct().count())
+    symbols, distinct_profiles = stored.agg(F.count("*"), F.count_distinct("profile")).first()
+    k = min(segments, distinct_profiles)
     if k < 2:
         return stored.drop("profile").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
-    laid_out = stored.repartition(_LAYOUT_PARTITIONS, "symbol").sortWithinPartitions("symbol")
+    laid_out = stored.repartition(symbols // _PROFILES_PER_PARTITION + 1, "symbol").sortWithinPartitions("symbol")
     points = laid_out.withColumn("features", array_to_vector(F.col("profile")))
     searches = [KMeans(k=k, initSteps=k, seed=seed + n, predictionCol="segment") for n in range(restarts)]
     fits = side_by_side(profiles.sparkSession, *(partial(search.fit, points) for search in searches))

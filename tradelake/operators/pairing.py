@@ -48,7 +48,7 @@ def mutual_nearest(
     items = _items(trades, "trade_id").unionByName(_items(records, "record_id"), allowMissingColumns=True)
     # Spread evenly, since each item is about to be repeated.
     spread = _in_company(items, max_gap).repartition(shuffle_partitions(items.sparkSession), "trade_id", "record_id")
-    offers = _with_neighbour(_in_price_ranges(materialize(spread), int(price_tolerance * _TICKS_PER_UNIT)))
+    offers = _with_neighbour(_in_price_ranges(spread, int(price_tolerance * _TICKS_PER_UNIT)))
     choices = (
         offers.where(F.col("other.gap") <= micros(max_gap))
         .groupBy("trade_id", "record_id", "time", "price")
@@ -123,7 +123,7 @@ def _with_neighbour(filed: DataFrame) -> DataFrame:
         return F.when(other.isNotNull(), F.struct(F.abs(other["time"] - F.col("time")).alias("gap"), *fields))
 
     scanned = scan(
-        filed,
+        materialize(filed),
         _RANGE,
         ["time", "trade_id", "record_id"],
         before=best_of_each_kind("earlier", -F.col("time")),

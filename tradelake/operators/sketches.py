@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tradelake.functions.times import utc_date, utc_month
 from tradelake.operators.joins import look_up
 from tradelake.schemas import STORED_NOTIONAL
-from tradelake.session import shuffle_partitions
 
 _MERGE_LANES = 512
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -16,30 +15,25 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _EXACT_AS_DOUBLE = 10 ** (15 - STORED_NOTIONAL.scale)
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Bound the number of partial sketches that meet in one task, which would otherwise be one per input split."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
-
-
 def _in_lanes(rows: DataFrame) -> DataFrame:
     """Add the ``lane`` of each input split. Sketches merge by lane first, so no task meets one from every split."""
     return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
 
 
-def notional_quantiles(trades: DataFrame, accuracy: int = 2_000) -> DataFrame:
+def notional_quantiles(trades: DataFrame, accuracy: int = 4_000) -> DataFrame:
     """Median and tail notionals per desk and month, and per desk overall (null month).
 
-    An estimate is off by at most ``1 / accuracy`` of the group in rank, and is a notional that occurs. The
-    sketch works in doubles, so the rare estimate with more digits than those hold is looked up again.
+    An estimate is rarely off by more than ``3 / accuracy`` of the group in rank, and is a notional that occurs. The
+    KLL sketch works in doubles, so the rare estimate with more digits than those hold is looked up again.
     """
     group = ["desk", "trade_month"]
     months = F.array(utc_month("executed_at"), F.lit(None))
     as_double = F.col("notional").cast("double").alias("estimate")
     amounts = trades.select("desk", "notional", as_double, F.explode(months).alias("trade_month"))
-    sketched = _in_few_tasks(amounts).groupBy(*group).agg(
-        F.count("*").alias("trade_count"),
-        F.percentile_approx("estimate", list(QUANTILES.values()), accuracy).alias("estimates"),
-    )
+    lanes = _in_lanes(amounts).groupBy("lane", *group)
+    partial = lanes.agg(F.count("*").alias("rows"), F.kll_sketch_agg_double("estimate", accuracy).alias("sketch"))
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(list(QUANTILES.values())))
+    sketched = partial.groupBy(*group).agg(F.sum("rows").alias("trade_count"), quantiles.alias("estimates"))
     estimates = sketched.select(*group, "trade_count", F.posexplode("estimates").alias("place", "estimate"))
     long_amounts = amounts.where((F.col("notional") >= _EXACT_AS_DOUBLE) | (F.col("notional") <= -_EXACT_AS_DOUBLE))
     originals = long_amounts.groupBy(*group, "estimate").agg(F.min("notional").alias("notional"))
