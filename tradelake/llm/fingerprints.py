@@ -2,6 +2,7 @@
 
 The exact joins take a fingerprint for every dozen bytes of text, and nearly all are unique. As rows they would
 outweigh the corpus, so they are shuffled in parcels, at about seven bytes each, and only the repeated ones come back.
+Where the buckets are so many that a task would have next to nothing for each, parcels get there in several hops.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,10 +21,12 @@ from tradelake.session import shuffle_partitions
 TEXT_BYTES_PER_BUCKET = 8 << 20
 BUCKETS_PER_PARTITION = 4
 ENTRIES_PER_DEAL = 1 << 19
+PARCELS_PER_DEAL = 1 << 13
 # A fingerprint that one owner has more often than this counts as repeated, so that it cannot crowd its bucket.
 MAX_OWN_REPEATS = 64
 
-_ENTRY = np.dtype([("key", "<u4"), ("owner", "<i8"), ("place", "<i4")])
+_ENTRY = np.dtype([("bucket", "<u4"), ("key", "<u4"), ("owner", "<i8"), ("place", "<i4")])
+_PARCELS = "address long, entries binary"
 _WITNESS = -1
 
 
@@ -35,10 +38,14 @@ def with_repeated_places(texts: DataFrame, fingerprints: Callable[[Ragged], Ragg
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(texts, text_bytes / TEXT_BYTES_PER_BUCKET)
-    parcels = texts.select("owner", "text").mapInArrow(
-        partial(_parcels, fingerprints=fingerprints, buckets=buckets), "bucket long, entries binary"
-    )
-    repeats = parcels.groupBy("bucket").applyInArrow(_repeats, "owner long, places array<int>")
+    width = 1
+    while buckets > width * PARCELS_PER_DEAL:
+        width *= PARCELS_PER_DEAL
+    deal = partial(_parcels, fingerprints=fingerprints, buckets=buckets, width=width)
+    parcels = texts.select("owner", "text").mapInArrow(deal, _PARCELS)
+    while width > 1:
+        parcels, width = _hop(parcels, width), width // PARCELS_PER_DEAL
+    repeats = parcels.groupBy("address").applyInArrow(_repeats, "owner long, places array<int>")
     per_owner = repeats.groupBy("owner").agg(F.flatten(F.collect_list("places")).alias("repeated"))
     return texts.join(stored(per_owner), "owner", "left")
 
@@ -58,7 +65,7 @@ def bucket_count(rows: DataFrame, needed: float) -> int:
 
 
 def _parcels(
-    batches: Iterable[pa.RecordBatch], fingerprints: Callable[[Ragged], Ragged], buckets: int
+    batches: Iterable[pa.RecordBatch], fingerprints: Callable[[Ragged], Ragged], buckets: int, width: int
 ) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch, texts in in_slices(batches):
@@ -68,14 +75,14 @@ def _parcels(
         entries["owner"] = np.repeat(batch["owner"].to_numpy(), found.sizes)
         held.append((hashes, entries))
         if (count := count + len(hashes)) >= ENTRIES_PER_DEAL:
-            yield _deal(*map(np.concatenate, zip(*held)), buckets)
+            yield _packed(_deal(*map(np.concatenate, zip(*held)), buckets), width)
             held, count = [], 0
     if count:
-        yield _deal(*map(np.concatenate, zip(*held)), buckets)
+        yield _packed(_deal(*map(np.concatenate, zip(*held)), buckets), width)
 
 
-def _deal(hashes: np.ndarray, entries: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One parcel for each bucket.
+def _deal(hashes: np.ndarray, entries: np.ndarray, buckets: int) -> np.ndarray:
+    """The entries with their buckets.
 
     Entries that repeat within this deal prove each other, so they go together to some other bucket, and only one
     witness goes to the fingerprint's own. However hot a fingerprint is, its bucket gets one entry per deal.
@@ -83,21 +90,38 @@ def _deal(hashes: np.ndarray, entries: np.ndarray, buckets: int) -> pa.RecordBat
     repeats, firsts = _find_repeats(hashes, entries["owner"])
     witnesses = entries[firsts]
     witnesses["place"] = _WITNESS
-    routes = np.concatenate([hashes, hashes[firsts]])
+    routes, entries = np.concatenate([hashes, hashes[firsts]]), np.concatenate([entries, witnesses])
     routes[repeats] = scramble(routes[repeats] ^ hashes.sum())
-    routes = ((routes >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(routes, kind="stable")
-    routes, entries = routes[order], np.concatenate([entries, witnesses]).take(order)
-    bounds = run_bounds(routes)
-    # Stored byte plane by byte plane, the nearly constant high bytes of owners and places compress away.
+    entries["bucket"] = (routes >> 32) % buckets
+    return entries
+
+
+def _hop(parcels: DataFrame, width: int) -> DataFrame:
+    """Sort parcels that are addressed to ``width`` buckets into finer ones, about a bucket's worth at a time."""
+    finer = width // PARCELS_PER_DEAL
+    heaps = parcels.withColumn("heap", F.pmod(F.xxhash64("entries"), F.lit(width))).groupBy("address", "heap")
+    return heaps.applyInArrow(lambda heap: pa.table(_packed(_unpacked(heap), finer)), _PARCELS)
+
+
+def _packed(entries: np.ndarray, width: int) -> pa.RecordBatch:
+    """One parcel for every ``width`` neighbouring buckets."""
+    addresses = entries["bucket"] // width
+    order = np.argsort((addresses - addresses.min()).astype(np.uint16), kind="stable")
+    addresses, entries = addresses[order], entries.take(order)
+    bounds = run_bounds(addresses)
+    # Stored byte plane by byte plane, the buckets and the high bytes of owners and places compress away.
     planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
     parcels = [planes[:, start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-    return pa.record_batch({"bucket": routes[bounds[:-1]].astype(np.int64), "entries": parcels})
+    return pa.record_batch({"address": addresses[bounds[:-1]].astype(np.int64), "entries": parcels})
 
 
-def _repeats(parcels: pa.Table) -> pa.Table:
+def _unpacked(parcels: pa.Table) -> np.ndarray:
     planes = [np.frombuffer(parcel, np.uint8).reshape(_ENTRY.itemsize, -1) for parcel in parcels["entries"].to_pylist()]
-    entries = np.concatenate(planes, axis=1).T.ravel().view(_ENTRY)
+    return np.concatenate(planes, axis=1).T.ravel().view(_ENTRY)
+
+
+def _repeats(parcels: pa.Table) -> pa.Table:
+    entries = _unpacked(parcels)
     entries = entries[_find_repeats(entries["key"], entries["owner"])[0]]
     entries = entries[entries["place"] != _WITNESS]
     entries = entries[np.argsort(entries["owner"])]
