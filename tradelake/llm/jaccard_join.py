@@ -179,7 +179,7 @@ def _links(cells: DataFrame, sets: DataFrame, threshold: Fraction, tile_sets: in
     room = F.greatest(F.col("n_shingles") / ORDINARY_SET, F.lit(1.0)) / tile_sets
     layout = cells.groupBy("leader").agg(
         F.ceil(F.sum(F.when(probing, room))).alias("probing_blocks"),
-        F.ceil(F.sum(F.when(~probing, room))).alias("other_blocks"),
+        F.ceil(F.sum(F.when(~probing, room).otherwise(0))).alias("other_blocks"),
     )
     draw, split, block = F.xxhash64("set_no"), F.col("probing_blocks"), F.col("block")
     last_partner = F.when(probing, split + F.col("other_blocks")).otherwise(split) - 1
