@@ -42,7 +42,8 @@ def with_repeated_places(texts: DataFrame, fingerprints: Callable[[Ragged], Ragg
     while buckets > width * PARCELS_PER_DEAL:
         width *= PARCELS_PER_DEAL
     deal = partial(_parcels, fingerprints=fingerprints, buckets=buckets, width=width)
-    parcels = texts.select("owner", "text").mapInArrow(deal, _PARCELS)
+    # Where an entry goes depends on its deal, so a task that is run again must see its texts in the same order.
+    parcels = texts.select("owner", "text").sortWithinPartitions("owner", "text").mapInArrow(deal, _PARCELS)
     while width > 1:
         parcels, width = _hop(parcels, width), width // PARCELS_PER_DEAL
     repeats = parcels.groupBy("address").applyInArrow(_repeats, "owner long, places array<int>")
@@ -116,7 +117,8 @@ def _packed(entries: np.ndarray, width: int) -> pa.RecordBatch:
 
 
 def _unpacked(parcels: pa.Table) -> np.ndarray:
-    planes = [np.frombuffer(parcel, np.uint8).reshape(_ENTRY.itemsize, -1) for parcel in parcels["entries"].to_pylist()]
+    in_fixed_order = sorted(parcels["entries"].to_pylist())
+    planes = [np.frombuffer(parcel, np.uint8).reshape(_ENTRY.itemsize, -1) for parcel in in_fixed_order]
     return np.concatenate(planes, axis=1).T.ravel().view(_ENTRY)
 
 

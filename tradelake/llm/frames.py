@@ -15,9 +15,6 @@ KEY = ["place", "variant"]
 _WHILE_STORING = {
     # Once a step's result is durable nothing reads its shuffle again, so its disk is freed at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # If a repeated task deals its rows out differently, all readers of the earlier attempt are repeated too.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     # Batches are otherwise cut by rows, so long texts would decide how much memory a Python worker takes.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
