@@ -76,7 +76,7 @@ def _merge_round(runs: DataFrame, fan_in: int) -> DataFrame:
 def _compare(texts: DataFrame, copies: DataFrame) -> None:
     """A group's texts are all equal if its least and greatest are, which every task works out for its own share."""
     row = ["doc_id", "witness"]
-    members = look_up(texts, copies.select(*row, "digest").distinct(), row, "inner")
+    members = look_up(texts, copies.select(*row, "digest").distinct().hint("merge"), row, "inner")
     extremes = members.groupBy(*_IDENTITY).agg((F.min("text") != F.max("text")).alias("mixed"))
     if mixed := extremes.where("mixed").count():
         raise DigestCollision(f"{mixed} groups of equal digests hold different texts")
