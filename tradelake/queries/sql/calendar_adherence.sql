@@ -12,8 +12,10 @@ WITH ran AS (
     FULL JOIN (SELECT *, true AS has_run FROM ran SEMI JOIN days USING (day)) USING (job_name, day)
     GROUP BY ALL
 )
-SELECT job_name, calendar, coalesce(calendar IN (SELECT calendar FROM job_calendars), false) AS calendar_known,
+SELECT job_name, calendar, listed IS NOT NULL AS calendar_known,
        coalesce(run_days, 0) AS run_days, CASE WHEN calendar_known THEN coalesce(due_days, 0) END AS due_days,
        CASE WHEN calendar_known THEN coalesce(missed_days, 0) END AS missed_days,
        CASE WHEN calendar_known THEN coalesce(off_calendar_days, 0) END AS off_calendar_days
-FROM jobs LEFT JOIN compared USING (job_name)
+FROM jobs
+LEFT JOIN compared USING (job_name)
+LEFT JOIN (SELECT DISTINCT calendar, true AS listed FROM job_calendars) USING (calendar)
