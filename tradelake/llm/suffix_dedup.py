@@ -12,7 +12,7 @@ Only matches of ``min_length`` bytes matter, so the suffix array can be built in
 Hashes only route suffixes. Every match is established on the bytes themselves.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,6 +27,9 @@ from tradelake.llm.fingerprints import bucket_count, is_repeated, with_repeated_
 from tradelake.llm.frames import KEY, document_key, gaps, merged, span, stored, stored_with, using, whole_text
 
 CHUNK_BYTES = 1 << 16
+_DRAWS_PER_SHARE = 32
+_LEAST_SHARE = 1024
+_STRETCH = [*KEY, "start", "bytes"]
 _STRETCHES = "place long, variant int, start int, anchor long, bytes binary"
 _FINDINGS = "place long, variant int, start int, end int, undecided binary"
 
@@ -60,7 +63,7 @@ def remove_repeated_passages(documents: DataFrame, min_length: int = 50, bucket_
         # Arrays can be joined only as strings. The casts leave the bytes as they are, valid UTF-8 or not.
         return F.array_join(F.transform(gaps(spans, F.length(text)), content), "").cast("binary")
 
-    return texts.join(removals, KEY, "left").select(
+    return texts.join(removals.hint("merge"), KEY, "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         computed_once(removed_spans=spans, kept=using(F.col("text"), remainder)),
@@ -145,34 +148,42 @@ def _repeated_stretches(batches: Iterable[pa.RecordBatch], depth: int) -> Iterat
 
 def _matches(stretches: DataFrame, depth: int, bucket_suffixes: int) -> DataFrame:
     """The spans covered by consecutive suffixes whose previous factor has ``depth`` bytes."""
-    findings = _search(stretches, depth, bucket_suffixes)
+
+    def search(rows: DataFrame, split_crowds: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        rows, count = stored_with(rows.withColumn("suffixes", F.length("bytes") - depth + 1), F.sum("suffixes"))
+        buckets = bucket_count(rows, count / bucket_suffixes)
+        shares = split_crowds(rows, min(count // buckets + _LEAST_SHARE, bucket_suffixes // 4 + 1))
+        bucket = F.pmod(F.xxhash64("anchor", "share"), F.lit(buckets)).alias("bucket")
+        dealt = shares.select(*_STRETCH, F.col("share").isNotNull().alias("crowded"), bucket)
+        return stored(dealt.groupBy("bucket").applyInArrow(lambda table: _search_bucket(table, depth), _FINDINGS))
+
+    findings = search(stretches, _split_anchors)
     undecided = findings.where("undecided IS NOT NULL")
     by_content = undecided.selectExpr(*KEY, "start", "xxhash64(undecided) AS anchor", "undecided AS bytes")
     if not by_content.isEmpty():
-        findings = findings.unionByName(_search(by_content, depth, bucket_suffixes))
+        findings = findings.unionByName(search(by_content, _split_copies))
     return findings.where("undecided IS NULL")
 
 
-def _search(stretches: DataFrame, depth: int, bucket_suffixes: int) -> DataFrame:
-    """Search the stretches in buckets of anchors. Every share of a crowded anchor also gets its earliest stretch.
+def _split_anchors(stretches: DataFrame, share_suffixes: int) -> DataFrame:
+    """Cut crowded anchors into shares. That only balances the load, so a draw by size is enough to find them."""
+    stride = F.lit(share_suffixes // _DRAWS_PER_SHARE + 1)
+    drawn = stretches.where(F.pmod(F.xxhash64("start", *KEY), stride) < F.col("suffixes"))
+    shares = F.ceil(F.sum(F.greatest("suffixes", stride)) / share_suffixes).alias("shares")
+    return _with_share(stretches, stored(drawn.groupBy("anchor").agg(shares).where("shares > 1")))
 
-    That settles the anchor's copies at once, and everything if the anchor stands for a suffix's whole content.
-    """
-    stretches, count = stored_with(stretches.withColumn("suffixes", F.length("bytes") - depth + 1), F.sum("suffixes"))
-    shares = F.ceil(F.sum("suffixes") / (bucket_suffixes / 4)).alias("shares")
-    crowded = stored(stretches.groupBy("anchor").agg(shares).where("shares > 1"))
-    stretch = [*KEY, "start", "bytes"]
-    first = F.min(F.struct(*stretch)).alias("first")
-    earliest = stretches.join(crowded, "anchor").groupBy("anchor", "shares").agg(first)
+
+def _split_copies(suffixes: DataFrame, share_suffixes: int) -> DataFrame:
+    """Cut crowds of equal suffixes into shares. Each share gets the earliest one too, and so decides all of its own."""
+    shares, earliest = F.ceil(F.count("*") / share_suffixes), F.min(F.struct(*_STRETCH))
+    crowds = stored(suffixes.groupBy("anchor").agg(shares.alias("shares"), earliest.alias("first")).where("shares > 1"))
     each_share = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")
-    dealt = (
-        stretches.join(crowded, "anchor", "left")
-        .select("anchor", *stretch, F.pmod(F.xxhash64(*KEY, "start"), "shares").alias("share"))
-        .unionByName(stored(earliest).select("anchor", "first.*", each_share))
-    )
-    bucket = F.pmod(F.xxhash64("anchor", "share"), F.lit(bucket_count(stretches, count / bucket_suffixes)))
-    buckets = dealt.select(*stretch, F.col("share").isNotNull().alias("crowded"), bucket.alias("bucket"))
-    return stored(buckets.groupBy("bucket").applyInArrow(lambda table: _search_bucket(table, depth), _FINDINGS))
+    return _with_share(suffixes, crowds).unionByName(crowds.select("anchor", "first.*", each_share))
+
+
+def _with_share(stretches: DataFrame, crowds: DataFrame) -> DataFrame:
+    share = F.pmod(F.xxhash64(*KEY, "start"), "shares").alias("share")
+    return stretches.join(crowds, "anchor", "left").select("anchor", *_STRETCH, share)
 
 
 def _search_bucket(table: pa.Table, depth: int) -> pa.Table:
