@@ -7,11 +7,12 @@ Where the buckets are so many that a task would have next to nothing for each, p
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tradelake.llm.arrays import Ragged, in_slices, opens_run, run_bounds, scramble
@@ -36,19 +37,22 @@ def with_repeated_places(texts: DataFrame, fingerprints: Callable[[Ragged], Ragg
     None is missed. A few places too many are reported, where hashes collide or rows have the same integer ``owner``,
     so this is a filter and not a verdict. It is null for a text without repeats.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = bucket_count(texts, text_bytes / TEXT_BYTES_PER_BUCKET)
-    width = 1
-    while buckets > width * PARCELS_PER_DEAL:
-        width *= PARCELS_PER_DEAL
-    deal = partial(_parcels, fingerprints=fingerprints, buckets=buckets, width=width)
+    loads = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET + 1
+    buckets, widths = bucket_count(texts, loads), [1]
+    while buckets > widths[0] * PARCELS_PER_DEAL:
+        widths.insert(0, widths[0] * PARCELS_PER_DEAL)
+
+    def delivered(parcels: DataFrame) -> GroupedData:
+        for width, finer in pairwise(widths):
+            parcels = _hop(parcels, width, finer)
+        return parcels.groupBy("address")
+
     # Where an entry goes depends on its deal, so a task that is run again must see its texts in the same order.
-    parcels = texts.select("owner", "text").sortWithinPartitions("owner", "text").mapInArrow(deal, _PARCELS)
-    while width > 1:
-        parcels, width = _hop(parcels, width), width // PARCELS_PER_DEAL
-    repeats = parcels.groupBy("address").applyInArrow(_repeats, "owner long, places array<int>")
-    per_owner = repeats.groupBy("owner").agg(F.flatten(F.collect_list("places")).alias("repeated"))
-    return texts.join(stored(per_owner), "owner", "left")
+    in_order = texts.select("owner", "text").sortWithinPartitions("owner", "text")
+    sent = in_order.mapInArrow(partial(_parcels, fingerprints=fingerprints, buckets=buckets, width=widths[0]), _PARCELS)
+    returned = delivered(sent).applyInArrow(lambda heap: pa.table(_packed(_repeats(heap, loads), widths[0])), _PARCELS)
+    per_owner = delivered(returned).applyInArrow(_by_owner, "owner long, repeated array<int>")
+    return texts.join(stored(per_owner).hint("merge"), "owner", "left")
 
 
 def is_repeated(fingerprints: Ragged, repeated: pa.Array) -> np.ndarray:
@@ -90,16 +94,15 @@ def _deal(hashes: np.ndarray, entries: np.ndarray, buckets: int) -> np.ndarray:
     """
     repeats, firsts = _find_repeats(hashes, entries["owner"])
     witnesses = entries[firsts]
-    witnesses["place"] = _WITNESS
+    witnesses["place"], witnesses["owner"] = _WITNESS, scramble(witnesses["owner"])
     routes, entries = np.concatenate([hashes, hashes[firsts]]), np.concatenate([entries, witnesses])
     routes[repeats] = scramble(routes[repeats] ^ hashes.sum())
     entries["bucket"] = (routes >> 32) % buckets
     return entries
 
 
-def _hop(parcels: DataFrame, width: int) -> DataFrame:
+def _hop(parcels: DataFrame, width: int, finer: int) -> DataFrame:
     """Sort parcels that are addressed to ``width`` buckets into finer ones, about a bucket's worth at a time."""
-    finer = width // PARCELS_PER_DEAL
     heaps = parcels.withColumn("heap", F.pmod(F.xxhash64("entries"), F.lit(width))).groupBy("address", "heap")
     return heaps.applyInArrow(lambda heap: pa.table(_packed(_unpacked(heap), finer)), _PARCELS)
 
@@ -107,12 +110,13 @@ def _hop(parcels: DataFrame, width: int) -> DataFrame:
 def _packed(entries: np.ndarray, width: int) -> pa.RecordBatch:
     """One parcel for every ``width`` neighbouring buckets."""
     addresses = entries["bucket"] // width
-    order = np.argsort((addresses - addresses.min()).astype(np.uint16), kind="stable")
+    # The addresses of one deal are neighbours, so their low bits tell them apart.
+    order = np.argsort(addresses.astype(np.uint16), kind="stable")
     addresses, entries = addresses[order], entries.take(order)
     bounds = run_bounds(addresses)
     # Stored byte plane by byte plane, the buckets and the high bytes of owners and places compress away.
     planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
-    parcels = [planes[:, start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+    parcels = pa.array([planes[:, start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())
     return pa.record_batch({"address": addresses[bounds[:-1]].astype(np.int64), "entries": parcels})
 
 
@@ -122,13 +126,19 @@ def _unpacked(parcels: pa.Table) -> np.ndarray:
     return np.concatenate(planes, axis=1).T.ravel().view(_ENTRY)
 
 
-def _repeats(parcels: pa.Table) -> pa.Table:
+def _repeats(parcels: pa.Table, buckets: int) -> np.ndarray:
+    """A bucket's repeated entries, now in the buckets of their owners."""
+    entries = _unpacked(parcels)
+    entries = entries[np.sort(_find_repeats(entries["key"], entries["owner"])[0])]
+    entries["bucket"], entries["key"] = scramble(entries["owner"]) % buckets, 0
+    return entries[entries["place"] != _WITNESS]
+
+
+def _by_owner(parcels: pa.Table) -> pa.Table:
     entries = _unpacked(parcels)
-    entries = entries[_find_repeats(entries["key"], entries["owner"])[0]]
-    entries = entries[entries["place"] != _WITNESS]
     entries = entries[np.argsort(entries["owner"])]
     places = Ragged(entries["place"].copy(), run_bounds(entries["owner"]))
-    return pa.table({"owner": entries["owner"][places.bounds[:-1]], "places": places.to_lists()})
+    return pa.table({"owner": entries["owner"][places.bounds[:-1]], "repeated": places.to_lists()})
 
 
 def _find_repeats(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
