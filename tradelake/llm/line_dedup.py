@@ -45,7 +45,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: in
         .withField("n_removed", F.aggregate(removed, F.lit(0).cast("long"), lambda count, run: count + _length(run)))
         .withField("removed_runs", removed)
     )
-    return keyed_rows(documents).join(runs, KEY, "left").select(cleaned.alias("row")).select("row.*")
+    # The runs grow with the corpus and are far larger in memory than as stored, so they are never broadcast.
+    return keyed_rows(documents).join(runs.hint("merge"), KEY, "left").select(cleaned.alias("row")).select("row.*")
 
 
 def _fingerprints(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
