@@ -57,6 +57,14 @@ def test_the_tuned_window_holds_for_queries_outside_the_trial(spark):
     assert recall(result, matrix, range(0, 5000, 20)) >= 0.9
 
 
+def test_the_reported_recall_is_that_against_brute_force_when_a_task_reads_many_blocks(spark):
+    matrix = np.random.default_rng(2).normal(size=(1500, 16))
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    result = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), curves=2, recall=0.7, block_rows=32)
+    reported = result.first().trial_recall
+    assert 0.7 <= reported < 1 and recall(result, matrix, range(0, 1500, 50)) == pytest.approx(reported)
+
+
 def test_the_query_reaches_its_recall(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     rows = sorted(supplied(data_dir, "embeddings"), key=lambda row: row["vec_id"])

@@ -65,9 +65,14 @@ def nearest_neighbours(
         return _nearest_in_block(probes, block, dimensions, k, skip_own_id)
 
     def search_exhaustively(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task gives out ``k`` rows per trial, however many blocks it reads."""
+        best = []
         for batch in batches:
             for start in range(0, len(batch), block_rows):
-                yield from search(trials, pa.table(batch.slice(start, block_rows))).to_batches()
+                found = search(trials, pa.table(batch.slice(start, block_rows)))
+                best = [_leading(pa.concat_tables([*best, found]), k)]
+        for found in best:
+            yield from found.to_batches()
 
     orderings = _orderings(points, Curves.fit(_matrix(sample, dimensions), curves, seed), dimensions)
     truth = _best(indexed.mapInArrow(search_exhaustively, _FOUND), k)
@@ -175,6 +180,13 @@ def _nearest_in_block(probes: pa.Table, block: pa.Table, dimensions: int, k: int
     return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
 
+def _leading(found: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` nearest among the rows that a task has found so far."""
+    ordered = found.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
+    query_ids = ordered["query_id"].to_numpy()
+    return ordered.filter(np.arange(len(query_ids)) - np.searchsorted(query_ids, query_ids) < k)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
