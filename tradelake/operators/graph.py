@@ -22,6 +22,8 @@ from tradelake.sources.scratch import materialize
 # A source with at most this many links is bypassed, while the links number at most twice the edges.
 # Past that only sources with a single link are, which cannot add links.
 _BYPASS_WIDTH = 8
+# Longest paths make several hops between two writes. What each hop adds multiplies, so it passes narrower sources.
+_HOPS, _HOP_WIDTH = 3, 3
 _WORD_BITS = 64
 
 
@@ -29,7 +31,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per node, ``total``: the greatest sum of ``weight`` over a path that ends in it, itself included.
 
     It is null for a node on a cycle or downstream of one. Weights are integers and not negative. A node's total so far
-    is kept as a link from nowhere, so one join both passes totals on and doubles paths. A settled node is carried into
+    is kept as a link from nowhere, so a join both passes totals on and lengthens paths. A settled node is carried into
     the next step only if some link still leads to it.
     """
     weights = nodes.select("node", F.col("weight").cast("long").alias("span"))
@@ -43,15 +45,26 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Once a step settles no node, every waiting node waits for another, which only a cycle allows.
         if measured["waiting"] in (0, previous):
             found = reduce(DataFrame.union, totals).groupBy("node")
-            return materialize(found.agg(F.max(F.when(~waiting, F.col("span"))).alias("total")))
+            return found.agg(F.max(F.when(~waiting, F.col("span"))).alias("total"))
         previous, link_budget = measured["waiting"], link_budget or 2 * measured["links"]
-        width = _BYPASS_WIDTH if measured["links"] <= link_budget else 1
-        onward = look_up(step.where(is_link), _onward(step, width + 1), ["source"], "inner")
-        source_total = F.when(F.col("next_source").isNull(), _path("source", F.col("next_source"), F.col("next_span")))
-        rows = _paths_and_totals(onward, F.col("next_source"), F.try_add("span", "next_span"), source_total)
+        width = _HOP_WIDTH if measured["links"] <= link_budget else 1
+        rows = _extended(step.where(is_link), _onward(step, width + 1))
         rows = rows.union(step.where(waiting).withColumn("waiting", F.lit(False)))
 
 
+def _extended(links: DataFrame, onward: DataFrame) -> DataFrame:
+    """The paths and totals that lie ``_HOPS`` hops along ``onward``, and the totals of the links' own sources.
+
+    Every node that a later hop reaches is the source of some link, so the first hop carries all totals still needed.
+    """
+    hop = "node", "next_source AS source", "if(source IS NULL, span, try_add(span, next_span)) AS span", "carried"
+    source_total = F.when(F.col("next_source").isNull(), _path("source", F.col("next_source"), F.col("next_span")))
+    paths = look_up(links, onward, ["source"], "inner").withColumn("carried", source_total).selectExpr(*hop)
+    for _ in range(_HOPS - 1):
+        paths = look_up(paths, onward, ["source"]).selectExpr(*hop)
+    return _paths_and_totals(paths, F.col("source"), F.col("span"), F.col("carried"))
+
+
 def _paths_and_totals(rows: DataFrame, source: Column, span: Column, *further: Column) -> DataFrame:
     """Each row as a path from ``source``, or as a total if there is none. A path also marks its node as waiting."""
     mark = F.when(source.isNotNull(), _path("node", F.lit(None), F.lit(None), waiting=True))

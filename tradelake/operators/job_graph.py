@@ -44,14 +44,11 @@ def _depths(jobs: DataFrame, edges: DataFrame, name: str) -> DataFrame:
 def run_order(catalog: DataFrame) -> DataFrame:
     """Each job's level and its place in an order with prerequisites first; null where a cycle prevents one."""
     levels = _depths(_jobs(catalog), dependency_edges(catalog), "job_level")
-    has_level = F.col("job_level").isNotNull()
-    ordered = number_rows(levels.where(has_level), ["job_level", "node"], "run_order")
+    ordered = number_rows(levels, [F.asc_nulls_last("job_level"), "node"], "place")
+    place = F.when(F.col("job_level").isNotNull(), F.col("place")).alias("run_order")
     dangling = _declared_edges(catalog).join(_jobs(catalog).toDF("source"), "source", "left_anti")
-    return (
-        ordered.unionByName(levels.where(~has_level), allowMissingColumns=True)
-        .join(dangling.select("node", F.lit(True).alias("dangling")).distinct(), "node", "left")
-        .select(F.col("node").alias("job_name"), "job_level", "run_order", holds("dangling").alias("has_unknown"))
-    )
+    flagged = ordered.join(dangling.select("node", F.lit(True).alias("dangling")).distinct(), "node", "left")
+    return flagged.select(F.col("node").alias("job_name"), "job_level", place, holds("dangling").alias("has_unknown"))
 
 
 def order_after_migration(catalog: DataFrame, defined: DataFrame) -> DataFrame:
@@ -115,7 +112,7 @@ def usual_run_times(catalog: DataFrame, runs: DataFrame) -> DataFrame:
 def earliest_finishes(catalog: DataFrame, runs: DataFrame) -> DataFrame:
     """How soon each job can finish at usual run times, and which prerequisite it waits for longest."""
     jobs, edges = materialize(usual_run_times(catalog, runs)), materialize(dependency_edges(catalog))
-    finishes = graph.longest_paths(jobs, edges).dropna()
+    finishes = materialize(graph.longest_paths(jobs, edges).dropna())
     holders = (
         edges.join(finishes.withColumnRenamed("node", "source"), "source")
         .groupBy("node")
@@ -131,7 +128,7 @@ def start_windows(catalog: DataFrame, runs: DataFrame) -> DataFrame:
     This is the critical path method: one pass along the dependencies and one against them.
     """
     jobs, edges = materialize(usual_run_times(catalog, runs)), materialize(dependency_edges(catalog))
-    finishes = graph.longest_paths(jobs, edges).dropna().withColumnRenamed("total", "finish")
+    finishes = materialize(graph.longest_paths(jobs, edges).dropna()).withColumnRenamed("total", "finish")
     runnable = jobs.join(finishes, "node")
     backwards = edges.join(finishes, "node", "left_semi").selectExpr("source AS node", "node AS source")
     remaining = graph.longest_paths(runnable, backwards)
