@@ -47,7 +47,15 @@ def test_no_repeated_run_is_missed(spark, min_lines, min_chars):
 
 def test_the_query_equals_brute_force(spark, data_dir):
     ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in supplied(data_dir)))
-    assert values(line_dedup(spark, data_dir), "doc_id", "text") == list(zip(ids, brute_force(texts, 3, 200)))
+    assert values(line_dedup(spark, data_dir), "doc_id", "text") == list(zip(ids, brute_force(texts, 1, 200)))
+
+
+def test_the_query_leaves_short_repeats_only_where_they_first_stand(spark, tmp_path):
+    first = "Menu\nSearch\nbody\n*"
+    texts = [first, *(f"Menu\nSearch\nbody {n}\n*" for n in range(30)), "twice\nbetween\ntwice"]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [first, *(f"body {n}" for n in range(30)), "twice\nbetween"]
+    assert values(line_dedup(spark, str(tmp_path)), "doc_id", "text") == list(enumerate(expected))
 
 
 def test_odd_rows_have_their_defined_results(spark):

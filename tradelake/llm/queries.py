@@ -62,9 +62,14 @@ def conversation_audit(turns: DataFrame) -> DataFrame:
     )
 
 
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
+    """Delete every later copy of a line, however short: boilerplate mostly stands alone or in pairs."""
+    return remove_repeated_runs(documents, min_lines=1)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of lines that occurred before, and where those stood."""
-    return remove_repeated_runs(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    """Every document's text without the lines that occurred before, and where those stood."""
+    return without_repeated_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
 
 
 def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
