@@ -63,6 +63,20 @@ def test_held_out_documents_are_named_and_kept(spark, data_dir):
     assert right >= 0.97 and kept >= 0.98
 
 
+@pytest.mark.parametrize("in_training", [0, 1, 3])
+def test_a_mislabelled_text_does_not_vouch_for_itself(spark, in_training):
+    # A sentence made up for the test and labelled wrongly on purpose, with two copies.
+    foreign = "сегодня в городе идёт тёплый дождь"
+    copies = [(2, foreign, None, "de"), (3, foreign, None, "fr"), (4, f"{foreign.upper()}, 12!", None, "de")]
+    known = [(0, GERMAN, None, "de"), (1, GERMAN + EITHER, None, "de")]
+    trained = train_text_model(corpus(spark, known + copies[:in_training]))
+    result = identify_languages(document_evidence(corpus(spark, known + copies)), trained)
+    assert values(result, "doc_id", "language", "kept") == [
+        *((doc_id, "de", True) for doc_id in (0, 1)),
+        *((doc_id, "und", False) for doc_id in (2, 3, 4)),
+    ]
+
+
 def test_the_query_judges_every_document_and_page(spark, data_dir):
     result = dicts(language_id(spark, data_dir))
     for table, key in (("documents", "doc_id"), ("pages", "page_id")):

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelake.llm.arrays import GOLDEN, Ragged, in_slices
-from tradelake.llm.frames import whole_text
+from tradelake.llm.arrays import GOLDEN, Ragged, in_slices, scramble
+from tradelake.llm.frames import stored, whole_text
 
 FEATURE_BITS = 16
 # With the features, this bounds the model that is collected and broadcast: 64 MB of weights.
@@ -22,14 +22,20 @@ SMOOTHING = 0.1
 # ASCII letters and the bytes of all other characters stand for themselves; the rest of ASCII is a blank, 0.
 _LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0 for byte in range(256))
 _SCORES = "n_trigrams long, familiarity double, log_likelihoods array<double>"
+_COUNTS = "lang string, feature long, count long, least long, greatest long"
+_FEATURE_HASHES = scramble(np.arange(1 << FEATURE_BITS)).view(np.int64)
 
 
 class TextModel(NamedTuple):
-    """Per language, the log probability of each trigram feature; and whether any training text had the feature."""
+    """Per language, the log probability of each trigram feature; and whether any training text had the feature.
+
+    ``sole_holders`` has, for a feature that only one text had, that text's signature, and 0 for all other features.
+    """
 
     languages: list[str]
     log_probabilities: np.ndarray
     seen: np.ndarray
+    sole_holders: np.ndarray
 
 
 def train_text_model(documents: DataFrame, rows_per_language: int = 20_000, seed: int = 0) -> TextModel:
@@ -43,30 +49,39 @@ def train_text_model(documents: DataFrame, rows_per_language: int = 20_000, seed
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     size = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<long>"))
     sample = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "text"), size[F.col("lang")]) < rows_per_language)
-    partial = sample.mapInArrow(_count_features, "lang string, feature long, count long")
+    partial = sample.mapInArrow(_count_features, _COUNTS)
+    holders = F.min("least").alias("least"), F.max("greatest").alias("greatest")
+    totals = stored(partial.groupBy("lang", "feature").agg(F.sum("count").alias("count"), *holders))
     listed = F.collect_list(F.struct("feature", "count")).alias("found")
-    totals = partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")).groupBy("lang").agg(listed)
-    learned = totals.toArrow().sort_by("lang")
+    learned = totals.groupBy("lang").agg(listed).toArrow().sort_by("lang")
+    unshared = totals.groupBy("feature").agg(*holders).where("least = greatest").toArrow()
 
     counts = np.zeros((len(learned), 1 << FEATURE_BITS))
     for row, found in zip(counts, learned["found"]):
         row[found.values.field("feature").to_numpy()] = found.values.field("count").to_numpy()
     smoothed = counts + SMOOTHING
     log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
-    return TextModel(learned["lang"].to_pylist(), log_probabilities, counts.any(axis=0))
+    sole_holders = np.zeros(1 << FEATURE_BITS, np.int64)
+    sole_holders[unshared["feature"].to_numpy()] = unshared["least"].to_numpy()
+    return TextModel(learned["lang"].to_pylist(), log_probabilities, counts.any(axis=0), sole_holders)
 
 
 def score_texts(rows: DataFrame, model: TextModel) -> DataFrame:
-    """Replace ``text`` by ``n_trigrams``, ``familiarity`` (the share seen in training) and ``log_likelihoods``."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.log_probabilities, model.seen))
+    """Replace ``text`` by ``n_trigrams``, ``familiarity`` and ``log_likelihoods``.
+
+    Familiarity is the share of trigrams that some other training text had, so it is the same whether or not the text
+    was trained on. Texts with the very same trigrams are one text, so copies do not vouch for each other either.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((model.log_probabilities, model.seen, model.sole_holders))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_probabilities, seen = shared.value
+        log_probabilities, seen, sole_holders = shared.value
         for batch, _ in in_slices(batches):
             features, bounds = _features(batch["text"])
             totals = np.array([Ragged(weights.take(features), bounds).sums() for weights in log_probabilities], float)
             likelihoods = Ragged.sized(totals.T.ravel(), np.full(len(batch), len(totals))).to_lists()
-            familiarity = Ragged(seen.take(features), bounds).sums() / np.maximum(np.diff(bounds), 1)
+            familiar = seen.take(features) & (sole_holders.take(features) != _signatures(features, bounds))
+            familiarity = Ragged(familiar, bounds).sums() / np.maximum(np.diff(bounds), 1)
             scores = {"n_trigrams": np.diff(bounds), "familiarity": familiarity, "log_likelihoods": likelihoods}
             yield pa.record_batch({**{name: batch[name] for name in batch.column_names if name != "text"}, **scores})
 
@@ -89,13 +104,24 @@ def _features(column: pa.Array) -> Ragged:
     return Ragged(hashed.take(centres).astype(np.intp), bounds)
 
 
+def _signatures(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each feature, a hash of all the features of its text. It is never 0."""
+    return np.repeat(Ragged(_FEATURE_HASHES.take(features), bounds).sums() | 1, np.diff(bounds))
+
+
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(int)
+    """Per language and feature, its count and the least and greatest signature of the texts that have it."""
+    limits = np.iinfo(np.int64)
+    tallies = defaultdict(lambda: [np.full(1 << FEATURE_BITS, start) for start in (0, limits.max, limits.min)])
     for batch, _ in in_slices(batches):
         for language in batch["lang"].unique():
-            features = _features(batch["text"].filter(pc.equal(batch["lang"], language))).values
-            counts[language.as_py()] += np.bincount(features, minlength=1 << FEATURE_BITS)
-    for language, found in counts.items():
-        features = np.flatnonzero(found)
-        label = pa.repeat(language, len(features))
-        yield pa.record_batch({"lang": label, "feature": features, "count": found[features]})
+            features, bounds = _features(batch["text"].filter(pc.equal(batch["lang"], language)))
+            counts, least, greatest = tallies[language.as_py()]
+            counts += np.bincount(features, minlength=1 << FEATURE_BITS)
+            signatures = _signatures(features, bounds)
+            np.minimum.at(least, features, signatures)
+            np.maximum.at(greatest, features, signatures)
+    for language, (counts, least, greatest) in tallies.items():
+        features = np.flatnonzero(counts)
+        found = {"count": counts[features], "least": least[features], "greatest": greatest[features]}
+        yield pa.record_batch({"lang": pa.repeat(language, len(features)), "feature": features, **found})
