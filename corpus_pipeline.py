@@ -13,7 +13,6 @@ from tradelake.llm.frames import KEY, document_key, keyed_rows, stored
 from tradelake.llm.jaccard_join import drop_near_copies
 from tradelake.llm.language_id import identify_languages
 from tradelake.llm.language_model import train_text_model
-from tradelake.llm.line_dedup import remove_repeated_runs
 from tradelake.llm.packing import pack_pieces
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -33,11 +32,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, count ``n_chars`` anew, and drop documents of which nothing is left.
+    """Delete every line that occurred before, count ``n_chars`` anew, and drop documents of which nothing is left.
 
     A document that loses no line stays, even if its text is null or empty. Repeated rows fare alike.
     """
-    cleaned = remove_repeated_runs(docs.select(DOCUMENT_COLUMNS))
+    cleaned = queries.without_repeated_lines(docs.select(DOCUMENT_COLUMNS))
     remaining = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 

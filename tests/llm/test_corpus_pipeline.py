@@ -36,6 +36,13 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
     assert values(docs.where("piece = 0"), "doc_id") == values(seen["source_mix"], "doc_id")
 
 
+def test_a_short_line_that_many_documents_share_is_left_only_in_the_first(spark):
+    texts = [f"{prose(seed, 10)}\nBack to top" for seed in range(30)]
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, corpus(spark, [*texts, "Back to top"]), "")
+    expected = [texts[0], *(prose(seed, 10) for seed in range(1, 30))]
+    assert values(cleaned, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in enumerate(expected)]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
