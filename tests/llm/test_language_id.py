@@ -77,6 +77,20 @@ def test_a_mislabelled_text_does_not_vouch_for_itself(spark, in_training):
     ]
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_the_only_text_of_a_language_is_known_by_its_label(spark, copies):
+    # A sentence made up for the test and labelled wrongly on purpose.
+    stray = (2, "сегодня в городе идёт тёплый дождь", None, "de")
+    german = [(0, GERMAN, None, "de"), (1, GERMAN + EITHER, None, "de")]
+    documents = corpus(spark, [*german, stray, *[(3, FRENCH, None, "fr")] * copies])
+    result = identify_languages(document_evidence(documents), train_text_model(documents))
+    assert values(result, "doc_id", "language", "kept") == [
+        *((doc_id, "de", True) for doc_id in (0, 1)),
+        (2, "und", False),
+        *[(3, "fr", True)] * copies,
+    ]
+
+
 def test_the_query_judges_every_document_and_page(spark, data_dir):
     result = dicts(language_id(spark, data_dir))
     for table, key in (("documents", "doc_id"), ("pages", "page_id")):

@@ -57,8 +57,9 @@ def identify_languages(
     the model knows, with at least ``min_confidence``. These replace carried columns of the same name.
 
     Whole texts are scored. One that is null, has no letters or is unlike all other training texts is ``und`` with
-    confidence 0, and not kept. A null or malformed tag is no evidence, and rows without an address share one prior.
-    Ties go to the first language by name. Every row is judged and counted, repeated or not. No rows give no rows.
+    confidence 0, and not kept; but the only training text of a language need not be like any other. A null or
+    malformed tag is no evidence, and rows without an address share one prior. Ties go to the first language by name.
+    Every row is judged and counted, repeated or not. No rows give no rows.
     """
     host = F.rtrim(F.regexp_extract(F.lower(whole_text("url")), _HOST, 1), F.lit("."))
     evidence = documents.select(

@@ -30,6 +30,7 @@ class TextModel(NamedTuple):
     """Per language, the log probability of each trigram feature; and whether any training text had the feature.
 
     ``sole_holders`` has, for a feature that only one text had, that text's signature, and 0 for all other features.
+    A text that shares none of its labels with another text is no such holder: it is all that is known of its language.
     """
 
     languages: list[str]
@@ -53,7 +54,7 @@ def train_text_model(documents: DataFrame, rows_per_language: int = 20_000, seed
     holders = F.min("least").alias("least"), F.max("greatest").alias("greatest")
     totals = stored(partial.groupBy("lang", "feature").agg(F.sum("count").alias("count"), *holders))
     listed = F.collect_list(F.struct("feature", "count")).alias("found")
-    learned = totals.groupBy("lang").agg(listed).toArrow().sort_by("lang")
+    learned = totals.groupBy("lang").agg(listed, *holders).toArrow().sort_by("lang")
     unshared = totals.groupBy("feature").agg(*holders).where("least = greatest").toArrow()
 
     counts = np.zeros((len(learned), 1 << FEATURE_BITS))
@@ -63,6 +64,8 @@ def train_text_model(documents: DataFrame, rows_per_language: int = 20_000, seed
     log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
     sole_holders = np.zeros(1 << FEATURE_BITS, np.int64)
     sole_holders[unshared["feature"].to_numpy()] = unshared["least"].to_numpy()
+    has_several_texts = learned["least"].to_numpy() != learned["greatest"].to_numpy()
+    sole_holders[~counts.any(axis=0, where=has_several_texts[:, None])] = 0
     return TextModel(learned["lang"].to_pylist(), log_probabilities, counts.any(axis=0), sole_holders)
 
 
@@ -71,6 +74,7 @@ def score_texts(rows: DataFrame, model: TextModel) -> DataFrame:
 
     Familiarity is the share of trigrams that some other training text had, so it is the same whether or not the text
     was trained on. Texts with the very same trigrams are one text, so copies do not vouch for each other either.
+    The exception is the only training text of a language, which vouches for itself because no other could.
     """
     shared = rows.sparkSession.sparkContext.broadcast((model.log_probabilities, model.seen, model.sole_holders))
 
